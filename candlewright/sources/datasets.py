@@ -3,10 +3,18 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from candlewright import schemas
+from candlewright.sources.files import Folder
 from candlewright.sources.tape_files import TapeSource
 from candlewright.sources.topics import FolderTopic
 
 
+def read_typed(spark: SparkSession, path: str, schema: schemas.Schema) -> DataFrame:
+    """Read Parquet under a declared schema, failing at once if there is nothing at the path."""
+    if not Folder(spark, path).exists():
+        raise FileNotFoundError(f"source not found: {path}")
+    return spark.read.schema(schemas.ddl(schema)).parquet(str(path))
+
+
 class MarketData:
     """Typed access to a market data folder."""
 
@@ -18,7 +26,7 @@ class MarketData:
         return f"{self._folder}/{name}.parquet"
 
     def _read(self, name: str, schema: schemas.Schema) -> DataFrame:
-        return self.spark.read.schema(schemas.ddl(schema)).parquet(self._path(name))
+        return read_typed(self.spark, self._path(name), schema)
 
     @property
     def trades(self) -> DataFrame:

@@ -275,3 +275,8 @@ TRADING_BURSTS = Monitor(
     _sum_stretches,
     _join_bursts,
 )
+
+BY_NAME = {
+    monitor.name: monitor
+    for monitor in (INGEST_COUNTERS, DAILY_HEALTH, DAY_QUOTES, SECTOR_HOURS, TRADING_BURSTS)
+}

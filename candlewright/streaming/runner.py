@@ -13,6 +13,8 @@ from candlewright.functions import clock
 from candlewright.operators.ticks import read_ticks
 from candlewright.sources.topics import Topic
 
+POLL_SECONDS = 2
+
 BatchHandler = Callable[[DataFrame, int], None]
 
 
@@ -82,11 +84,19 @@ def start_appends(
     return start(writer, name, checkpoint, pace)
 
 
-def wait(*queries: StreamingQuery, poll_seconds: float = 1.0) -> None:
-    """Wait until all streams have ended. A failure of one, or an interrupt, stops them all."""
+def wait(*queries: StreamingQuery, on_poll: Callable[[StreamingQuery], None] | None = None) -> None:
+    """Wait until all streams have ended. A failure of one, or an interrupt, stops them all.
+
+    ``on_poll`` is called for each stream every few seconds, and once more after it has ended.
+    """
+    running = list(queries)
     try:
-        while not all([query.awaitTermination(poll_seconds) for query in queries]):
-            continue
+        while running:
+            query = running.pop(0)
+            if not query.awaitTermination(POLL_SECONDS):
+                running.append(query)
+            if on_poll:
+                on_poll(query)
     finally:
         for query in queries:
             query.stop()
