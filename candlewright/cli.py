@@ -11,14 +11,17 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from candlewright import schemas
+from candlewright import market, schemas
+from candlewright.functions import clock
 from candlewright.jobs import bars, chain, dashboard, rollup, tape
+from candlewright.operators import rollups, ticks
 from candlewright.plans.catalog import reports
 from candlewright.session import build_session
 from candlewright.sources.datasets import MarketData, read_typed
 from candlewright.sources.store import Store
 from candlewright.sources.tape_files import TapeSource
 from candlewright.sources.topics import open_topic
+from candlewright.sources.workspace import checkpointed
 from candlewright.streaming import archive, bar_stream, monitors, runner, surveillance
 from candlewright.streaming.bar_sink import BarSink
 from candlewright.streaming.progress import ProgressLog
@@ -35,28 +38,41 @@ _OPTIONS = {
     "store": dict(required=True, help="root folder of the tables, quarantines and checkpoints"),
     "data": dict(required=True, help="market data folder"),
     "trades": dict(required=True, help="Parquet trades"),
+    "days": dict(required=True, nargs="+", help="Parquet trades, one path or one for each day"),
     "history": dict(required=True, help="Parquet one-minute bars"),
     "listings": dict(required=True, help="Parquet listings"),
     "tape": dict(required=True, help="CSV tape file, a folder of them, or Parquet tape lines"),
     "source": dict(required=True, help=f"topic to read: {_TOPIC}"),
     "target": dict(required=True, help=f"topic to write: {_TOPIC}"),
+    "tick-topic": dict(help=f"{_TOPIC}; default: a folder in the store"),
+    "bar-topic": dict(help=f"{_TOPIC}; default: a folder in the store"),
     "output": dict(required=True, help="folder to write to"),
     "checkpoint": dict(required=True, help="folder for the stream's progress and state"),
     "symbol": dict(required=True, help="symbol of the candle and volume panels"),
-    "live": dict(action="store_true", help="keep running; without it, work off the backlog and end"),
+    "live": dict(action="store_true", help="keep running instead of ending with the backlog"),
     "batch-size": dict(type=int, help="most messages (Kafka) or files (folder) in a batch"),
+    "lateness-minutes": dict(
+        type=float,
+        default=market.ALLOWED_LATENESS / clock.MINUTE,
+        help="how long a window waits for delayed ticks",
+    ),
     "progress": dict(help="folder that receives a progress report for each batch"),
     "console": dict(action="store_true", help="also print the changed bars"),
     "drop-repeats": dict(action="store_true", help="count a trade that was sent twice once"),
     "with-rollup": dict(action="store_true", help="keep the five-minute rollup in step"),
     "now": dict(type=datetime.fromisoformat, help="exchange time; default: the newest bar's"),
+    "repair": dict(action="store_true", help="also recalculate the stale and missing buckets"),
     "cold-days": dict(type=int, default=bars.COLD_AFTER.days, help="age from which a day is cold"),
     "save-to": dict(help="write the result to this new Parquet folder instead of printing it"),
     "statement": dict(required=True, help="Spark SQL over ohlcv_1min and ohlcv_5min"),
+    "param": dict(
+        nargs=2, action="append", default=[], metavar=("NAME", "VALUE"), help="the value of :NAME"
+    ),
     "monitor": dict(required=True, choices=list(monitors.BY_NAME), help="which figures"),
     "name": dict(required=True, choices=list(reports()), metavar="NAME", help="see list-reports"),
 }
-_STREAM_OPTIONS = ("live", "batch-size", "progress")
+_PACE_OPTIONS = ("live", "batch-size", "lateness-minutes")
+_STREAM_OPTIONS = (*_PACE_OPTIONS, "progress")
 
 _commands: list[tuple[Command, Sequence[str]]] = []
 
@@ -71,7 +87,8 @@ def _command(*options: str) -> Callable[[Command], Command]:
 
 def _pace(args: Arguments) -> runner.Pace:
     pace = runner.LIVE if args.live else runner.BACKLOG
-    return replace(pace, batch_size=args.batch_size or pace.batch_size)
+    lateness = timedelta(minutes=args.lateness_minutes)
+    return replace(pace, batch_size=args.batch_size or pace.batch_size, lateness=lateness)
 
 
 def _follow(spark: SparkSession, args: Arguments, query: StreamingQuery) -> None:
@@ -85,10 +102,11 @@ def _deliver(result: DataFrame, args: Arguments) -> None:
         result.show(SHOWN_ROWS, truncate=False)
 
 
-@_command("trades", "output")
+@_command("days", "output")
 def export_tape(spark: SparkSession, args: Arguments) -> None:
-    """Write trades as one time-ordered CSV tape."""
-    print(tape.export_tape(read_typed(spark, args.trades, schemas.TRADE), args.output))
+    """Append days of trades into one time-ordered CSV tape."""
+    days = [read_typed(spark, path, schemas.TRADE) for path in args.days]
+    print(tape.export_tape(days, args.output))
 
 
 @_command("data", "store")
@@ -124,7 +142,7 @@ def publish_tape(spark: SparkSession, args: Arguments) -> None:
     source, store = TapeSource(spark, args.tape), Store(spark, args.store)
     publisher = TapePublisher(open_topic(spark, args.target), store.rejected_lines)
     _follow(spark, args, publisher.start(source, store.checkpoint("publish-tape"), _pace(args)))
-    print(f"lines {publisher.source_lines}, sent {publisher.sent}, failed {publisher.failed}")
+    print(publisher.summary())
 
 
 @_command("source", "target", "checkpoint", "console", "drop-repeats", *_STREAM_OPTIONS)
@@ -147,13 +165,14 @@ def sink_bars(spark: SparkSession, args: Arguments) -> None:
     buckets = store.five_minute_bars if args.with_rollup else None
     sink = BarSink(store.minute_bars, store.refused_bar_messages, buckets)
     _follow(spark, args, sink.start(source, store.checkpoint("bar-sink"), _pace(args)))
-    print(f"upserted {sink.upserted}, rejected {sink.rejected}")
+    print(sink.summary())
 
 
-@_command("tape", "store", "live", "batch-size")
+@_command("tape", "store", "tick-topic", "bar-topic", *_PACE_OPTIONS)
 def run_chain(spark: SparkSession, args: Arguments) -> None:
     """Run every stage from tape files to the bar table."""
-    stages = chain.tape_stages(TapeSource(spark, args.tape), Store(spark, args.store))
+    topics = [name and open_topic(spark, name) for name in (args.tick_topic, args.bar_topic)]
+    stages = chain.tape_stages(TapeSource(spark, args.tape), Store(spark, args.store), *topics)
     chain.run_stages(stages, _pace(args))
 
 
@@ -169,7 +188,16 @@ def closed_bars(spark: SparkSession, args: Arguments) -> None:
 def archive_ticks(spark: SparkSession, args: Arguments) -> None:
     """Archive the trade topic as typed rows by trade date."""
     source = open_topic(spark, args.source)
-    _follow(spark, args, archive.start_tick_archive(source, args.output, args.checkpoint, _pace(args)))
+    query = archive.start_tick_archive(source, args.output, args.checkpoint, _pace(args))
+    _follow(spark, args, query)
+
+
+@_command("source", "store")
+def quarantine_ticks(spark: SparkSession, args: Arguments) -> None:
+    """Set aside the trade messages that the bar stream drops or reads only in part."""
+    quarantine = Store(spark, args.store).faulty_ticks
+    quarantine.upsert(ticks.faulty_messages(open_topic(spark, args.source).read()))
+    quarantine.read().groupBy("reason").count().show()
 
 
 @_command("source", "output", "checkpoint", *_STREAM_OPTIONS)
@@ -213,8 +241,8 @@ def backfill_bars(spark: SparkSession, args: Arguments) -> None:
 @_command("source", "target")
 def repair_bars(spark: SparkSession, args: Arguments) -> None:
     """Publish whole versions of the bars that lost late ticks."""
-    repaired = bars.repair_late_bars(open_topic(spark, args.source).read(), open_topic(spark, args.target))
-    print(f"repaired {repaired.count()} bars")
+    source, target = open_topic(spark, args.source), open_topic(spark, args.target)
+    print(f"repaired {bars.repair_late_bars(source.read(), target).count()} bars")
 
 
 @_command("store", "target")
@@ -245,18 +273,28 @@ def refresh_rollup(spark: SparkSession, args: Arguments) -> None:
     rollup.refresh_rollup_from_table(store.minute_bars, store.five_minute_bars, args.now)
 
 
+@_command("store", "repair", "save-to")
+def audit_rollup(spark: SparkSession, args: Arguments) -> None:
+    """List the rollup's buckets that no longer agree with the one-minute bars."""
+    store = Store(spark, args.store)
+    drifted = checkpointed(rollups.drift(store.minute_bars.read(), store.five_minute_bars.read()))
+    _deliver(drifted, args)
+    if args.repair:
+        rollup.refresh_buckets(store.minute_bars, store.five_minute_bars, drifted)
+
+
 @_command("store", "symbol", "output")
 def refresh_dashboard(spark: SparkSession, args: Arguments) -> None:
     """Write all dashboard panels from one state of the bar table."""
     snapshot = Store(spark, args.store).minute_bars.snapshot()
-    dashboard.refresh_dashboard(snapshot.read(), args.symbol, args.output, dashboard.newest_days(snapshot))
+    newest = dashboard.newest_days(snapshot)
+    dashboard.refresh_dashboard(snapshot.read(), args.symbol, args.output, newest)
 
 
-@_command("store", "statement", "save-to")
+@_command("store", "statement", "param", "save-to")
 def sql(spark: SparkSession, args: Arguments) -> None:
     """Run SQL over the stored bars."""
-    dashboard.register_views(Store(spark, args.store))
-    _deliver(spark.sql(args.statement), args)
+    _deliver(dashboard.run_sql(Store(spark, args.store), args.statement, dict(args.param)), args)
 
 
 @_command("name", "data", "save-to")
@@ -266,7 +304,7 @@ def report(spark: SparkSession, args: Arguments) -> None:
 
 
 def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="candlewright", description="Market-tick analytics on Spark.")
+    parser = argparse.ArgumentParser("candlewright", description="Market-tick analytics on Spark.")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
     for command, options in _commands:
         name = command.__name__.replace("_", "-")
@@ -274,7 +312,8 @@ def _parser() -> argparse.ArgumentParser:
         arguments.set_defaults(command=command)
         for option in options:
             arguments.add_argument(f"--{option}", **_OPTIONS[option])
-    commands.add_parser("list-reports", help="List the ready-made reports.").set_defaults(command=None)
+    listing = commands.add_parser("list-reports", help="List the ready-made reports.")
+    listing.set_defaults(command=None)
     return parser
 
 

@@ -21,10 +21,10 @@ def with_json_body(messages: DataFrame, fields: Schema) -> DataFrame:
     """
     # A variant remembers whether its value was a JSON string.
     members = {name: "variant" if kind == "string" else kind for name, kind in fields.items()}
-    # Inside a list with a second element the parser has to read past the end of the object.
-    listed = F.concat(F.lit("["), F.col("msg_value").cast("string"), F.lit(",null]"))
-    parsed = F.from_json(listed, f"array<struct<{ddl(members)}>>", _STRICT)
-    whole = is_utf8() & (F.size("_parsed") == 2)
+    # The parser reaches a marker behind the message only if that is exactly one JSON value.
+    listed = F.concat(F.lit("["), F.col("msg_value").cast("string"), F.lit(',{"_end":true}]'))
+    parsed = F.from_json(listed, f"array<struct<{ddl(members)}, _end boolean>>", _STRICT)
+    whole = is_utf8() & (F.size("_parsed") == 2) & F.get("_parsed", 1)["_end"]
     return (
         with_evaluated_once(messages, {"_parsed": parsed})
         .withColumn("body", F.when(whole, F.get("_parsed", 0)))

@@ -2,12 +2,14 @@
 
 import logging
 from datetime import date, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from candlewright.functions import clock
 from candlewright.operators import bar_audit, bar_messages, bars, feed_audit
+from candlewright.session import concurrently
 from candlewright.sources.table import Table, days_of
 from candlewright.sources.topics import Topic
 from candlewright.sources.workspace import checkpointed
@@ -39,13 +41,17 @@ def backfill_bars(trades: DataFrame, table: Table, quarantine: Table) -> None:
     """Rebuild the days that the trades cover, by the same rules as the live stream."""
     built = checkpointed(bars.time_bars(trades))
     days = days_of(built, "window_start")
-    quarantine.replace_days(built.where(~bars.is_storable()), days)
-    storable = built.where(bars.is_storable()).withColumn("ingested_at", clock.now())
-    table.replace_days(_not_from_a_message(storable), days)
+    is_storable = bars.is_storable()
+    storable = _not_from_a_message(built.where(is_storable)).withColumn("ingested_at", clock.now())
+    writes = [
+        partial(table.replace_days, storable, days),
+        partial(quarantine.replace_days, built.where(~is_storable), days),
+    ]
+    concurrently(trades.sparkSession, writes)
 
 
 def compact_history(table: Table, cold_after: timedelta = COLD_AFTER) -> date | None:
-    """Compact the days that lie more than ``cold_after`` before the newest; return the first hot date.
+    """Compact the days more than ``cold_after`` before the newest; return the first hot date.
 
     Readers keep seeing the old files until one commit switches them all over.
     """

@@ -9,6 +9,7 @@ can stop, fail or be run alone, and picks up where it left off.
 """
 
 from collections.abc import Callable, Sequence
+from contextlib import ExitStack
 from functools import partial
 
 from pyspark.sql.streaming import StreamingQuery
@@ -23,9 +24,9 @@ from candlewright.streaming.publisher import TapePublisher
 Stage = Callable[[runner.Pace], StreamingQuery]
 
 
-def feed_stages(ticks: Topic, store: Store) -> list[Stage]:
-    """The stages from a trade topic to the store's bar table."""
-    bars = store.topic("bars")
+def feed_stages(ticks: Topic, store: Store, bars: Topic | None = None) -> list[Stage]:
+    """The stages from a trade topic to the bar table. The bar topic defaults to the store's."""
+    bars = bars or store.topic("bars")
     outputs = [bar_stream.to_topic(bars)]
     sink = BarSink(store.minute_bars, store.refused_bar_messages)
     return [
@@ -34,11 +35,16 @@ def feed_stages(ticks: Topic, store: Store) -> list[Stage]:
     ]
 
 
-def tape_stages(tape: TapeSource, store: Store) -> list[Stage]:
-    """The stages from tape files to the store's bar table."""
-    ticks = store.topic("ticks")
+def tape_stages(
+    tape: TapeSource, store: Store, ticks: Topic | None = None, bars: Topic | None = None
+) -> list[Stage]:
+    """The stages from tape files to the bar table. Both topics default to the store's."""
+    ticks = ticks or store.topic("ticks")
     publisher = TapePublisher(ticks, store.rejected_lines)
-    return [partial(publisher.start, tape, store.checkpoint("publish-tape")), *feed_stages(ticks, store)]
+    return [
+        partial(publisher.start, tape, store.checkpoint("publish-tape")),
+        *feed_stages(ticks, store, bars),
+    ]
 
 
 def run_stages(stages: Sequence[Stage], pace: runner.Pace = runner.BACKLOG) -> None:
@@ -46,5 +52,10 @@ def run_stages(stages: Sequence[Stage], pace: runner.Pace = runner.BACKLOG) -> N
     if pace.interval is None:
         for start in stages:
             runner.wait(start(pace))
-    else:
-        runner.wait(*[start(pace) for start in stages])
+        return
+    with ExitStack() as on_exit:
+        queries = []
+        for start in stages:
+            queries.append(start(pace))
+            on_exit.callback(queries[-1].stop)
+        runner.wait(*queries)

@@ -1,11 +1,12 @@
 """Answering the whole dashboard, and ad hoc SQL, from one state of the bar table."""
 
+from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame
 
 from candlewright.operators import dashboard
-from candlewright.session import concurrently
+from candlewright.session import concurrently, using_defaults
 from candlewright.sources.files import Editions
 from candlewright.sources.store import Store
 from candlewright.sources.table import Snapshot
@@ -26,7 +27,7 @@ def refresh_dashboard(
     text. ``newest`` may name a part of ``bars`` that is known to hold the last hour.
     """
     spark = bars.sparkSession
-    recent = dashboard.recent_bars(newest or bars)
+    recent = dashboard.recent_bars(bars if newest is None else newest)
     builders = {
         "candles": partial(dashboard.candles, recent, symbol),
         "volume": partial(dashboard.volume_bars, recent, symbol),
@@ -47,7 +48,9 @@ def refresh_dashboard(
         concurrently(spark, [partial(write_panel, draft, name) for name in builders])
 
     edition = Editions(spark, output).publish(write_all)
-    return {name: spark.read.schema(schemas[name]).parquet(f"{edition}/{name}") for name in builders}
+    return {
+        name: spark.read.schema(schemas[name]).parquet(f"{edition}/{name}") for name in builders
+    }
 
 
 def register_views(store: Store) -> None:
@@ -58,3 +61,10 @@ def register_views(store: Store) -> None:
     one_minute = store.minute_bars.snapshot().read().drop("chunk", "consumer_no", "msg_offset")
     one_minute.createOrReplaceTempView("ohlcv_1min")
     store.five_minute_bars.snapshot().read().drop("chunk").createOrReplaceTempView("ohlcv_5min")
+
+
+def run_sql(store: Store, statement: str, parameters: Mapping[str, object]) -> DataFrame:
+    """Answer SQL over the views. ``:name`` takes a parameter's value, and "name" is a column."""
+    with using_defaults(store.spark, {"spark.sql.ansi.doubleQuotedIdentifiers": "true"}):
+        register_views(store)
+        return store.spark.sql(statement, args=dict(parameters))

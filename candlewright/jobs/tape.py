@@ -1,14 +1,18 @@
 """Exporting, checking, cleaning and merging the trade tape."""
 
 import logging
+from collections.abc import Iterable
 from dataclasses import dataclass
+from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from candlewright import schemas
 from candlewright.functions import clock
 from candlewright.operators import tape_lines, tape_quality
+from candlewright.operators.joins import lookup
+from candlewright.session import concurrently
 from candlewright.sources import tape_files
 from candlewright.sources.files import Editions
 from candlewright.sources.table import Table, days_of
@@ -19,7 +23,7 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class ExportReport:
-    """Where an export is, and what was found in it on reading it back."""
+    """Where an export is, and what was written to it."""
 
     path: str
     rows: int
@@ -28,13 +32,20 @@ class ExportReport:
     columns: list[str]
 
 
-def export_tape(trades: DataFrame, output: str) -> ExportReport:
-    """Write all days of trades as one CSV tape in time order: the new edition in ``output``."""
-    spark = trades.sparkSession
-    path = Editions(spark, output).publish(lambda draft: tape_files.write_tape(trades, draft))
-    written = tape_files.read_tape(spark, path)
-    figures = written.agg(F.count("*"), F.min("trade_time"), F.max("trade_time")).first()
-    report = ExportReport(path, *figures, written.columns)
+def export_tape(days: Iterable[DataFrame], output: str) -> ExportReport:
+    """Append days of trades into one CSV tape in time order: the new edition in ``output``.
+
+    Each DataFrame may hold one day or many.
+    """
+    written = Observation()
+    tape = tape_files.as_tape(reduce(DataFrame.unionByName, days)).observe(
+        written,
+        F.count("*").alias("rows"),
+        F.min("trade_time").alias("first_time"),
+        F.max("trade_time").alias("last_time"),
+    )
+    path = Editions(tape.sparkSession, output).publish(partial(tape_files.write_tape, tape))
+    report = ExportReport(path, columns=tape.columns, **written.get)
     log.info("exported %s", report)
     return report
 
@@ -52,8 +63,11 @@ def validate_tape(
 def clean_tape(trades: DataFrame, listings: DataFrame, clean: Table, quarantine: Table) -> None:
     """Rebuild the clean tape, and the quarantine of the trades that cannot go on it."""
     matched = tape_quality.match_listings(trades, listings)
-    quarantine.overwrite(matched.where("not usable"))
-    clean.overwrite(tape_quality.clean_trades(matched))
+    writes = [
+        partial(clean.overwrite, tape_quality.clean_trades(matched)),
+        partial(quarantine.overwrite, matched.where("not usable")),
+    ]
+    concurrently(trades.sparkSession, writes)
 
 
 def load_tape(trades: DataFrame, tape: Table) -> None:
@@ -72,11 +86,10 @@ def merge_tape_files(lines: DataFrame, tape: Table, quarantine: Table) -> None:
     numbers = delivered.select("contract_no")
 
     before = tape.snapshot()
-    restated = checkpointed(
-        before.read().join(numbers, "contract_no", "left_semi").select("contract_no", "day").distinct()
-    )
+    stored = before.read().select("contract_no", "day")
+    restated = checkpointed(lookup(stored, numbers, ["contract_no"], "left_semi").distinct())
     days = days_of(restated.select("day").union(delivered.select(clock.day("trade_time"))), "day")
     known = restated.select("contract_no", F.lit("replaced").alias("origin")).distinct()
     incoming = delivered.join(known, "contract_no", "left").fillna("added", "origin")
-    staying = before.read(days).join(numbers, "contract_no", "left_anti")
+    staying = lookup(before.read(days), known.select("contract_no"), ["contract_no"], "left_anti")
     tape.replace_days(staying.select(*schemas.TRADE, "origin").unionByName(incoming), days, before)

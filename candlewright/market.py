@@ -25,6 +25,9 @@ BAND_CEILING = 2.0
 # The expected share of trading for a sector that has no weight of its own.
 DEFAULT_SECTOR_WEIGHT = 0.02
 
-# How often a live feed is turned into bars, and how long a bar waits for delayed trades.
+# How often a live feed is read, and the most messages that are taken at a time.
 BATCH_INTERVAL = timedelta(seconds=10)
+BATCH_MESSAGES = 10_000
+
+# How long a bar waits for delayed trades.
 ALLOWED_LATENESS = timedelta(minutes=10)

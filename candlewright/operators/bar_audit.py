@@ -55,8 +55,9 @@ def ingest_lag(bars: DataFrame) -> DataFrame:
     even that is scanned in slices, so no task holds an hour's bars.
     """
     lag = clock.count_of(clock.MILLISECOND, F.col("ingested_at") - F.col("window_end"))
+    hour = clock.floor_to("window_start", clock.HOUR)
     histogram = checkpointed(
-        bars.groupBy(clock.floor_to("window_start", clock.HOUR).alias("hour_start"), lag.alias("lag"))
+        bars.groupBy(hour.alias("hour_start"), lag.alias("lag"))
         .count()
         .withColumn(ordering.SLICE, F.floor(F.col("lag") / LAGS_PER_SLICE))
     )
@@ -124,7 +125,8 @@ def sink_load(messages: DataFrame, stored: DataFrame) -> DataFrame:
     """Per minute of arrival, the inserts, updates and rejects that messages mean for a table."""
     arrivals = checkpointed(
         bar_messages.decode_messages(messages)
-        .groupBy(*schemas.BAR_KEY, "valid", clock.floor_to("sent_at", clock.MINUTE).alias("sent_minute"))
+        .withColumn("sent_minute", clock.floor_to("sent_at", clock.MINUTE))
+        .groupBy(*schemas.BAR_KEY, "valid", "sent_minute")
         .agg(F.count("*").alias("messages"), F.min("msg_offset").alias("first_offset"))
     )
     valid = arrivals.where("valid")

@@ -134,7 +134,10 @@ def latest_values(trades: DataFrame) -> DataFrame:
     return (
         trades.where(all_present("symbol", "trade_time"))
         .groupBy("symbol")
-        .agg(F.max("trade_time").alias("last_time"), *map(last_known, ["rate", "quantity", "sector"]))
+        .agg(
+            F.max("trade_time").alias("last_time"),
+            *map(last_known, ["rate", "quantity", "sector"]),
+        )
     )
 
 

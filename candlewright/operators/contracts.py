@@ -5,13 +5,12 @@ from pyspark.sql import functions as F
 
 from candlewright.functions import clock
 from candlewright.operators import ordering
+from candlewright.operators.gaps import missing_runs
 
 DATE_DIGITS = 8
 SEQUENCE_DIGITS = 6
 
 _SEQUENCED = r"\A\d{8}-\d{6,18}\z"
-_WORD_BITS = 64
-_WORD_SHIFT = 6
 
 
 def contract_day(contract_no: str = "contract_no") -> Column:
@@ -37,35 +36,9 @@ def renumber(trades: DataFrame) -> DataFrame:
 
 
 def sequence_gaps(trades: DataFrame) -> DataFrame:
-    """The runs of numbers that are missing between each day's least and greatest.
-
-    The numbers are folded into 64-bit words before the shuffle. That removes repeats and leaves
-    a sixty-fourth of the rows; only the runs of set bits are then put in order.
-    """
-    number = F.substring_index("contract_no", "-", -1).cast("bigint")
-    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), (number % _WORD_BITS).cast("int"))
-    words = (
-        trades.where(F.col("contract_no").rlike(_SEQUENCED))
-        .groupBy(contract_day().alias("contract_day"), F.shiftright(number, _WORD_SHIFT).alias("word"))
-        .agg(F.bit_or(bit).alias("bits"))
-    )
-
-    def numbers_without(neighbours: Column) -> Column:
-        edges = F.col("bits").bitwiseAND(F.bitwise_not(neighbours))
-        places = F.filter(
-            F.sequence(F.lit(0), F.lit(_WORD_BITS - 1)), lambda place: F.bit_get(edges, place) == 1
-        )
-        return F.transform(places, lambda place: F.col("word") * _WORD_BITS + place)
-
-    firsts = numbers_without(F.shiftleft("bits", 1)).alias("first")
-    lasts = numbers_without(F.shiftrightunsigned("bits", 1)).alias("last")
-    runs = words.select("contract_day", F.inline(F.arrays_zip(firsts, lasts)))
-    linked = ordering.with_greatest_before(
-        ordering.sliced(runs, "contract_day", "first"), ["contract_day"], ["first"], "last", "before"
-    )
-    return linked.where(F.col("first") > F.col("before") + 1).select(
-        "contract_day",
-        (F.col("before") + 1).alias("first_missing"),
-        (F.col("first") - 1).alias("last_missing"),
-        (F.col("first") - F.col("before") - 1).alias("missing_count"),
+    """The runs of numbers that are missing between each day's least and greatest."""
+    sequenced = trades.where(F.col("contract_no").rlike(_SEQUENCED)).select(
+        contract_day().alias("contract_day"),
+        F.substring_index("contract_no", "-", -1).try_cast("bigint").alias("number"),
     )
+    return missing_runs(sequenced, "contract_day", "number")

@@ -103,12 +103,18 @@ def top_turnover(recent: DataFrame, count: int = TOP_SYMBOLS) -> DataFrame:
 
 
 def latest_bars(bars: DataFrame, count: int = LATEST_BARS) -> DataFrame:
-    """The newest bars across all symbols, with prices shown to the cent."""
+    """The newest bars across all symbols, with prices shown to the cent.
+
+    Only the time is read of the whole table; the other columns just from where the list begins.
+    """
+    newest_times = bars.select("window_start").orderBy(F.desc("window_start")).limit(count)
+    since = newest_times.agg(F.min("window_start")).first()[0]
+    candidates = bars.where(F.col("window_start") >= clock.literal(since))
 
     def shown(name: str) -> Column:
         return F.round(name, 2).alias(name)
 
-    return ordering.top(bars, count, F.desc("window_start"), "symbol").select(
+    return ordering.top(candidates, count, F.desc("window_start"), "symbol").select(
         "row_no",
         "symbol",
         "window_start",

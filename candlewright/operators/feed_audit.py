@@ -4,6 +4,9 @@ A live run takes messages in batches of ten seconds by arrival time, here called
 waiting for a minute once the trades of earlier slots are ten minutes past that minute's end.
 """
 
+from collections.abc import Sequence
+from datetime import timedelta
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -12,10 +15,13 @@ from candlewright.functions import clock
 from candlewright.functions.columns import first_label
 from candlewright.operators import bars, ordering
 from candlewright.operators.contracts import contract_day
-from candlewright.operators.joins import lookup, share_of_total
+from candlewright.operators.gaps import missing_runs
+from candlewright.operators.joins import lookup, overall, share_of_total
 from candlewright.operators.ticks import read_ticks
 from candlewright.sources.workspace import checkpointed
 
+LATENESS_CHOICES = tuple(timedelta(minutes=n) for n in (0, 1, 2, 5, 10, 20, 30, 60, 240, 1440))
+
 _COMPARED_FIELDS = ("symbol", "quantity", "rate", "trade_time")
 
 
@@ -27,16 +33,20 @@ def _minute() -> Column:
     return clock.floor_to("trade_time", clock.MINUTE).alias("window_start")
 
 
-def _with_watermark(rows: DataFrame, newest_trade: str) -> DataFrame:
-    """Add each row's ``watermark`` and ``is_late``, from its ``slot_start`` and ``window_start``."""
+def _with_newest_seen(rows: DataFrame, newest_trade: str) -> DataFrame:
+    """Add ``seen``: the newest trade time of all slots before the row's ``slot_start``."""
     slots = rows.groupBy("slot_start").agg(F.max(newest_trade).alias("newest"))
     by_date = slots.withColumn(ordering.SLICE, clock.day("slot_start"))
-    watermarks = ordering.with_greatest_before(by_date, [], ["slot_start"], "newest", "seen").select(
-        "slot_start", (F.col("seen") - F.lit(market.ALLOWED_LATENESS)).alias("watermark")
-    )
-    return lookup(rows, checkpointed(watermarks), ["slot_start"]).withColumn(
-        "is_late", F.col("window_start") + F.lit(clock.MINUTE) <= F.col("watermark")
-    )
+    seen = ordering.with_greatest_before(by_date, [], ["slot_start"], "newest", "seen")
+    return lookup(rows, checkpointed(seen.select("slot_start", "seen")), ["slot_start"])
+
+
+def _watermark(lateness: timedelta) -> Column:
+    return F.col("seen") - F.lit(lateness)
+
+
+def _is_late(lateness: timedelta) -> Column:
+    return F.col("window_start") + F.lit(clock.MINUTE) <= _watermark(lateness)
 
 
 def _bars_per_slot(messages: DataFrame) -> DataFrame:
@@ -45,25 +55,63 @@ def _bars_per_slot(messages: DataFrame) -> DataFrame:
     return ticks.groupBy("symbol", _minute(), _slot()).agg(*bars.partial_bar())
 
 
-def late_ticks(messages: DataFrame) -> DataFrame:
+def late_ticks(messages: DataFrame, lateness: timedelta = market.ALLOWED_LATENESS) -> DataFrame:
     """The ticks that arrived after their bar was closed."""
     shown = ["partition_no", "msg_offset", "symbol", "quantity", "trade_time"]
     ticks = checkpointed(
         read_ticks(messages, ["symbol", "quantity"]).select(*shown, _minute(), _slot())
     )
-    behind = clock.count_of(clock.MILLISECOND, F.col("watermark") - F.col("trade_time"))
-    late = _with_watermark(ticks, "trade_time").where("is_late")
-    return late.select(*shown, "watermark", behind.alias("behind_ms"))
+    watermark = _watermark(lateness)
+    behind = clock.count_of(clock.MILLISECOND, watermark - F.col("trade_time"))
+    late = _with_newest_seen(ticks, "trade_time").where(_is_late(lateness))
+    return late.select(*shown, watermark.alias("watermark"), behind.alias("behind_ms"))
+
+
+def losses_by_lateness(
+    messages: DataFrame, choices: Sequence[timedelta] = LATENESS_CHOICES
+) -> DataFrame:
+    """For each possible lateness limit: the ticks and shares lost, and the bars left short.
+
+    A longer limit loses less but keeps more bars open, so this is the curve to choose it from.
+    """
+    additions = checkpointed(
+        read_ticks(messages, ["symbol", "quantity"])
+        .groupBy("symbol", _minute(), _slot())
+        .agg(
+            F.count("*").alias("ticks"),
+            F.sum("quantity").alias("volume"),
+            F.max("trade_time").alias("newest_trade"),
+        )
+    )
+    seconds = [lateness // clock.SECOND for lateness in choices]
+    missed = F.array(*(F.when(_is_late(limit), label) for limit, label in zip(choices, seconds)))
+    losses = (
+        _with_newest_seen(additions, "newest_trade")
+        .where(_is_late(min(choices)))
+        .withColumn("limit_seconds", F.explode(F.array_compact(missed)))
+        .groupBy("limit_seconds")
+        .agg(
+            F.sum("ticks").alias("late_ticks"),
+            F.sum("volume").alias("lost_volume"),
+            F.count_distinct(F.struct("symbol", "window_start")).alias("short_bars"),
+        )
+    )
+    limits = messages.sparkSession.range(1).select(F.explode(F.lit(seconds)).alias("limit_seconds"))
+    return (
+        limits.join(losses, "limit_seconds", "left")
+        .fillna(0)
+        .withColumn("late_share", F.try_divide("late_ticks", overall(additions, F.sum("ticks"))))
+    )
 
 
-def repaired_bars(messages: DataFrame) -> DataFrame:
+def repaired_bars(messages: DataFrame, lateness: timedelta = market.ALLOWED_LATENESS) -> DataFrame:
     """The bars that lost late ticks, recomputed from all their ticks."""
-    additions = _with_watermark(checkpointed(_bars_per_slot(messages)), "last.trade_time")
+    additions = _with_newest_seen(checkpointed(_bars_per_slot(messages)), "last.trade_time")
     return (
         additions.groupBy("symbol", "window_start")
         .agg(
             *(merged.alias(name) for name, merged in bars.merged_partial_bars().items()),
-            F.sum(F.when(F.col("is_late"), F.col("trade_count"))).alias("late_ticks"),
+            F.sum(F.when(_is_late(lateness), F.col("trade_count"))).alias("late_ticks"),
         )
         .where(F.col("late_ticks") > 0)
         .select(
@@ -91,8 +139,13 @@ def bar_versions(messages: DataFrame) -> DataFrame:
     )
 
 
+def offset_gaps(messages: DataFrame) -> DataFrame:
+    """The runs of offsets that each partition lacks. A stream reads past them without a word."""
+    return missing_runs(messages, "partition_no", "msg_offset")
+
+
 def key_placement(messages: DataFrame) -> DataFrame:
-    """Per symbol: its share of the topic, and the ticks with a wrong key or in a stray partition."""
+    """Per symbol: its share of the topic, and its ticks with a wrong key or a stray partition."""
     wrong_key = ~F.col("msg_key").eqNullSafe(F.col("symbol").cast("binary"))
     per_partition = (
         read_ticks(messages, ["symbol"])
@@ -100,11 +153,12 @@ def key_placement(messages: DataFrame) -> DataFrame:
         .groupBy("symbol", "partition_no")
         .agg(F.count("*").alias("ticks"), F.count_if(wrong_key).alias("wrong_keys"))
     )
+    fullest_first = F.struct(-F.col("ticks"), "partition_no")
     placement = checkpointed(
         per_partition.groupBy("symbol").agg(
             F.sum("ticks").alias("ticks"),
             F.count("*").alias("partition_count"),
-            F.min_by("partition_no", F.struct(-F.col("ticks"), "partition_no")).alias("main_partition"),
+            F.min_by("partition_no", fullest_first).alias("main_partition"),
             (F.sum("ticks") - F.max("ticks")).alias("stray_ticks"),
             F.sum("wrong_keys").alias("wrong_keys"),
         )
@@ -127,7 +181,10 @@ def reconcile(trades: DataFrame, messages: DataFrame) -> DataFrame:
     variants = (
         lookup(tape.union(feed).withColumn("day", day), shared_days, ["day"], "left_semi")
         .groupBy(*compared)
-        .agg(F.count_if("on_tape").alias("tape_rows"), F.count_if(~F.col("on_tape")).alias("feed_rows"))
+        .agg(
+            F.count_if("on_tape").alias("tape_rows"),
+            F.count_if(~F.col("on_tape")).alias("feed_rows"),
+        )
     )
     contracts = variants.groupBy("contract_no").agg(
         F.sum("tape_rows").alias("tape_rows"),

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from candlewright import market
 from candlewright.functions import clock
 from candlewright.operators import bars
+from candlewright.operators.joins import lookup
 from candlewright.session import concurrently
 from candlewright.sources.workspace import checkpointed
 
@@ -54,23 +55,33 @@ def intraday_shape(trades: DataFrame) -> DataFrame:
     and the maximum is then found from one row per symbol.
     """
     length = market.SESSION_LENGTH // clock.MILLISECOND
-    moments = (
-        trades.where(F.col("symbol").isNotNull())
-        .select("symbol", clock.count_of(clock.MILLISECOND, clock.since_open("trade_time")).alias("at"))
-        .where((F.col("at") > 0) & (F.col("at") < length))
-        .groupBy("symbol", "at")
-        .count()
+    elapsed = clock.count_of(clock.MILLISECOND, clock.since_open("trade_time"))
+    times = trades.select("symbol", (elapsed / length).alias("x")).where(
+        "symbol is not null and x > 0 and x < 1"
     )
-    x, weight = F.col("at") / length, F.col("count")
-    means = moments.groupBy("symbol").agg(
-        F.count("*").alias("distinct_times"),
-        F.sum(weight).alias("trade_count"),
-        (F.sum(weight * F.log(x)) / F.sum(weight)).alias("log_x"),
-        (F.sum(weight * F.log1p(-x)) / F.sum(weight)).alias("log_rest"),
+    hashed_bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.hash("x"))
+    means = checkpointed(
+        times.groupBy("symbol")
+        .agg(
+            F.count("*").alias("trade_count"),
+            F.avg(F.log("x")).alias("log_x"),
+            F.avg(F.log1p(-F.col("x"))).alias("log_rest"),
+            F.bit_count(F.bit_or(hashed_bit)).alias("distinct_at_least"),
+        )
+        .where(F.col("trade_count") >= MIN_TRADES)
+    )
+    # Each time sets one of 64 bits, and enough bits prove enough different times. Only the thin
+    # symbols that this leaves in doubt have their times shuffled and counted.
+    in_doubt = means.where(F.col("distinct_at_least") < MIN_TRADES).select("symbol")
+    too_few = (
+        lookup(times, in_doubt, ["symbol"], "left_semi")
+        .groupBy("symbol")
+        .agg(F.count_distinct("x").alias("distinct_times"))
+        .where(F.col("distinct_times") < MIN_TRADES)
     )
     fit = F.arrow_udf(_fit_beta, "struct<alpha: double, beta: double>")
     return (
-        means.where(F.col("distinct_times") >= MIN_TRADES)
+        means.join(too_few, "symbol", "left_anti")
         .withColumn("fit", fit("log_x", "log_rest"))
         .select("symbol", "trade_count", "fit.*")
     )
@@ -131,6 +142,7 @@ def profile_clusters(trades: DataFrame, clusters: int = CLUSTERS) -> DataFrame:
     def fit(seed: int) -> KMeansModel:
         return KMeans(k=clusters, seed=seed, maxIter=100, predictionCol="cluster_no").fit(profiles)
 
-    models = concurrently(trades.sparkSession, [partial(fit, seed) for seed in range(CLUSTER_STARTS)])
+    starts = [partial(fit, seed) for seed in range(CLUSTER_STARTS)]
+    models = concurrently(trades.sparkSession, starts)
     tightest = min(models, key=lambda model: model.summary.trainingCost)
     return tightest.transform(profiles).drop("features")

@@ -48,7 +48,8 @@ def _examples(bars: DataFrame) -> DataFrame:
     return (
         with_trailing(labelled, ["volume", "label"], LONG_MEMORY, history)
         .where(F.col("baseline_volume").isNotNull())
-        .select("symbol", "window_start", "volume", "baseline_volume", "long_level", "label", features.alias("features"))
+        .withColumn("features", features)
+        .drop("previous_start", "short_level")
     )
 
 
@@ -61,12 +62,14 @@ def forecast_last_session(bars: DataFrame) -> DataFrame:
     """
     last_day = bars.agg(clock.day(F.max("window_start"))).first()[0]
     held_out = clock.day("window_start") == F.lit(last_day)
-    examples = checkpointed(_examples(bars)).withColumn("features", array_to_vector(F.col("features")))
+    as_vector = array_to_vector(F.col("features"))
+    examples = checkpointed(_examples(bars)).withColumn("features", as_vector)
     training, scored = examples.where(~held_out), examples.where(held_out)
     if training.isEmpty():
         predicted = scored.withColumn("prediction", F.col("long_level"))
     else:
-        predicted = LinearRegression(solver="normal", regParam=RIDGE).fit(training).transform(scored)
+        model = LinearRegression(solver="normal", regParam=RIDGE).fit(training)
+        predicted = model.transform(scored)
     bounded = F.greatest(F.least("prediction", F.lit(_MAX_LOG_VOLUME)), F.lit(0.0))
     return predicted.select(
         "symbol",

@@ -5,34 +5,66 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from candlewright.functions.columns import ColumnOrName, column
+from candlewright.functions.columns import ColumnOrName, all_present, column
+from candlewright.sources.workspace import checkpointed
 
 BROADCAST_BYTES = 64 * 2**20
-SALTED_BYTES = 16 * 2**30
-MAX_SALTS = 64
+
+# A hot key is spread over one salt for every so many of its rows.
+ROWS_PER_SALT = 500_000
+# Any key outside the busiest so many has less than one part in that many of the rows.
+HOT_KEYS = 10_000
+# A stream's keys cannot be counted ahead, so all of them get this many salts.
+STREAM_SALTS = 16
+
+_SAMPLED_PER_SALT = 1000
 
 
 def lookup(
-    facts: DataFrame,
-    dimension: DataFrame,
-    on: Sequence[str],
-    how: str = "inner",
-    broadcast_bytes: int = BROADCAST_BYTES,
+    facts: DataFrame, dimension: DataFrame, on: Sequence[str], how: str = "inner"
 ) -> DataFrame:
     """Join facts, in a batch or a stream, to a table with one row per key.
 
     The dimension is measured first, so it should be stored or checkpointed. A small one is
-    broadcast and the facts stay where they are. A larger one is repeated once per salt, as often
-    as ``SALTED_BYTES`` allow, and the facts of a key are spread over those copies. What skew
-    remains is left to adaptive execution.
+    broadcast and the facts stay where they are. A larger one goes to :func:`salted_join`.
     """
     size = dimension.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
-    if size <= broadcast_bytes:
+    if size <= BROADCAST_BYTES:
         return facts.join(F.broadcast(dimension), list(on), how)
-    salts = max(1, min(MAX_SALTS, SALTED_BYTES // size))
-    copies = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
-    salted = facts.withColumn("_salt", F.spark_partition_id() % salts)
-    return salted.join(copies, [*on, "_salt"], how).drop("_salt")
+    return salted_join(facts, dimension, on, how)
+
+
+def salted_join(
+    facts: DataFrame,
+    dimension: DataFrame,
+    on: Sequence[str],
+    how: str = "inner",
+    rows_per_salt: int = ROWS_PER_SALT,
+) -> DataFrame:
+    """A shuffled inner, left, semi or anti join that spreads each hot key over many tasks.
+
+    Only the dimension rows of hot keys are repeated. A sample decides which keys those are; it
+    affects the balance and never the result.
+    """
+    on = list(on)
+    if facts.isStreaming:
+        sides = [side.withColumn("_salts", F.lit(STREAM_SALTS)) for side in (facts, dimension)]
+    else:
+        hot = F.broadcast(_salts_of_hot_keys(facts, on, rows_per_salt))
+        sides = [side.join(hot, on, "left").fillna(1, "_salts") for side in (facts, dimension)]
+    facts, dimension = sides
+    salts, source = F.col("_salts"), F.spark_partition_id()
+    # A null key matches nothing, so its rows may go anywhere.
+    salted = facts.withColumn("_salt", F.when(all_present(*on), source % salts).otherwise(source))
+    copies = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return salted.drop("_salts").join(copies.drop("_salts"), [*on, "_salt"], how).drop("_salt")
+
+
+def _salts_of_hot_keys(facts: DataFrame, on: list[str], rows_per_salt: int) -> DataFrame:
+    fraction = min(1.0, _SAMPLED_PER_SALT / rows_per_salt)
+    salts = F.ceil(F.count("*") / (fraction * rows_per_salt)).cast("int")
+    per_key = facts.select(*on).sample(fraction, seed=0).groupBy(*on).agg(salts.alias("_salts"))
+    return checkpointed(per_key.where("_salts > 1").orderBy(F.desc("_salts")).limit(HOT_KEYS))
 
 
 def overall(rows: DataFrame, aggregate: Column) -> Column:

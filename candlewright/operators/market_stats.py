@@ -74,6 +74,7 @@ def sector_totals(bars: DataFrame) -> DataFrame:
     whole = F.when(level == "day_sector", F.col("day_turnover")).otherwise(
         overall(groups.where(level == "all"), F.max(turnover))
     )
+    # One row per date, and so small enough to broadcast.
     return groups.join(F.broadcast(day_turnover), "trade_date", "left").select(
         "group_level",
         "trade_date",
@@ -87,8 +88,36 @@ def sector_totals(bars: DataFrame) -> DataFrame:
     )
 
 
-def selection_weights(listings: DataFrame, sector_weights: DataFrame, trades: DataFrame) -> DataFrame:
-    """Each listing's expected share of trades, from sector weight and usual volume, and its real one."""
+def breadth(bars: DataFrame) -> DataFrame:
+    """Minute by minute: how many symbols stand above, below and at their day's opening price.
+
+    A symbol keeps its standing through minutes without a bar. Each bar reports only how it
+    changes that standing, so the quiet minutes never have to be filled in.
+    """
+    trade_date = clock.day("window_start")
+    own_day = Window.partitionBy("symbol", trade_date).orderBy("window_start")
+    standings = bars.withColumn(
+        "standing", F.signum(F.col("close") - F.first("open").over(own_day))
+    ).withColumn("previous", F.lag("standing").over(own_day))
+    signs = {"advancing": 1, "declining": -1, "unchanged": 0}
+
+    def change(name: str) -> Column:
+        joined, left = (F.count_if(F.col(time) == signs[name]) for time in ("standing", "previous"))
+        return (joined - left).alias(name)
+
+    # A day has at most 1,440 rows here.
+    market_day = Window.partitionBy(trade_date).orderBy("window_start")
+    return (
+        standings.groupBy("window_start")
+        .agg(*map(change, signs))
+        .select("window_start", *(F.sum(name).over(market_day).alias(name) for name in signs))
+    )
+
+
+def selection_weights(
+    listings: DataFrame, sector_weights: DataFrame, trades: DataFrame
+) -> DataFrame:
+    """Each listing's share of trades: as sector weight and usual volume suggest, and as seen."""
     counts = trades.groupBy("symbol").agg(F.count("*").alias("trade_count"))
     weighted = checkpointed(
         listings.join(sector_weights, "sector", "left")

@@ -30,7 +30,9 @@ _PARCEL = ["symbol", "trade_date", "quantity"]
 def flow_rank(trades: DataFrame, max_brokers: int = MAX_BROKERS_IN_TASK) -> DataFrame:
     """PageRank within each symbol, along links weighted by the shares that changed hands."""
     links = checkpointed(
-        _transfers(trades).groupBy("symbol", "seller", "buyer").agg(F.sum("quantity").alias("shares"))
+        _transfers(trades)
+        .groupBy("symbol", "seller", "buyer")
+        .agg(F.sum("quantity").alias("shares"))
     )
     return _solve(links, _rank_in_tasks, _rank_by_joins, max_brokers)
 
@@ -40,7 +42,7 @@ def circular_groups(trades: DataFrame, max_brokers: int = MAX_BROKERS_IN_TASK) -
 
     These are the strongly connected components of two or more brokers. Every broker is labelled
     with the smallest number upstream and the smallest downstream of it. A link whose ends differ
-    in a label lies on no circle and is cut; when nothing is left to cut, the labels name the groups.
+    in a label lies on no circle and is cut. Once none is left to cut, the labels name the groups.
     """
     links = (
         _transfers(trades)
@@ -95,7 +97,8 @@ def _as_graph(networks: pa.Array) -> _Graph:
 def _per_network(count: int, network: np.ndarray, **fields: np.ndarray) -> pa.Array:
     """Values of nodes as one list of structs for each of ``count`` networks."""
     offsets = np.searchsorted(network, np.arange(count + 1)).astype(np.int32)
-    return pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays(fields.values(), list(fields)))
+    nodes = pa.StructArray.from_arrays(fields.values(), list(fields))
+    return pa.ListArray.from_arrays(offsets, nodes)
 
 
 def _rank_batch(networks: pa.Array) -> pa.Array:
@@ -123,12 +126,11 @@ def _rank_in_tasks(links: DataFrame) -> DataFrame:
 
 def _rank_by_joins(links: DataFrame) -> DataFrame:
     node = ["symbol", "broker"]
-    links = links.withColumnRenamed("seller", "broker")
-    sold = links.groupBy(*node).agg(F.sum("shares").alias("sold"))
-    parts = checkpointed(
-        links.join(sold, node).select(*node, "buyer", (F.col("shares") / F.col("sold")).alias("part"))
-    )
-    brokers = _brokers(parts.withColumnRenamed("broker", "seller"), ["symbol"]).join(sold, node, "left")
+    sales = links.withColumnRenamed("seller", "broker")
+    sold = checkpointed(sales.groupBy(*node).agg(F.sum("shares").alias("sold")))
+    part = (F.col("shares") / F.col("sold")).alias("part")
+    parts = checkpointed(sales.join(sold, node).select(*node, "buyer", part))
+    brokers = _brokers(links, ["symbol"]).join(sold, node, "left")
     sizes = brokers.groupBy("symbol").agg(F.count("*").alias("size"))
     scores = checkpointed(brokers.join(sizes, "symbol").withColumn("score", 1 / F.col("size")))
     for _ in range(ITERATIONS):
@@ -181,7 +183,8 @@ def _groups_in_tasks(links: DataFrame) -> DataFrame:
     groups = F.arrow_udf(
         _group_batch, "array<struct<broker: bigint, group_id: bigint, group_size: int>>"
     )
-    networks = links.groupBy(*_PARCEL).agg(F.collect_set(F.struct("seller", "buyer")).alias("links"))
+    distinct_links = F.collect_set(F.struct("seller", "buyer"))
+    networks = links.groupBy(*_PARCEL).agg(distinct_links.alias("links"))
     # Most networks have no broker that both buys and sells, and need not leave the JVM.
     could_circle = F.arrays_overlap("links.seller", "links.buyer")
     return networks.where(could_circle).select(*_PARCEL, F.inline(groups("links")))
@@ -213,11 +216,11 @@ def _label_by_joins(links: DataFrame) -> DataFrame:
 
 
 def _groups_by_joins(links: DataFrame) -> DataFrame:
-    links = checkpointed(links.distinct())
+    links, both = checkpointed(links.distinct()), F.struct("up", "down")
     while True:
         labels = _label_by_joins(links)
         at_seller, at_buyer = (
-            labels.select(*_PARCEL, F.col("broker").alias(side), F.struct("up", "down").alias(f"at_{side}"))
+            labels.select(*_PARCEL, F.col("broker").alias(side), both.alias(f"at_{side}"))
             for side in ("seller", "buyer")
         )
         judged = checkpointed(

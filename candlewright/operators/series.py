@@ -108,7 +108,8 @@ def with_trailing(
     ``depth`` earlier bars are repeated; the repeats are dropped again afterwards.
     """
     carried = ["window_start", *values]
-    own = bars.select("symbol", F.trunc(clock.day("window_start"), "month").alias("_month"), *carried)
+    month = F.trunc(clock.day("window_start"), "month")
+    own = bars.select("symbol", month.alias("_month"), *carried)
     in_month = Window.partitionBy("symbol", "_month")
     tails = (
         own.withColumn("_age", F.row_number().over(in_month.orderBy(F.desc("window_start"))))
@@ -154,7 +155,7 @@ def moving_average_bands(bars: DataFrame, length: int = BAND_BARS) -> DataFrame:
 def with_smoothed(
     bars: DataFrame, smoothers: Mapping[str, tuple[float, Callable[[Column, Column], Column]]]
 ) -> DataFrame:
-    """Add exponentially smoothed series, and each bar's place in its symbol's history as ``bar_no``.
+    """Add exponentially smoothed series, and ``bar_no``: the bar's place in its symbol's history.
 
     A smoother is a weight and a function of the close and the previous close. On each bar it
     moves by that weight towards the function's value. It starts at the value for the first close
@@ -202,9 +203,11 @@ def with_smoothed(
         weight, value = smoothers[name]
 
         def next_day(state: Column, day: Column) -> Column:
-            opening = (1 - weight) * state["level"] + weight * value(day["first_close"], day["previous"])
+            first_value = value(day["first_close"], day["previous"])
+            opening = (1 - weight) * state["level"] + weight * first_value
             level = kept(weight, day["bars"] - 1) * opening + day[name]
-            return F.struct(level.alias("level"), F.array_append(state["openings"], opening).alias("openings"))
+            openings = F.array_append(state["openings"], opening)
+            return F.struct(level.alias("level"), openings.alias("openings"))
 
         first_close = F.col("days")[0]["first_close"]
         start = F.struct(

@@ -40,7 +40,8 @@ def calendar_coverage(trades: DataFrame, calendar: DataFrame) -> DataFrame:
     traded = F.when(F.col("trade_count").isNotNull(), F.col("trade_date"))
     # One row per date: few enough for a window over all of them.
     all_dates = Window.partitionBy()
-    on_tape = F.col("trade_date").between(F.min(traded).over(all_dates), F.max(traded).over(all_dates))
+    first_traded, last_traded = F.min(traded).over(all_dates), F.max(traded).over(all_dates)
+    on_tape = F.col("trade_date").between(first_traded, last_traded)
     status = F.when(traded.isNotNull(), "traded").when(on_tape, "missing").otherwise("outside")
     return (
         calendar.join(counts, "trade_date", "full")

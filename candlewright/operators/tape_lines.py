@@ -5,10 +5,11 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from candlewright import schemas
+from candlewright import market, schemas
 from candlewright.functions import clock, csv_fields
 from candlewright.functions.columns import all_present, first_label, with_evaluated_once
 from candlewright.operators import ordering
+from candlewright.operators.joins import lookup
 from candlewright.sources.workspace import checkpointed
 
 HEADER_START = "contract_no,"
@@ -116,7 +117,7 @@ def replay_schedule(
     gaps = ordering.with_greatest_before(timed, *in_file, "line", "previous").withColumn(
         "gap", F.greatest(elapsed, F.lit(0))
     )
-    second = timedelta(seconds=1) // clock.MICROSECOND
+    second = clock.SECOND // clock.MICROSECOND
     return ordering.with_total_before(gaps, *in_file, "gap", "earlier_gaps").select(
         "file_name",
         "line_no",
@@ -124,3 +125,38 @@ def replay_schedule(
         (F.col("gap") / second / speed).alias("wait_seconds"),
         ((F.col("earlier_gaps") + F.col("gap")) / second / speed).alias("due_seconds"),
     )
+
+
+def replay_load(
+    schedule: DataFrame,
+    interval: timedelta = market.BATCH_INTERVAL,
+    capacity: int = market.BATCH_MESSAGES,
+) -> DataFrame:
+    """What a :func:`replay_schedule` asks of a consumer, for each batch in which lines fall due.
+
+    The consumer takes at most ``capacity`` messages every ``interval``, and ``backlog`` is what it
+    leaves waiting. That is how far arrivals minus capacity, summed from the start, stand above
+    their lowest earlier level, so running totals give it without stepping through the batches.
+    """
+    batch_no, lines = F.col("batch_no"), F.col("lines")
+    batches = checkpointed(
+        schedule.withColumn("batch_no", F.floor(F.col("due_seconds") / interval.total_seconds()))
+        .groupBy("file_name", "batch_no")
+        .agg(F.count("*").alias("lines"))
+        .withColumn(ordering.SLICE, F.floor(batch_no / LINES_PER_SLICE))
+    )
+    totals = batches.groupBy("file_name").agg(F.sum(lines).alias("file_lines"))
+    in_file = (["file_name"], ["batch_no"])
+    summed = ordering.with_total_before(batches, *in_file, "lines", "earlier").withColumn(
+        "spare", batch_no * capacity - F.col("earlier")
+    )
+    compared = ordering.with_greatest_before(summed, *in_file, "spare", "most_spare")
+    waiting = F.greatest("most_spare", "spare") - F.col("spare")
+    return lookup(compared, totals, ["file_name"]).select(
+        "file_name",
+        "batch_no",
+        "lines",
+        (lines / interval.total_seconds()).alias("messages_per_second"),
+        (100 * (F.col("earlier") + lines) / F.col("file_lines")).alias("percent_done"),
+        F.greatest(waiting + lines - capacity, F.lit(0)).alias("backlog"),
+    )

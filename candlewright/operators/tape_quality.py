@@ -9,6 +9,7 @@ from candlewright import market, schemas
 from candlewright.functions import clock, money
 from candlewright.functions.columns import all_labels, all_present, first_label
 from candlewright.operators.joins import lookup, overall
+from candlewright.sources.workspace import checkpointed
 
 SAMPLE_CONTRACTS = 5
 
@@ -49,7 +50,10 @@ def summary(trades: DataFrame) -> DataFrame:
         money.from_cents(F.sum("turnover_cents")).alias("turnover"),
     )
     return totals.select(
-        "total_rows", contracts.alias("contracts"), *totals.columns[1:], sample.alias("first_contracts")
+        "total_rows",
+        contracts.alias("contracts"),
+        *totals.columns[1:],
+        sample.alias("first_contracts"),
     )
 
 
@@ -79,13 +83,13 @@ def price_band_breaches(trades: DataFrame, listings: DataFrame) -> DataFrame:
 
 def violating_trades(trades: DataFrame, brokers: DataFrame, listings: DataFrame) -> DataFrame:
     """The trades that break a rule, with the names of all rules broken as ``reasons``."""
-    repeated = trades.groupBy("contract_no").count().where("count > 1")
+    repeated = checkpointed(trades.groupBy("contract_no").count().where("count > 1"))
     flagged = trades
     known_values = {"symbol": listings.select("symbol"), "buyer": brokers, "seller": brokers}
     for name, values in known_values.items():
         known = values.toDF(name).withColumn(f"known_{name}", F.lit(True))
         flagged = lookup(flagged, known, [name], "left")
-    flagged = flagged.join(repeated, "contract_no", "left")
+    flagged = lookup(flagged, repeated, ["contract_no"], "left")
 
     def unknown(name: str) -> Column:
         return F.col(name).isNotNull() & F.col(f"known_{name}").isNull()
@@ -134,7 +138,8 @@ def sector_conflicts(trades: DataFrame, listings: DataFrame) -> DataFrame:
     return (
         pairs.withColumn("share", share)
         .join(listed, "symbol", "left")
-        .select("symbol", "sector", problem.alias("problem"), "listed_sector", "trade_count", "share")
+        .withColumn("problem", problem)
+        .select("symbol", "sector", "problem", "listed_sector", "trade_count", "share")
         .where(F.col("problem").isNotNull())
     )
 
@@ -142,7 +147,7 @@ def sector_conflicts(trades: DataFrame, listings: DataFrame) -> DataFrame:
 def match_listings(trades: DataFrame, listings: DataFrame) -> DataFrame:
     """Find each trade's listing despite case and padding; ``reasons`` tell why it is unusable."""
     ticker = F.translate(F.trim("symbol"), ascii_lowercase, ascii_uppercase)
-    listed = listings.select(F.col("symbol").alias("ticker"), F.col("sector").alias("listed_sector"))
+    listed = listings.select("symbol", "sector").toDF("ticker", "listed_sector")
     faults = [
         ("no_time", F.col("trade_time").isNull()),
         ("no_rate", F.col("rate").isNull()),

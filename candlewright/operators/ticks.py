@@ -1,7 +1,8 @@
 """Trades as messages: JSON objects keyed by symbol. A message with a real time is a *tick*."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -46,6 +47,21 @@ def read_ticks(messages: DataFrame, fields: Iterable[str] = TICK_FIELDS) -> Data
     return decode_messages(messages, fields).where(F.col("trade_time").isNotNull()).drop("body")
 
 
+def thin_out_copies(ticks: DataFrame) -> DataFrame:
+    """Drop the copies that lie in the same Arrow batch, without a shuffle.
+
+    A stream's ``dropDuplicates`` has no such step of its own, so a producer that is stuck on one
+    trade would send its whole flood to a single task.
+    """
+
+    def distinct_per_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            groups = pa.table(batch).group_by(batch.schema.names, use_threads=False)
+            yield from groups.aggregate([]).to_batches()
+
+    return ticks.mapInArrow(distinct_per_batch, ticks.schema)
+
+
 def faulty_messages(messages: DataFrame) -> DataFrame:
     """The messages that are no tick, or a tick with unreadable fields, and why."""
     unreadable = all_labels(

@@ -27,11 +27,12 @@ BAR_SHARES = 2000
 
 _SERIES = ["symbol", "trade_date"]
 _PIECE = [SLICE, *_SERIES]
-_PIECE_DDL = f"{SLICE} int, symbol string, trade_date date"
+_SERIES_DDL = "symbol string, trade_date date"
+_PIECE_DDL = f"{SLICE} int, {_SERIES_DDL}"
 
 
 def volume_bars(trades: DataFrame, size: int = BAR_SHARES) -> DataFrame:
-    """Cut each symbol's day into bars that end with the trade that brings them to ``size`` shares."""
+    """Cut each symbol's day into bars, each ended by the trade that fills it to ``size``."""
     order = [*_SERIES, "trade_time", "contract_no", "rate", "quantity"]
     used = priced_trades(trades).where(F.col("quantity") > 0).select(*order)
     ordered = ordering.sliced(used, *order).drop("contract_no")
@@ -49,7 +50,7 @@ def volume_bars(trades: DataFrame, size: int = BAR_SHARES) -> DataFrame:
     started = ordered.join(F.broadcast(starts), _PIECE, "left").fillna(0, ["fill", "closed"])
     numbered = started.mapInArrow(
         partial(_number_trades, size=size),
-        "symbol string, trade_date date, trade_time timestamp_ntz, rate double, quantity int, bar_no int",
+        f"{_SERIES_DDL}, trade_time timestamp_ntz, rate double, quantity int, bar_no int",
     )
     return (
         numbered.withColumn("place", F.monotonically_increasing_id())
@@ -131,8 +132,8 @@ def _number_trades(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.
     fill = closed = 0
     for batch, starts in _with_series_starts(batches):
         start_fill, start_closed = batch["fill"].to_numpy(), batch["closed"].to_numpy()
-        numbers = []
-        for row, (quantity, is_start) in enumerate(zip(batch["quantity"].to_numpy().tolist(), starts.tolist())):
+        quantities, numbers = batch["quantity"].to_numpy().tolist(), []
+        for row, (quantity, is_start) in enumerate(zip(quantities, starts.tolist())):
             if is_start:
                 fill, closed = int(start_fill[row]), int(start_closed[row])
             numbers.append(closed + 1)

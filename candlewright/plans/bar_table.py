@@ -1,5 +1,7 @@
 """Reports that build, maintain and audit the stored bar tables."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -8,6 +10,7 @@ from candlewright.jobs import bars as bar_jobs
 from candlewright.jobs import chain, rollup
 from candlewright.jobs.dashboard import newest_days
 from candlewright.operators import bar_audit, bar_messages, dashboard, rollups
+from candlewright.session import concurrently
 from candlewright.sources.datasets import MarketData
 from candlewright.sources.store import Store
 from candlewright.streaming import runner
@@ -20,6 +23,16 @@ def _store_with_history(data: MarketData, purpose: str) -> Store:
     return store
 
 
+def _store_with_history_and_rollup(data: MarketData, purpose: str) -> Store:
+    store = Store.scratch(data.spark, purpose)
+    loads = [
+        partial(bar_jobs.load_bars, data.minute_bars, store.minute_bars),
+        partial(rollup.rebuild_rollup, data.minute_bars, store.five_minute_bars),
+    ]
+    concurrently(data.spark, loads)
+    return store
+
+
 def bar_table_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the bar history into a table, and describe its seven-day chunks."""
     store = _store_with_history(MarketData(spark, data_dir), "load")
@@ -88,9 +101,8 @@ def five_minute_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 def five_minute_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five-minute buckets that the bar topic touched, as the sink left them in the rollup."""
     data = MarketData(spark, data_dir)
-    store = _store_with_history(data, "incremental")
+    store = _store_with_history_and_rollup(data, "incremental")
     table, buckets = store.minute_bars, store.five_minute_bars
-    rollup.rebuild_rollup(table.read(), buckets)
     before = buckets.snapshot()
     sink = BarSink(table, store.refused_bar_messages, rollup=buckets)
     runner.wait(sink.start(data.bar_topic, store.checkpoint("bar-sink")))
@@ -103,6 +115,17 @@ def five_minute_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     return refreshed.join(existed, key, "left").fillna(True, "is_new")
 
 
+def five_minute_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The buckets that stay wrong if only a scheduled refresh follows the bar topic's backlog."""
+    data = MarketData(spark, data_dir)
+    store = _store_with_history_and_rollup(data, "drift")
+    table, buckets = store.minute_bars, store.five_minute_bars
+    sink = BarSink(table, store.refused_bar_messages)
+    runner.wait(sink.start(data.bar_topic, store.checkpoint("bar-sink")))
+    rollup.refresh_rollup_from_table(table, buckets)
+    return rollups.drift(table.read(), buckets.read())
+
+
 def bar_message_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Republish the stored bars as messages, and show what a consumer reads from them."""
     topic = Store.scratch(spark, "republish").topic("bars")

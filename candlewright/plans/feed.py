@@ -28,6 +28,16 @@ def topic_key_placement(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed_audit.key_placement(MarketData(spark, data_dir).tick_topic.read())
 
 
+def topic_offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The runs of offsets that each partition of the trade topic has lost."""
+    return feed_audit.offset_gaps(MarketData(spark, data_dir).tick_topic.read())
+
+
+def lateness_limit_losses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What a live run would lose under lateness limits from none to a day."""
+    return feed_audit.losses_by_lateness(MarketData(spark, data_dir).tick_topic.read())
+
+
 def late_tick_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ticks that a live run would lose because they came too late."""
     return feed_audit.late_ticks(MarketData(spark, data_dir).tick_topic.read())

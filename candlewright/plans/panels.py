@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from candlewright.jobs.dashboard import refresh_dashboard
+from candlewright.jobs.dashboard import refresh_dashboard, run_sql
+from candlewright.jobs.rollup import rebuild_rollup
 from candlewright.operators import dashboard
 from candlewright.sources.datasets import MarketData
 from candlewright.sources.store import Store
@@ -11,12 +12,21 @@ from candlewright.sources.store import Store
 DEFAULT_SYMBOL = "ZQRT"
 DEFAULT_SECTOR = "Retail Lending"
 
+WEEK_CHART = """
+    SELECT window_start AS bar_time, open, high, low, close, volume, vwap
+    FROM ohlcv_5min
+    WHERE symbol = :symbol AND day > (SELECT date_sub(max(day), 7) FROM ohlcv_5min)
+    ORDER BY bar_time
+"""
+
 
 def _last_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     return dashboard.recent_bars(MarketData(spark, data_dir).minute_bars)
 
 
-def dashboard_candles(spark: SparkSession, data_dir: str, symbol: str = DEFAULT_SYMBOL) -> DataFrame:
+def dashboard_candles(
+    spark: SparkSession, data_dir: str, symbol: str = DEFAULT_SYMBOL
+) -> DataFrame:
     """One symbol's candles over the last hour."""
     return dashboard.candles(_last_hour(spark, data_dir), symbol)
 
@@ -53,14 +63,27 @@ def dashboard_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
     return dashboard.symbols(MarketData(spark, data_dir).minute_bars)
 
 
-def dashboard_refresh(spark: SparkSession, data_dir: str, symbol: str = DEFAULT_SYMBOL) -> DataFrame:
+def dashboard_refresh(
+    spark: SparkSession, data_dir: str, symbol: str = DEFAULT_SYMBOL
+) -> DataFrame:
     """Write all seven panels from one state of the bars, and list their entries."""
     output = Store.scratch(spark, "dashboard").path("panels")
     panels = refresh_dashboard(MarketData(spark, data_dir).minute_bars, symbol, output)
     return dashboard.overview(panels, symbol)
 
 
-def sector_recent_bars(spark: SparkSession, data_dir: str, sector: str = DEFAULT_SECTOR) -> DataFrame:
+def dashboard_week_chart(
+    spark: SparkSession, data_dir: str, symbol: str = DEFAULT_SYMBOL
+) -> DataFrame:
+    """One symbol's five-minute candles of the last seven days, by SQL over the stored rollup."""
+    store = Store.scratch(spark, "week-chart")
+    rebuild_rollup(MarketData(spark, data_dir).minute_bars, store.five_minute_bars)
+    return run_sql(store, WEEK_CHART, {"symbol": symbol})
+
+
+def sector_recent_bars(
+    spark: SparkSession, data_dir: str, sector: str = DEFAULT_SECTOR
+) -> DataFrame:
     """One sector's bars of the last thirty minutes, newest first."""
     recent = dashboard.recent_bars(MarketData(spark, data_dir).minute_bars, dashboard.SECTOR_SPAN)
     return dashboard.sector_bars(recent, sector)

@@ -9,6 +9,7 @@ from pathlib import Path
 from string import Template
 
 _FOLDER = Path(__file__).with_name("sql")
+_PARTS = _FOLDER / "parts"
 
 
 def names() -> list[str]:
@@ -23,5 +24,5 @@ def statement(name: str) -> str:
 
 def _expanded(path: Path) -> str:
     template = Template(path.read_text(encoding="utf-8").strip())
-    parts = {name: _expanded(_FOLDER / "parts" / f"{name}.sql") for name in template.get_identifiers()}
+    parts = {name: _expanded(_PARTS / f"{name}.sql") for name in template.get_identifiers()}
     return template.safe_substitute(parts)

@@ -61,6 +61,11 @@ def daily_top_movers(spark: SparkSession, data_dir: str) -> DataFrame:
     return market_stats.top_movers(MarketData(spark, data_dir).minute_bars)
 
 
+def market_breadth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many symbols stand above and below their opening price, minute by minute."""
+    return market_stats.breadth(MarketData(spark, data_dir).minute_bars)
+
+
 def sector_turnover_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Activity by day and sector, with subtotals."""
     return market_stats.sector_totals(MarketData(spark, data_dir).minute_bars)

@@ -1,14 +1,4 @@
-WITH $checked_lines,
-timed AS (
-    SELECT file_name, line_no,
-        if(regexp_full_match(f[8], '\d{4}-\d\d-\d\d ([01]\d|2[0-3]):\d\d:\d\d\.\d{1,6}'),
-           epoch_us(TRY_CAST(f[8] AS TIMESTAMP)), NULL) AS micros
-    FROM checked WHERE has_nine
-),
-gaps AS (
-    SELECT *, greatest(micros - lag(micros) OVER (PARTITION BY file_name ORDER BY line_no), 0) AS gap
-    FROM timed
-)
+WITH $replay_gaps
 SELECT file_name, line_no, gap / 1e6 AS gap_seconds, gap / 1e8 AS wait_seconds,
-    sum(gap) OVER (PARTITION BY file_name ORDER BY line_no) / 1e8 AS due_seconds
+    elapsed / 1e8 AS due_seconds
 FROM gaps

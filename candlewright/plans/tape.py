@@ -16,16 +16,16 @@ from candlewright.streaming.publisher import LINE_ORDER, TapePublisher
 def tape_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the tape as time-ordered CSV and read it back."""
     output = Store.scratch(spark, "export").path("tape")
-    report = tape_jobs.export_tape(MarketData(spark, data_dir).trades, output)
+    report = tape_jobs.export_tape([MarketData(spark, data_dir).trades], output)
     return read_tape(spark, report.path)
 
 
 def tape_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the tape files as keyed messages, and show what a consumer reads from them."""
     store = Store.scratch(spark, "publish")
-    topic = store.topic("ticks")
+    files, topic = MarketData(spark, data_dir).tape_files, store.topic("ticks")
     publisher = TapePublisher(topic, store.rejected_lines)
-    runner.wait(publisher.start(MarketData(spark, data_dir).tape_files, store.checkpoint("publish")))
+    runner.wait(publisher.start(files, store.checkpoint("publish")))
     return ticks.decode_trades(topic.read(LINE_ORDER)).select(
         *LINE_ORDER,
         F.col("msg_key").cast("string"),
@@ -54,6 +54,11 @@ def replay_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
     return tape_lines.replay_schedule(MarketData(spark, data_dir).tape_files.read())
 
 
+def replay_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A replay's message rate and progress, and the backlog of a consumer at the live pace."""
+    return tape_lines.replay_load(replay_schedule(spark, data_dir))
+
+
 def tape_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole tape in one row."""
     return tape_quality.summary(MarketData(spark, data_dir).trades)
@@ -98,7 +103,8 @@ def contract_sequence_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trading_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trading year, with the sessions that the tape has and lacks."""
-    return sessions.calendar_coverage(MarketData(spark, data_dir).trades, sessions.trading_days(spark))
+    calendar = sessions.trading_days(spark)
+    return sessions.calendar_coverage(MarketData(spark, data_dir).trades, calendar)
 
 
 def daily_trade_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,9 @@
-"""The Spark session: recommended settings, and running several jobs in it at once."""
+"""The Spark session: default settings, and running several jobs in it at once."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from threading import RLock
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -9,14 +11,15 @@ from pyspark.sql import SparkSession
 SETTINGS = {
     # Split a join's hot partition even when that costs the next step a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Keep open bars on local disk instead of the heap, and upload only what a batch changed.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.metricsEnabled": "true",
 }
 
+_settings_lock = RLock()
+
+
+def is_single_machine(spark: SparkSession) -> bool:
+    """Whether the session runs in local mode and not on a cluster."""
+    return spark.sparkContext.master.startswith("local")
+
 
 def build_session(name: str = "candlewright") -> SparkSession:
     """Get a session with the recommended settings, wherever ``spark-submit`` gave none.
@@ -25,22 +28,38 @@ def build_session(name: str = "candlewright") -> SparkSession:
     single machine the shuffle is sized to its cores.
     """
     spark = SparkSession.builder.appName(name).getOrCreate()
-    context = spark.sparkContext
-    defaults = dict(SETTINGS)
-    if context.master.startswith("local"):
-        defaults["spark.sql.shuffle.partitions"] = str(context.defaultParallelism)
-    submitted = context.getConf()
-    for key, value in defaults.items():
-        if not submitted.contains(key):
-            spark.conf.set(key, value)
+    _set_missing(spark, SETTINGS)
+    if is_single_machine(spark):
+        cores = spark.sparkContext.defaultParallelism
+        _set_missing(spark, {"spark.sql.shuffle.partitions": str(cores)})
     return spark
 
 
+@contextmanager
+def using_defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply, for the length of a block, those settings that the session has not chosen itself."""
+    with _settings_lock:
+        added = _set_missing(spark, settings)
+        try:
+            yield
+        finally:
+            for key in added:
+                spark.conf.unset(key)
+
+
+def _set_missing(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
+    missing = [key for key in settings if spark.conf.get(key, None) is None]
+    for key in missing:
+        spark.conf.set(key, settings[key])
+    return missing
+
+
 def concurrently[T](spark: SparkSession, actions: Sequence[Callable[[], T]]) -> list[T]:
     """Run independent Spark actions side by side and return their results in order.
 
-    A small job leaves most executors idle, so several of them take hardly longer than one.
+    A small job leaves most executors idle, so several of them take hardly longer than one. If
+    one fails, the others still finish before the error is raised.
     """
-    with ThreadPoolExecutor(len(actions)) as pool:
+    with ThreadPoolExecutor(max(len(actions), 1)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in running]

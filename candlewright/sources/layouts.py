@@ -9,7 +9,12 @@ _BY_SECTOR_AND_SYMBOL = ("sector", "symbol", "window_start")
 # The table that dashboards read. A bar that came from a message remembers which consumer applied
 # it and from which offset, so that batches may be replayed or arrive in any order.
 MINUTE_BARS = Layout(
-    {**schemas.BAR, "ingested_at": "timestamp_ntz", "consumer_no": "bigint", "msg_offset": "bigint"},
+    {
+        **schemas.BAR,
+        "ingested_at": "timestamp_ntz",
+        "consumer_no": "bigint",
+        "msg_offset": "bigint",
+    },
     time="window_start",
     key=schemas.BAR_KEY,
     version=("consumer_no", "msg_offset"),

@@ -12,6 +12,7 @@ which costs only the size of the batch, and reading such a day keeps the newest
 
 import json
 from collections.abc import Iterable, Mapping
+from contextlib import suppress
 from dataclasses import dataclass
 from datetime import date
 from uuid import uuid4
@@ -71,7 +72,8 @@ class Snapshot:
 
     def read(self, days: Iterable[Day] | None = None) -> DataFrame:
         """The rows of the given days, or of all, with the partition columns ``chunk``, ``day``."""
-        chosen = [self.folders.get(day, []) for day in (self.folders if days is None else set(days))]
+        wanted = self.folders if days is None else set(days)
+        chosen = [folders for day, folders in self.folders.items() if day in wanted]
         rows = self._scan([folders[0] for folders in chosen if len(folders) == 1])
         upserted = [folder for folders in chosen if len(folders) > 1 for folder in folders]
         if upserted:
@@ -82,7 +84,8 @@ class Snapshot:
         spark, root = self.table.spark, self.table.folder
         columns = {**self.table.layout.schema, **_FOLDER_COLUMNS}
         if not folders:
-            return spark.range(0).select(*(F.lit(None).cast(t).alias(c) for c, t in columns.items()))
+            nulls = [F.lit(None).cast(kind).alias(name) for name, kind in columns.items()]
+            return spark.range(0).select(*nulls).where(F.lit(False))
         reader = spark.read.schema(ddl(columns)).option("basePath", root / "data")
         return reader.parquet(*(root / folder for folder in folders))
 
@@ -91,7 +94,8 @@ class Snapshot:
         newest_first = Window.partitionBy("chunk", "day", *layout.key).orderBy(
             *map(F.desc_nulls_last, layout.version), F.desc("write")
         )
-        return rows.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1").drop("_age")
+        aged = rows.withColumn("_age", F.row_number().over(newest_first))
+        return aged.where("_age = 1").drop("_age")
 
 
 class Table:
@@ -108,7 +112,9 @@ class Table:
         """Open the table at a path, creating it empty if it is missing."""
         table = cls(spark, path, layout)
         if table._newest_commit() is None:
-            table._write_commit(0, {})
+            # Another job may be creating it at the same moment.
+            with suppress(FileExistsError):
+                table._write_commit(0, {})
         return table
 
     def snapshot(self) -> Snapshot:
@@ -118,7 +124,7 @@ class Table:
             raise FileNotFoundError(f"no table at {self.folder.path}")
         commit = json.loads(self.folder.read_text(_commit_name(number)))
         if commit["schema"] != dict(self.layout.schema):
-            raise ValueError(f"the table at {self.folder.path} has other columns: {commit['schema']}")
+            raise ValueError(f"{self.folder.path} has other columns: {commit['schema']}")
         return Snapshot(self, number, _by_day(commit["folders"]))
 
     def read(self, days: Iterable[Day] | None = None) -> DataFrame:
@@ -185,7 +191,7 @@ class Table:
         write = f"data/write={base.number + 1:010d}-{kind}-{uuid4().hex}"
         (
             rows.select(
-                *(F.col(name).cast(type_).alias(name) for name, type_ in layout.schema.items()),
+                *(F.col(name).cast(kind).alias(name) for name, kind in layout.schema.items()),
                 F.date_sub(day, F.pmod(F.unix_date(day), F.lit(CHUNK_DAYS))).alias("chunk"),
                 day.alias("day"),
             )

@@ -64,8 +64,8 @@ def _number_lines(text: DataFrame) -> DataFrame:
     )
 
 
-def write_tape(trades: DataFrame, path: str) -> None:
-    """Write trades as CSV files that, taken in name order, run by time and contract number."""
+def as_tape(trades: DataFrame) -> DataFrame:
+    """Trades in the order and wording of a tape file: by time and contract number."""
     # The input partition breaks ties, so that even a flood of equal rows spreads over files.
     in_order = trades.withColumn("_source", F.spark_partition_id()).orderBy(
         F.asc_nulls_last("trade_time"), "contract_no", "_source"
@@ -77,7 +77,12 @@ def write_tape(trades: DataFrame, path: str) -> None:
             "trade_time": clock.format_trade_time("trade_time"),
         }
     )
-    as_text.select(*schemas.TRADE).write.options(**csv_fields.DIALECT).csv(path, header=True)
+    return as_text.select(*schemas.TRADE)
+
+
+def write_tape(tape: DataFrame, path: str) -> None:
+    """Write :func:`as_tape` rows as CSV files with a header. Name order keeps the rows' order."""
+    tape.write.options(**csv_fields.DIALECT).csv(path, header=True)
 
 
 def read_tape(spark: SparkSession, path: str) -> DataFrame:

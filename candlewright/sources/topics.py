@@ -16,8 +16,13 @@ from candlewright.sources.files import Folder, stream_path
 
 KAFKA_SCHEME = "kafka://"
 
-# Consumers start at the oldest message and keep running when old messages have expired.
-KAFKA_CONSUMER_OPTIONS = {"startingOffsets": "earliest", "failOnDataLoss": "false"}
+# Consumers start at the oldest message, keep running when old messages have expired, and read a
+# busy partition with several tasks.
+KAFKA_CONSUMER_OPTIONS = {
+    "startingOffsets": "earliest",
+    "failOnDataLoss": "false",
+    "maxRecordsPerPartition": "500000",
+}
 
 # Producers wait for all replicas, retry without duplicating, and send compressed batches.
 KAFKA_PRODUCER_OPTIONS = {
@@ -104,7 +109,7 @@ class FolderTopic:
         self._folder.create()
 
     def read(self, sort_columns: schemas.Schema | None = None) -> DataFrame:
-        """All messages that the topic holds now, on request with the columns they were sorted by."""
+        """All messages that the topic holds now; on request with the columns that ordered them."""
         return self._load(self.spark.read, self._folder.path, sort_columns)
 
     def stream(self, batch_size: int | None = None) -> DataFrame:

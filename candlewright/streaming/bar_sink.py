@@ -1,7 +1,9 @@
 """From the bar topic to the bar table."""
 
 import logging
+import time
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +13,7 @@ from candlewright import schemas
 from candlewright.functions import clock
 from candlewright.jobs.rollup import refresh_buckets
 from candlewright.operators import bar_messages
+from candlewright.session import concurrently
 from candlewright.sources.files import Folder
 from candlewright.sources.table import Snapshot, Table
 from candlewright.sources.topics import Topic
@@ -35,16 +38,22 @@ class BarSink:
     rollup: Table | None = None
     upserted: int = 0
     rejected: int = 0
+    rows_per_second: float = 0.0
 
     def start(
         self, source: Topic, checkpoint: str, pace: runner.Pace = runner.BACKLOG
     ) -> StreamingQuery:
         """Apply the messages that the checkpoint has not seen."""
-        consumer_no = self._consumer_no(checkpoint)
         decoded = bar_messages.decode_messages(source.stream(pace.batch_size))
-        return runner.start_batches(
-            decoded, lambda batch, _: self._apply(batch, consumer_no), "bar-sink", checkpoint, pace
-        )
+        # Only the quarantine needs the original bytes, so the cached batch does without the rest.
+        slim = decoded.withColumn("msg_value", F.when(~F.col("valid"), F.col("msg_value")))
+        apply = partial(self._apply, self._consumer_no(checkpoint), time.monotonic())
+        return runner.start_batches(slim, apply, "bar-sink", checkpoint, pace)
+
+    def summary(self) -> str:
+        """The counters in one line."""
+        rate = f"{self.rows_per_second:.0f} rows/s"
+        return f"upserted {self.upserted} bar messages ({rate}), rejected {self.rejected}"
 
     def _consumer_no(self, checkpoint: str) -> int:
         """Offsets compare only within a topic, so a new checkpoint outranks all earlier writes."""
@@ -53,20 +62,24 @@ class BarSink:
             folder.write_text(_CONSUMER_FILE, str(self.table.snapshot().number))
         return int(folder.read_text(_CONSUMER_FILE))
 
-    def _apply(self, decoded: DataFrame, consumer_no: int) -> None:
-        messages, accepted = decoded.agg(F.count("*"), F.count_if("valid")).first()
-        if accepted < messages:
-            self.quarantine.upsert(bar_messages.refused_messages(decoded))
-        if accepted:
-            valid = decoded.where("valid")
-            self.table.upsert(
-                valid.withColumns({"ingested_at": clock.now(), "consumer_no": F.lit(consumer_no)})
-            )
-            if self.rollup:
-                refresh_buckets(self.table, self.rollup, valid)
+    def _apply(self, consumer_no: int, started: float, batch: runner.Batch) -> None:
+        valid = batch.rows.where("valid")
+        writes = [partial(self._store, valid, consumer_no), partial(self._set_aside, batch.rows)]
+        accepted, *_ = concurrently(valid.sparkSession, [valid.count, *writes])
         self.upserted += accepted
-        self.rejected += messages - accepted
-        log.info("upserted %d bar messages, rejected %d", self.upserted, self.rejected)
+        self.rejected += batch.size - accepted
+        self.rows_per_second = self.upserted / (time.monotonic() - started)
+        log.info(self.summary())
+
+    def _store(self, valid: DataFrame, consumer_no: int) -> None:
+        stamps = {"ingested_at": clock.now(), "consumer_no": F.lit(consumer_no)}
+        self.table.upsert(valid.withColumns(stamps))
+        if self.rollup:
+            refresh_buckets(self.table, self.rollup, valid)
+
+    def _set_aside(self, decoded: DataFrame) -> None:
+        if not decoded.where("not valid").isEmpty():
+            self.quarantine.upsert(bar_messages.refused_messages(decoded))
 
 
 def with_origin(before: Snapshot, after: Snapshot) -> DataFrame:

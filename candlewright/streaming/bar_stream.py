@@ -10,7 +10,7 @@ from candlewright.functions import clock
 from candlewright.operators import bars
 from candlewright.operators.bar_messages import encode_bars
 from candlewright.operators.rollups import FIVE_MINUTES
-from candlewright.operators.ticks import TICK_FIELDS
+from candlewright.operators.ticks import TICK_FIELDS, read_ticks
 from candlewright.sources.topics import Topic
 from candlewright.streaming import runner
 
@@ -42,18 +42,17 @@ def start_minute_bars(
     One stream serves all outputs, so the topic is read and the state is kept only once. A bar is
     always sent whole; a consumer that keeps the last version per key is safe from redelivery.
 
-    With ``drop_repeats``, ticks that agree in all nine fields count once. They are remembered
-    until the watermark passes them, after which a repeat would be dropped as late anyway.
+    With ``drop_repeats``, ticks that agree in all nine fields count once.
     """
     if drop_repeats:
-        ticks = runner.tick_stream(source, pace, TICK_FIELDS)
-        ticks = ticks.select(*TICK_FIELDS, "event_time").dropDuplicates()
+        received = read_ticks(source.stream(pace.batch_size)).select(*TICK_FIELDS)
+        ticks = runner.without_repeats(received, pace)
     else:
         ticks = runner.tick_stream(source, pace, bars.BAR_INPUTS)
 
-    def send(changed: DataFrame, _batch_id: int) -> None:
+    def send(changed: runner.Batch) -> None:
         for output in outputs:
-            output(changed)
+            output(changed.rows)
 
     return runner.start_batches(bars.time_bars(ticks), send, "minute-bars", checkpoint, pace)
 

@@ -41,9 +41,11 @@ class Monitor:
     ) -> StreamingQuery:
         """Keep the table at ``path`` up to date."""
         table = Table.create(source.spark, path, self.layout)
-        return runner.start_batches(
-            self.changes(source, pace), lambda rows, _: table.upsert(rows), self.name, checkpoint, pace
-        )
+
+        def store(batch: runner.Batch) -> None:
+            table.upsert(batch.rows)
+
+        return runner.start_batches(self.changes(source, pace), store, self.name, checkpoint, pace)
 
     def read(self, spark: SparkSession, path: str) -> DataFrame:
         """The current figures."""

@@ -46,7 +46,8 @@ class ProgressLog:
         """
 
         def over_operators(figure: str) -> Column:
-            return F.aggregate(F.col("stateOperators")[figure], F.lit(0).cast("bigint"), lambda total, value: total + value)
+            figures, zero = F.col("stateOperators")[figure], F.lit(0).cast("bigint")
+            return F.aggregate(figures, zero, lambda total, value: total + value)
 
         if total_messages is None:
             backlog = F.get("sources", 0)["metrics"]["maxOffsetsBehindLatest"].try_cast("bigint")

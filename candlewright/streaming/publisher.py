@@ -2,13 +2,14 @@
 
 import logging
 from dataclasses import dataclass
+from functools import partial
 
-from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from candlewright.operators import tape_lines
 from candlewright.operators.ticks import encode_trades
+from candlewright.session import concurrently
 from candlewright.sources.table import Table
 from candlewright.sources.tape_files import TapeSource
 from candlewright.sources.topics import Topic
@@ -18,8 +19,6 @@ log = logging.getLogger(__name__)
 
 LINE_ORDER = {"file_name": "string", "line_no": "bigint"}
 
-_QUERY_ID_PROPERTY = "sql.streaming.queryId"
-
 
 @dataclass
 class TapePublisher:
@@ -39,25 +38,25 @@ class TapePublisher:
     ) -> StreamingQuery:
         """Publish the files that the checkpoint has not seen."""
         self.target.create()
-
-        def publish(batch: DataFrame, batch_id: int) -> None:
-            stream_id = batch.sparkSession.sparkContext.getLocalProperty(_QUERY_ID_PROPERTY)
-            self.source_lines += batch.count()
-            self._publish(source.lines(batch), token=f"{stream_id}-{batch_id}")
-
-        files = source.stream(pace.batch_size)
+        files, publish = source.stream(pace.batch_size), partial(self._publish, source)
         return runner.start_batches(files, publish, "publish-tape", checkpoint, pace)
 
-    def _publish(self, lines: DataFrame, token: str) -> None:
-        checked = tape_lines.check_lines(lines).persist()
+    def summary(self) -> str:
+        """The counters in one line."""
+        return f"read {self.source_lines} lines, sent {self.sent}, failed {self.failed}"
+
+    def _publish(self, source: TapeSource, batch: runner.Batch) -> None:
+        checked = tape_lines.check_lines(source.lines(batch.rows)).persist()
         try:
             records, failed = checked.agg(F.count("*"), F.count("reason")).first()
-            if failed:
-                self.quarantine.upsert(tape_lines.rejected_lines(checked))
             messages = encode_trades(tape_lines.sound_lines(checked))
-            self.target.publish(messages, order=list(LINE_ORDER), token=token)
+            writes = [partial(self.target.publish, messages, list(LINE_ORDER), batch.token)]
+            if failed:
+                writes.append(partial(self.quarantine.upsert, tape_lines.rejected_lines(checked)))
+            concurrently(checked.sparkSession, writes)
         finally:
             checked.unpersist()
+        self.source_lines += batch.size
         self.sent += records - failed
         self.failed += failed
-        log.info("read %d lines, sent %d, failed %d", self.source_lines, self.sent, self.failed)
+        log.info(self.summary())

@@ -1,21 +1,47 @@
 """What all streams share: their pace, their event time, and how they start and stop."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass
 from datetime import timedelta
+from math import ceil
 from zlib import crc32
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from candlewright import market
 from candlewright.functions import clock
-from candlewright.operators.ticks import read_ticks
+from candlewright.operators.ticks import read_ticks, thin_out_copies
+from candlewright.session import is_single_machine, using_defaults
 from candlewright.sources.topics import Topic
 
 POLL_SECONDS = 2
 
-BatchHandler = Callable[[DataFrame, int], None]
+# A small batch is written by few tasks, so that it does not become a file per state partition.
+MIN_ROWS_PER_TASK = 10_000
+
+# A stream copies the session's settings when it starts. These fill in what the session left open.
+_ON_A_CLUSTER = {
+    # Keep open windows on local disk instead of the heap, and upload only what a batch changed.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+_ON_ONE_MACHINE = {
+    # On a local disk the default manager starts several shell processes for every file.
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing"
+        ".FileSystemBasedCheckpointFileManager"
+    ),
+}
+_WITH_METRICS = {"spark.sql.streaming.metricsEnabled": "true"}
+_FOR_UPDATES = {
+    # Judge lateness by all earlier batches. By default the limit trails them by one more batch.
+    "spark.sql.streaming.statefulOperator.allowMultiple": "false",
+    # A batch without input has no updates; closed windows leave the state with the next input.
+    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
+}
 
 
 @dataclass(frozen=True)
@@ -33,47 +59,61 @@ class Pace:
 
 
 BACKLOG = Pace()
-LIVE = Pace(interval=market.BATCH_INTERVAL, batch_size=10_000)
+LIVE = Pace(interval=market.BATCH_INTERVAL, batch_size=market.BATCH_MESSAGES)
 
 
-def tick_stream(source: Topic, pace: Pace, fields: Iterable[str]) -> DataFrame:
-    """A topic's ticks from the oldest on, with a watermarked ``event_time``."""
-    ticks = read_ticks(source.stream(pace.batch_size), fields)
+@dataclass(frozen=True)
+class Batch:
+    """The cached rows of a micro-batch. A batch that is offered again has the same ``token``."""
+
+    rows: DataFrame
+    size: int
+    token: str
+
+
+def with_watermark(ticks: DataFrame, pace: Pace) -> DataFrame:
+    """Add the ``event_time`` that windows are cut from and lateness is judged by."""
     return ticks.withColumn("event_time", clock.to_event_time("trade_time")).withWatermark(
         "event_time", clock.duration(pace.lateness)
     )
 
 
-def start(writer: DataStreamWriter, name: str, checkpoint: str, pace: Pace) -> StreamingQuery:
-    """Start a stream. Its name includes the checkpoint's hash, as a session allows no two alike."""
-    if pace.interval is None:
-        writer = writer.trigger(availableNow=True)
-    else:
-        writer = writer.trigger(processingTime=clock.duration(pace.interval))
-    unique_name = f"{name}-{crc32(str(checkpoint).encode()):08x}"
-    return writer.queryName(unique_name).option("checkpointLocation", str(checkpoint)).start()
+def tick_stream(source: Topic, pace: Pace, fields: Iterable[str]) -> DataFrame:
+    """A topic's ticks from the oldest on, with a watermarked ``event_time``."""
+    return with_watermark(read_ticks(source.stream(pace.batch_size), fields), pace)
+
+
+def without_repeats(ticks: DataFrame, pace: Pace) -> DataFrame:
+    """Each distinct row once, across batches and restarts, with a watermarked ``event_time``.
+
+    A row is remembered until the watermark passes it; a later copy is dropped as late anyway.
+    """
+    return with_watermark(thin_out_copies(ticks), pace).dropDuplicates()
 
 
 def start_batches(
-    changes: DataFrame, handle: BatchHandler, name: str, checkpoint: str, pace: Pace
+    changes: DataFrame, handle: Callable[[Batch], None], name: str, checkpoint: str, pace: Pace
 ) -> StreamingQuery:
     """Pass the new or changed rows of each batch to ``handle``.
 
     Spark records a batch only after the handler has returned. If it fails, the same batch is
     offered again on the next start, so handlers must be safe to repeat.
     """
+    spark = changes.sparkSession
 
-    def handle_once_computed(batch: DataFrame, batch_id: int) -> None:
+    def handle_once_computed(rows: DataFrame, batch_id: int) -> None:
+        stream_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
         # Kept, so that several writes neither read the source nor update the state again.
-        batch.persist()
+        rows.persist()
         try:
-            if batch.count():
-                handle(batch, batch_id)
+            if size := rows.count():
+                tasks = ceil(size / MIN_ROWS_PER_TASK)
+                handle(Batch(rows.coalesce(tasks), size, f"{stream_id}-{batch_id}"))
         finally:
-            batch.unpersist()
+            rows.unpersist()
 
     writer = changes.writeStream.outputMode("update").foreachBatch(handle_once_computed)
-    return start(writer, name, checkpoint, pace)
+    return _start(spark, writer, name, checkpoint, pace, _WITH_METRICS | _FOR_UPDATES)
 
 
 def start_appends(
@@ -81,7 +121,26 @@ def start_appends(
 ) -> StreamingQuery:
     """Append each row exactly once to Parquet files, partitioned by ``trade_date``."""
     writer = rows.writeStream.format("parquet").partitionBy("trade_date").option("path", str(path))
-    return start(writer, name, checkpoint, pace)
+    return _start(rows.sparkSession, writer, name, checkpoint, pace, _WITH_METRICS)
+
+
+def _start(
+    spark: SparkSession,
+    writer: DataStreamWriter,
+    name: str,
+    checkpoint: str,
+    pace: Pace,
+    settings: Mapping[str, str],
+) -> StreamingQuery:
+    if pace.interval is None:
+        writer = writer.trigger(availableNow=True)
+    else:
+        writer = writer.trigger(processingTime=clock.duration(pace.interval))
+    # A session allows no two running streams of the same name.
+    unique_name = f"{name}-{crc32(str(checkpoint).encode()):08x}"
+    for_site = _ON_ONE_MACHINE if is_single_machine(spark) else _ON_A_CLUSTER
+    with using_defaults(spark, {**for_site, **settings}):
+        return writer.queryName(unique_name).option("checkpointLocation", str(checkpoint)).start()
 
 
 def wait(*queries: StreamingQuery, on_poll: Callable[[StreamingQuery], None] | None = None) -> None:
