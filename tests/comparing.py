@@ -2,31 +2,18 @@
 
 import math
 from collections.abc import Iterable, Sequence
-from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+from awkward_market import DATASETS
 from pyspark.sql import DataFrame
 
-DATASETS = (
-    "trades",
-    "tape_lines",
-    "tick_messages",
-    "minute_bars",
-    "bar_messages",
-    "listings",
-    "brokers",
-    "sector_weights",
-)
-
 
 def run_sql(statement: str, data_dir: str) -> pa.Table:
     """Run a statement in DuckDB, with the folder's datasets as views."""
-    with duckdb.connect() as connection:
+    with duckdb.connect(config={"threads": 2}) as connection:
         for name in DATASETS:
-            path = Path(data_dir) / f"{name}.parquet"
-            files = path / "*.parquet" if path.is_dir() else path
-            connection.read_parquet(str(files)).create_view(name)
+            connection.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)
         return connection.sql(statement).to_arrow_table()
 
 
@@ -35,9 +22,20 @@ def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
     return list(zip(*(column.to_pylist() for column in table.columns)))
 
 
+def values_of(result: DataFrame) -> list:
+    """The values of a result's only column."""
+    return [value for (value,) in rows_of(result)]
+
+
+def plan_of(result: DataFrame) -> str:
+    """The physical plan, as ``explain("formatted")`` prints it."""
+    explain = result.sparkSession._jvm.PythonSQLUtils.explainString
+    return explain(result._jdf.queryExecution(), "formatted")
+
+
 def _sort_key(row: Sequence) -> tuple:
     """Exact values first, so that a last-digit difference in a float cannot reorder the rows."""
-    exact = [repr(value) for value in row if not isinstance(value, float)]
+    exact = ["" if isinstance(value, float) else repr(value) for value in row]
     return exact, [round(value, 6) for value in row if isinstance(value, float)]
 
 
@@ -65,5 +63,5 @@ def assert_matches_sql(result: DataFrame | pa.Table, statement: str, data_dir: s
     actual = result.toArrow() if isinstance(result, DataFrame) else result
     expected = run_sql(statement, data_dir)
     assert actual.schema.names == expected.schema.names
-    assert actual.schema.types == expected.schema.types, (actual.schema.types, expected.schema.types)
+    assert actual.schema.types == expected.schema.types, f"{actual.schema}\n\n{expected.schema}"
     assert_same_rows(actual, expected)
