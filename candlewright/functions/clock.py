@@ -113,6 +113,11 @@ def parse_iso_time(text: Column) -> Column:
     return exchange_time(with_seconds.try_cast("timestamp"))
 
 
+def within_calendar(time: ColumnOrName) -> Column:
+    """The time, or null if its offset has pushed it out of the years 1 to 9999."""
+    return F.when(column(time).between(literal(datetime.min), literal(datetime.max)), column(time))
+
+
 def format_trade_time(time: ColumnOrName, separator: str = " ") -> Column:
     """Write ``yyyy-MM-dd HH:mm:ss.SSS``."""
     text = column(time).cast("string")

@@ -1,10 +1,10 @@
 """Small helpers for working with columns."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 ColumnOrName = Column | str
@@ -35,6 +35,16 @@ def all_labels(checks: Iterable[tuple[str, Column]]) -> Column:
     return F.array_compact(F.array(*(F.when(condition, label) for label, condition in checks)))
 
 
+def last_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Each key's row that comes last by ``order``, in which null is least.
+
+    Spark applies the limit before the shuffle too, so a task sends on only one row per key.
+    """
+    last_first = Window.partitionBy(*key).orderBy(*map(F.desc_nulls_last, order))
+    placed = rows.withColumn("_from_last", F.row_number().over(last_first))
+    return placed.where("_from_last = 1").drop("_from_last")
+
+
 def with_evaluated_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
     """Add columns whose expressions are too costly to run twice.
 

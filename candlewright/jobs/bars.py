@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from candlewright.functions import clock
 from candlewright.operators import bar_audit, bar_messages, bars, feed_audit
 from candlewright.session import concurrently
-from candlewright.sources.table import Table, days_of
+from candlewright.sources.table import Table, days_of, is_scattered
 from candlewright.sources.topics import Topic
 from candlewright.sources.workspace import checkpointed
 
@@ -31,10 +31,12 @@ def _not_from_a_message(rows: DataFrame) -> DataFrame:
 
 def load_bars(history: DataFrame, table: Table) -> None:
     """Load a history of bars, replacing the days that it covers."""
-    faults = bar_audit.unloadable_keys(history).limit(_EXAMPLES_IN_ERROR).collect()
+    examples = bar_audit.unloadable_keys(history).limit(_EXAMPLES_IN_ERROR)
+    checks = [examples.collect, partial(is_scattered, history, "window_start")]
+    faults, scattered = concurrently(history.sparkSession, checks)
     if faults:
         raise UnloadableBarsError(f"bars with nulls or repeated keys, such as {faults}")
-    table.replace_days(_not_from_a_message(history))
+    table.replace_days(_not_from_a_message(history), gather=scattered)
 
 
 def backfill_bars(trades: DataFrame, table: Table, quarantine: Table) -> None:

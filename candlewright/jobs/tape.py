@@ -15,7 +15,7 @@ from candlewright.operators.joins import lookup
 from candlewright.session import concurrently
 from candlewright.sources import tape_files
 from candlewright.sources.files import Editions
-from candlewright.sources.table import Table, days_of
+from candlewright.sources.table import Table, days_of, is_scattered
 from candlewright.sources.workspace import checkpointed
 
 log = logging.getLogger(__name__)
@@ -72,7 +72,8 @@ def clean_tape(trades: DataFrame, listings: DataFrame, clean: Table, quarantine:
 
 def load_tape(trades: DataFrame, tape: Table) -> None:
     """Start the stored tape afresh from typed trades."""
-    tape.overwrite(trades.withColumn("origin", F.lit("kept")))
+    scattered = is_scattered(trades, "trade_time")
+    tape.overwrite(trades.withColumn("origin", F.lit("kept")), gather=scattered)
 
 
 def merge_tape_files(lines: DataFrame, tape: Table, quarantine: Table) -> None:

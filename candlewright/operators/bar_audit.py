@@ -10,6 +10,7 @@ from candlewright.functions import clock, money
 from candlewright.functions.columns import all_labels, first_label, whole_division
 from candlewright.operators import bar_messages, ordering
 from candlewright.operators.bars import is_storable
+from candlewright.operators.joins import lookup
 from candlewright.sources.workspace import checkpointed
 
 SLOW_LAG = timedelta(minutes=5)
@@ -81,10 +82,9 @@ def ingest_lag(bars: DataFrame) -> DataFrame:
     cumulated = ordering.with_total_before(
         histogram.where(known), ["hour_start"], ["lag"], "count", "quicker"
     )
-    # One row per hour of history, and so small enough to broadcast.
+    lags = cumulated.unionByName(histogram.where(~known), allowMissingColumns=True)
     return (
-        cumulated.unionByName(histogram.where(~known), allowMissingColumns=True)
-        .join(F.broadcast(hours), "hour_start")
+        lookup(lags, hours, ["hour_start"])
         .groupBy(*hours.columns)
         .agg(*map(percentile, LAG_PERCENTILES))
         .select(

@@ -1,11 +1,16 @@
 """Bars as messages: JSON objects keyed by symbol, sent again each time a bar grows."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from candlewright import schemas
 from candlewright.functions import clock, json_fields
-from candlewright.functions.columns import all_present, first_label, with_evaluated_once
+from candlewright.functions.columns import (
+    all_present,
+    first_label,
+    last_per_key,
+    with_evaluated_once,
+)
 
 _TIMES = ("window_start", "window_end")
 
@@ -20,28 +25,27 @@ def encode_bars(bars: DataFrame) -> DataFrame:
     )
 
 
-def decode_messages(messages: DataFrame) -> DataFrame:
-    """Add the twelve bar fields, null where they cannot be read, and ``valid`` if none is."""
+def decode_messages(messages: DataFrame, **from_body: Column) -> DataFrame:
+    """Add the twelve bar fields, null where they cannot be read, and ``valid`` if none is.
+
+    ``from_body`` names further columns to take from the same parse.
+    """
     values = {name: json_fields.field(name, kind) for name, kind in schemas.WIRE_BAR.items()}
     values |= {name: clock.parse_iso_time(values[name]) for name in _TIMES}
     values["trade_count"] = values["trade_count"].cast("bigint")
     values["is_object"] = F.col("body").isNotNull()
+    parsed = json_fields.with_json_body(messages, schemas.WIRE_BAR)
     return (
-        with_evaluated_once(json_fields.with_json_body(messages, schemas.WIRE_BAR), values)
+        with_evaluated_once(parsed, values | from_body)
         .drop("body")
+        .withColumns({name: clock.within_calendar(name) for name in _TIMES})
         .withColumn("valid", all_present(*schemas.BAR))
     )
 
 
 def last_versions(decoded: DataFrame) -> DataFrame:
     """Per symbol and minute, the bar in the message with the greatest ``msg_offset``."""
-    values = [name for name in schemas.BAR if name not in schemas.BAR_KEY]
-    return (
-        decoded.groupBy(*schemas.BAR_KEY)
-        .agg(F.max(F.struct("msg_offset", *values)).alias("last"))
-        .select(*schemas.BAR_KEY, "last.*")
-        .select(*schemas.BAR, "msg_offset")
-    )
+    return last_per_key(decoded, schemas.BAR_KEY, ["msg_offset"]).select(*schemas.BAR)
 
 
 def refused_messages(decoded: DataFrame) -> DataFrame:
@@ -68,13 +72,13 @@ def refused_messages(decoded: DataFrame) -> DataFrame:
 
 def read_back(messages: DataFrame) -> DataFrame:
     """What a consumer sees in bar messages: key, value, both times as sent, and the fields."""
-    text = F.col("msg_value").cast("string")
-    return decode_messages(messages).select(
+    start_text, end_text = (json_fields.field(name, "string") for name in _TIMES)
+    return decode_messages(messages, start_text=start_text, end_text=end_text).select(
         "symbol",
         "window_start",
         F.col("msg_key").cast("string"),
-        text.alias("msg_value"),
-        F.get_json_object(text, "$.window_start").alias("start_text"),
-        F.get_json_object(text, "$.window_end").alias("end_text"),
+        F.col("msg_value").cast("string"),
+        "start_text",
+        "end_text",
         *(name for name in schemas.BAR if name not in ("symbol", *_TIMES)),
     )

@@ -10,7 +10,7 @@ busy symbol sends one row per task and bar into the shuffle, however many trades
 from collections.abc import Callable
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from candlewright import schemas
@@ -75,15 +75,22 @@ def bar_values(round_vwap: bool = True) -> list[Column]:
     ]
 
 
-def time_window(rows: DataFrame, width: timedelta) -> Column:
-    """The clock window of each trade. A stream's trades must have their ``event_time``."""
-    return F.window("event_time" if rows.isStreaming else "trade_time", clock.duration(width))
+def by_window(trades: DataFrame, width: timedelta, *keys: str) -> GroupedData:
+    """Group trades by the ``window_start`` of their clock window, and by ``keys``.
+
+    The time comes first, because trades arrive nearly in that order and are then cheap to sort. A
+    stream is also grouped by the window of its ``event_time``, so that the watermark can close it.
+    """
+    if clock.DAY % width:
+        raise ValueError(f"a day is not a whole number of windows of {width}")
+    start = clock.floor_to("trade_time", width).alias("window_start")
+    closing = [F.window("event_time", clock.duration(width))] if trades.isStreaming else []
+    return trades.where(F.col("trade_time").isNotNull()).groupBy(start, *keys, *closing)
 
 
-def window_bounds(rows: DataFrame) -> list[Column]:
-    """``window_start`` and ``window_end`` on the exchange clock, after :func:`time_window`."""
-    on_clock = clock.from_event_time if rows.isStreaming else F.col
-    return [on_clock(f"window.{end}").alias(f"window_{end}") for end in ("start", "end")]
+def window_bounds(width: timedelta) -> list[Column]:
+    """``window_start``, and the ``window_end`` that follows from it."""
+    return [F.col("window_start"), (F.col("window_start") + F.lit(width)).alias("window_end")]
 
 
 def time_bars(
@@ -91,9 +98,9 @@ def time_bars(
 ) -> DataFrame:
     """One bar per symbol and clock window. Trades without a time belong to none."""
     return (
-        trades.groupBy("symbol", time_window(trades, width))
+        by_window(trades, width, "symbol")
         .agg(*partial_bar())
-        .select("symbol", *window_bounds(trades), *bar_values(round_vwap))
+        .select("symbol", *window_bounds(width), *bar_values(round_vwap))
     )
 
 

@@ -52,7 +52,7 @@ def _is_late(lateness: timedelta) -> Column:
 def _bars_per_slot(messages: DataFrame) -> DataFrame:
     """What each slot adds to each one-minute bar, as partial bars."""
     ticks = read_ticks(messages, bars.BAR_INPUTS)
-    return ticks.groupBy("symbol", _minute(), _slot()).agg(*bars.partial_bar())
+    return ticks.groupBy(_slot(), _minute(), "symbol").agg(*bars.partial_bar())
 
 
 def late_ticks(messages: DataFrame, lateness: timedelta = market.ALLOWED_LATENESS) -> DataFrame:
@@ -114,13 +114,7 @@ def repaired_bars(messages: DataFrame, lateness: timedelta = market.ALLOWED_LATE
             F.sum(F.when(_is_late(lateness), F.col("trade_count"))).alias("late_ticks"),
         )
         .where(F.col("late_ticks") > 0)
-        .select(
-            "symbol",
-            "window_start",
-            (F.col("window_start") + F.lit(clock.MINUTE)).alias("window_end"),
-            *bars.bar_values(),
-            "late_ticks",
-        )
+        .select("symbol", *bars.window_bounds(clock.MINUTE), *bars.bar_values(), "late_ticks")
     )
 
 

@@ -74,8 +74,7 @@ def sector_totals(bars: DataFrame) -> DataFrame:
     whole = F.when(level == "day_sector", F.col("day_turnover")).otherwise(
         overall(groups.where(level == "all"), F.max(turnover))
     )
-    # One row per date, and so small enough to broadcast.
-    return groups.join(F.broadcast(day_turnover), "trade_date", "left").select(
+    return groups.join(day_turnover, "trade_date", "left").select(
         "group_level",
         "trade_date",
         "sector",

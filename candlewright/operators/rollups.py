@@ -22,7 +22,7 @@ REFRESH_UNTIL = timedelta(minutes=5)
 def _merge_bars(bars: DataFrame, bucket: Column, *keys: str) -> DataFrame:
     turnover_cents = F.sum(money.cents("turnover"))
     return (
-        bars.groupBy(*keys, "symbol", bucket.alias("bucket"))
+        bars.groupBy(bucket.alias("bucket"), "symbol", *keys)
         .agg(
             F.min_by("open", "window_start").alias("open"),
             F.max("high").alias("high"),
@@ -35,6 +35,7 @@ def _merge_bars(bars: DataFrame, bucket: Column, *keys: str) -> DataFrame:
             F.min_by("sector", "window_start").alias("sector"),
         )
         .withColumnRenamed("bucket", "window_start")
+        .select(*keys, *schemas.ROLLUP_BAR)
     )
 
 

@@ -7,7 +7,12 @@ from pyspark.sql import functions as F
 
 from candlewright import market, schemas
 from candlewright.functions import clock, csv_fields
-from candlewright.functions.columns import all_present, first_label, with_evaluated_once
+from candlewright.functions.columns import (
+    all_present,
+    first_label,
+    last_per_key,
+    with_evaluated_once,
+)
 from candlewright.operators import ordering
 from candlewright.operators.joins import lookup
 from candlewright.sources.workspace import checkpointed
@@ -89,8 +94,7 @@ def check_for_loading(lines: DataFrame) -> DataFrame:
 
 def last_statements(loadable: DataFrame) -> DataFrame:
     """One trade per contract number: the one on the last line of the last file that has it."""
-    last = F.max_by(F.struct(*schemas.TRADE), F.struct("file_name", "line_no"))
-    return loadable.groupBy("contract_no").agg(last.alias("trade")).select("trade.*")
+    return last_per_key(loadable, ["contract_no"], ["file_name", "line_no"]).select(*schemas.TRADE)
 
 
 def replay_schedule(

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from candlewright import market, schemas
 from candlewright.functions import clock, money
-from candlewright.functions.columns import all_labels, all_present, first_label
+from candlewright.functions.columns import all_labels, all_present, first_label, last_per_key
 from candlewright.operators.joins import lookup, overall
 from candlewright.sources.workspace import checkpointed
 
@@ -161,20 +161,12 @@ def match_listings(trades: DataFrame, listings: DataFrame) -> DataFrame:
 
 def clean_trades(matched: DataFrame) -> DataFrame:
     """One row per contract from :func:`match_listings`: its latest statement, amount recomputed."""
-    statement = F.struct(
-        "trade_time",
-        "rate",
-        "quantity",
-        F.col("ticker").alias("symbol"),
-        "buyer",
-        "seller",
-        F.col("listed_sector").alias("sector"),
+    listed = matched.where("usable").withColumns(
+        {"symbol": F.col("ticker"), "sector": F.col("listed_sector")}
     )
+    order = ["trade_time", "rate", "quantity", "symbol", "buyer", "seller"]
     return (
-        matched.where("usable")
-        .groupBy("contract_no")
-        .agg(F.max(statement).alias("latest"))
-        .select("contract_no", "latest.*")
+        last_per_key(listed, ["contract_no"], order)
         .withColumn("amount", money.from_cents(money.cents("rate") * F.col("quantity")))
         .select(*schemas.TRADE)
     )

@@ -8,11 +8,6 @@ from threading import RLock
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-SETTINGS = {
-    # Split a join's hot partition even when that costs the next step a shuffle.
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-}
-
 _settings_lock = RLock()
 
 
@@ -21,17 +16,22 @@ def is_single_machine(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 
 
+def recommended_settings(spark: SparkSession) -> dict[str, str]:
+    """What suits the library's jobs. On a single machine the shuffle is sized to its cores."""
+    # Split a join's hot partition even when that costs the next step a shuffle.
+    settings = {"spark.sql.adaptive.forceOptimizeSkewedJoin": "true"}
+    if is_single_machine(spark):
+        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    return settings
+
+
 def build_session(name: str = "candlewright") -> SparkSession:
     """Get a session with the recommended settings, wherever ``spark-submit`` gave none.
 
-    Master, memory and the shared folder belong to the deployment and are left alone. On a
-    single machine the shuffle is sized to its cores.
+    Master, memory and the shared folder belong to the deployment and are left alone.
     """
     spark = SparkSession.builder.appName(name).getOrCreate()
-    _set_missing(spark, SETTINGS)
-    if is_single_machine(spark):
-        cores = spark.sparkContext.defaultParallelism
-        _set_missing(spark, {"spark.sql.shuffle.partitions": str(cores)})
+    _set_missing(spark, recommended_settings(spark))
     return spark
 
 

@@ -17,15 +17,17 @@ from dataclasses import dataclass
 from datetime import date
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candlewright.functions import clock
+from candlewright.functions.columns import last_per_key
 from candlewright.schemas import Schema, ddl
 from candlewright.sources.files import Folder
 
 CHUNK_DAYS = 7
 MAX_FOLDERS_PER_DAY = 16
+MAX_FILES_PER_TASK = 8
 
 _FOLDER_COLUMNS = {"write": "string", "chunk": "date", "day": "date"}
 _NO_DAY = "__HIVE_DEFAULT_PARTITION__"
@@ -77,7 +79,10 @@ class Snapshot:
         rows = self._scan([folders[0] for folders in chosen if len(folders) == 1])
         upserted = [folder for folders in chosen if len(folders) > 1 for folder in folders]
         if upserted:
-            rows = rows.unionByName(self._newest_per_key(self._scan(upserted)))
+            layout = self.table.layout
+            # With the partition columns in the key, a filter on them still reaches the scan.
+            key, age = [*layout.key, "chunk", "day"], [*layout.version, "write"]
+            rows = rows.unionByName(last_per_key(self._scan(upserted), key, age))
         return rows.drop("write")
 
     def _scan(self, folders: list[str]) -> DataFrame:
@@ -89,14 +94,6 @@ class Snapshot:
         reader = spark.read.schema(ddl(columns)).option("basePath", root / "data")
         return reader.parquet(*(root / folder for folder in folders))
 
-    def _newest_per_key(self, rows: DataFrame) -> DataFrame:
-        layout = self.table.layout
-        newest_first = Window.partitionBy("chunk", "day", *layout.key).orderBy(
-            *map(F.desc_nulls_last, layout.version), F.desc("write")
-        )
-        aged = rows.withColumn("_age", F.row_number().over(newest_first))
-        return aged.where("_age = 1").drop("_age")
-
 
 class Table:
     """A table at a path. Several jobs may write to it at once if they change different days."""
@@ -131,26 +128,30 @@ class Table:
         """The declared columns of the given days, or of all, as they are now."""
         return self.snapshot().read(days).select(*self.layout.schema)
 
-    def overwrite(self, rows: DataFrame) -> None:
-        """Make ``rows`` the table's whole content."""
+    def overwrite(self, rows: DataFrame, gather: bool = True) -> None:
+        """Make ``rows`` the table's whole content. ``gather`` is as in :meth:`replace_days`."""
         base = self.snapshot()
-        self.replace_days(rows, base.folders, base)
+        self.replace_days(rows, base.folders, base, gather)
 
     def replace_days(
-        self, rows: DataFrame, days: Iterable[Day] = (), base: Snapshot | None = None
+        self,
+        rows: DataFrame,
+        days: Iterable[Day] = (),
+        base: Snapshot | None = None,
+        gather: bool = True,
     ) -> None:
         """Replace the days that ``rows`` cover, and empty those of ``days`` that they do not.
 
         If the rows were derived from the table, pass the snapshot they came from as ``base``.
+        ``gather`` shuffles each day's rows together; only :func:`is_scattered` rows need that.
         """
         base = base or self.snapshot()
-        self._commit(base, {day: [] for day in days} | self._write(rows, base))
+        self._commit(base, {day: [] for day in days} | self._write(rows, base, gather))
 
     def upsert(self, rows: DataFrame) -> None:
         """Insert or replace rows by key. Unless the layout has a version, keys must not repeat."""
         if self.layout.version:
-            newest = F.max_by(F.struct(*self.layout.schema), F.struct(*self.layout.version))
-            rows = rows.groupBy(*self.layout.key).agg(newest.alias("_row")).select("_row.*")
+            rows = last_per_key(rows, self.layout.key, self.layout.version)
         base = self.snapshot()
         written = self._write(rows, base)
         changes = {day: base.folders.get(day, []) + new for day, new in written.items()}
@@ -165,7 +166,7 @@ class Table:
         base = self.snapshot()
         due = [day for day in days if not all("-compact-" in f for f in base.folders.get(day, []))]
         if due:
-            self._commit(base, self._write(base.read(due), base, kind="compact", codec="zstd"))
+            self._commit(base, self._write(base.read(due), base, compact=True))
         return due
 
     def superseded_folders(self) -> list[str]:
@@ -183,22 +184,23 @@ class Table:
         ]
 
     def _write(
-        self, rows: DataFrame, base: Snapshot, kind: str = "new", codec: str = "snappy"
+        self, rows: DataFrame, base: Snapshot, gather: bool = True, compact: bool = False
     ) -> dict[Day, list[str]]:
         """Write rows to folders that no commit lists yet."""
         layout = self.layout
         day = clock.day(layout.time or F.lit(None))
-        write = f"data/write={base.number + 1:010d}-{kind}-{uuid4().hex}"
-        (
-            rows.select(
-                *(F.col(name).cast(kind).alias(name) for name, kind in layout.schema.items()),
-                F.date_sub(day, F.pmod(F.unix_date(day), F.lit(CHUNK_DAYS))).alias("chunk"),
-                day.alias("day"),
-            )
-            # Rebalancing gathers a small day into one file and splits a large one over many tasks.
-            .hint("rebalance", "day")
-            .sortWithinPartitions("chunk", "day", *layout.sort_by)
-            .write.parquet(self.folder / write, partitionBy=["chunk", "day"], compression=codec)
+        filed = rows.select(
+            *(F.col(name).cast(kind).alias(name) for name, kind in layout.schema.items()),
+            F.date_sub(day, F.pmod(F.unix_date(day), F.lit(CHUNK_DAYS))).alias("chunk"),
+            day.alias("day"),
+        )
+        if gather:
+            # Rebalancing puts a small day into one file and splits a large one over many tasks.
+            filed = filed.hint("rebalance", "day")
+        label, codec = ("compact", "zstd") if compact else ("new", "snappy")
+        write = f"data/write={base.number + 1:010d}-{label}-{uuid4().hex}"
+        filed.sortWithinPartitions("chunk", "day", *layout.sort_by).write.parquet(
+            self.folder / write, partitionBy=["chunk", "day"], compression=codec
         )
         return _by_day(self.folder.glob(f"{write}/chunk=*/day=*"))
 
@@ -237,6 +239,17 @@ def days_of(rows: DataFrame, time: str) -> list[Day]:
     return [day for (day,) in rows.select(clock.day(time)).distinct().collect()]
 
 
+def is_scattered(rows: DataFrame, time: str) -> bool:
+    """Whether writing stored rows where they are read would leave too many small files.
+
+    Tapes and histories are mostly in time order. Reading their one time column then saves
+    shuffling all of them.
+    """
+    files = rows.select(F.spark_partition_id().alias("task"), clock.day(time).alias("day"))
+    allowed = MAX_FILES_PER_TASK * F.count_distinct("task") + F.count_distinct("day")
+    return files.distinct().agg(F.count("*") > allowed).first()[0]
+
+
 def _commit_name(number: int) -> str:
     return f"commits/{number:010d}.json"
 

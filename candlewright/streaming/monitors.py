@@ -52,11 +52,6 @@ class Monitor:
         return self.view(Table(spark, path, self.layout).read())
 
 
-def window_start() -> Column:
-    """The start of a stream's window on the exchange clock."""
-    return clock.from_event_time("window.start")
-
-
 def _count_messages(source: Topic, pace: runner.Pace) -> DataFrame:
     return (
         decode_messages(source.stream(pace.batch_size), fields=[])
@@ -100,14 +95,14 @@ INGEST_COUNTERS = Monitor(
 def _estimate_health(source: Topic, pace: runner.Pace) -> DataFrame:
     ticks = runner.tick_stream(source, pace, ["symbol", "contract_no"])
     return (
-        ticks.groupBy(bars.time_window(ticks, clock.DAY))
+        bars.by_window(ticks, clock.DAY)
         .agg(
             F.count("*").alias("ticks"),
             F.max("trade_time").alias("last_update"),
             F.hll_sketch_estimate(distinct_sketch("symbol")).alias("active_symbols"),
             F.hll_sketch_estimate(distinct_sketch("contract_no")).alias("contracts"),
         )
-        .withColumn("trade_date", clock.day(window_start()))
+        .withColumn("trade_date", clock.day("window_start"))
     )
 
 
@@ -131,8 +126,7 @@ DAILY_HEALTH = Monitor(
 def _quote_days(source: Topic, pace: runner.Pace) -> DataFrame:
     ticks = runner.tick_stream(source, pace, ["contract_no", "symbol", "quantity", "rate"])
     return (
-        bars.priced_trades(ticks)
-        .groupBy("symbol", bars.time_window(ticks, clock.DAY))
+        bars.by_window(bars.priced_trades(ticks), clock.DAY, "symbol")
         .agg(
             bars.last_trade()["trade_time"].alias("last_time"),
             bars.last_trade()["rate"].alias("last_rate"),
@@ -142,7 +136,7 @@ def _quote_days(source: Topic, pace: runner.Pace) -> DataFrame:
             F.coalesce(F.sum("quantity"), F.lit(0)).alias("day_volume"),
             F.count("*").alias("day_trades"),
         )
-        .withColumn("trade_date", clock.day(window_start()))
+        .withColumn("trade_date", clock.day("window_start"))
     )
 
 
@@ -168,13 +162,13 @@ DAY_QUOTES = Monitor(
 def _sum_sector_steps(source: Topic, pace: runner.Pace) -> DataFrame:
     ticks = runner.tick_stream(source, pace, ["sector", "quantity", "amount"])
     return (
-        ticks.groupBy("sector", bars.time_window(ticks, SECTOR_STEP))
+        bars.by_window(ticks, SECTOR_STEP, "sector")
         .agg(
             F.count("*").alias("trade_count"),
             F.sum("quantity").alias("volume"),
             F.sum(money.cents("amount")).alias("turnover_cents"),
         )
-        .withColumn("step_start", window_start())
+        .withColumnRenamed("window_start", "step_start")
     )
 
 
@@ -186,7 +180,8 @@ def _slide_sector_hours(steps: DataFrame) -> DataFrame:
         .agg(*sums)
         .select(
             "sector",
-            *bars.window_bounds(steps),
+            F.col("window.start").alias("window_start"),
+            F.col("window.end").alias("window_end"),
             "trade_count",
             "volume",
             money.from_cents("turnover_cents").alias("turnover"),
@@ -216,18 +211,13 @@ SECTOR_HOURS = Monitor(
 
 def _sum_stretches(source: Topic, pace: runner.Pace) -> DataFrame:
     ticks = runner.tick_stream(source, pace, ["symbol", "quantity", "rate"])
-    return (
-        ticks.where(F.col("symbol").isNotNull())
-        .groupBy("symbol", bars.time_window(ticks, BURST_PAUSE))
-        .agg(
-            F.min("trade_time").alias("first_time"),
-            F.max("trade_time").alias("last_time"),
-            F.count("*").alias("trade_count"),
-            F.sum("quantity").alias("volume"),
-            F.max("rate").alias("high"),
-            F.min("rate").alias("low"),
-        )
-        .withColumn("window_start", window_start())
+    return bars.by_window(ticks.where(F.col("symbol").isNotNull()), BURST_PAUSE, "symbol").agg(
+        F.min("trade_time").alias("first_time"),
+        F.max("trade_time").alias("last_time"),
+        F.count("*").alias("trade_count"),
+        F.sum("quantity").alias("volume"),
+        F.max("rate").alias("high"),
+        F.min("rate").alias("low"),
     )
 
 

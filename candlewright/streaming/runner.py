@@ -7,12 +7,13 @@ from math import ceil
 from zlib import crc32
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from candlewright import market
 from candlewright.functions import clock
 from candlewright.operators.ticks import read_ticks, thin_out_copies
-from candlewright.session import is_single_machine, using_defaults
+from candlewright.session import is_single_machine, recommended_settings, using_defaults
 from candlewright.sources.topics import Topic
 
 POLL_SECONDS = 2
@@ -34,11 +35,16 @@ _ON_ONE_MACHINE = {
         "org.apache.spark.sql.execution.streaming.checkpointing"
         ".FileSystemBasedCheckpointFileManager"
     ),
+    # Hadoop already keeps a checksum beside every local file.
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
 }
-_WITH_METRICS = {"spark.sql.streaming.metricsEnabled": "true"}
-_FOR_UPDATES = {
-    # Judge lateness by all earlier batches. By default the limit trails them by one more batch.
+_FOR_ALL = {
+    "spark.sql.streaming.metricsEnabled": "true",
+    # One watermark for the whole stream, from all earlier batches. Otherwise lateness is judged a
+    # batch behind, and the second branch of a self-join gets no watermark and forgets nothing.
     "spark.sql.streaming.statefulOperator.allowMultiple": "false",
+}
+_FOR_UPDATES = {
     # A batch without input has no updates; closed windows leave the state with the next input.
     "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }
@@ -73,9 +79,10 @@ class Batch:
 
 def with_watermark(ticks: DataFrame, pace: Pace) -> DataFrame:
     """Add the ``event_time`` that windows are cut from and lateness is judged by."""
-    return ticks.withColumn("event_time", clock.to_event_time("trade_time")).withWatermark(
-        "event_time", clock.duration(pace.lateness)
-    )
+    # The watermark starts out at 1970, and would drop an older tick even from the first batch.
+    event_time = F.greatest(clock.to_event_time("trade_time"), F.timestamp_seconds(F.lit(1)))
+    timed = ticks.withColumn("event_time", event_time)
+    return timed.withWatermark("event_time", clock.duration(pace.lateness))
 
 
 def tick_stream(source: Topic, pace: Pace, fields: Iterable[str]) -> DataFrame:
@@ -113,7 +120,7 @@ def start_batches(
             rows.unpersist()
 
     writer = changes.writeStream.outputMode("update").foreachBatch(handle_once_computed)
-    return _start(spark, writer, name, checkpoint, pace, _WITH_METRICS | _FOR_UPDATES)
+    return _start(spark, writer, name, checkpoint, pace, _FOR_ALL | _FOR_UPDATES)
 
 
 def start_appends(
@@ -121,7 +128,7 @@ def start_appends(
 ) -> StreamingQuery:
     """Append each row exactly once to Parquet files, partitioned by ``trade_date``."""
     writer = rows.writeStream.format("parquet").partitionBy("trade_date").option("path", str(path))
-    return _start(rows.sparkSession, writer, name, checkpoint, pace, _WITH_METRICS)
+    return _start(rows.sparkSession, writer, name, checkpoint, pace, _FOR_ALL)
 
 
 def _start(
@@ -139,7 +146,7 @@ def _start(
     # A session allows no two running streams of the same name.
     unique_name = f"{name}-{crc32(str(checkpoint).encode()):08x}"
     for_site = _ON_ONE_MACHINE if is_single_machine(spark) else _ON_A_CLUSTER
-    with using_defaults(spark, {**for_site, **settings}):
+    with using_defaults(spark, {**recommended_settings(spark), **for_site, **settings}):
         return writer.queryName(unique_name).option("checkpointLocation", str(checkpoint)).start()
 
 

@@ -35,6 +35,12 @@ MILLISECONDS = [0, 0, 0, 1, 30_000, 59_999, 60_000, 120_000, 120_001, 300_000]
 # New York's clocks skipped 02:00 to 03:00 on 14 March 2021.
 DAYS = [f"2021-03-{day:02d}" for day in range(1, 16)]
 
+# A round trip as the clock passes the start of Unix time.
+LONG_AGO = [
+    trade("1969-12-31 23:58", contract_no="19691231-000001"),
+    trade("1970-01-01 00:00", contract_no="19700101-000001", buyer=2, seller=1),
+]
+
 BROKEN_VALUES = [None, b"", b" ", b"null", b"[]", b"7", b'"text"', b"{}", b'{"symbol', b"\xff\xfe"]
 ILL_TYPED = [None, True, "12", 1.5, 2**40, [1], {"a": 1}]
 BROKEN_LINES = ["", " ", "Page 2 of 9", ",,,,,,,,", 'a,"b,1,2,3,4,5,6,7', ",".join(schemas.TRADE)]
@@ -51,7 +57,7 @@ def write_market(folder: Path, **rows: list[dict]) -> str:
 def write_awkward_market(folder: Path, seed: int = 1) -> str:
     chance = Random(seed)
     trades = list(_trades(chance, 1500))
-    recent = [row for row in trades if row["contract_no"] >= "20210313"]
+    recent = [row for row in trades if row["contract_no"] >= "20210313"] + LONG_AGO
     listings = [("ZQRT", 900, SECTORS[0]), ("AAA", 0, SECTORS[4]), ("IDLE", 50, "Mining")]
     return write_market(
         folder,

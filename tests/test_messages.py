@@ -88,6 +88,7 @@ def test_every_refused_bar_names_its_first_faulty_field(spark):
         (bar_json(_without(bar(open=None), "vwap")), "missing_field", "vwap"),
         (bar_json(bar(high=None, sector=3)), "bad_value", "high"),
         (bar_json(bar(window_end="2021-01-04T11:01:00")), "bad_value", "window_end"),
+        (bar_json(bar(window_start="9999-12-31T23:59:00Z")), "bad_value", "window_start"),
         (bar_json(bar(volume=1.5)), "bad_value", "volume"),
         (bar_json(bar(volume=2**40, trade_count=2**31)), "bad_value", "trade_count"),
     ]

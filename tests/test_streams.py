@@ -179,6 +179,13 @@ def test_a_round_trip_is_found_once_across_restarts(spark, store, feed):
     assert rows_of(shown) == [("out", "11:08", 300_000)]
 
 
+def test_round_trips_forget_the_ticks_that_are_out_of_reach(store, feed):
+    feed.send_trades(*(trade(f"11:{minute:02d}") for minute in range(30)), trade("14:00"))
+    query = surveillance.start_round_trips(feed.topic, store.path("a"), store.checkpoint("a"))
+    runner.wait(query)
+    assert max(state.numRowsTotal for state in query.lastProgress.stateOperators) <= 3
+
+
 @pytest.mark.parametrize("name", [*monitors.BY_NAME, "price-band-alerts"])
 def test_a_resumed_monitor_ends_where_an_unbroken_one_does(spark, store, feed, name):
     listings = frame(spark, [{"symbol": "AAA", "base_price": 3.0}], schemas.LISTING)

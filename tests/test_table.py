@@ -102,6 +102,19 @@ def test_chunks_begin_on_thursdays_and_a_day_filter_prunes(table, rows):
     assert "PartitionFilters: [isnotnull(day" in plan_of(stored.where("day = date'2021-01-07'"))
 
 
+def test_the_first_and_last_day_of_the_calendar_can_be_stored(table, rows):
+    table.upsert(rows(("a", date.min, 1), ("a", date.max, 2)))
+    assert table.snapshot().days == [date.min, date.max]
+    assert _values(table) == [1, 2]
+
+
+def test_only_rows_out_of_time_order_are_scattered(spark):
+    numbers = spark.range(4000, numPartitions=10)
+    for day, scattered in {"id div 100": False, "id % 40": True}.items():
+        timed = numbers.selectExpr(f"date_from_unix_date({day}) as time")
+        assert tables.is_scattered(timed, "time") == scattered
+
+
 def test_a_table_refuses_another_schema_and_a_missing_one_is_named(spark, table, tmp_path):
     with pytest.raises(ValueError, match="other columns"):
         Table.create(spark, table.folder.path, Layout({"name": "int"})).read()
