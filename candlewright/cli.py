@@ -61,7 +61,7 @@ _OPTIONS = {
     "drop-repeats": dict(action="store_true", help="count a trade that was sent twice once"),
     "with-rollup": dict(action="store_true", help="keep the five-minute rollup in step"),
     "now": dict(type=datetime.fromisoformat, help="exchange time; default: the newest bar's"),
-    "repair": dict(action="store_true", help="also recalculate the stale and missing buckets"),
+    "repair": dict(action="store_true", help="also recalculate the missing and different buckets"),
     "cold-days": dict(type=int, default=bars.COLD_AFTER.days, help="age from which a day is cold"),
     "save-to": dict(help="write the result to this new Parquet folder instead of printing it"),
     "statement": dict(required=True, help="Spark SQL over ohlcv_1min and ohlcv_5min"),

@@ -5,6 +5,8 @@ ignores whatever follows the first object. A feed needs the opposite, so that a
 wrong type is null and a damaged message is no message.
 """
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,13 +16,15 @@ from candlewright.schemas import Schema, ddl
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
-def with_json_body(messages: DataFrame, fields: Schema) -> DataFrame:
+def with_json_body(messages: DataFrame, fields: Schema, times: Iterable[str] = ()) -> DataFrame:
     """Add ``body``: the fields of ``msg_value``, null unless that is one whole UTF-8 JSON object.
 
-    Take values from it with :func:`field`.
+    Take values from it with :func:`field`. The ``times`` are in it as plain text, which is cheaper:
+    no other JSON type can have the layout of a time.
     """
     # A variant remembers whether its value was a JSON string.
     members = {name: "variant" if kind == "string" else kind for name, kind in fields.items()}
+    members |= dict.fromkeys(times, "string")
     # The parser reaches a marker behind the message only if that is exactly one JSON value.
     listed = F.concat(F.lit("["), F.col("msg_value").cast("string"), F.lit(',{"_end":true}]'))
     parsed = F.from_json(listed, f"array<struct<{ddl(members)}, _end boolean>>", _STRICT)
@@ -40,10 +44,9 @@ def field(name: str, kind: str) -> Column:
     return F.when(F.schema_of_variant(value) == "STRING", value.try_cast("string"))
 
 
-def has_no_text(name: str) -> Column:
-    """True if a text field of ``body`` is absent or null, as opposed to ill-typed."""
-    value = F.col("body")[name]
-    return value.isNull() | F.is_variant_null(value)
+def time_text(name: str) -> Column:
+    """One of the ``times`` in ``body``; null only if it is absent or null."""
+    return F.col("body")[name]
 
 
 def is_empty() -> Column:

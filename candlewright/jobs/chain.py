@@ -10,6 +10,7 @@ can stop, fail or be run alone, and picks up where it left off.
 
 from collections.abc import Callable, Sequence
 from contextlib import ExitStack
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql.streaming import StreamingQuery
@@ -41,10 +42,14 @@ def tape_stages(
     """The stages from tape files to the bar table. Both topics default to the store's."""
     ticks = ticks or store.topic("ticks")
     publisher = TapePublisher(ticks, store.rejected_lines)
-    return [
-        partial(publisher.start, tape, store.checkpoint("publish-tape")),
-        *feed_stages(ticks, store, bars),
-    ]
+    build_bars, store_bars = feed_stages(ticks, store, bars)
+
+    def build_bars_from_whole_files(pace: runner.Pace) -> StreamingQuery:
+        # A file is published symbol by symbol. After a part of it, the rest would seem late.
+        return build_bars(replace(pace, batch_size=None))
+
+    publish = partial(publisher.start, tape, store.checkpoint("publish-tape"))
+    return [publish, build_bars_from_whole_files, store_bars]
 
 
 def run_stages(stages: Sequence[Stage], pace: runner.Pace = runner.BACKLOG) -> None:

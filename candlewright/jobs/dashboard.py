@@ -10,6 +10,7 @@ from candlewright.session import concurrently, using_defaults
 from candlewright.sources.files import Editions
 from candlewright.sources.store import Store
 from candlewright.sources.table import Snapshot
+from candlewright.sources.workspace import checkpointed
 
 
 def newest_days(snapshot: Snapshot) -> DataFrame:
@@ -27,15 +28,19 @@ def refresh_dashboard(
     text. ``newest`` may name a part of ``bars`` that is known to hold the last hour.
     """
     spark = bars.sparkSession
-    recent = dashboard.recent_bars(bars if newest is None else newest)
+    shared_inputs = [
+        partial(checkpointed, dashboard.symbol_activity(bars)),
+        partial(dashboard.recent_bars, bars if newest is None else newest),
+    ]
+    activity, recent = concurrently(spark, shared_inputs)
     builders = {
         "candles": partial(dashboard.candles, recent, symbol),
         "volume": partial(dashboard.volume_bars, recent, symbol),
-        "health": partial(dashboard.health, bars),
+        "health": partial(dashboard.health, activity),
         "sector_vwap": partial(dashboard.sector_vwap, recent),
         "top_turnover": partial(dashboard.top_turnover, recent),
-        "latest": partial(dashboard.latest_bars, bars),
-        "symbols": partial(dashboard.symbols, bars),
+        "latest": partial(_latest_bars, bars, recent),
+        "symbols": partial(dashboard.symbols, activity),
     }
     schemas = {}
 
@@ -53,6 +58,12 @@ def refresh_dashboard(
     }
 
 
+def _latest_bars(bars: DataFrame, recent: DataFrame) -> DataFrame:
+    """The live feed panel. Only after a very quiet hour does it have to look further back."""
+    enough = recent.limit(dashboard.LATEST_BARS).count() == dashboard.LATEST_BARS
+    return dashboard.latest_bars(recent if enough else bars)
+
+
 def register_views(store: Store) -> None:
     """Offer the bars to ``spark.sql`` as ``ohlcv_1min`` and ``ohlcv_5min``, as they are now.
 

@@ -31,10 +31,10 @@ def decode_messages(messages: DataFrame, **from_body: Column) -> DataFrame:
     ``from_body`` names further columns to take from the same parse.
     """
     values = {name: json_fields.field(name, kind) for name, kind in schemas.WIRE_BAR.items()}
-    values |= {name: clock.parse_iso_time(values[name]) for name in _TIMES}
+    values |= {name: clock.parse_iso_time(json_fields.time_text(name)) for name in _TIMES}
     values["trade_count"] = values["trade_count"].cast("bigint")
     values["is_object"] = F.col("body").isNotNull()
-    parsed = json_fields.with_json_body(messages, schemas.WIRE_BAR)
+    parsed = json_fields.with_json_body(messages, schemas.WIRE_BAR, _TIMES)
     return (
         with_evaluated_once(parsed, values | from_body)
         .drop("body")
@@ -72,7 +72,7 @@ def refused_messages(decoded: DataFrame) -> DataFrame:
 
 def read_back(messages: DataFrame) -> DataFrame:
     """What a consumer sees in bar messages: key, value, both times as sent, and the fields."""
-    start_text, end_text = (json_fields.field(name, "string") for name in _TIMES)
+    start_text, end_text = map(json_fields.time_text, _TIMES)
     return decode_messages(messages, start_text=start_text, end_text=end_text).select(
         "symbol",
         "window_start",

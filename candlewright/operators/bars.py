@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from candlewright import schemas
 from candlewright.functions import clock, money
-from candlewright.functions.columns import all_present
+from candlewright.functions.columns import all_present, first_label
 
 # The fields of a trade that a bar depends on.
 BAR_INPUTS = ("contract_no", "symbol", "quantity", "rate", "amount", "trade_time", "sector")
@@ -109,6 +109,30 @@ def is_storable() -> Column:
     return all_present(*schemas.BAR)
 
 
+def differences(found: DataFrame, expected: DataFrame) -> DataFrame:
+    """The bars that are ``missing`` from ``found``, ``extra`` in it, or ``different``."""
+    key = list(schemas.BAR_KEY)
+    values = F.struct(*(name for name in expected.columns if name not in key))
+    problem = first_label(
+        [
+            ("missing", F.col("found").isNull()),
+            ("extra", F.col("expected").isNull()),
+            ("different", F.col("found") != F.col("expected")),
+        ]
+    )
+    return (
+        found.select(*key, values.alias("found"))
+        .join(expected.select(*key, values.alias("expected")), key, "full")
+        .select(
+            *key,
+            problem.alias("problem"),
+            F.col("found.volume").alias("found_volume"),
+            F.col("expected.volume").alias("expected_volume"),
+        )
+        .where(F.col("problem").isNotNull())
+    )
+
+
 def priced_trades(trades: DataFrame) -> DataFrame:
     """The trades with a symbol, a time and a positive rate, and their ``trade_date``."""
     return trades.where(all_present("symbol", "trade_time") & (F.col("rate") > 0)).withColumn(

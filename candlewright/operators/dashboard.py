@@ -56,7 +56,14 @@ def volume_bars(recent: DataFrame, symbol: str, span: timedelta = PANEL_SPAN) ->
     return _chart(recent, symbol, span).select("bar_time", "row_no", "volume")
 
 
-def health(bars: DataFrame) -> DataFrame:
+def symbol_activity(bars: DataFrame) -> DataFrame:
+    """Each symbol's number of bars and newest bar: all that panels need of the whole history."""
+    return bars.groupBy("symbol").agg(
+        F.count("*").alias("bars"), F.max("window_start").alias("last_bar")
+    )
+
+
+def health(activity: DataFrame) -> DataFrame:
     """How many bars and symbols are stored, how new they are, and the traffic lights for that."""
     records = F.col("total_records")
     records_level = (
@@ -65,10 +72,10 @@ def health(bars: DataFrame) -> DataFrame:
         .otherwise("red")
     )
     symbols_level = F.when(F.col("active_symbols") > 0, "green").otherwise("red")
-    return bars.agg(
-        F.count("*").alias("total_records"),
-        F.count_distinct("symbol").alias("active_symbols"),
-        F.max("window_start").alias("last_update"),
+    return activity.agg(
+        F.coalesce(F.sum("bars"), F.lit(0)).alias("total_records"),
+        F.count("symbol").alias("active_symbols"),
+        F.max("last_bar").alias("last_update"),
     ).withColumns({"records_level": records_level, "symbols_level": symbols_level})
 
 
@@ -125,9 +132,9 @@ def latest_bars(bars: DataFrame, count: int = LATEST_BARS) -> DataFrame:
     )
 
 
-def symbols(bars: DataFrame) -> DataFrame:
+def symbols(activity: DataFrame) -> DataFrame:
     """Every symbol that has bars, in order."""
-    return ordering.ranked(bars.select("symbol").distinct(), "symbol")
+    return ordering.ranked(activity.select("symbol"), "symbol")
 
 
 def sector_bars(recent: DataFrame, sector: str) -> DataFrame:

@@ -6,13 +6,14 @@ waiting for a minute once the trades of earlier slots are ten minutes past that
 
 from collections.abc import Sequence
 from datetime import timedelta
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from candlewright import market
 from candlewright.functions import clock
-from candlewright.functions.columns import first_label
+from candlewright.functions.columns import all_present, first_label
 from candlewright.operators import bars, ordering
 from candlewright.operators.contracts import contract_day
 from candlewright.operators.gaps import missing_runs
@@ -21,6 +22,7 @@ from candlewright.operators.ticks import read_ticks
 from candlewright.sources.workspace import checkpointed
 
 LATENESS_CHOICES = tuple(timedelta(minutes=n) for n in (0, 1, 2, 5, 10, 20, 30, 60, 240, 1440))
+LONGEST_NORMAL_SILENCE = timedelta(minutes=2)
 
 _COMPARED_FIELDS = ("symbol", "quantity", "rate", "trade_time")
 
@@ -138,6 +140,26 @@ def offset_gaps(messages: DataFrame) -> DataFrame:
     return missing_runs(messages, "partition_no", "msg_offset")
 
 
+def silences(messages: DataFrame, longer_than: timedelta = LONGEST_NORMAL_SILENCE) -> DataFrame:
+    """The long pauses between two messages of a partition while the market was open.
+
+    No such pause fits into a window as short as the limit, so only the first and last arrival of
+    each window have to be put in order.
+    """
+    in_session = messages.where(clock.in_market_hours("sent_at") & ~clock.is_weekend("sent_at"))
+    windows = in_session.groupBy("partition_no", clock.floor_to("sent_at", longer_than)).agg(
+        F.min("sent_at").alias("resumed_at"), F.max("sent_at").alias("last_arrival")
+    )
+    in_day = Window.partitionBy("partition_no", clock.day("resumed_at")).orderBy("resumed_at")
+    pause = F.col("resumed_at") - F.col("silent_since")
+    return (
+        windows.withColumn("silent_since", F.lag("last_arrival").over(in_day))
+        .where(pause > F.lit(longer_than))
+        .withColumn("silent_ms", clock.count_of(clock.MILLISECOND, pause))
+        .select("partition_no", "silent_since", "resumed_at", "silent_ms")
+    )
+
+
 def key_placement(messages: DataFrame) -> DataFrame:
     """Per symbol: its share of the topic, and its ticks with a wrong key or a stray partition."""
     wrong_key = ~F.col("msg_key").eqNullSafe(F.col("symbol").cast("binary"))
@@ -170,10 +192,9 @@ def reconcile(trades: DataFrame, messages: DataFrame) -> DataFrame:
         .where(F.col("contract_no").isNotNull())
         .select(*compared, F.lit(False).alias("on_tape"))
     )
-    day = contract_day().alias("day")
-    shared_days = checkpointed(feed.select(day).distinct().intersect(tape.select(day).distinct()))
+    tape, feed = _on_shared_days(*(side.withColumn("day", contract_day()) for side in (tape, feed)))
     variants = (
-        lookup(tape.union(feed).withColumn("day", day), shared_days, ["day"], "left_semi")
+        tape.union(feed)
         .groupBy(*compared)
         .agg(
             F.count_if("on_tape").alias("tape_rows"),
@@ -196,3 +217,19 @@ def reconcile(trades: DataFrame, messages: DataFrame) -> DataFrame:
     return contracts.select("contract_no", status.alias("status"), "tape_rows", "feed_rows").where(
         F.col("status").isNotNull()
     )
+
+
+def reconcile_bars(trades: DataFrame, messages: DataFrame) -> DataFrame:
+    """The one-minute bars that the topic gets wrong by the tape, on the dates that both cover."""
+    usable = all_present("symbol", "trade_time")
+    tape = trades.where(usable).withColumn("day", clock.day("trade_time"))
+    live = checkpointed(bars.time_bars(read_ticks(messages, bars.BAR_INPUTS).where(usable)))
+    tape, live = _on_shared_days(tape, live.withColumn("day", clock.day("window_start")))
+    return bars.differences(live, bars.time_bars(tape))
+
+
+def _on_shared_days(*sides: DataFrame) -> list[DataFrame]:
+    """Each side's rows whose ``day`` occurs on all sides."""
+    days = (side.select("day").distinct() for side in sides)
+    shared = checkpointed(reduce(DataFrame.intersect, days))
+    return [lookup(side, shared, ["day"], "left_semi") for side in sides]

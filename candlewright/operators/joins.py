@@ -1,6 +1,6 @@
 """Joins and totals that stay balanced when one key holds most of the rows."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -67,6 +67,23 @@ def _salts_of_hot_keys(facts: DataFrame, on: list[str], rows_per_salt: int) -> D
     return checkpointed(per_key.where("_salts > 1").orderBy(F.desc("_salts")).limit(HOT_KEYS))
 
 
+def by_key_size(
+    rows: DataFrame,
+    oversized: DataFrame,
+    in_one_task: Callable[[DataFrame], DataFrame],
+    across_tasks: Callable[[DataFrame], DataFrame],
+) -> DataFrame:
+    """Process each key's rows in one task, and only those of ``oversized`` keys the costlier way.
+
+    ``oversized`` has just the key's columns. Both ways must give the same result.
+    """
+    keys = checkpointed(oversized)
+    if keys.isEmpty():
+        return in_one_task(rows)
+    small, large = (lookup(rows, keys, keys.columns, how) for how in ("left_anti", "left_semi"))
+    return in_one_task(small).unionByName(across_tasks(large))
+
+
 def overall(rows: DataFrame, aggregate: Column) -> Column:
     """An aggregate over all rows, usable as a constant on any row."""
     return rows.agg(aggregate).scalar()

@@ -6,7 +6,6 @@ is checked and not assumed: the networks of a symbol with too many brokers are s
 joins instead, with the same results.
 """
 
-from collections.abc import Callable
 from typing import NamedTuple
 
 import numpy as np
@@ -15,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from candlewright.functions import clock
-from candlewright.operators.joins import lookup
+from candlewright.operators.joins import by_key_size
 from candlewright.sources.workspace import checkpointed
 
 # A network solved inside a task has at most this number squared of links.
@@ -34,7 +33,7 @@ def flow_rank(trades: DataFrame, max_brokers: int = MAX_BROKERS_IN_TASK) -> Data
         .groupBy("symbol", "seller", "buyer")
         .agg(F.sum("quantity").alias("shares"))
     )
-    return _solve(links, _rank_in_tasks, _rank_by_joins, max_brokers)
+    return by_key_size(links, _crowded(links, max_brokers), _rank_in_tasks, _rank_by_joins)
 
 
 def circular_groups(trades: DataFrame, max_brokers: int = MAX_BROKERS_IN_TASK) -> DataFrame:
@@ -50,7 +49,7 @@ def circular_groups(trades: DataFrame, max_brokers: int = MAX_BROKERS_IN_TASK) -
         .withColumn("trade_date", clock.day("trade_time"))
         .select(*_PARCEL, "seller", "buyer")
     )
-    return _solve(links, _groups_in_tasks, _groups_by_joins, max_brokers)
+    return by_key_size(links, _crowded(links, max_brokers), _groups_in_tasks, _groups_by_joins)
 
 
 def _transfers(trades: DataFrame) -> DataFrame:
@@ -62,18 +61,9 @@ def _brokers(links: DataFrame, network: list[str]) -> DataFrame:
     return links.select(*network, F.explode(F.array("seller", "buyer")).alias("broker")).distinct()
 
 
-def _solve(
-    links: DataFrame,
-    in_tasks: Callable[[DataFrame], DataFrame],
-    by_joins: Callable[[DataFrame], DataFrame],
-    max_brokers: int,
-) -> DataFrame:
+def _crowded(links: DataFrame, max_brokers: int) -> DataFrame:
     sizes = _brokers(links, ["symbol"]).groupBy("symbol").count()
-    crowded = checkpointed(sizes.where(F.col("count") > max_brokers).select("symbol"))
-    if crowded.isEmpty():
-        return in_tasks(links)
-    small, large = (lookup(links, crowded, ["symbol"], how) for how in ("left_anti", "left_semi"))
-    return in_tasks(small).unionByName(by_joins(large))
+    return sizes.where(F.col("count") > max_brokers).select("symbol")
 
 
 class _Graph(NamedTuple):

@@ -15,20 +15,32 @@ from candlewright.sources.workspace import checkpointed
 
 SLICE = "_slice"
 
+# The longest series that is left to one task.
+MAX_ROWS_IN_TASK = 100_000
+
+
+def evenly_sorted(rows: DataFrame, *order: ColumnOrName) -> DataFrame:
+    """Sort rows into partitions of about equal size, even if most are copies of one row.
+
+    Rows that tie are told apart by their position. That is taken after a local sort on all
+    columns, so a task that has to run again sends every row to the same place.
+    """
+    return (
+        rows.sortWithinPartitions(*order, *rows.columns)
+        .withColumn("_position", F.monotonically_increasing_id())
+        .repartitionByRange(*order, "_position")
+        .sortWithinPartitions(*order)
+        .drop("_position")
+    )
+
 
 def sliced(rows: DataFrame, *order: ColumnOrName) -> DataFrame:
-    """Sort rows into partitions of about equal size and add the partition's number as ``_slice``.
+    """Sort rows evenly and add their partition's number as ``_slice``.
 
     The cuts are sampled from the data, so they adapt to any skew. They would differ if sampled
-    again, which is why the result is checkpointed. Rows that tie in ``order`` are told apart by
-    their input partition, so even a flood of copies is split.
+    again, which is why the result is checkpointed.
     """
-    return checkpointed(
-        rows.withColumn("_source", F.spark_partition_id())
-        .orderBy(*order, "_source")
-        .drop("_source")
-        .withColumn(SLICE, F.spark_partition_id())
-    )
+    return checkpointed(evenly_sorted(rows, *order).withColumn(SLICE, F.spark_partition_id()))
 
 
 def numbered(

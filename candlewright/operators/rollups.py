@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from candlewright import market, schemas
 from candlewright.functions import clock, money
-from candlewright.functions.columns import first_label
+from candlewright.operators.bars import differences
 
 FIVE_MINUTES = timedelta(minutes=5)
 CHART_WIDTHS = (15, 60, 1440)
@@ -70,26 +70,7 @@ def drift(bars: DataFrame, rollup: DataFrame, width: timedelta = FIVE_MINUTES) -
 
     The scheduled refresh reaches back one hour, so an older correction never gets into the rollup.
     """
-    key = list(schemas.BAR_KEY)
-    values = F.struct(*(name for name in schemas.ROLLUP_BAR if name not in key))
-    expected = roll_up(bars, width).select(*key, values.alias("expected"))
-    problem = first_label(
-        [
-            ("missing", F.col("stored").isNull()),
-            ("orphaned", F.col("expected").isNull()),
-            ("stale", F.col("stored") != F.col("expected")),
-        ]
-    )
-    return (
-        expected.join(rollup.select(*key, values.alias("stored")), key, "full")
-        .select(
-            *key,
-            problem.alias("problem"),
-            F.col("stored.volume").alias("stored_volume"),
-            F.col("expected.volume").alias("expected_volume"),
-        )
-        .where(F.col("problem").isNotNull())
-    )
+    return differences(rollup, roll_up(bars, width))
 
 
 def multi_resolution(bars: DataFrame, minutes: Sequence[int] = CHART_WIDTHS) -> DataFrame:

@@ -19,7 +19,6 @@ from candlewright.sources.workspace import checkpointed
 
 HEADER_START = "contract_no,"
 REPLAY_SPEED = 100
-LINES_PER_SLICE = 1_000_000
 
 _READERS = {
     "int": csv_fields.to_integer,
@@ -98,7 +97,7 @@ def last_statements(loadable: DataFrame) -> DataFrame:
 
 
 def replay_schedule(
-    lines: DataFrame, speed: float = REPLAY_SPEED, lines_per_slice: int = LINES_PER_SLICE
+    lines: DataFrame, speed: float = REPLAY_SPEED, lines_per_slice: int = ordering.MAX_ROWS_IN_TASK
 ) -> DataFrame:
     """When each line is due if its file is replayed at ``speed`` times real time.
 
@@ -147,7 +146,7 @@ def replay_load(
         schedule.withColumn("batch_no", F.floor(F.col("due_seconds") / interval.total_seconds()))
         .groupBy("file_name", "batch_no")
         .agg(F.count("*").alias("lines"))
-        .withColumn(ordering.SLICE, F.floor(batch_no / LINES_PER_SLICE))
+        .withColumn(ordering.SLICE, F.floor(batch_no / ordering.MAX_ROWS_IN_TASK))
     )
     totals = batches.groupBy("file_name").agg(F.sum(lines).alias("file_lines"))
     in_file = (["file_name"], ["batch_no"])

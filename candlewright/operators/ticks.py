@@ -36,10 +36,10 @@ def decode_messages(messages: DataFrame, fields: Iterable[str] = TICK_FIELDS) ->
 
     Name only the fields you need: the parser then skips the others without building them.
     """
-    wanted = {name: schemas.WIRE_TRADE[name] for name in (*fields, "trade_time")}
+    wanted = {name: schemas.WIRE_TRADE[name] for name in fields}
     values = {name: json_fields.field(name, kind) for name, kind in wanted.items()}
-    values["trade_time"] = clock.parse_trade_time(values["trade_time"])
-    return with_evaluated_once(json_fields.with_json_body(messages, wanted), values)
+    values["trade_time"] = clock.parse_trade_time(json_fields.time_text("trade_time"))
+    return with_evaluated_once(json_fields.with_json_body(messages, wanted, ["trade_time"]), values)
 
 
 def read_ticks(messages: DataFrame, fields: Iterable[str] = TICK_FIELDS) -> DataFrame:
@@ -71,7 +71,7 @@ def faulty_messages(messages: DataFrame) -> DataFrame:
         [
             ("empty", json_fields.is_empty()),
             ("not_json_object", F.col("body").isNull()),
-            ("no_time", F.col("trade_time").isNull() & json_fields.has_no_text("trade_time")),
+            ("no_time", json_fields.time_text("trade_time").isNull()),
             ("bad_time", F.col("trade_time").isNull()),
             ("incomplete", F.size(unreadable) > 0),
         ]

@@ -2,9 +2,10 @@
 
 Where a bar ends depends on where the previous one ended, so the work looks sequential, and one
 symbol's day can be a third of the tape. But all that a stretch of trades needs to know of the past
-is how full the open bar is, and that has only ``size`` possible values. So:
+is how full the open bar is, and that has only ``size`` possible values. So for the days that are
+too long for one task:
 
-1. the sorted tape is cut into slices of equal length;
+1. the sorted trades are cut into slices of equal length;
 2. each slice works out, for *every* possible fill at its start, what it would leave behind;
 3. these tables are chained, one lookup per slice, which gives each slice its true start;
 4. the slices number their trades independently, and Spark sums up the bars.
@@ -21,33 +22,25 @@ from pyspark.sql import functions as F
 
 from candlewright.operators import ordering
 from candlewright.operators.bars import priced_trades
+from candlewright.operators.joins import by_key_size
 from candlewright.operators.ordering import SLICE
 
 BAR_SHARES = 2000
 
 _SERIES = ["symbol", "trade_date"]
+_ORDER = [*_SERIES, "trade_time", "contract_no", "rate", "quantity"]
 _PIECE = [SLICE, *_SERIES]
 _SERIES_DDL = "symbol string, trade_date date"
 _PIECE_DDL = f"{SLICE} int, {_SERIES_DDL}"
 
 
-def volume_bars(trades: DataFrame, size: int = BAR_SHARES) -> DataFrame:
+def volume_bars(
+    trades: DataFrame, size: int = BAR_SHARES, max_rows: int = ordering.MAX_ROWS_IN_TASK
+) -> DataFrame:
     """Cut each symbol's day into bars, each ended by the trade that fills it to ``size``."""
-    order = [*_SERIES, "trade_time", "contract_no", "rate", "quantity"]
-    used = priced_trades(trades).where(F.col("quantity") > 0).select(*order)
-    ordered = ordering.sliced(used, *order).drop("contract_no")
-
-    outcomes = ordered.select(*_PIECE, "quantity").mapInArrow(
-        partial(_tabulate_last_series, size=size),
-        f"{_PIECE_DDL}, fill array<int>, closed array<int>",
-    )
-    # One row per slice from here on, so the window and the broadcast are small.
-    starts = (
-        outcomes.groupBy(*_SERIES)
-        .applyInArrow(_chain, f"{_PIECE_DDL}, fill int, closed int")
-        .withColumn(SLICE, F.lead(SLICE).over(Window.orderBy(SLICE)))
-    )
-    started = ordered.join(F.broadcast(starts), _PIECE, "left").fillna(0, ["fill", "closed"])
+    used = priced_trades(trades).where(F.col("quantity") > 0).select(*_ORDER)
+    long_days = used.groupBy(*_SERIES).count().where(F.col("count") > max_rows).select(*_SERIES)
+    started = by_key_size(used, long_days, _start_days, partial(_start_slices, size=size))
     numbered = started.mapInArrow(
         partial(_number_trades, size=size),
         f"{_SERIES_DDL}, trade_time timestamp_ntz, rate double, quantity int, bar_no int",
@@ -69,6 +62,29 @@ def volume_bars(trades: DataFrame, size: int = BAR_SHARES) -> DataFrame:
     )
 
 
+def _start_days(trades: DataFrame) -> DataFrame:
+    """Each symbol's day in order in one task, starting with an empty bar."""
+    in_order = trades.repartition(*_SERIES).sortWithinPartitions(*_ORDER).drop("contract_no")
+    return in_order.withColumns({"fill": F.lit(0), "closed": F.lit(0)})
+
+
+def _start_slices(trades: DataFrame, size: int) -> DataFrame:
+    """Trades in order in slices, each with the open bar's fill and the bars closed before it."""
+    ordered = ordering.sliced(trades, *_ORDER).drop("contract_no")
+    outcomes = ordered.select(*_PIECE, "quantity").mapInArrow(
+        partial(_tabulate_last_series, size=size),
+        f"{_PIECE_DDL}, fill array<int>, closed array<int>",
+    )
+    # One row per slice from here on, so the window and the broadcast are small.
+    starts = (
+        outcomes.groupBy(*_SERIES)
+        .applyInArrow(_chain, f"{_PIECE_DDL}, fill int, closed int")
+        .withColumn(SLICE, F.lead(SLICE).over(Window.orderBy(SLICE)))
+    )
+    started = ordered.join(F.broadcast(starts), _PIECE, "left")
+    return started.fillna(0, ["fill", "closed"]).drop(SLICE)
+
+
 def _with_series_starts(
     batches: Iterator[pa.RecordBatch],
 ) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:

@@ -33,6 +33,11 @@ def topic_offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed_audit.offset_gaps(MarketData(spark, data_dir).tick_topic.read())
 
 
+def topic_silences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The spells of over two minutes in which a partition delivered nothing in market hours."""
+    return feed_audit.silences(MarketData(spark, data_dir).tick_topic.read())
+
+
 def lateness_limit_losses(spark: SparkSession, data_dir: str) -> DataFrame:
     """What a live run would lose under lateness limits from none to a day."""
     return feed_audit.losses_by_lateness(MarketData(spark, data_dir).tick_topic.read())
@@ -60,6 +65,12 @@ def tape_feed_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed_audit.reconcile(data.trades, data.tick_topic.read())
 
 
+def feed_bar_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The one-minute bars from the topic that the official tape would give otherwise."""
+    data = MarketData(spark, data_dir)
+    return feed_audit.reconcile_bars(data.trades, data.tick_topic.read())
+
+
 def bar_sink_counters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sink's inserts, updates and rejects, minute by minute."""
     data = MarketData(spark, data_dir)

@@ -24,6 +24,10 @@ def _last_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     return dashboard.recent_bars(MarketData(spark, data_dir).minute_bars)
 
 
+def _activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    return dashboard.symbol_activity(MarketData(spark, data_dir).minute_bars)
+
+
 def dashboard_candles(
     spark: SparkSession, data_dir: str, symbol: str = DEFAULT_SYMBOL
 ) -> DataFrame:
@@ -40,7 +44,7 @@ def dashboard_volume_bars(
 
 def dashboard_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored bars, active symbols and the newest bar, with their traffic lights."""
-    return dashboard.health(MarketData(spark, data_dir).minute_bars)
+    return dashboard.health(_activity(spark, data_dir))
 
 
 def dashboard_sector_vwap(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,7 +64,7 @@ def dashboard_latest_bars(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dashboard_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every symbol that has bars, for the selector."""
-    return dashboard.symbols(MarketData(spark, data_dir).minute_bars)
+    return dashboard.symbols(_activity(spark, data_dir))
 
 
 def dashboard_refresh(

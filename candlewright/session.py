@@ -8,6 +8,14 @@ from threading import RLock
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+# Settings that count only when the session is created.
+STARTUP_SETTINGS = {
+    # Recording the Python line of every expression triples the time it takes to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # The stages of a live chain use more generated classes than the default cache holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
+
 _settings_lock = RLock()
 
 
@@ -30,7 +38,7 @@ def build_session(name: str = "candlewright") -> SparkSession:
 
     Master, memory and the shared folder belong to the deployment and are left alone.
     """
-    spark = SparkSession.builder.appName(name).getOrCreate()
+    spark = SparkSession.builder.appName(name).config(map=STARTUP_SETTINGS).getOrCreate()
     _set_missing(spark, recommended_settings(spark))
     return spark
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from candlewright import schemas
 from candlewright.functions import clock, csv_fields
+from candlewright.operators.ordering import evenly_sorted
 from candlewright.sources.files import Folder, stream_path
 
 _EXPORTED_TRADE = {**schemas.TRADE, "trade_time": "string"}
@@ -66,18 +67,14 @@ def _number_lines(text: DataFrame) -> DataFrame:
 
 def as_tape(trades: DataFrame) -> DataFrame:
     """Trades in the order and wording of a tape file: by time and contract number."""
-    # The input partition breaks ties, so that even a flood of equal rows spreads over files.
-    in_order = trades.withColumn("_source", F.spark_partition_id()).orderBy(
-        F.asc_nulls_last("trade_time"), "contract_no", "_source"
-    )
-    as_text = in_order.withColumns(
+    order = [F.asc_nulls_last("trade_time"), "contract_no"]
+    return evenly_sorted(trades.select(*schemas.TRADE), *order).withColumns(
         {
             "rate": csv_fields.format_money(F.col("rate")),
             "amount": csv_fields.format_money(F.col("amount")),
             "trade_time": clock.format_trade_time("trade_time"),
         }
     )
-    return as_text.select(*schemas.TRADE)
 
 
 def write_tape(tape: DataFrame, path: str) -> None:

@@ -74,7 +74,7 @@ class KafkaTopic:
         sent by one task. Bars do not depend on it; it is for other consumers of the topic.
         """
         if order:
-            messages = messages.repartition("msg_key").sortWithinPartitions("msg_key", *order)
+            messages = messages.repartition("msg_key").sortWithinPartitions(*order)
         records = messages.select(F.col("msg_key").alias("key"), F.col("msg_value").alias("value"))
         records.write.format("kafka").options(**self.producer_options()).save()
 

@@ -56,15 +56,15 @@ def test_a_refresh_covers_only_whole_buckets(now, start, end):
     assert rollups.refresh_range(at(now)) == (at(start), at(end))
 
 
-def test_drift_tells_stale_missing_and_orphaned_buckets(spark):
+def test_drift_tells_different_missing_and_extra_buckets(spark):
     then = bars_frame(spark, [bar("11:00"), bar("11:05"), bar("11:15")])
     now = bars_frame(spark, [bar("11:00"), bar("11:05", high=11.0), bar("11:10", volume=7)])
     assert_same_rows(
         rollups.drift(now, rollups.roll_up(then)).drop("symbol"),
         [
-            (at("11:05"), "stale", 100, 100),
+            (at("11:05"), "different", 100, 100),
             (at("11:10"), "missing", None, 7),
-            (at("11:15"), "orphaned", 100, None),
+            (at("11:15"), "extra", 100, None),
         ],
     )
 

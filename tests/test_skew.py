@@ -91,7 +91,7 @@ def test_reports_stay_right_when_nothing_can_be_broadcast(spark, markets, monkey
 
 
 def test_a_flood_of_copies_is_sliced_evenly(spark):
-    copies = spark.range(8000, numPartitions=16).select(F.lit("same").alias("value"))
+    copies = spark.range(8000, numPartitions=1).select(F.lit("same").alias("value"))
     slices = Counter(values_of(ordering.sliced(copies, "value").select(ordering.SLICE)))
     assert max(slices.values()) <= 2000
 
@@ -119,8 +119,8 @@ def test_missing_runs_cross_words_and_slices(spark):
     )
 
 
-@pytest.mark.parametrize("size", [1, 100, 9000])
-def test_volume_bars_continue_across_slices(spark, size):
+@pytest.mark.parametrize(("size", "max_rows"), [(1, 0), (100, 0), (100, 200), (9000, 0)])
+def test_volume_bars_continue_across_slices(spark, size, max_rows):
     tape = _busy_tape(900)
     cut = defaultdict(list)
     for row in _in_order(tape):
@@ -128,7 +128,7 @@ def test_volume_bars_continue_across_slices(spark, size):
         if not day or sum(earlier["quantity"] for earlier in day[-1]) >= size:
             day.append([])
         day[-1].append(row)
-    built = volume_clock.volume_bars(trades_frame(spark, tape), size)
+    built = volume_clock.volume_bars(trades_frame(spark, tape), size, max_rows)
     assert_same_rows(
         built.select("symbol", "trade_date", "bar_no", "open", "close", "trade_count"),
         [
@@ -139,7 +139,8 @@ def test_volume_bars_continue_across_slices(spark, size):
     )
 
 
-def test_fifo_profit_equals_matching_share_by_share(spark):
+@pytest.mark.parametrize("max_rows", [0, 20])
+def test_fifo_profit_equals_matching_share_by_share(spark, max_rows):
     tape = _busy_tape(700)
     bought, sold = defaultdict(list), defaultdict(list)
     for row in _in_order([row for row in tape if row["buyer"] != row["seller"]]):
@@ -153,7 +154,7 @@ def test_fifo_profit_equals_matching_share_by_share(spark):
         profit = sum(sell - buy for buy, sell in zip(buys, sells))
         unmatched = sum(buys[matched:] + sells[matched:])
         expected.append((*account, matched, profit / 100, len(buys) - len(sells), unmatched / 100))
-    assert_same_rows(brokers.fifo_profit(trades_frame(spark, tape)), expected)
+    assert_same_rows(brokers.fifo_profit(trades_frame(spark, tape), max_rows), expected)
 
 
 def _long_history() -> list[dict]:

@@ -24,6 +24,7 @@ from candlewright import schemas
 from candlewright.jobs import bars, chain, rollup
 from candlewright.operators import feed_audit, rollups
 from candlewright.plans import streams, tape
+from candlewright.session import using_defaults
 from candlewright.sources import layouts
 from candlewright.sources.datasets import MarketData
 from candlewright.sources.tape_files import TapeSource
@@ -273,6 +274,17 @@ def test_the_chain_takes_up_new_files_where_it_left_off(spark, store, tmp_path):
     assert values_of(store.refused_bar_messages.read().select("field_name")) == ["open"]
 
 
+def test_a_small_batch_size_makes_no_tick_of_a_tape_late(spark, store, tmp_path, monkeypatch):
+    monkeypatch.setattr(runner, "MIN_ROWS_PER_TASK", 1)
+    trades = [trade(time, symbol=symbol) for time in ("11:00", "14:00") for symbol in "ABC"]
+    (tmp_path / "tape.csv").write_text("\n".join(map(tape_line, trades)))
+    stages = chain.tape_stages(TapeSource(spark, tmp_path / "tape.csv"), store)
+    with using_defaults(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        chain.run_stages(stages, runner.Pace(batch_size=1))
+    assert len(store.topic("ticks").read().inputFiles()) > 1
+    assert store.minute_bars.read().count() == len(trades)
+
+
 def test_one_failing_live_stage_stops_the_others(spark, store, feed):
     feed.send_trades(trade())
     outputs, checkpoint = [_fail_once_after(bar_stream.to_console)], store.checkpoint("failing")
