@@ -322,7 +322,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     args = _parser().parse_args(argv)
     if args.command is None:
         for name, function in reports().items():
-            print(f"{name:32}{inspect.getdoc(function)}")
+            print(f"{name:32}{inspect.getdoc(function).splitlines()[0]}")
         return 0
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("candlewright").setLevel(logging.INFO)

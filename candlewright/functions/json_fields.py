@@ -6,6 +6,8 @@ wrong type is null and a damaged message is no message.
 """
 
 from collections.abc import Iterable
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,9 +28,12 @@ def with_json_body(messages: DataFrame, fields: Schema, times: Iterable[str] = (
     members = {name: "variant" if kind == "string" else kind for name, kind in fields.items()}
     members |= dict.fromkeys(times, "string")
     # The parser reaches a marker behind the message only if that is exactly one JSON value.
-    listed = F.concat(F.lit("["), F.col("msg_value").cast("string"), F.lit(',{"_end":true}]'))
+    listed = F.concat(F.lit("["), _text(), F.lit(',{"_end":true}]'))
     parsed = F.from_json(listed, f"array<struct<{ddl(members)}, _end boolean>>", _STRICT)
     whole = is_utf8() & (F.size("_parsed") == 2) & F.get("_parsed", 1)["_end"]
+    # The parser may pass over broken syntax inside a value, leaving that null. Check those again.
+    all_read = reduce(and_, (F.get("_parsed", 0)[name].isNotNull() for name in members))
+    whole &= all_read | sent_names().isNotNull()
     return (
         with_evaluated_once(messages, {"_parsed": parsed})
         .withColumn("body", F.when(whole, F.get("_parsed", 0)))
@@ -49,6 +54,11 @@ def time_text(name: str) -> Column:
     return F.col("body")[name]
 
 
+def sent_names() -> Column:
+    """The field names in ``msg_value``; null if it does not begin with a JSON object."""
+    return F.json_object_keys(_text())
+
+
 def is_empty() -> Column:
     """True if ``msg_value`` is null or has no bytes."""
     return F.coalesce(F.length("msg_value"), F.lit(0)) == 0
@@ -56,4 +66,8 @@ def is_empty() -> Column:
 
 def is_utf8() -> Column:
     """True if ``msg_value`` is valid UTF-8."""
-    return F.is_valid_utf8(F.col("msg_value").cast("string"))
+    return F.is_valid_utf8(_text())
+
+
+def _text() -> Column:
+    return F.col("msg_value").cast("string")

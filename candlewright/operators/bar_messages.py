@@ -50,7 +50,7 @@ def last_versions(decoded: DataFrame) -> DataFrame:
 
 def refused_messages(decoded: DataFrame) -> DataFrame:
     """The invalid messages, with the reason and the first field at fault."""
-    sent_names = F.when(F.col("is_object"), F.json_object_keys(F.col("msg_value").cast("string")))
+    sent_names = F.when(F.col("is_object"), json_fields.sent_names())
     refused = with_evaluated_once(decoded.where(~F.col("valid")), {"sent_names": sent_names})
     absent = first_label((name, ~F.array_contains("sent_names", name)) for name in schemas.BAR)
     unreadable = first_label((name, F.col(name).isNull()) for name in schemas.BAR)

@@ -136,11 +136,12 @@ def profile_clusters(trades: DataFrame, clusters: int = CLUSTERS) -> DataFrame:
     profiles = checkpointed(
         counts.sortWithinPartitions("symbol").withColumn("features", array_to_vector(shares))
     )
-    if profiles.isEmpty():
+    groups = profiles.select(shares).distinct().limit(clusters).count()
+    if groups < 2:
         return counts.withColumn("cluster_no", F.lit(0))
 
     def fit(seed: int) -> KMeansModel:
-        return KMeans(k=clusters, seed=seed, maxIter=100, predictionCol="cluster_no").fit(profiles)
+        return KMeans(k=groups, seed=seed, maxIter=100, predictionCol="cluster_no").fit(profiles)
 
     starts = [partial(fit, seed) for seed in range(CLUSTER_STARTS)]
     models = concurrently(trades.sparkSession, starts)

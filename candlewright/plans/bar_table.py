@@ -34,20 +34,31 @@ def _store_with_history_and_rollup(data: MarketData, purpose: str) -> Store:
 
 
 def bar_table_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the bar history into a table, and describe its seven-day chunks."""
+    """Load the bar history into a table, and describe its seven-day chunks.
+
+    This starts a new installation. A history with a null or a repeated key is refused as a whole.
+    """
     store = _store_with_history(MarketData(spark, data_dir), "load")
     return bar_audit.describe_chunks(store.minute_bars.snapshot().read())
 
 
 def bar_table_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compact the old days of the bar table, and describe every day as it reads afterwards."""
+    """Compact the old days of the bar table, and describe every day as it reads afterwards.
+
+    Days more than thirty before the newest are rarely read, so they are ``cold`` and kept in few,
+    strongly compressed files.
+    """
     table = _store_with_history(MarketData(spark, data_dir), "compaction").minute_bars
     cold_before = bar_jobs.compact_history(table)
     return bar_audit.describe_days(table.snapshot().read(), cold_before)
 
 
 def minute_bars_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One-minute bars for the whole tape: those stored and those quarantined."""
+    """One-minute bars for the whole tape: those stored and those quarantined.
+
+    It fills in days that the stream never saw, by the stream's own rules. A bar with any null is
+    not ``storable``.
+    """
     store = Store.scratch(spark, "backfill")
     table, quarantine = store.minute_bars, store.unstorable_bars
     bar_jobs.backfill_bars(MarketData(spark, data_dir).trades, table, quarantine)
@@ -56,7 +67,11 @@ def minute_bars_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bar_sink_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The bar table after the bar topic was applied to it, with each bar's origin."""
+    """The bar table after the bar topic was applied to it, with each bar's origin.
+
+    Per symbol and minute the valid message with the greatest offset wins, even over a fuller bar.
+    Invalid messages are quarantined.
+    """
     data = MarketData(spark, data_dir)
     store = _store_with_history(data, "sink")
     table = store.minute_bars
@@ -67,14 +82,22 @@ def bar_sink_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tape_to_bar_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The bar table after the whole chain has run, from tape files through both topics."""
+    """The bar table after the whole chain has run, from tape files through both topics.
+
+    Bad lines and bars with a null end up in the quarantines, and ticks without a real time are
+    dropped.
+    """
     store = Store.scratch(spark, "chain")
     chain.run_stages(chain.tape_stages(MarketData(spark, data_dir).tape_files, store))
     return store.minute_bars.read().select(*schemas.BAR)
 
 
 def feed_to_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The top-ten panel after the trade topic was carried into the existing bar table."""
+    """The top-ten panel after the trade topic was carried into the existing bar table.
+
+    This is one turn of the live path: build bars, upsert them, refresh the rollup's last hour and
+    read the stored table.
+    """
     data = MarketData(spark, data_dir)
     store = _store_with_history(data, "feed")
     chain.run_stages(chain.feed_stages(data.tick_topic, store))
@@ -85,21 +108,33 @@ def feed_to_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def five_minute_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored five-minute bars for the whole history."""
+    """The stored five-minute bars for the whole history.
+
+    Charts over days read these instead of five times as many one-minute bars. The VWAP comes from
+    the sums and is not rounded.
+    """
     table = Store.scratch(spark, "rollup").five_minute_bars
     rollup.rebuild_rollup(MarketData(spark, data_dir).minute_bars, table)
     return table.read()
 
 
 def five_minute_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """An empty rollup after one scheduled refresh at the time of the newest bar."""
+    """An empty rollup after one scheduled refresh at the time of the newest bar.
+
+    A refresh covers the whole buckets from an hour ago to five minutes ago; newer ones are still
+    changing.
+    """
     table = Store.scratch(spark, "refresh").five_minute_bars
     rollup.refresh_rollup(MarketData(spark, data_dir).minute_bars, table)
     return table.read()
 
 
 def five_minute_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The five-minute buckets that the bar topic touched, as the sink left them in the rollup."""
+    """The five-minute buckets that the bar topic touched, as the sink left them in the rollup.
+
+    Unlike the scheduled refresh, this follows corrections of any age. ``is_new`` marks the buckets
+    that had no bar before.
+    """
     data = MarketData(spark, data_dir)
     store = _store_with_history_and_rollup(data, "incremental")
     table, buckets = store.minute_bars, store.five_minute_bars
@@ -116,7 +151,10 @@ def five_minute_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def five_minute_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The buckets that stay wrong if only a scheduled refresh follows the bar topic's backlog."""
+    """The buckets that stay wrong if only a scheduled refresh follows the bar topic's backlog.
+
+    It shows what an outage of over an hour, or an old correction, leaves to be repaired.
+    """
     data = MarketData(spark, data_dir)
     store = _store_with_history_and_rollup(data, "drift")
     table, buckets = store.minute_bars, store.five_minute_bars
@@ -127,17 +165,29 @@ def five_minute_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bar_message_encode(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Republish the stored bars as messages, and show what a consumer reads from them."""
+    """Republish the stored bars as messages, and show what a consumer reads from them.
+
+    This seeds a new consumer or rebuilds a lost topic. Times carry the exchange's offset, so they
+    mean the same everywhere.
+    """
     topic = Store.scratch(spark, "republish").topic("bars")
     bar_jobs.publish_bars(MarketData(spark, data_dir).minute_bars, topic)
     return bar_messages.read_back(topic.read())
 
 
 def bar_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored bars that break a law of bars, once per law."""
+    """The stored bars that break a law of bars, once per law.
+
+    The sink checks only types. This finds prices outside the bar's own range, empty bars, wrong
+    VWAPs, wrong ends and bars out of hours.
+    """
     return bar_audit.broken_rules(MarketData(spark, data_dir).minute_bars)
 
 
 def bar_ingest_lag(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How long bars took to reach the table, per hour."""
+    """How long bars took to reach the table, per hour.
+
+    The lag runs from the end of a bar's minute to its last write. An hour with any lag above five
+    minutes raises ``alert``.
+    """
     return bar_audit.ingest_lag(MarketData(spark, data_dir).minute_bars)

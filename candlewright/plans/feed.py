@@ -9,14 +9,21 @@ from candlewright.sources.store import Store
 
 
 def tick_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Quarantine the trade messages that are dropped or read only in part, and list them."""
+    """Quarantine the trade messages that are dropped or read only in part, and list them.
+
+    The original bytes are kept, so that a message can be mended and sent again.
+    """
     quarantine = Store.scratch(spark, "tick-quarantine").faulty_ticks
     quarantine.upsert(ticks.faulty_messages(MarketData(spark, data_dir).tick_topic.read()))
     return quarantine.read().select("partition_no", "msg_offset", "reason", "dropped", "bad_fields")
 
 
 def bar_message_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Quarantine the bar messages that the sink must refuse, and list them."""
+    """Quarantine the bar messages that the sink must refuse, and list them.
+
+    A message needs all twelve bar fields, well typed. Extra fields and unlikely prices are no
+    fault.
+    """
     quarantine = Store.scratch(spark, "bar-quarantine").refused_bar_messages
     decoded = bar_messages.decode_messages(MarketData(spark, data_dir).bar_topic.read())
     quarantine.upsert(bar_messages.refused_messages(decoded))
@@ -24,59 +31,96 @@ def bar_message_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def topic_key_placement(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each symbol's ticks carry the right key and sit in one partition."""
+    """Whether each symbol's ticks carry the right key and sit in one partition.
+
+    Bars do not rely on that, but consumers that need a symbol's ticks in order do. ``share`` shows
+    the skew.
+    """
     return feed_audit.key_placement(MarketData(spark, data_dir).tick_topic.read())
 
 
 def topic_offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The runs of offsets that each partition of the trade topic has lost."""
+    """The runs of offsets that each partition of the trade topic has lost.
+
+    They tell the producer which messages to send again.
+    """
     return feed_audit.offset_gaps(MarketData(spark, data_dir).tick_topic.read())
 
 
 def topic_silences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The spells of over two minutes in which a partition delivered nothing in market hours."""
+    """The spells of over two minutes in which a partition delivered nothing in market hours.
+
+    On a busy partition that is an outage of the producer or a broker.
+    """
     return feed_audit.silences(MarketData(spark, data_dir).tick_topic.read())
 
 
 def lateness_limit_losses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What a live run would lose under lateness limits from none to a day."""
+    """What a live run would lose under lateness limits from none to a day.
+
+    Use it to choose the limit: a longer one loses fewer ticks but keeps more bars open.
+    """
     return feed_audit.losses_by_lateness(MarketData(spark, data_dir).tick_topic.read())
 
 
 def late_tick_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ticks that a live run would lose because they came too late."""
+    """The ticks that a live run would lose because they came too late.
+
+    A tick is lost if its minute ended ten minutes or more before the newest trade of an earlier
+    ten-second batch.
+    """
     return feed_audit.late_ticks(MarketData(spark, data_dir).tick_topic.read())
 
 
 def late_bar_repair(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Recompute and publish the bars that a live run left short."""
+    """Recompute and publish the bars that a live run left short.
+
+    The corrections go through the bar topic like any other update, and hold all of a bar's ticks.
+    """
     corrections = Store.scratch(spark, "repair").topic("bars")
     return repair_late_bars(MarketData(spark, data_dir).tick_topic.read(), corrections)
 
 
 def bar_update_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every version of each one-minute bar as it grew."""
+    """Every version of each one-minute bar as it grew.
+
+    It answers what a chart showed at a given moment. There is one version per ten-second batch
+    that touched the bar.
+    """
     return feed_audit.bar_versions(MarketData(spark, data_dir).tick_topic.read())
 
 
 def tape_feed_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The contracts that the topic lost, added, changed or repeated compared with the tape."""
+    """The contracts that the topic lost, added, changed or repeated compared with the tape.
+
+    The tape is the official record. Only the days that both sides have are compared.
+    """
     data = MarketData(spark, data_dir)
     return feed_audit.reconcile(data.trades, data.tick_topic.read())
 
 
 def feed_bar_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The one-minute bars from the topic that the official tape would give otherwise."""
+    """The one-minute bars from the topic that the official tape would give otherwise.
+
+    These are the candles that a backfill from the tape would change.
+    """
     data = MarketData(spark, data_dir)
     return feed_audit.reconcile_bars(data.trades, data.tick_topic.read())
 
 
 def bar_sink_counters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sink's inserts, updates and rejects, minute by minute."""
+    """The sink's inserts, updates and rejects, minute by minute.
+
+    It sizes the sink. A message inserts only if neither the table nor an earlier message has its
+    key.
+    """
     data = MarketData(spark, data_dir)
     return bar_audit.sink_load(data.bar_topic.read(), data.minute_bars)
 
 
 def bar_stale_overwrites(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The bars in which a resent older version replaced a fuller one."""
+    """The bars in which a resent older version replaced a fuller one.
+
+    The last write wins in the bar table, so these bars have silently lost trades.
+    """
     return bar_audit.stale_overwrites(MarketData(spark, data_dir).bar_topic.read())

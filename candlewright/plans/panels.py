@@ -31,46 +31,72 @@ def _activity(spark: SparkSession, data_dir: str) -> DataFrame:
 def dashboard_candles(
     spark: SparkSession, data_dir: str, symbol: str = DEFAULT_SYMBOL
 ) -> DataFrame:
-    """One symbol's candles over the last hour."""
+    """One symbol's candles over the last hour.
+
+    The hour ends at the table's newest bar and includes both ends. Minutes without a bar are left
+    out.
+    """
     return dashboard.candles(_last_hour(spark, data_dir), symbol)
 
 
 def dashboard_volume_bars(
     spark: SparkSession, data_dir: str, symbol: str = DEFAULT_SYMBOL
 ) -> DataFrame:
-    """One symbol's volume per minute over the last hour."""
+    """One symbol's volume per minute over the last hour.
+
+    It covers the same minutes as the candles, so the two charts line up.
+    """
     return dashboard.volume_bars(_last_hour(spark, data_dir), symbol)
 
 
 def dashboard_health(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stored bars, active symbols and the newest bar, with their traffic lights."""
+    """Stored bars, active symbols and the newest bar, with their traffic lights.
+
+    A ``last_update`` that stands still in market hours means that a stage has stopped.
+    """
     return dashboard.health(_activity(spark, data_dir))
 
 
 def dashboard_sector_vwap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The mean bar VWAP per sector over the last hour."""
+    """The mean bar VWAP per sector over the last hour.
+
+    Every bar counts the same, whatever its volume. ``share`` is the sector's slice of the chart.
+    """
     return dashboard.sector_vwap(_last_hour(spark, data_dir))
 
 
 def dashboard_top_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten most traded symbols of the last hour."""
+    """The ten most traded symbols of the last hour.
+
+    ``turnover_band`` picks the colour; it steps up at one million and at ten million.
+    """
     return dashboard.top_turnover(_last_hour(spark, data_dir))
 
 
 def dashboard_latest_bars(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fifty newest bars."""
+    """The fifty newest bars.
+
+    This is the ticker. Within a minute the symbols are in order.
+    """
     return dashboard.latest_bars(MarketData(spark, data_dir).minute_bars)
 
 
 def dashboard_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every symbol that has bars, for the selector."""
+    """Every symbol that has bars, for the selector.
+
+    Misspelt and unlisted symbols are offered too, since they have bars to show.
+    """
     return dashboard.symbols(_activity(spark, data_dir))
 
 
 def dashboard_refresh(
     spark: SparkSession, data_dir: str, symbol: str = DEFAULT_SYMBOL
 ) -> DataFrame:
-    """Write all seven panels from one state of the bars, and list their entries."""
+    """Write all seven panels from one state of the bars, and list their entries.
+
+    Panels that are answered one by one can contradict each other while the sink is writing; these
+    cannot.
+    """
     output = Store.scratch(spark, "dashboard").path("panels")
     panels = refresh_dashboard(MarketData(spark, data_dir).minute_bars, symbol, output)
     return dashboard.overview(panels, symbol)
@@ -88,6 +114,9 @@ def dashboard_week_chart(
 def sector_recent_bars(
     spark: SparkSession, data_dir: str, sector: str = DEFAULT_SECTOR
 ) -> DataFrame:
-    """One sector's bars of the last thirty minutes, newest first."""
+    """One sector's bars of the last thirty minutes, newest first.
+
+    This is the drill-down behind a slice of the sector panel.
+    """
     recent = dashboard.recent_bars(MarketData(spark, data_dir).minute_bars, dashboard.SECTOR_SPAN)
     return dashboard.sector_bars(recent, sector)

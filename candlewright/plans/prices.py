@@ -7,76 +7,127 @@ from candlewright.sources.datasets import MarketData
 
 
 def latest_trade_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The quote board: each symbol's last known price, size and sector."""
+    """The quote board: each symbol's last known price, size and sector.
+
+    A missing value is taken from the latest trade that has it, so the three may come from
+    different trades.
+    """
     return bars.latest_values(MarketData(spark, data_dir).trades)
 
 
 def daily_bars(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One bar per symbol and day, with the change from the previous close."""
+    """One bar per symbol and day, with the change from the previous close.
+
+    Trades at any hour count, if their rate is positive. The previous close may lie several days
+    back.
+    """
     return bars.daily_bars(MarketData(spark, data_dir).trades)
 
 
 def volume_clock_bars(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bars of about 2,000 shares each."""
+    """Bars of about 2,000 shares each.
+
+    Such bars come fast when trading is busy and slowly when it is not, which evens out their
+    returns. Trades are never split, and each day starts afresh.
+    """
     return volume_clock.volume_bars(MarketData(spark, data_dir).trades)
 
 
 def trade_vs_previous_bar(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every trade's price against the VWAP of its symbol's last completed minute."""
+    """Every trade's price against the VWAP of its symbol's last completed minute.
+
+    That is the price a trader could have known, so ``ratio`` measures how good the execution was.
+    """
     return bars.against_previous_minute(MarketData(spark, data_dir).trades)
 
 
 def multi_resolution_bars(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Quarter-hour, hourly and daily candles."""
+    """Quarter-hour, hourly and daily candles.
+
+    They serve zoomed-out charts. Buckets follow the exchange clock, so an hour begins at 11:00
+    there and at a quarter past in UTC.
+    """
     return rollups.multi_resolution(MarketData(spark, data_dir).minute_bars)
 
 
 def gap_filled_bars(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A minute series without holes, for charts."""
+    """A minute series without holes, for charts.
+
+    A minute without trades repeats the last close with no volume. Nothing is filled before a day's
+    first bar or after its last.
+    """
     return series.fill_gaps(MarketData(spark, data_dir).minute_bars)
 
 
 def running_session_vwap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each symbol's VWAP, volume and range so far in the day."""
+    """Each symbol's VWAP, volume and range so far in the day.
+
+    The session VWAP is the line that traders measure their fills against.
+    """
     return series.running_session(MarketData(spark, data_dir).minute_bars)
 
 
 def moving_average_bands(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every candle with its 20-bar moving average and volatility bands."""
+    """Every candle with its 20-bar moving average and volatility bands.
+
+    The span counts bars, not minutes, and runs across nights. A symbol's first nineteen bars have
+    none.
+    """
     return series.moving_average_bands(MarketData(spark, data_dir).minute_bars)
 
 
 def bar_ema_rsi(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every candle's exponential moving averages and relative strength index."""
+    """Every candle's exponential moving averages and relative strength index.
+
+    The averages span 12 and 26 bars and the index 14. All run through a symbol's whole history.
+    """
     return series.ema_and_rsi(MarketData(spark, data_dir).minute_bars)
 
 
 def realized_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each symbol's daily volatility and deepest fall."""
+    """Each symbol's daily volatility and deepest fall.
+
+    Both come from the day's positive one-minute closes, of which there must be two.
+    """
     return series.realized_volatility(MarketData(spark, data_dir).minute_bars)
 
 
 def daily_top_movers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each day's ten biggest gainers and losers."""
+    """Each day's ten biggest gainers and losers.
+
+    A move runs from the first bar's open to the last bar's close.
+    """
     return market_stats.top_movers(MarketData(spark, data_dir).minute_bars)
 
 
 def market_breadth(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many symbols stand above and below their opening price, minute by minute."""
+    """How many symbols stand above and below their opening price, minute by minute.
+
+    It tells a broad move from one that a few large symbols carry.
+    """
     return market_stats.breadth(MarketData(spark, data_dir).minute_bars)
 
 
 def sector_turnover_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Activity by day and sector, with subtotals."""
+    """Activity by day and sector, with subtotals.
+
+    ``share`` is of the day's turnover for a sector's day, and of all turnover for the subtotals.
+    """
     return market_stats.sector_totals(MarketData(spark, data_dir).minute_bars)
 
 
 def symbol_selection_weights(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each listing's expected and observed share of trades."""
+    """Each listing's expected and observed share of trades.
+
+    A wide gap means that the listing's usual volume or its sector's weight is out of date.
+    """
     data = MarketData(spark, data_dir)
     return market_stats.selection_weights(data.listings, data.sector_weights, data.trades)
 
 
 def symbol_return_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The correlation of daily returns among the fifty most traded symbols."""
+    """The correlation of daily returns among the fifty most traded symbols.
+
+    A return runs from a day's first trade to its last. A pair needs ten days on which both traded.
+    """
     return market_stats.return_correlation(MarketData(spark, data_dir).trades)

@@ -1,12 +1,15 @@
 WITH $bar_updates,
 refused AS (
     SELECT *,
-        ['symbol', 'window_start', 'window_end', 'open', 'high', 'low', 'close', 'volume', 'turnover',
+        ['symbol', 'window_start', 'window_end', 'open', 'high', 'low', 'close', 'volume',
+            'turnover',
          'trade_count', 'vwap', 'sector'] AS required,
         [name FOR name IN required IF NOT list_contains(json_keys(body), name)][1] AS absent,
         required[list_position(
-            [symbol IS NULL, window_start IS NULL, window_end IS NULL, open IS NULL, high IS NULL, low IS NULL,
-             close IS NULL, volume IS NULL, turnover IS NULL, trade_count IS NULL, vwap IS NULL, sector IS NULL],
+            [symbol IS NULL, window_start IS NULL, window_end IS NULL, open IS NULL, high IS NULL,
+                low IS NULL,
+             close IS NULL, volume IS NULL, turnover IS NULL, trade_count IS NULL, vwap IS NULL,
+             sector IS NULL],
             true)] AS unreadable
     FROM decoded_bars ANTI JOIN updates USING (msg_offset)
 )

@@ -1,6 +1,7 @@
 WITH purchases AS (
     SELECT symbol, CAST(trade_time AS DATE) AS trade_date, buyer, sum(quantity) AS shares
-    FROM trades WHERE symbol IS NOT NULL AND trade_time IS NOT NULL AND buyer IS NOT NULL AND quantity > 0
+    FROM trades WHERE symbol IS NOT NULL AND trade_time IS NOT NULL AND buyer IS NOT NULL
+        AND quantity > 0
     GROUP BY ALL
 )
 SELECT symbol, trade_date, CAST(sum(shares) AS BIGINT) AS volume, count(*) AS buyers,

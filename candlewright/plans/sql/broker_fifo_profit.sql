@@ -6,7 +6,8 @@ lots AS (
 ),
 queued AS (
     SELECT *,
-        sum(quantity) OVER (PARTITION BY broker, symbol, direction ORDER BY trade_time, contract_no, cents
+        sum(quantity) OVER (PARTITION BY broker, symbol, direction ORDER BY trade_time, contract_no,
+            cents
                             ROWS UNBOUNDED PRECEDING) - quantity AS ahead,
         least(sum(if(direction = 1, quantity, 0)) OVER account,
               sum(if(direction = -1, quantity, 0)) OVER account) AS pairs

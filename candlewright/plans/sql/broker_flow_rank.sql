@@ -1,6 +1,8 @@
 WITH RECURSIVE links AS (
-    SELECT symbol, seller, buyer, sum(quantity) / sum(sum(quantity)) OVER (PARTITION BY symbol, seller) AS part
-    FROM trades WHERE symbol IS NOT NULL AND quantity > 0 AND buyer <> seller GROUP BY symbol, seller, buyer
+    SELECT symbol, seller, buyer,
+        sum(quantity) / sum(sum(quantity)) OVER (PARTITION BY symbol, seller) AS part
+    FROM trades WHERE symbol IS NOT NULL AND quantity > 0 AND buyer <> seller
+    GROUP BY symbol, seller, buyer
 ),
 nodes AS (
     SELECT *, count(*) OVER (PARTITION BY symbol) AS n

@@ -4,6 +4,7 @@ days AS (
         $bar_values
     FROM priced GROUP BY symbol, trade_date
 )
-SELECT * EXCLUDE (sector), lag(close) OVER (PARTITION BY symbol ORDER BY trade_date) AS previous_close,
+SELECT * EXCLUDE (sector),
+    lag(close) OVER (PARTITION BY symbol ORDER BY trade_date) AS previous_close,
     close / previous_close - 1 AS price_change
 FROM days

@@ -9,6 +9,7 @@ moved AS (
     FROM days WHERE open > 0 AND close > 0 AND close <> open
 )
 SELECT trade_date, side,
-    CAST(row_number() OVER (PARTITION BY trade_date, side ORDER BY size DESC, symbol) AS INT) AS row_no,
+    CAST(row_number() OVER (PARTITION BY trade_date, side ORDER BY size DESC, symbol) AS INT)
+        AS row_no,
     symbol, open, close, close / open - 1 AS price_change, turnover
 FROM moved QUALIFY row_no <= 10

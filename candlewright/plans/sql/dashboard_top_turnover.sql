@@ -7,5 +7,6 @@ totals AS (
     FROM recent GROUP BY symbol, sector
 )
 SELECT CAST(row_number() OVER (ORDER BY total_turnover DESC, symbol, sector) AS INT) AS row_no, *,
-    CASE WHEN total_turnover >= 1e7 THEN 2 WHEN total_turnover >= 1e6 THEN 1 ELSE 0 END AS turnover_band
+    CASE WHEN total_turnover >= 1e7 THEN 2 WHEN total_turnover >= 1e6 THEN 1 ELSE 0 END
+        AS turnover_band
 FROM totals QUALIFY row_no <= 10

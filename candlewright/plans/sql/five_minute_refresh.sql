@@ -5,4 +5,5 @@ WITH buckets AS (
 )
 SELECT * FROM buckets
 WHERE window_start >= (SELECT max(window_start) - INTERVAL 1 HOUR FROM minute_bars)
-    AND window_start + INTERVAL 5 MINUTE <= (SELECT max(window_start) - INTERVAL 5 MINUTE FROM minute_bars)
+    AND window_start + INTERVAL 5 MINUTE
+        <= (SELECT max(window_start) - INTERVAL 5 MINUTE FROM minute_bars)

@@ -5,5 +5,6 @@ SELECT limit_seconds, count(trade_time) AS late_ticks,
     count(DISTINCT (symbol, window_start)) FILTER (trade_time IS NOT NULL) AS short_bars,
     count(trade_time) / (SELECT nullif(count(*), 0) FROM ticks) AS late_share
 FROM limits LEFT JOIN slotted
-    ON window_start + INTERVAL 1 MINUTE <= watermark + INTERVAL 10 MINUTE - to_seconds(limit_seconds)
+    ON window_start + INTERVAL 1 MINUTE
+        <= watermark + INTERVAL 10 MINUTE - to_seconds(limit_seconds)
 GROUP BY limit_seconds

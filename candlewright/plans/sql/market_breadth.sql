@@ -1,6 +1,7 @@
 WITH standings AS (
     SELECT window_start, sign(close - first(open) OVER own_day) AS standing,
-        coalesce(lead(window_start) OVER own_day, CAST(window_start AS DATE) + INTERVAL 1 DAY) AS ends
+        coalesce(lead(window_start) OVER own_day, CAST(window_start AS DATE) + INTERVAL 1 DAY)
+            AS ends
     FROM minute_bars
     WINDOW own_day AS (PARTITION BY symbol, CAST(window_start AS DATE) ORDER BY window_start)
 ),

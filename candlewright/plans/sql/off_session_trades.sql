@@ -1,5 +1,6 @@
 WITH timed AS (
-    SELECT *, date_diff('millisecond', CAST(trade_time AS DATE) + TIME '11:00:00', trade_time) AS since_open
+    SELECT *, date_diff('millisecond', CAST(trade_time AS DATE) + TIME '11:00:00', trade_time)
+        AS since_open
     FROM trades
 )
 SELECT contract_no, symbol, trade_time, amount,

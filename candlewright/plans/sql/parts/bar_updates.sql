@@ -14,15 +14,21 @@ decoded_bars AS (
         if(regexp_full_match(body ->> 'window_end', iso_time),
            make_timestamp(epoch_us(TRY_CAST(body ->> 'window_end' AS TIMESTAMPTZ))) + INTERVAL 345 MINUTE,
            NULL) AS window_end,
-        if(json_type(body, '/open') <> 'VARCHAR', TRY_CAST(body ->> 'open' AS DOUBLE), NULL) AS open,
-        if(json_type(body, '/high') <> 'VARCHAR', TRY_CAST(body ->> 'high' AS DOUBLE), NULL) AS high,
+        if(json_type(body, '/open') <> 'VARCHAR', TRY_CAST(body ->> 'open' AS DOUBLE), NULL)
+            AS open,
+        if(json_type(body, '/high') <> 'VARCHAR', TRY_CAST(body ->> 'high' AS DOUBLE), NULL)
+            AS high,
         if(json_type(body, '/low') <> 'VARCHAR', TRY_CAST(body ->> 'low' AS DOUBLE), NULL) AS low,
-        if(json_type(body, '/close') <> 'VARCHAR', TRY_CAST(body ->> 'close' AS DOUBLE), NULL) AS close,
-        if(json_type(body, '/volume') LIKE '%INT', TRY_CAST(body ->> 'volume' AS BIGINT), NULL) AS volume,
-        if(json_type(body, '/turnover') <> 'VARCHAR', TRY_CAST(body ->> 'turnover' AS DOUBLE), NULL) AS turnover,
+        if(json_type(body, '/close') <> 'VARCHAR', TRY_CAST(body ->> 'close' AS DOUBLE), NULL)
+            AS close,
+        if(json_type(body, '/volume') LIKE '%INT', TRY_CAST(body ->> 'volume' AS BIGINT), NULL)
+            AS volume,
+        if(json_type(body, '/turnover') <> 'VARCHAR', TRY_CAST(body ->> 'turnover' AS DOUBLE), NULL)
+            AS turnover,
         if(json_type(body, '/trade_count') LIKE '%INT',
            CAST(TRY_CAST(body ->> 'trade_count' AS INT) AS BIGINT), NULL) AS trade_count,
-        if(json_type(body, '/vwap') <> 'VARCHAR', TRY_CAST(body ->> 'vwap' AS DOUBLE), NULL) AS vwap,
+        if(json_type(body, '/vwap') <> 'VARCHAR', TRY_CAST(body ->> 'vwap' AS DOUBLE), NULL)
+            AS vwap,
         if(json_type(body, '/sector') = 'VARCHAR', body ->> 'sector', NULL) AS sector
     FROM bar_bodies
 ),

@@ -9,4 +9,5 @@ count(*) AS trade_count,
 sign(sum(CAST(amount * 100 AS HUGEINT))) * sign(sum(quantity))
     * ((2 * abs(sum(CAST(amount * 100 AS HUGEINT))) + abs(sum(quantity)))
        // nullif(2 * abs(sum(quantity)), 0)) / 100 AS vwap,
-first(sector ORDER BY trade_time, contract_no NULLS FIRST, rate NULLS FIRST, sector NULLS FIRST) AS sector
+first(sector ORDER BY trade_time, contract_no NULLS FIRST, rate NULLS FIRST, sector NULLS FIRST)
+    AS sector

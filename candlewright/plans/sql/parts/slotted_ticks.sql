@@ -7,7 +7,8 @@ arrivals AS (
 ),
 watermarks AS (
     SELECT slot_start,
-        max(max(trade_time)) OVER (ORDER BY slot_start ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+        max(max(trade_time)) OVER (ORDER BY slot_start ROWS BETWEEN UNBOUNDED PRECEDING
+            AND 1 PRECEDING)
             - INTERVAL 10 MINUTE AS watermark
     FROM arrivals GROUP BY slot_start
 ),

@@ -9,5 +9,6 @@ upserted AS (
     FROM minute_bars m ANTI JOIN winners USING (symbol, window_start)
     UNION ALL
     SELECT w.*, if(m.symbol IS NULL, 'inserted', 'updated')
-    FROM winners w LEFT JOIN minute_bars m ON m.symbol = w.symbol AND m.window_start = w.window_start
+    FROM winners w LEFT JOIN minute_bars m ON m.symbol = w.symbol
+        AND m.window_start = w.window_start
 )

@@ -1,4 +1,5 @@
-SELECT contract_no, symbol, trade_time, rate, base_price / 2 AS band_floor, base_price * 2 AS band_ceiling,
+SELECT contract_no, symbol, trade_time, rate, base_price / 2 AS band_floor,
+    base_price * 2 AS band_ceiling,
     if(rate < band_floor, 'below', 'above') AS side,
     if(rate < band_floor, band_floor, band_ceiling) AS clipped_rate
 FROM trades JOIN listings USING (symbol)

@@ -1,4 +1,5 @@
-SELECT symbol, window_start, CAST(row_number() OVER (ORDER BY window_start DESC, symbol) AS INT) AS row_no,
+SELECT symbol, window_start,
+    CAST(row_number() OVER (ORDER BY window_start DESC, symbol) AS INT) AS row_no,
     close, volume, turnover, vwap
 FROM minute_bars
 WHERE sector = 'Retail Lending'

@@ -1,7 +1,9 @@
 WITH totals AS (
     SELECT ['day_sector', 'day', 'sector', 'all'][grouping(trade_date, sector) + 1] AS group_level,
-        trade_date, sector, count(DISTINCT symbol) AS symbols, CAST(sum(volume) AS BIGINT) AS volume,
-        sum(CAST(turnover * 100 AS HUGEINT)) / 100 AS turnover, CAST(sum(trade_count) AS BIGINT) AS trade_count
+        trade_date, sector, count(DISTINCT symbol) AS symbols,
+        CAST(sum(volume) AS BIGINT) AS volume,
+        sum(CAST(turnover * 100 AS HUGEINT)) / 100 AS turnover,
+        CAST(sum(trade_count) AS BIGINT) AS trade_count
     FROM (SELECT *, CAST(window_start AS DATE) AS trade_date FROM minute_bars)
     GROUP BY CUBE (trade_date, sector) HAVING count(*) > 0
 )

@@ -1,6 +1,7 @@
 WITH $ticks,
 today AS (
-    SELECT *, CAST(trade_time AS DATE) AS trade_date FROM ticks WHERE symbol IS NOT NULL AND rate > 0
+    SELECT *, CAST(trade_time AS DATE) AS trade_date FROM ticks
+    WHERE symbol IS NOT NULL AND rate > 0
     QUALIFY trade_date = max(trade_date) OVER (PARTITION BY symbol)
 )
 SELECT symbol, trade_date, max(trade_time) AS last_time,

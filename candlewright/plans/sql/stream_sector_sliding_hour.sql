@@ -1,6 +1,7 @@
 WITH $ticks,
 spread AS (
-    SELECT *, time_bucket(INTERVAL 5 MINUTE, trade_time) - to_minutes(5 * unnest(range(12))) AS window_start
+    SELECT *, time_bucket(INTERVAL 5 MINUTE, trade_time) - to_minutes(5 * unnest(range(12)))
+        AS window_start
     FROM ticks
 )
 SELECT sector, window_start, window_start + INTERVAL 1 HOUR AS window_end, count(*) AS trade_count,

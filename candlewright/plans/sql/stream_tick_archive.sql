@@ -1,2 +1,3 @@
 WITH $ticks
-SELECT * EXCLUDE (sent_at, msg_key, msg_value, body), CAST(trade_time AS DATE) AS trade_date FROM ticks
+SELECT * EXCLUDE (sent_at, msg_key, msg_value, body), CAST(trade_time AS DATE) AS trade_date
+FROM ticks

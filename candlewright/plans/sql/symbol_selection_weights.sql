@@ -4,6 +4,7 @@ WITH weighted AS (
     FROM listings l LEFT JOIN sector_weights USING (sector)
 )
 SELECT symbol, sector, sector_weight,
-    sector_weight * avg_volume / nullif(sum(sector_weight * avg_volume) OVER (), 0) AS expected_share,
+    sector_weight * avg_volume / nullif(sum(sector_weight * avg_volume) OVER (), 0)
+        AS expected_share,
     trade_count, trade_count / nullif(sum(trade_count) OVER (), 0) AS observed_share
 FROM weighted

@@ -1,11 +1,13 @@
 WITH $ticks,
 tape AS (
-    SELECT contract_no, count(*) AS n, list_sort(list(DISTINCT [symbol, quantity::TEXT, rate::TEXT, trade_time::TEXT]))
+    SELECT contract_no, count(*) AS n,
+        list_sort(list(DISTINCT [symbol, quantity::TEXT, rate::TEXT, trade_time::TEXT]))
         AS variants
     FROM trades WHERE contract_no[1:8] IN (SELECT contract_no[1:8] FROM ticks) GROUP BY contract_no
 ),
 feed AS (
-    SELECT contract_no, count(*) AS n, list_sort(list(DISTINCT [symbol, quantity::TEXT, rate::TEXT, trade_time::TEXT]))
+    SELECT contract_no, count(*) AS n,
+        list_sort(list(DISTINCT [symbol, quantity::TEXT, rate::TEXT, trade_time::TEXT]))
         AS variants
     FROM ticks WHERE contract_no[1:8] IN (SELECT contract_no[1:8] FROM trades) GROUP BY contract_no
 )

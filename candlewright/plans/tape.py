@@ -14,14 +14,22 @@ from candlewright.streaming.publisher import LINE_ORDER, TapePublisher
 
 
 def tape_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export the tape as time-ordered CSV and read it back."""
+    """Export the tape as time-ordered CSV and read it back.
+
+    This is the form in which the tape is handed to others or replayed. Every row is kept, rows
+    without a time come last, and the time stays as it was written.
+    """
     output = Store.scratch(spark, "export").path("tape")
     report = tape_jobs.export_tape([MarketData(spark, data_dir).trades], output)
     return read_tape(spark, report.path)
 
 
 def tape_publish(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the tape files as keyed messages, and show what a consumer reads from them."""
+    """Publish the tape files as keyed messages, and show what a consumer reads from them.
+
+    This is how trades enter the live path. Lines that fail the type check are quarantined; the
+    time is passed on unchecked, and nothing is trimmed.
+    """
     store = Store.scratch(spark, "publish")
     files, topic = MarketData(spark, data_dir).tape_files, store.topic("ticks")
     publisher = TapePublisher(topic, store.rejected_lines)
@@ -35,13 +43,21 @@ def tape_publish(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tape_line_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The tape lines that fail the type check, and why."""
+    """The tape lines that fail the type check, and why.
+
+    Run it on a delivery before publishing. A line needs nine fields, a symbol, whole numbers for
+    brokers and quantity, and plain decimals or nothing for rate and amount.
+    """
     lines = MarketData(spark, data_dir).tape_files.read()
     return tape_lines.rejected_lines(tape_lines.check_lines(lines))
 
 
 def tape_files_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored tape after the delivered files were merged into it."""
+    """The stored tape after the delivered files were merged into it.
+
+    The exchange restates trades by sending their contract number again. The last line with a
+    number replaces all stored rows that have it; ``origin`` tells what happened to each row.
+    """
     data, store = MarketData(spark, data_dir), Store.scratch(spark, "merge")
     tape = store.tape
     tape_jobs.load_tape(data.trades, tape)
@@ -50,29 +66,48 @@ def tape_files_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def replay_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
-    """When each tape line is due in a replay at a hundred times real speed."""
+    """When each tape line is due in a replay at a hundred times real speed.
+
+    A load test can pace itself by this. Each file is a replay of its own, and a line whose time is
+    unreadable or goes backwards does not wait.
+    """
     return tape_lines.replay_schedule(MarketData(spark, data_dir).tape_files.read())
 
 
 def replay_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A replay's message rate and progress, and the backlog of a consumer at the live pace."""
+    """A replay's message rate and progress, and the backlog of a consumer at the live pace.
+
+    It shows ahead of a replay whether the bar stream will keep up.
+    """
     return tape_lines.replay_load(replay_schedule(spark, data_dir))
 
 
 def tape_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The whole tape in one row."""
+    """The whole tape in one row.
+
+    A first look at a new tape: its size, distinct counts, time range, totals and first five
+    contracts.
+    """
     return tape_quality.summary(MarketData(spark, data_dir).trades)
 
 
 def tape_rule_violations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Quarantine the trades that break a rule, and list each contract with the rules it breaks."""
+    """Quarantine the trades that break a rule, and list each contract with the rules it breaks.
+
+    The rules cover missing fields, the minimum lot, self-trades, unknown brokers and symbols,
+    wrong amounts, weekends, and malformed or repeated contract numbers.
+    """
     data, quarantine = MarketData(spark, data_dir), Store.scratch(spark, "rules").violating_trades
     tape_jobs.validate_tape(data.trades, data.brokers, data.listings, quarantine)
     return tape_quality.count_violations(quarantine.read(), "contract_no")
 
 
 def tape_clean(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored clean tape: one row per contract, with listed symbols and recomputed amounts."""
+    """The stored clean tape: one row per contract, with listed symbols and recomputed amounts.
+
+    Analyses that must not count a trade twice start here. A contract's latest statement wins, and
+    rows without a listing, time, rate or quantity are quarantined.
+    """
     data, store = MarketData(spark, data_dir), Store.scratch(spark, "clean")
     clean = store.clean_tape
     tape_jobs.clean_tape(data.trades, data.listings, clean, store.unusable_trades)
@@ -80,43 +115,72 @@ def tape_clean(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def price_band_breaches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The trades priced outside half to twice their base price."""
+    """The trades priced outside half to twice their base price.
+
+    Most are slips of the decimal point. A price on a limit is fine, and unlisted symbols have no
+    band.
+    """
     data = MarketData(spark, data_dir)
     return tape_quality.price_band_breaches(data.trades, data.listings)
 
 
 def symbol_sector_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The symbols and sectors on the tape that the listings contradict."""
+    """The symbols and sectors on the tape that the listings contradict.
+
+    Bars take their sector from the trades, so these are the rows that would split a symbol over
+    two sectors on the dashboard.
+    """
     data = MarketData(spark, data_dir)
     return tape_quality.sector_conflicts(data.trades, data.listings)
 
 
 def contract_renumber(spark: SparkSession, data_dir: str) -> DataFrame:
-    """New contract numbers that follow each day's time order."""
+    """New contract numbers that follow each day's time order.
+
+    Numbers as delivered come in several ranges, with holes and repeats. The new ones run from 1
+    each day across all symbols.
+    """
     return contracts.renumber(MarketData(spark, data_dir).trades)
 
 
 def contract_sequence_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The runs of contract numbers that are missing from each day."""
+    """The runs of contract numbers that are missing from each day.
+
+    A hole in the sequence is a trade that was made but never delivered. Malformed numbers are
+    ignored.
+    """
     return contracts.sequence_gaps(MarketData(spark, data_dir).trades)
 
 
 def trading_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The trading year, with the sessions that the tape has and lacks."""
+    """The trading year, with the sessions that the tape has and lacks.
+
+    The calendar knows no holidays, so a day that is ``missing`` between the tape's first and last
+    is either one of those or a lost delivery.
+    """
     calendar = sessions.trading_days(spark)
     return sessions.calendar_coverage(MarketData(spark, data_dir).trades, calendar)
 
 
 def daily_trade_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Trades per session, with unusually busy and quiet days flagged."""
+    """Trades per session, with unusually busy and quiet days flagged.
+
+    A weekday more than 20 percent off the mean often means a partial or doubled delivery.
+    """
     return sessions.daily_counts(MarketData(spark, data_dir).trades)
 
 
 def intraday_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How trading spreads over the session, in five-minute bins."""
+    """How trading spreads over the session, in five-minute bins.
+
+    The rush at the open and the close is the load that the live path must be sized for.
+    """
     return sessions.intraday_profile(MarketData(spark, data_dir).trades)
 
 
 def off_session_trades(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The trades stamped outside market hours."""
+    """The trades stamped outside market hours.
+
+    They point to wrong clocks or late reports. Both bells belong to the session.
+    """
     return sessions.off_session_trades(MarketData(spark, data_dir).trades)

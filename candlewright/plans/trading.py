@@ -7,41 +7,71 @@ from candlewright.sources.datasets import MarketData
 
 
 def broker_net_positions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each broker bought and sold of each symbol."""
+    """What each broker bought and sold of each symbol.
+
+    These are the shares and the cash to be settled. Brokers without a licence are included and
+    marked.
+    """
     data = MarketData(spark, data_dir)
     return brokers.net_positions(data.trades, data.brokers)
 
 
 def broker_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each symbol's leading buyer per day, and how concentrated the buying was."""
+    """Each symbol's leading buyer per day, and how concentrated the buying was.
+
+    A ``concentration`` near 1 means that one broker bought nearly everything.
+    """
     return brokers.buying_concentration(MarketData(spark, data_dir).trades)
 
 
 def broker_fifo_profit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each broker's realised profit and open position per symbol."""
+    """Each broker's realised profit and open position per symbol.
+
+    Shares are matched first in, first out, and a sale may come before its purchase. Self-trades
+    are left out.
+    """
     return brokers.fifo_profit(MarketData(spark, data_dir).trades)
 
 
 def broker_flow_rank(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The brokers towards which each symbol's shares flow."""
+    """The brokers towards which each symbol's shares flow.
+
+    A high score marks a broker that ends up with shares even through middlemen. A symbol's scores
+    add up to 1.
+    """
     return networks.flow_rank(MarketData(spark, data_dir).trades)
 
 
 def circular_trading_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The groups of brokers that pass equal parcels round in a circle."""
+    """The groups of brokers that pass equal parcels round in a circle.
+
+    Such a circle makes volume without a real buyer. It must close within one symbol and day, in
+    any order of time.
+    """
     return networks.circular_groups(MarketData(spark, data_dir).trades)
 
 
 def approx_broker_breadth(spark: SparkSession, data_dir: str) -> DataFrame:
-    """About how many symbols each broker traded per day, per week and overall."""
+    """About how many symbols each broker traded per day, per week and overall.
+
+    It tells specialists from generalists. Trade counts are exact, and symbol counts usually within
+    two percent.
+    """
     return estimates.broker_breadth(MarketData(spark, data_dir).trades)
 
 
 def approx_heavy_flows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The symbol and buyer pairs with a notable share of all trades."""
+    """The symbol and buyer pairs with a notable share of all trades.
+
+    Notable is one trade in five hundred. These are the market's main flows, and the hot keys of
+    any job.
+    """
     return estimates.heavy_flows(MarketData(spark, data_dir).trades)
 
 
 def approx_trade_size_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The median and upper percentiles of each symbol's trade sizes."""
+    """The median and upper percentiles of each symbol's trade sizes.
+
+    They say what counts as a block trade in that symbol. Each is a size that really occurs.
+    """
     return estimates.trade_size_quantiles(MarketData(spark, data_dir).trades)

@@ -3,8 +3,8 @@
 from candlewright import schemas
 from candlewright.sources.table import Layout
 
-# Sorted so that Parquet's row-group statistics serve reads by sector or symbol, and then time.
-_BY_SECTOR_AND_SYMBOL = ("sector", "symbol", "window_start")
+# In this order Parquet's statistics let a read skip the other hours, sectors and symbols.
+_FOR_PANELS = ("hour(window_start)", "sector", "symbol", "window_start")
 
 # The table that dashboards read. A bar that came from a message remembers which consumer applied
 # it and from which offset, so that batches may be replayed or arrive in any order.
@@ -18,11 +18,11 @@ MINUTE_BARS = Layout(
     time="window_start",
     key=schemas.BAR_KEY,
     version=("consumer_no", "msg_offset"),
-    sort_by=_BY_SECTOR_AND_SYMBOL,
+    sort_by=_FOR_PANELS,
 )
 
 FIVE_MINUTE_BARS = Layout(
-    schemas.ROLLUP_BAR, time="window_start", key=schemas.BAR_KEY, sort_by=_BY_SECTOR_AND_SYMBOL
+    schemas.ROLLUP_BAR, time="window_start", key=schemas.BAR_KEY, sort_by=_FOR_PANELS
 )
 
 # Bars as they were computed, nulls and all: a stream's output, or a backfill's rejects.

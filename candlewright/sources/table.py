@@ -44,7 +44,8 @@ class Layout:
     """What a table holds and how its rows are arranged.
 
     ``time`` names the column whose date files a row; a key must never change its day. Among
-    rows with equal ``key`` the greatest ``version`` wins, and then the later write.
+    rows with equal ``key`` the greatest ``version`` wins, and then the later write. Each file is
+    sorted by the SQL expressions in ``sort_by``.
     """
 
     schema: Schema
@@ -199,7 +200,7 @@ class Table:
             filed = filed.hint("rebalance", "day")
         label, codec = ("compact", "zstd") if compact else ("new", "snappy")
         write = f"data/write={base.number + 1:010d}-{label}-{uuid4().hex}"
-        filed.sortWithinPartitions("chunk", "day", *layout.sort_by).write.parquet(
+        filed.sortWithinPartitions("chunk", "day", *map(F.expr, layout.sort_by)).write.parquet(
             self.folder / write, partitionBy=["chunk", "day"], compression=codec
         )
         return _by_day(self.folder.glob(f"{write}/chunk=*/day=*"))

@@ -4,7 +4,7 @@ import logging
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from candlewright.operators import tape_lines
@@ -29,7 +29,6 @@ class TapePublisher:
 
     target: Topic
     quarantine: Table
-    source_lines: int = 0
     sent: int = 0
     failed: int = 0
 
@@ -37,26 +36,25 @@ class TapePublisher:
         self, source: TapeSource, checkpoint: str, pace: runner.Pace = runner.BACKLOG
     ) -> StreamingQuery:
         """Publish the files that the checkpoint has not seen."""
+
+        def check(files: DataFrame) -> DataFrame:
+            return tape_lines.check_lines(source.lines(files))
+
         self.target.create()
-        files, publish = source.stream(pace.batch_size), partial(self._publish, source)
-        return runner.start_batches(files, publish, "publish-tape", checkpoint, pace)
+        files = source.stream(pace.batch_size)
+        return runner.start_batches(files, self._publish, "publish-tape", checkpoint, pace, check)
 
     def summary(self) -> str:
-        """The counters in one line."""
-        return f"read {self.source_lines} lines, sent {self.sent}, failed {self.failed}"
-
-    def _publish(self, source: TapeSource, batch: runner.Batch) -> None:
-        checked = tape_lines.check_lines(source.lines(batch.rows)).persist()
-        try:
-            records, failed = checked.agg(F.count("*"), F.count("reason")).first()
-            messages = encode_trades(tape_lines.sound_lines(checked))
-            writes = [partial(self.target.publish, messages, list(LINE_ORDER), batch.token)]
-            if failed:
-                writes.append(partial(self.quarantine.upsert, tape_lines.rejected_lines(checked)))
-            concurrently(checked.sparkSession, writes)
-        finally:
-            checked.unpersist()
-        self.source_lines += batch.size
-        self.sent += records - failed
+        """The counters in one line. Headers and empty lines are no records."""
+        return f"read {self.sent + self.failed} records, sent {self.sent}, failed {self.failed}"
+
+    def _publish(self, checked: runner.Batch) -> None:
+        messages = encode_trades(tape_lines.sound_lines(checked.rows))
+        rejected = tape_lines.rejected_lines(checked.rows)
+        writes = [partial(self.target.publish, messages, list(LINE_ORDER), checked.token)]
+        if failed := rejected.count():
+            writes.append(partial(self.quarantine.upsert, rejected))
+        concurrently(messages.sparkSession, writes)
+        self.sent += checked.size - failed
         self.failed += failed
         log.info(self.summary())

@@ -99,19 +99,24 @@ def without_repeats(ticks: DataFrame, pace: Pace) -> DataFrame:
 
 
 def start_batches(
-    changes: DataFrame, handle: Callable[[Batch], None], name: str, checkpoint: str, pace: Pace
+    changes: DataFrame,
+    handle: Callable[[Batch], None],
+    name: str,
+    checkpoint: str,
+    pace: Pace,
+    prepare: Callable[[DataFrame], DataFrame] = lambda rows: rows,
 ) -> StreamingQuery:
-    """Pass the new or changed rows of each batch to ``handle``.
+    """Pass the new or changed rows of each batch through ``prepare`` to ``handle``.
 
     Spark records a batch only after the handler has returned. If it fails, the same batch is
     offered again on the next start, so handlers must be safe to repeat.
     """
     spark = changes.sparkSession
 
-    def handle_once_computed(rows: DataFrame, batch_id: int) -> None:
+    def handle_once_computed(received: DataFrame, batch_id: int) -> None:
         stream_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
         # Kept, so that several writes neither read the source nor update the state again.
-        rows.persist()
+        rows = prepare(received).persist()
         try:
             if size := rows.count():
                 tasks = ceil(size / MIN_ROWS_PER_TASK)

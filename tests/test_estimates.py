@@ -102,6 +102,13 @@ def test_profile_clusters_are_tight_and_settled(spark, data_root, scale):
     assert np.mean(distances.argmin(axis=1) == labels) >= 0.95
 
 
+@pytest.mark.parametrize("times", [["11:00"], ["11:00"] * 5, ["11:00", "11:00", "14:00"]])
+def test_few_different_profiles_get_a_cluster_each(spark, times):
+    tape = [trade(time, symbol=str(number)) for number, time in enumerate(times)] * 30
+    labels = values_of(fits.profile_clusters(trades_frame(spark, tape)).select("cluster_no"))
+    assert (len(labels), len(set(labels))) == (len(times), len(set(times)))
+
+
 @pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
 def test_the_forecast_beats_repeating_the_last_volume(spark, data_root, scale):
     forecasts = models.bar_volume_forecast(spark, str(data_root / scale))

@@ -43,6 +43,8 @@ def test_every_faulty_tick_gets_its_first_reason(spark):
         (GOOD_TICK.replace(b"Banks", b"Caf\xe9"), "not_json_object", None),
         (GOOD_TICK.replace(b"Banks", b"Ba\\qnks"), "not_json_object", None),
         (GOOD_TICK.replace(b"10.0", b"NaN"), "not_json_object", None),
+        (GOOD_TICK.replace(b'AAA"', b"AAA\n"), "not_json_object", None),
+        (GOOD_TICK.replace(b'"AAA"', b"{]}"), "not_json_object", None),
         (b"{}", "no_time", None),
         (tick_json(trade(None)), "no_time", None),
         (tick_json(trade(trade_time=1609758000)), "bad_time", None),

@@ -242,7 +242,7 @@ def test_a_file_is_published_once_despite_a_failure(spark, store, tmp_path):
     with pytest.raises(StreamingQueryException, match="lost after writing"):
         runner.wait(publisher.start(TapeSource(spark, file), store.checkpoint("publish")))
     runner.wait(publisher.start(TapeSource(spark, file), store.checkpoint("publish")))
-    assert publisher.summary() == "read 3 lines, sent 1, failed 1"
+    assert publisher.summary() == "read 2 records, sent 1, failed 1"
     assert topic.read().count() == store.rejected_lines.read().count() == 1
 
 
