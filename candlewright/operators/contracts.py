@@ -23,7 +23,8 @@ def renumber(trades: DataFrame) -> DataFrame:
     timed = trades.where(F.col("trade_time").isNotNull()).select(
         "contract_no", "trade_time", clock.day("trade_time").alias("trade_date")
     )
-    in_order = ordering.numbered(timed, ["trade_time", "contract_no"], "sequence_no", "trade_date")
+    in_slices = ordering.sliced(timed, "trade_time", "contract_no")
+    in_order = ordering.numbered(in_slices, "sequence_no", "trade_date")
     digits = F.col("sequence_no").cast("string")
     padded = F.lpad(digits, F.greatest(F.length(digits), F.lit(SEQUENCE_DIGITS)), "0")
     date_digits = F.replace(F.col("trade_date").cast("string"), F.lit("-"))

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from candlewright.functions.columns import ColumnOrName
+from candlewright.operators.joins import lookup
 from candlewright.sources.workspace import checkpointed
 
 SLICE = "_slice"
@@ -43,34 +44,35 @@ def sliced(rows: DataFrame, *order: ColumnOrName) -> DataFrame:
     return checkpointed(evenly_sorted(rows, *order).withColumn(SLICE, F.spark_partition_id()))
 
 
-def numbered(
-    rows: DataFrame, order: Sequence[ColumnOrName], name: str, per_day: str | None = None
-) -> DataFrame:
-    """Number rows from 1 in order, with a single shuffle.
+def numbered(rows: DataFrame, name: str, *keys: str) -> DataFrame:
+    """Number each key's rows from 1, slice after slice, without moving them.
 
-    With ``per_day`` the count restarts whenever that date column, which must rise with
-    ``order``, changes.
+    A key's rows in a slice must lie together and in order. The rows are read twice, so their
+    partitions must be fixed, as those of :func:`sliced` rows or of a stream's batch are.
     """
-    restart = [per_day] if per_day else []
-    piece = [SLICE, *restart]
-    placed = sliced(rows, *order).withColumn("_place", F.monotonically_increasing_id())
-    so_far = F.sum("_rows").over(Window.partitionBy(*restart).orderBy(SLICE))
+    piece = [SLICE, *keys]
+    placed = rows.withColumn("_place", F.monotonically_increasing_id())
+    so_far = F.sum("_rows").over(Window.partitionBy(*keys).orderBy(SLICE))
     shifts = (
         placed.groupBy(*piece)
         .agg(F.count("*").alias("_rows"), F.max("_place").alias("_last_place"))
         .select(*piece, (so_far - F.col("_last_place")).alias("_shift"))
     )
-    # There is one shift per slice, and one more for each date.
     return (
-        placed.join(F.broadcast(shifts), piece)
+        lookup(placed, checkpointed(shifts), piece)
         .withColumn(name, F.col("_place") + F.col("_shift"))
         .drop(SLICE, "_place", "_shift")
     )
 
 
 def ranked(rows: DataFrame, *order: ColumnOrName) -> DataFrame:
-    """Add ``row_no`` to a list of any length."""
-    return numbered(rows, order, "row_no").withColumn("row_no", F.col("row_no").cast("int"))
+    """Add ``row_no`` to a list of any length. It is counted first; a long one is sliced."""
+    rows = checkpointed(rows)
+    length = rows.count()
+    if length <= MAX_ROWS_IN_TASK:
+        return top(rows, length, *order)
+    in_order = numbered(sliced(rows, *order), "row_no")
+    return in_order.withColumn("row_no", F.col("row_no").cast("int"))
 
 
 def top(rows: DataFrame, count: int, *order: ColumnOrName) -> DataFrame:

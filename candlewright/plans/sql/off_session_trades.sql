@@ -6,6 +6,7 @@ WITH timed AS (
 SELECT contract_no, symbol, trade_time, amount,
     CASE WHEN isodow(trade_time) > 5 THEN 'weekend' WHEN since_open < 0 THEN 'before_open'
          WHEN since_open > 14400000 THEN 'after_close' END AS reason,
-    CASE reason WHEN 'before_open' THEN -since_open WHEN 'after_close' THEN since_open - 14400000 END
+    CASE reason WHEN 'before_open' THEN -since_open
+        WHEN 'after_close' THEN since_open - 14400000 END
         AS outside_ms
 FROM timed WHERE reason IS NOT NULL

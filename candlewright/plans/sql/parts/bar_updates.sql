@@ -9,10 +9,12 @@ decoded_bars AS (
     SELECT msg_offset, sent_at, msg_value, body,
         if(json_type(body, '/symbol') = 'VARCHAR', body ->> 'symbol', NULL) AS symbol,
         if(regexp_full_match(body ->> 'window_start', iso_time),
-           make_timestamp(epoch_us(TRY_CAST(body ->> 'window_start' AS TIMESTAMPTZ))) + INTERVAL 345 MINUTE,
+           make_timestamp(epoch_us(TRY_CAST(body ->> 'window_start' AS TIMESTAMPTZ)))
+               + INTERVAL 345 MINUTE,
            NULL) AS window_start,
         if(regexp_full_match(body ->> 'window_end', iso_time),
-           make_timestamp(epoch_us(TRY_CAST(body ->> 'window_end' AS TIMESTAMPTZ))) + INTERVAL 345 MINUTE,
+           make_timestamp(epoch_us(TRY_CAST(body ->> 'window_end' AS TIMESTAMPTZ)))
+               + INTERVAL 345 MINUTE,
            NULL) AS window_end,
         if(json_type(body, '/open') <> 'VARCHAR', TRY_CAST(body ->> 'open' AS DOUBLE), NULL)
             AS open,

@@ -1,12 +1,13 @@
 """Reading and writing the trade tape as CSV files."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candlewright import schemas
 from candlewright.functions import clock, csv_fields
-from candlewright.operators.ordering import evenly_sorted
+from candlewright.operators import ordering
 from candlewright.sources.files import Folder, stream_path
+from candlewright.sources.workspace import checkpointed
 
 _EXPORTED_TRADE = {**schemas.TRADE, "trade_time": "string"}
 
@@ -27,7 +28,8 @@ class TapeSource:
 
     def read(self) -> DataFrame:
         """All lines."""
-        return self.lines(self._load(self.spark.read, self.path))
+        loaded = self._load(self.spark.read, self.path)
+        return loaded if self._is_numbered else self.lines(checkpointed(loaded))
 
     def stream(self, batch_size: int | None = None) -> DataFrame:
         """New files as they arrive, ``batch_size`` at a time. Pass each batch to :meth:`lines`."""
@@ -38,7 +40,10 @@ class TapeSource:
 
     def lines(self, batch: DataFrame) -> DataFrame:
         """A batch of :meth:`stream` as numbered lines."""
-        return batch if self._is_numbered else _number_lines(batch)
+        if self._is_numbered:
+            return batch
+        splits = batch.withColumnRenamed("file_block_start", ordering.SLICE)
+        return ordering.numbered(splits, "line_no", "file_name").select(*schemas.TAPE_LINE)
 
     def _load(self, reader, path: str) -> DataFrame:
         if self._is_numbered:
@@ -48,27 +53,10 @@ class TapeSource:
         )
 
 
-def _number_lines(text: DataFrame) -> DataFrame:
-    """Number each split of a file on its own, then shift it by the splits before it."""
-    split = ["file_name", "file_block_start"]
-    earlier_splits = Window.partitionBy("file_name").orderBy("file_block_start")
-    starts = (
-        text.groupBy(*split)
-        .count()
-        .select(*split, (F.sum("count").over(earlier_splits) - F.col("count")).alias("start"))
-    )
-    return (
-        text.withColumn("read_order", F.monotonically_increasing_id())
-        .withColumn("place", F.row_number().over(Window.partitionBy(*split).orderBy("read_order")))
-        .join(starts, split)
-        .select("file_name", (F.col("start") + F.col("place")).alias("line_no"), "line_text")
-    )
-
-
 def as_tape(trades: DataFrame) -> DataFrame:
     """Trades in the order and wording of a tape file: by time and contract number."""
     order = [F.asc_nulls_last("trade_time"), "contract_no"]
-    return evenly_sorted(trades.select(*schemas.TRADE), *order).withColumns(
+    return ordering.evenly_sorted(trades.select(*schemas.TRADE), *order).withColumns(
         {
             "rate": csv_fields.format_money(F.col("rate")),
             "amount": csv_fields.format_money(F.col("amount")),

@@ -4,7 +4,6 @@ Both kinds deliver the columns of :data:`candlewright.schemas.MESSAGE`, so no jo
 which one it was given.
 """
 
-from collections.abc import Sequence
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -67,14 +66,17 @@ class KafkaTopic:
         reader = self.spark.readStream.format("kafka").options(**self.consumer_options(batch_size))
         return from_kafka_records(reader.load())
 
-    def publish(self, messages: DataFrame, order: Sequence[str] = (), token: str = "") -> None:
-        """Send ``msg_key`` and ``msg_value`` at least once; Kafka has no use for the token.
+    @staticmethod
+    def arrange(rows: DataFrame, key: str, *order: str) -> DataFrame:
+        """Place rows so that each key's messages will be published in order.
 
-        Kafka keeps an order only among the sends of one producer, so with ``order`` each key is
-        sent by one task. Bars do not depend on it; it is for other consumers of the topic.
+        Kafka keeps an order only among the sends of one producer, so each key is sent by one task.
+        Bars do not depend on that order; it is for other consumers of the topic.
         """
-        if order:
-            messages = messages.repartition("msg_key").sortWithinPartitions(*order)
+        return rows.repartition(key).sortWithinPartitions(*order)
+
+    def publish(self, messages: DataFrame, token: str = "") -> None:
+        """Send ``msg_key`` and ``msg_value`` at least once; Kafka has no use for the token."""
         records = messages.select(F.col("msg_key").alias("key"), F.col("msg_value").alias("value"))
         records.write.format("kafka").options(**self.producer_options()).save()
 
@@ -108,9 +110,9 @@ class FolderTopic:
         """Make the folder, so that consumers can start before the first delivery."""
         self._folder.create()
 
-    def read(self, sort_columns: schemas.Schema | None = None) -> DataFrame:
-        """All messages that the topic holds now; on request with the columns that ordered them."""
-        return self._load(self.spark.read, self._folder.path, sort_columns)
+    def read(self, further_columns: schemas.Schema | None = None) -> DataFrame:
+        """All messages that the topic holds now; on request with columns stored beside them."""
+        return self._load(self.spark.read, self._folder.path, further_columns)
 
     def stream(self, batch_size: int | None = None) -> DataFrame:
         """All messages from the oldest on, at most ``batch_size`` files in a batch."""
@@ -119,16 +121,21 @@ class FolderTopic:
             reader = reader.option("maxFilesPerTrigger", batch_size)
         return self._load(reader, stream_path(self.spark, self._folder.path))
 
-    def publish(self, messages: DataFrame, order: Sequence[str] = (), token: str = "") -> None:
-        """Add ``msg_key`` and ``msg_value`` as one delivery. A token is delivered only once.
+    @staticmethod
+    def arrange(rows: DataFrame, key: str, *order: str) -> DataFrame:
+        """Place rows so that each key's messages will be published together and in order.
+
+        The sort is by range, so a very busy key fills several consecutive files.
+        """
+        return rows.orderBy(key, *order)
+
+    def publish(self, messages: DataFrame, token: str = "") -> None:
+        """Add ``msg_key``, ``msg_value`` and any further columns as one delivery.
 
-        With ``order``, each key's messages get adjacent offsets in that order, and those columns
-        are stored too. The sort is by range, so a very busy key fills several consecutive files.
+        A token is delivered only once.
         """
         if token and self._folder.glob(f"[0-9]*-{token}"):
             return
-        if order:
-            messages = messages.orderBy("msg_key", *order)
         stamped = messages.select(
             F.lit(self.name).alias("topic"),
             F.pmod(F.xxhash64("msg_key"), F.lit(self.partitions)).alias("partition_no"),
@@ -136,7 +143,7 @@ class FolderTopic:
             clock.now().alias("sent_at"),
             F.col("msg_key").cast("binary"),
             F.col("msg_value").cast("binary"),
-            *order,
+            *(name for name in messages.columns if name not in schemas.MESSAGE),
         )
         self.deliver(stamped, token)
 

@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from candlewright.operators import tape_lines
@@ -38,7 +39,9 @@ class TapePublisher:
         """Publish the files that the checkpoint has not seen."""
 
         def check(files: DataFrame) -> DataFrame:
-            return tape_lines.check_lines(source.lines(files))
+            # Only the quarantine needs the text, so the cached batch does without the rest.
+            if_rejected = F.when(F.col("reason").isNotNull(), F.col("line_text"))
+            return tape_lines.check_lines(source.lines(files)).withColumn("line_text", if_rejected)
 
         self.target.create()
         files = source.stream(pace.batch_size)
@@ -49,9 +52,10 @@ class TapePublisher:
         return f"read {self.sent + self.failed} records, sent {self.sent}, failed {self.failed}"
 
     def _publish(self, checked: runner.Batch) -> None:
-        messages = encode_trades(tape_lines.sound_lines(checked.rows))
+        in_order = self.target.arrange(tape_lines.sound_lines(checked.rows), "symbol", *LINE_ORDER)
+        messages = encode_trades(in_order).select("msg_key", "msg_value", *LINE_ORDER)
         rejected = tape_lines.rejected_lines(checked.rows)
-        writes = [partial(self.target.publish, messages, list(LINE_ORDER), checked.token)]
+        writes = [partial(self.target.publish, messages, checked.token)]
         if failed := rejected.count():
             writes.append(partial(self.quarantine.upsert, rejected))
         concurrently(messages.sparkSession, writes)

@@ -96,6 +96,14 @@ def test_a_flood_of_copies_is_sliced_evenly(spark):
     assert max(slices.values()) <= 2000
 
 
+@pytest.mark.parametrize("max_rows", [499, 500])
+def test_a_list_is_ranked_alike_in_one_task_and_in_slices(spark, monkeypatch, max_rows):
+    monkeypatch.setattr(ordering, "MAX_ROWS_IN_TASK", max_rows)
+    ranked = ordering.ranked(spark.range(500), F.desc("id"))
+    assert ranked.dtypes == [("id", "bigint"), ("row_no", "int")]
+    assert_same_rows(ranked, [(number, 500 - number) for number in range(500)])
+
+
 def test_contract_numbers_run_on_across_slices(spark):
     tape = _busy_tape(600) + [trade()] * 300
     seen, expected = Counter(), []

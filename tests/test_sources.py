@@ -20,7 +20,8 @@ def _keyed(spark, *pairs):
 
 def test_a_folder_topic_keeps_each_key_together_and_in_order(spark, store):
     topic = store.topic("ticks")
-    topic.publish(_keyed(spark, ("B", 4), ("A", 2), ("B", 3), ("A", 1)), order=["place"])
+    mixed = _keyed(spark, ("B", 4), ("A", 2), ("B", 3), ("A", 1))
+    topic.publish(topic.arrange(mixed, "msg_key", "place"))
     topic.publish(_keyed(spark))
     topic.publish(_keyed(spark, ("A", 5)))
     sent = topic.read().orderBy("msg_offset")
