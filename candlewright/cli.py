@@ -11,8 +11,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from candlewright import market, schemas
-from candlewright.functions import clock
+from candlewright import schemas
 from candlewright.jobs import bars, chain, dashboard, rollup, tape
 from candlewright.operators import rollups, ticks
 from candlewright.plans.catalog import reports
@@ -23,7 +22,7 @@ from candlewright.sources.tape_files import TapeSource
 from candlewright.sources.topics import open_topic
 from candlewright.sources.workspace import checkpointed
 from candlewright.streaming import archive, bar_stream, monitors, runner, surveillance
-from candlewright.streaming.bar_sink import BarSink
+from candlewright.streaming.bar_sink import BarSink, ForeignCheckpointError
 from candlewright.streaming.progress import ProgressLog
 from candlewright.streaming.publisher import TapePublisher
 
@@ -51,11 +50,8 @@ _OPTIONS = {
     "symbol": dict(required=True, help="symbol of the candle and volume panels"),
     "live": dict(action="store_true", help="keep running instead of ending with the backlog"),
     "batch-size": dict(type=int, help="most messages (Kafka) or files (folder) in a batch"),
-    "lateness-minutes": dict(
-        type=float,
-        default=market.ALLOWED_LATENESS / clock.MINUTE,
-        help="how long a window waits for delayed ticks",
-    ),
+    "lateness-minutes": dict(type=float, help="how long a window waits for ticks; default: 10"),
+    "consumer": dict(default="bar-sink", help="name of the checkpoint; each topic needs its own"),
     "progress": dict(help="folder that receives a progress report for each batch"),
     "console": dict(action="store_true", help="also print the changed bars"),
     "drop-repeats": dict(action="store_true", help="count a trade that was sent twice once"),
@@ -71,8 +67,8 @@ _OPTIONS = {
     "monitor": dict(required=True, choices=list(monitors.BY_NAME), help="which figures"),
     "name": dict(required=True, choices=list(reports()), metavar="NAME", help="see list-reports"),
 }
-_PACE_OPTIONS = ("live", "batch-size", "lateness-minutes")
-_STREAM_OPTIONS = (*_PACE_OPTIONS, "progress")
+_STREAM_OPTIONS = ("live", "batch-size", "progress")
+_WINDOW_OPTIONS = (*_STREAM_OPTIONS, "lateness-minutes")
 
 _commands: list[tuple[Command, Sequence[str]]] = []
 
@@ -87,8 +83,9 @@ def _command(*options: str) -> Callable[[Command], Command]:
 
 def _pace(args: Arguments) -> runner.Pace:
     pace = runner.LIVE if args.live else runner.BACKLOG
-    lateness = timedelta(minutes=args.lateness_minutes)
-    return replace(pace, batch_size=args.batch_size or pace.batch_size, lateness=lateness)
+    if (minutes := getattr(args, "lateness_minutes", None)) is not None:
+        pace = replace(pace, lateness=timedelta(minutes=minutes))
+    return replace(pace, batch_size=args.batch_size or pace.batch_size)
 
 
 def _follow(spark: SparkSession, args: Arguments, query: StreamingQuery) -> None:
@@ -145,7 +142,7 @@ def publish_tape(spark: SparkSession, args: Arguments) -> None:
     print(publisher.summary())
 
 
-@_command("source", "target", "checkpoint", "console", "drop-repeats", *_STREAM_OPTIONS)
+@_command("source", "target", "checkpoint", "console", "drop-repeats", *_WINDOW_OPTIONS)
 def stream_bars(spark: SparkSession, args: Arguments) -> None:
     """Turn the trade topic into one-minute bars, and publish each change."""
     outputs = [bar_stream.to_topic(open_topic(spark, args.target))]
@@ -158,17 +155,17 @@ def stream_bars(spark: SparkSession, args: Arguments) -> None:
     _follow(spark, args, query)
 
 
-@_command("source", "store", "with-rollup", *_STREAM_OPTIONS)
+@_command("source", "store", "consumer", "with-rollup", *_STREAM_OPTIONS)
 def sink_bars(spark: SparkSession, args: Arguments) -> None:
     """Upsert the bar topic into the bar table."""
     source, store = open_topic(spark, args.source), Store(spark, args.store)
     buckets = store.five_minute_bars if args.with_rollup else None
     sink = BarSink(store.minute_bars, store.refused_bar_messages, buckets)
-    _follow(spark, args, sink.start(source, store.checkpoint("bar-sink"), _pace(args)))
+    _follow(spark, args, sink.start(source, store.checkpoint(args.consumer), _pace(args)))
     print(sink.summary())
 
 
-@_command("tape", "store", "tick-topic", "bar-topic", *_PACE_OPTIONS)
+@_command("tape", "store", "tick-topic", "bar-topic", "live", "batch-size", "lateness-minutes")
 def run_chain(spark: SparkSession, args: Arguments) -> None:
     """Run every stage from tape files to the bar table."""
     topics = [name and open_topic(spark, name) for name in (args.tick_topic, args.bar_topic)]
@@ -176,7 +173,7 @@ def run_chain(spark: SparkSession, args: Arguments) -> None:
     chain.run_stages(stages, _pace(args))
 
 
-@_command("source", "output", "checkpoint", *_STREAM_OPTIONS)
+@_command("source", "output", "checkpoint", *_WINDOW_OPTIONS)
 def closed_bars(spark: SparkSession, args: Arguments) -> None:
     """Append five-minute bars once no late tick can change them."""
     source = open_topic(spark, args.source)
@@ -200,7 +197,7 @@ def quarantine_ticks(spark: SparkSession, args: Arguments) -> None:
     quarantine.read().groupBy("reason").count().show()
 
 
-@_command("source", "output", "checkpoint", *_STREAM_OPTIONS)
+@_command("source", "output", "checkpoint", *_WINDOW_OPTIONS)
 def round_trips(spark: SparkSession, args: Arguments) -> None:
     """Append the trades that two brokers reverse within five minutes."""
     source = open_topic(spark, args.source)
@@ -208,7 +205,7 @@ def round_trips(spark: SparkSession, args: Arguments) -> None:
     _follow(spark, args, query)
 
 
-@_command("source", "listings", "output", "checkpoint", *_STREAM_OPTIONS)
+@_command("source", "listings", "output", "checkpoint", *_WINDOW_OPTIONS)
 def price_alerts(spark: SparkSession, args: Arguments) -> None:
     """Keep a table of the minutes in which a symbol left its price band."""
     alerts = surveillance.price_band_monitor(read_typed(spark, args.listings, schemas.LISTING))
@@ -216,7 +213,7 @@ def price_alerts(spark: SparkSession, args: Arguments) -> None:
     _follow(spark, args, alerts.start(source, args.output, args.checkpoint, _pace(args)))
 
 
-@_command("monitor", "source", "output", "checkpoint", *_STREAM_OPTIONS)
+@_command("monitor", "source", "output", "checkpoint", *_WINDOW_OPTIONS)
 def monitor(spark: SparkSession, args: Arguments) -> None:
     """Keep live figures from the trade topic in a table, and print them at the end."""
     chosen, source = monitors.BY_NAME[args.monitor], open_topic(spark, args.source)
@@ -328,7 +325,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("candlewright").setLevel(logging.INFO)
     try:
         args.command(build_session(), args)
-    except (FileNotFoundError, bars.UnloadableBarsError) as error:
+    except (FileNotFoundError, ForeignCheckpointError, bars.UnloadableBarsError) as error:
         print(f"error: {error}", file=sys.stderr)
         return 1
     except KeyboardInterrupt:

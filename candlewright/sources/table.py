@@ -13,7 +13,7 @@ which costs only the size of the batch, and reading such a day keeps the newest
 import json
 from collections.abc import Iterable, Mapping
 from contextlib import suppress
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date
 from uuid import uuid4
 
@@ -26,9 +26,13 @@ from candlewright.schemas import Schema, ddl
 from candlewright.sources.files import Folder
 
 CHUNK_DAYS = 7
-MAX_FOLDERS_PER_DAY = 16
 MAX_FILES_PER_TASK = 8
 
+# So many upserts into a day are merged with one another. The whole day is rewritten only once it
+# has too many folders even so, which at the live pace takes hours.
+UPSERTS_PER_MERGE = 16
+MAX_FOLDERS_PER_DAY = 64
+
 _FOLDER_COLUMNS = {"write": "string", "chunk": "date", "day": "date"}
 _NO_DAY = "__HIVE_DEFAULT_PARTITION__"
 
@@ -157,17 +161,15 @@ class Table:
         written = self._write(rows, base)
         changes = {day: base.folders.get(day, []) + new for day, new in written.items()}
         self._commit(base, changes)
-        crowded = [day for day, folders in changes.items() if len(folders) > MAX_FOLDERS_PER_DAY]
-        if crowded:
-            grown = self.snapshot()
-            self.replace_days(grown.read(crowded), base=grown)
+        grown = self.snapshot()
+        due = {day: _due_for_merging(grown.folders.get(day, [])) for day in changes}
+        self._merge(grown, due, label="merged")
 
     def compact(self, days: Iterable[Day]) -> list[Day]:
         """Rewrite days into few, strongly compressed files; return those that needed it."""
         base = self.snapshot()
         due = [day for day in days if not all("-compact-" in f for f in base.folders.get(day, []))]
-        if due:
-            self._commit(base, self._write(base.read(due), base, compact=True))
+        self._merge(base, {day: base.folders[day] for day in due}, label="compact")
         return due
 
     def superseded_folders(self) -> list[str]:
@@ -184,8 +186,15 @@ class Table:
             if folder not in in_use and folder < max(current.folders.get(day, [""]))
         ]
 
+    def _merge(self, base: Snapshot, newest: Mapping[Day, list[str]], label: str) -> None:
+        """Replace the given newest folders of each day with a single one."""
+        if any(newest.values()):
+            merged = self._write(replace(base, folders=newest).read(), base, label=label)
+            older = {day: base.folders[day][: -len(newest[day])] for day in merged}
+            self._commit(base, {day: older[day] + merged[day] for day in merged})
+
     def _write(
-        self, rows: DataFrame, base: Snapshot, gather: bool = True, compact: bool = False
+        self, rows: DataFrame, base: Snapshot, gather: bool = True, label: str = "new"
     ) -> dict[Day, list[str]]:
         """Write rows to folders that no commit lists yet."""
         layout = self.layout
@@ -198,7 +207,7 @@ class Table:
         if gather:
             # Rebalancing puts a small day into one file and splits a large one over many tasks.
             filed = filed.hint("rebalance", "day")
-        label, codec = ("compact", "zstd") if compact else ("new", "snappy")
+        codec = "zstd" if label == "compact" else "snappy"
         write = f"data/write={base.number + 1:010d}-{label}-{uuid4().hex}"
         filed.sortWithinPartitions("chunk", "day", *map(F.expr, layout.sort_by)).write.parquet(
             self.folder / write, partitionBy=["chunk", "day"], compression=codec
@@ -251,6 +260,13 @@ def is_scattered(rows: DataFrame, time: str) -> bool:
     return files.distinct().agg(F.count("*") > allowed).first()[0]
 
 
+def _due_for_merging(folders: list[str]) -> list[str]:
+    if len(folders) > MAX_FOLDERS_PER_DAY:
+        return folders
+    upserts = [folder for folder in folders[1:] if "-new-" in folder]
+    return upserts if len(upserts) >= UPSERTS_PER_MERGE else []
+
+
 def _commit_name(number: int) -> str:
     return f"commits/{number:010d}.json"
 

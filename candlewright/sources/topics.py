@@ -41,17 +41,18 @@ class KafkaTopic:
         self.spark = spark
         self.servers = servers
         self.name = name
+        self.address = f"{KAFKA_SCHEME}{servers}/{name}"
 
     def consumer_options(self, batch_size: int | None = None) -> dict[str, str]:
         """The options for Spark's Kafka source."""
         limit = {"maxOffsetsPerTrigger": str(batch_size)} if batch_size else {}
-        address = {"kafka.bootstrap.servers": self.servers, "subscribe": self.name}
-        return {**address, **KAFKA_CONSUMER_OPTIONS, **limit}
+        source = {"kafka.bootstrap.servers": self.servers, "subscribe": self.name}
+        return {**source, **KAFKA_CONSUMER_OPTIONS, **limit}
 
     def producer_options(self) -> dict[str, str]:
         """The options for Spark's Kafka sink."""
-        address = {"kafka.bootstrap.servers": self.servers, "topic": self.name}
-        return {**address, **KAFKA_PRODUCER_OPTIONS}
+        target = {"kafka.bootstrap.servers": self.servers, "topic": self.name}
+        return {**target, **KAFKA_PRODUCER_OPTIONS}
 
     def create(self) -> None:
         """Nothing to do: topics are provisioned with the brokers."""
@@ -104,6 +105,7 @@ class FolderTopic:
         self.spark = spark
         self.partitions = partitions
         self._folder = Folder(spark, path)
+        self.address = self._folder.path
         self.name = self._folder.path.rpartition("/")[2].removesuffix(".parquet")
 
     def create(self) -> None:

@@ -1,5 +1,6 @@
 """From the bar topic to the bar table."""
 
+import json
 import logging
 import time
 from dataclasses import dataclass
@@ -21,7 +22,11 @@ from candlewright.streaming import runner
 
 log = logging.getLogger(__name__)
 
-_CONSUMER_FILE = "consumer_no"
+_CONSUMER_FILE = "consumer.json"
+
+
+class ForeignCheckpointError(ValueError):
+    """A checkpoint was offered for another topic than the one it was made for."""
 
 
 @dataclass
@@ -47,7 +52,7 @@ class BarSink:
         decoded = bar_messages.decode_messages(source.stream(pace.batch_size))
         # Only the quarantine needs the original bytes, so the cached batch does without the rest.
         slim = decoded.withColumn("msg_value", F.when(~F.col("valid"), F.col("msg_value")))
-        apply = partial(self._apply, self._consumer_no(checkpoint), time.monotonic())
+        apply = partial(self._apply, self._consumer_no(source, checkpoint), time.monotonic())
         return runner.start_batches(slim, apply, "bar-sink", checkpoint, pace)
 
     def summary(self) -> str:
@@ -55,12 +60,16 @@ class BarSink:
         rate = f"{self.rows_per_second:.0f} rows/s"
         return f"upserted {self.upserted} bar messages ({rate}), rejected {self.rejected}"
 
-    def _consumer_no(self, checkpoint: str) -> int:
+    def _consumer_no(self, source: Topic, checkpoint: str) -> int:
         """Offsets compare only within a topic, so a new checkpoint outranks all earlier writes."""
         folder = Folder(self.table.spark, checkpoint)
         if not folder.exists(_CONSUMER_FILE):
-            folder.write_text(_CONSUMER_FILE, str(self.table.snapshot().number))
-        return int(folder.read_text(_CONSUMER_FILE))
+            new = {"number": self.table.snapshot().number, "topic": source.address}
+            folder.write_text(_CONSUMER_FILE, json.dumps(new))
+        consumer = json.loads(folder.read_text(_CONSUMER_FILE))
+        if consumer["topic"] != source.address:
+            raise ForeignCheckpointError(f"{checkpoint} is for {consumer['topic']}; name a new one")
+        return consumer["number"]
 
     def _apply(self, consumer_no: int, started: float, batch: runner.Batch) -> None:
         valid = batch.rows.where("valid")

@@ -1,6 +1,7 @@
 """What all streams share: their pace, their event time, and how they start and stop."""
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import timedelta
 from math import ceil
@@ -120,7 +121,8 @@ def start_batches(
         try:
             if size := rows.count():
                 tasks = ceil(size / MIN_ROWS_PER_TASK)
-                handle(Batch(rows.coalesce(tasks), size, f"{stream_id}-{batch_id}"))
+                with _adaptive_execution(rows.sparkSession):
+                    handle(Batch(rows.coalesce(tasks), size, f"{stream_id}-{batch_id}"))
         finally:
             rows.unpersist()
 
@@ -128,6 +130,18 @@ def start_batches(
     return _start(spark, writer, name, checkpoint, pace, _FOR_ALL | _FOR_UPDATES)
 
 
+@contextmanager
+def _adaptive_execution(stream_session: SparkSession) -> Iterator[None]:
+    """A stateful stream turns it off, but the writes of a cached batch need it to size files."""
+    setting = "spark.sql.adaptive.enabled"
+    before = stream_session.conf.get(setting)
+    stream_session.conf.set(setting, "true")
+    try:
+        yield
+    finally:
+        stream_session.conf.set(setting, before)
+
+
 def start_appends(
     rows: DataFrame, path: str, name: str, checkpoint: str, pace: Pace
 ) -> StreamingQuery:

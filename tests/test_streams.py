@@ -29,7 +29,7 @@ from candlewright.sources import layouts
 from candlewright.sources.datasets import MarketData
 from candlewright.sources.tape_files import TapeSource
 from candlewright.streaming import archive, bar_stream, monitors, runner, surveillance
-from candlewright.streaming.bar_sink import BarSink
+from candlewright.streaming.bar_sink import BarSink, ForeignCheckpointError
 from candlewright.streaming.progress import ProgressLog
 from candlewright.streaming.publisher import TapePublisher
 
@@ -136,6 +136,22 @@ def test_a_batch_that_is_offered_again_is_not_counted_twice(store, feed, capsys)
     assert "AAA" in capsys.readouterr().out
 
 
+@pytest.mark.parametrize("drop_repeats", [False, True])
+@pytest.mark.parametrize("as_on_a_cluster", [False, True])
+def test_a_batch_whose_cache_is_lost_is_computed_again_alike(
+    spark, store, feed, monkeypatch, as_on_a_cluster, drop_repeats
+):
+    monkeypatch.setattr(runner, "is_single_machine", lambda spark: not as_on_a_cluster)
+    table, checkpoint = store.table("bars", layouts.UNCHECKED_BARS), store.checkpoint("bars")
+    outputs = [lambda changed: spark.catalog.clearCache(), table.upsert]
+    for rate in (9.0, 10.0):
+        feed.send_trades(*(trade(rate=rate, symbol=str(number)) for number in range(30)))
+        runner.wait(
+            bar_stream.start_minute_bars(feed.topic, outputs, checkpoint, drop_repeats=drop_repeats)
+        )
+    assert values_of(table.read().select("trade_count")) == [2] * 30
+
+
 def test_repeats_are_recognised_across_a_restart(store, feed):
     table, checkpoint = store.table("bars", layouts.UNCHECKED_BARS), store.checkpoint("bars")
     for delivery in ([trade(), trade(), trade(buyer=None)], [trade(buyer=None), trade(rate=9.0)]):
@@ -232,6 +248,8 @@ def test_a_later_topic_overwrites_an_earlier_one_despite_smaller_offsets(store):
         feed.send(*(bar_json(bar(volume=volume)) for volume in volumes))
         runner.wait(sink.start(feed.topic, store.checkpoint(name)))
     assert values_of(store.minute_bars.read().select("volume")) == [4]
+    with pytest.raises(ForeignCheckpointError):
+        sink.start(feed.topic, store.checkpoint("old"))
 
 
 def test_a_file_is_published_once_despite_a_failure(spark, store, tmp_path):

@@ -76,11 +76,12 @@ def test_writers_conflict_only_on_the_same_day(table, rows):
 
 
 def test_a_day_with_many_upserts_is_merged(table, rows, monkeypatch):
-    monkeypatch.setattr(tables, "MAX_FOLDERS_PER_DAY", 2)
-    for value in range(3):
+    monkeypatch.setattr(tables, "UPSERTS_PER_MERGE", 2)
+    monkeypatch.setattr(tables, "MAX_FOLDERS_PER_DAY", 4)
+    for value, folders in enumerate([1, 2, 2, 3, 3, 4, 1, 2]):
         table.upsert(rows(("a", MONDAY, value), (str(value), MONDAY, 10)))
-    assert len(table.snapshot().folders[MONDAY]) == 1
-    assert _values(table) == [2, 10, 10, 10]
+        assert len(table.snapshot().folders[MONDAY]) == folders
+        assert _values(table) == [value] + [10] * (value + 1)
 
 
 def test_compaction_happens_once_and_deletes_nothing(table, rows):
