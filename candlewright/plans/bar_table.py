@@ -1,5 +1,6 @@
 """Reports that build, maintain and audit the stored bar tables."""
 
+from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -118,14 +119,16 @@ def five_minute_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read()
 
 
-def five_minute_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """An empty rollup after one scheduled refresh at the time of the newest bar.
+def five_minute_refresh(
+    spark: SparkSession, data_dir: str, now: datetime | None = None
+) -> DataFrame:
+    """An empty rollup after one scheduled refresh, by default at the time of the newest bar.
 
     A refresh covers the whole buckets from an hour ago to five minutes ago; newer ones are still
     changing.
     """
     table = Store.scratch(spark, "refresh").five_minute_bars
-    rollup.refresh_rollup(MarketData(spark, data_dir).minute_bars, table)
+    rollup.refresh_rollup(MarketData(spark, data_dir).minute_bars, table, now)
     return table.read()
 
 

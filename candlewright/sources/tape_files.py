@@ -9,6 +9,9 @@ from candlewright.operators import ordering
 from candlewright.sources.files import Folder, stream_path
 from candlewright.sources.workspace import checkpointed
 
+# Spark pads file numbers to five digits, so the names of more files would not sort in order.
+MAX_TAPE_FILES = 100_000
+
 _EXPORTED_TRADE = {**schemas.TRADE, "trade_time": "string"}
 
 
@@ -67,6 +70,8 @@ def as_tape(trades: DataFrame) -> DataFrame:
 
 def write_tape(tape: DataFrame, path: str) -> None:
     """Write :func:`as_tape` rows as CSV files with a header. Name order keeps the rows' order."""
+    if int(tape.sparkSession.conf.get("spark.sql.shuffle.partitions")) > MAX_TAPE_FILES:
+        raise ValueError(f"export with at most {MAX_TAPE_FILES} shuffle partitions")
     tape.write.options(**csv_fields.DIALECT).csv(path, header=True)
 
 

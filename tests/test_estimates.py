@@ -145,7 +145,8 @@ def test_planted_anomalies_stand_out_on_a_day_that_was_not_learnt(spark):
         rate, quantity = round(chance.gauss(100, 2), 2), int(chance.lognormvariate(5, 0.6))
         return trade("12:00", rate, quantity, buyer=buyer, seller=seller) | changes
 
-    history = trades_frame(spark, [usual() for _ in range(800)] + [usual(rate=0.0)] * 20)
+    faults = [usual(rate=0.0)] * 20 + [usual(rate=None, quantity=None)] * 50_000
+    history = trades_frame(spark, [usual() for _ in range(800)] + faults)
     listings = frame(spark, [{"symbol": "NEW", "base_price": 10.0}], schemas.LISTING)
     planted = [
         usual(contract_no="price", rate=1000.0),
