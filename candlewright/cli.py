@@ -3,10 +3,13 @@
 import argparse
 import inspect
 import logging
+import signal
 import sys
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import replace
 from datetime import datetime, timedelta
+from threading import Event
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -88,8 +91,25 @@ def _pace(args: Arguments) -> runner.Pace:
     return replace(pace, batch_size=args.batch_size or pace.batch_size)
 
 
+@contextmanager
+def _stop_on_signal() -> Iterator[Event]:
+    """Let Ctrl-C and SIGTERM ask the streams to stop, instead of breaking into a call to Spark."""
+    stop = Event()
+    signals = (signal.SIGINT, signal.SIGTERM)
+    earlier = {number: signal.signal(number, lambda *_: stop.set()) for number in signals}
+    try:
+        yield stop
+    finally:
+        for number, handler in earlier.items():
+            signal.signal(number, handler)
+    if stop.is_set():
+        raise KeyboardInterrupt
+
+
 def _follow(spark: SparkSession, args: Arguments, query: StreamingQuery) -> None:
-    runner.wait(query, on_poll=ProgressLog(spark, args.progress).record if args.progress else None)
+    record = ProgressLog(spark, args.progress).record if args.progress else lambda query: None
+    with _stop_on_signal() as stop:
+        runner.wait(query, on_poll=record, stop=stop)
 
 
 def _deliver(result: DataFrame, args: Arguments) -> None:
@@ -170,7 +190,8 @@ def run_chain(spark: SparkSession, args: Arguments) -> None:
     """Run every stage from tape files to the bar table."""
     topics = [name and open_topic(spark, name) for name in (args.tick_topic, args.bar_topic)]
     stages = chain.tape_stages(TapeSource(spark, args.tape), Store(spark, args.store), *topics)
-    chain.run_stages(stages, _pace(args))
+    with _stop_on_signal() as stop:
+        chain.run_stages(stages, _pace(args), stop)
 
 
 @_command("source", "output", "checkpoint", *_WINDOW_OPTIONS)

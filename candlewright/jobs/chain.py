@@ -12,6 +12,7 @@ from collections.abc import Callable, Sequence
 from contextlib import ExitStack
 from dataclasses import replace
 from functools import partial
+from threading import Event
 
 from pyspark.sql.streaming import StreamingQuery
 
@@ -52,15 +53,18 @@ def tape_stages(
     return [publish, build_bars_from_whole_files, store_bars]
 
 
-def run_stages(stages: Sequence[Stage], pace: runner.Pace = runner.BACKLOG) -> None:
+def run_stages(
+    stages: Sequence[Stage], pace: runner.Pace = runner.BACKLOG, stop: Event | None = None
+) -> None:
     """Work off a backlog stage by stage or, at a live pace, run all stages until stopped."""
     if pace.interval is None:
         for start in stages:
-            runner.wait(start(pace))
+            if not (stop and stop.is_set()):
+                runner.wait(start(pace), stop=stop)
         return
     with ExitStack() as on_exit:
         queries = []
         for start in stages:
             queries.append(start(pace))
             on_exit.callback(queries[-1].stop)
-        runner.wait(*queries)
+        runner.wait(*queries, stop=stop)

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from candlewright import schemas
 from candlewright.functions import clock, money
 from candlewright.functions.columns import all_present, first_label
+from candlewright.operators.joins import salted_join
 
 # The fields of a trade that a bar depends on.
 BAR_INPUTS = ("contract_no", "symbol", "quantity", "rate", "amount", "trade_time", "sector")
@@ -175,8 +176,8 @@ def latest_values(trades: DataFrame) -> DataFrame:
 def against_previous_minute(trades: DataFrame) -> DataFrame:
     """Compare each trade with the VWAP of its symbol's last earlier minute of that day.
 
-    The as-of match is settled among the minutes, so trades need only an equality join, whose
-    hot minutes adaptive execution splits.
+    The as-of match is settled among the minutes, so trades need only an equality join, in which
+    the busiest minutes are salted.
     """
     used = (
         priced_trades(trades)
@@ -195,7 +196,7 @@ def against_previous_minute(trades: DataFrame) -> DataFrame:
             F.lag("vwap").over(in_day).alias("reference_vwap"),
         )
     )
-    return used.join(previous, ["symbol", "minute"], "left").select(
+    return salted_join(used, previous, ["symbol", "minute"], "left").select(
         "contract_no",
         "symbol",
         "trade_time",

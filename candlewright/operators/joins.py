@@ -11,13 +11,13 @@ from candlewright.sources.workspace import checkpointed
 BROADCAST_BYTES = 64 * 2**20
 
 # A hot key is spread over one salt for every so many of its rows.
-ROWS_PER_SALT = 500_000
+ROWS_PER_SALT = 100_000
 # Any key outside the busiest so many has less than one part in that many of the rows.
 HOT_KEYS = 10_000
 # A stream's keys cannot be counted ahead, so all of them get this many salts.
 STREAM_SALTS = 16
 
-_SAMPLED_PER_SALT = 1000
+_SAMPLED_PER_SALT = 100
 
 
 def lookup(

@@ -1,10 +1,12 @@
 """What all streams share: their pace, their event time, and how they start and stop."""
 
+import time
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import timedelta
 from math import ceil
+from threading import Event
 from zlib import crc32
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +20,7 @@ from candlewright.session import is_single_machine, recommended_settings, using_
 from candlewright.sources.topics import Topic
 
 POLL_SECONDS = 2
+GRACE_SECONDS = 10
 
 # A small batch is written by few tasks, so that it does not become a file per state partition.
 MIN_ROWS_PER_TASK = 10_000
@@ -169,8 +172,12 @@ def _start(
         return writer.queryName(unique_name).option("checkpointLocation", str(checkpoint)).start()
 
 
-def wait(*queries: StreamingQuery, on_poll: Callable[[StreamingQuery], None] | None = None) -> None:
-    """Wait until all streams have ended. A failure of one, or an interrupt, stops them all.
+def wait(
+    *queries: StreamingQuery,
+    on_poll: Callable[[StreamingQuery], None] = lambda query: None,
+    stop: Event | None = None,
+) -> None:
+    """Wait until all streams have ended or ``stop`` is set. A failure of one stops them all.
 
     ``on_poll`` is called for each stream every few seconds, and once more after it has ended.
     """
@@ -178,10 +185,19 @@ def wait(*queries: StreamingQuery, on_poll: Callable[[StreamingQuery], None] | N
     try:
         while running:
             query = running.pop(0)
+            if stop and stop.is_set():
+                _stop_between_batches(query)
             if not query.awaitTermination(POLL_SECONDS):
                 running.append(query)
-            if on_poll:
-                on_poll(query)
+            on_poll(query)
     finally:
         for query in queries:
             query.stop()
+
+
+def _stop_between_batches(query: StreamingQuery) -> None:
+    """A batch that outlasts the grace period is given up, and offered again on the next start."""
+    deadline = time.monotonic() + GRACE_SECONDS
+    while query.status["isTriggerActive"] and time.monotonic() < deadline:
+        time.sleep(0.1)
+    query.stop()

@@ -1,4 +1,5 @@
 import shlex
+import signal
 
 import pytest
 from building import tape_line, trade
@@ -6,6 +7,7 @@ from comparing import rows_of
 
 from candlewright.cli import main
 from candlewright.plans.catalog import reports
+from candlewright.sources.topics import FolderTopic
 
 
 @pytest.fixture
@@ -94,6 +96,23 @@ def test_reports_can_be_listed_and_run(run):
     assert "ZQRT" in run("report --name dashboard_symbols --data DATA")
 
 
+@pytest.mark.parametrize("number", [signal.SIGINT, signal.SIGTERM])
+def test_a_signal_ends_a_live_run_after_its_batch(spark, store, tmp_path, monkeypatch, number):
+    publish = FolderTopic.publish
+
+    def signal_and_publish(*arguments) -> None:
+        signal.raise_signal(number)
+        publish(*arguments)
+
+    monkeypatch.setattr(FolderTopic, "publish", signal_and_publish)
+    file = tmp_path / "tape.csv"
+    file.write_text(tape_line(trade()))
+    places = ["--tape", str(file), "--target", store.topic("ticks").address, "--store", store.root]
+    assert main(["publish-tape", "--live", *places]) == 130
+    assert not spark.streams.active
+    assert store.topic("ticks").read().count() == 1
+
+
 def test_a_missing_source_is_an_error_message(spark, tmp_path, capsys):
     assert main(["run-chain", "--tape", f"{tmp_path}/absent.csv", "--store", str(tmp_path)]) == 1
     assert "absent.csv" in capsys.readouterr().err
