@@ -256,7 +256,7 @@ def is_scattered(rows: DataFrame, time: str) -> bool:
     shuffling all of them.
     """
     files = rows.select(F.spark_partition_id().alias("task"), clock.day(time).alias("day"))
-    allowed = MAX_FILES_PER_TASK * F.count_distinct("task") + F.count_distinct("day")
+    allowed = MAX_FILES_PER_TASK * F.count_distinct("task")
     return files.distinct().agg(F.count("*") > allowed).first()[0]
 
 

@@ -96,6 +96,16 @@ def test_a_flood_of_copies_is_sliced_evenly(spark):
     assert max(slices.values()) <= 2000
 
 
+def test_a_sort_loses_no_row_if_its_shuffle_is_lost_half_way(spark):
+    copies = spark.range(6000, numPartitions=8).selectExpr("id % 3 as value", "id % 7 as other")
+    in_order = ordering.evenly_sorted(copies.repartition("other"), "value").rdd
+    first_half = spark.sparkContext.runJob(in_order, list, list(range(4)))
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    second_half = spark.sparkContext.runJob(in_order, list, list(range(4, 8)))
+    assert Counter(map(tuple, first_half + second_half)) == Counter(rows_of(copies))
+
+
 @pytest.mark.parametrize("max_rows", [499, 500])
 def test_a_list_is_ranked_alike_in_one_task_and_in_slices(spark, monkeypatch, max_rows):
     monkeypatch.setattr(ordering, "MAX_ROWS_IN_TASK", max_rows)
