@@ -117,7 +117,7 @@ def tape_clean(spark: SparkSession, data_dir: str) -> DataFrame:
 def price_band_breaches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trades priced outside half to twice their base price.
 
-    Most are slips of the decimal point. A price on a limit is fine, and unlisted symbols have no
+    It catches slips of a decimal point. A price on a limit is fine, and unlisted symbols have no
     band.
     """
     data = MarketData(spark, data_dir)
