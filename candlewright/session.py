@@ -3,9 +3,12 @@
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from threading import RLock
+from pathlib import Path
+from tempfile import TemporaryDirectory
+from threading import Lock, RLock
+from zipfile import ZipFile
 
-from pyspark import inheritable_thread_target
+from pyspark import SparkContext, inheritable_thread_target
 from pyspark.sql import SparkSession
 
 # Settings that count only when the session is created.
@@ -17,6 +20,8 @@ STARTUP_SETTINGS = {
 }
 
 _settings_lock = RLock()
+_shipping_lock = Lock()
+_shipped_archives: dict[SparkContext, TemporaryDirectory] = {}
 
 
 def is_single_machine(spark: SparkSession) -> bool:
@@ -39,7 +44,7 @@ def build_session(name: str = "candlewright") -> SparkSession:
     Master, memory and the shared folder belong to the deployment and are left alone.
     """
     spark = SparkSession.builder.appName(name).config(map=STARTUP_SETTINGS).getOrCreate()
-    _set_missing(spark, recommended_settings(spark))
+    set_missing(spark, recommended_settings(spark))
     return spark
 
 
@@ -47,7 +52,7 @@ def build_session(name: str = "candlewright") -> SparkSession:
 def using_defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply, for the length of a block, those settings that the session has not chosen itself."""
     with _settings_lock:
-        added = _set_missing(spark, settings)
+        added = set_missing(spark, settings)
         try:
             yield
         finally:
@@ -55,13 +60,31 @@ def using_defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator
                 spark.conf.unset(key)
 
 
-def _set_missing(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
+def set_missing(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
+    """Apply those settings that the session has not chosen itself, and return their names."""
     missing = [key for key in settings if spark.conf.get(key, None) is None]
     for key in missing:
         spark.conf.set(key, settings[key])
     return missing
 
 
+def ship_library(spark: SparkSession) -> None:
+    """Make the library importable in Python workers that do not have it installed."""
+    context = spark.sparkContext
+    package = Path(__file__).parent
+    with _shipping_lock:
+        # A library that is imported from an archive has been shipped by ``spark-submit``.
+        if context in _shipped_archives or not package.is_dir():
+            return
+        # Spark serves the file from this process to each executor, also to those that join later.
+        folder = _shipped_archives[context] = TemporaryDirectory(prefix="candlewright-")
+        archive = Path(folder.name, "candlewright-library.zip")
+        with ZipFile(archive, "w") as zipped:
+            for module in package.rglob("*.py"):
+                zipped.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
+        context.addPyFile(str(archive))
+
+
 def concurrently[T](spark: SparkSession, actions: Sequence[Callable[[], T]]) -> list[T]:
     """Run independent Spark actions side by side and return their results in order.
 
