@@ -1,12 +1,28 @@
 """The corpus reports. Each applies one operator, with production settings, to a whole dataset."""
 
+import os
+from hashlib import sha256
+from pathlib import Path
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from candlewright.llm import line_dedup, mixing, secret_scan, url_filter
+from candlewright.llm import (
+    bpe,
+    embedding_dedup,
+    html_extraction,
+    jaccard_join,
+    line_dedup,
+    mixing,
+    secret_scan,
+    toxicity,
+    url_filter,
+)
 from candlewright.llm.corpus import Corpus
 from candlewright.llm.execution import settled
 from candlewright.llm.expressions import word_count
+from candlewright.llm.text_arrays import Ragged
 
 # Weights at the start and the end of training; on average 3, 1 and 2. The heaviest sources lead
 # early and give way to the others.
@@ -22,6 +38,8 @@ URL_RULES = (
     ("block", "com", "/de/"),
 )
 
+VOCABULARY_FILE = "byte_bpe_multi_50k.tiktoken"
+
 
 def curriculum(documents: DataFrame, size: Column) -> DataFrame:
     """Documents with their positions under the production schedules and budget."""
@@ -79,3 +97,71 @@ def secret_findings(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(secret_scan.spans_as_text(of(*kinds)), 256).alias("base_sha256"),
         secret_scan.spans_as_text("secrets").alias("spans"),
     )
+
+
+def toxicity_model(spark: SparkSession, folder: str) -> toxicity.ToxicityModel:
+    """The model of a corpus's labelled documents, without the fifth that is held out."""
+    corpus = Corpus(spark, folder)
+    return toxicity.fit(corpus.documents, corpus.labels.where(~_is_held_out()))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each document is to be toxic, and the labelled example that it is nearest to."""
+    scored = toxicity.score(Corpus(spark, folder).documents, toxicity_model(spark, folder))
+    nearest = F.get("evidence", 0)
+    return scored.select(
+        "doc_id",
+        _is_held_out().alias("held_out"),
+        "score",
+        (F.col("score") >= 0.5).cast("int").alias("predicted"),
+        nearest["doc_id"].alias("nearest_example"),
+        nearest["cosine"].alias("nearest_cosine"),
+    )
+
+
+def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's group and links at a Jaccard similarity of 0.8 on five-word shingles."""
+    return jaccard_join.near_duplicate_groups(Corpus(spark, folder).documents)
+
+
+def near_duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Each vector's group and links at a cosine of 0.95, and whether it is the one to keep."""
+    return embedding_dedup.near_duplicate_vectors(Corpus(spark, folder).embeddings)
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every page."""
+    pages = Corpus(spark, folder).pages
+    extracted = html_extraction.extract_main_text(pages, html_extraction.infer_wrappers(pages))
+    return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def tokenized(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """Per row: ``token_ids``, their number, and digests of them and of what they decode to.
+
+    The vocabulary's folder defaults to the environment variable ``TOKENIZER_DIR``.
+    """
+    vocabulary = Path(tokenizer_dir or os.environ["TOKENIZER_DIR"], VOCABULARY_FILE)
+    tokenizer = bpe.Tokenizer.from_file(vocabulary)
+
+    @F.arrow_udf("string")
+    def ids_digest(ids: pa.Array) -> pa.Array:
+        rows = Ragged.of(ids).rows()
+        return pa.array([sha256(row.astype("<u4")).hexdigest() for row in rows], pa.string())
+
+    return bpe.decode(bpe.encode(documents, tokenizer), tokenizer).select(
+        "doc_id",
+        F.size("token_ids").cast("long").alias("n_tokens"),
+        ids_digest("token_ids").alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+        "token_ids",
+    )
+
+
+def token_digests(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Each document's number of tokens, with digests that prove the ids and their round trip."""
+    return tokenized(Corpus(spark, folder).documents, tokenizer_dir).drop("token_ids")
+
+
+def _is_held_out() -> Column:
+    return F.crc32(F.col("doc_id").cast("string")) % 5 == 0
