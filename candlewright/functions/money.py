@@ -10,14 +10,16 @@ from pyspark.sql import functions as F
 
 from candlewright.functions.columns import ColumnOrName, column, whole_division
 
+# Sums of cents below this amount, even times a quantity, leave room in Spark's widest decimal.
+LIMIT = 1e22
+
+_CENTS = "decimal(24,0)"
 
-def cents(value: ColumnOrName) -> Column:
-    """A price or amount in cents.
 
-    A number beyond 64 bits cannot be money. It becomes null, so that one absurd message cannot
-    stop a stream for good.
-    """
-    return F.rint(column(value) * 100).try_cast("bigint").cast("decimal(19,0)")
+def cents(value: ColumnOrName) -> Column:
+    """A price or amount in cents; null from :data:`LIMIT` on, so that it cannot stop a stream."""
+    usual = F.rint(column(value) * 100).try_cast("bigint").cast(_CENTS)
+    return F.coalesce(usual, (column(value).try_cast("decimal(22,0)") * 100).cast(_CENTS))
 
 
 def from_cents(value: ColumnOrName) -> Column:
@@ -25,23 +27,41 @@ def from_cents(value: ColumnOrName) -> Column:
     return column(value).cast("double") / 100
 
 
+def largest(value: ColumnOrName) -> Column:
+    """Aggregate: the greatest magnitude among amounts."""
+    return F.max(F.abs(value))
+
+
+def if_whole(summed_cents: ColumnOrName, largest_amount: ColumnOrName) -> Column:
+    """A sum of cents, or null if an amount was too large to be in it."""
+    return F.when(column(largest_amount) < LIMIT, column(summed_cents))
+
+
+def total_cents(value: ColumnOrName) -> Column:
+    """Aggregate: the sum of amounts in cents, skipping nulls; null if one is too large to add."""
+    return if_whole(F.sum(cents(value)), largest(value))
+
+
 def total(value: ColumnOrName) -> Column:
-    """Aggregate: the exact sum of amounts, skipping nulls."""
-    return from_cents(F.sum(cents(value)))
+    """Aggregate: :func:`total_cents` as an amount."""
+    return from_cents(total_cents(value))
 
 
-def rounded_price(total_cents: ColumnOrName, units: ColumnOrName) -> Column:
+def rounded_price(summed_cents: ColumnOrName, units: ColumnOrName) -> Column:
     """Cents per unit as a price, rounded half away from zero; null for zero units."""
-    dividend, divisor = column(total_cents), column(units)
+    dividend, divisor = column(summed_cents), column(units)
     half = F.when(dividend < 0, -F.abs(divisor)).otherwise(F.abs(divisor))
-    return from_cents(whole_division(dividend * 2 + half, F.nullif(divisor, F.lit(0)) * 2))
+    exact = from_cents(whole_division(dividend * 2 + half, F.nullif(divisor, F.lit(0)) * 2))
+    # The whole division has 64 bits. A double beyond them has no cents left to round.
+    rough = unrounded_price(dividend, divisor)
+    return F.when(F.abs(rough) < 1e16, exact).otherwise(rough)
 
 
-def unrounded_price(total_cents: ColumnOrName, units: ColumnOrName) -> Column:
+def unrounded_price(summed_cents: ColumnOrName, units: ColumnOrName) -> Column:
     """Cents per unit as a price; null for zero units."""
-    return F.try_divide(from_cents(total_cents), column(units))
+    return F.try_divide(from_cents(summed_cents), column(units))
 
 
 def mean_price(value: ColumnOrName) -> Column:
     """Aggregate: the exact plain mean of prices, rounded half away from zero to a cent."""
-    return rounded_price(F.sum(cents(value)), F.count(value))
+    return rounded_price(total_cents(value), F.count(value))

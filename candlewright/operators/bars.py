@@ -28,6 +28,7 @@ _MERGES: dict[str, Callable[[str], Column]] = {
     "low": F.min,
     "volume": F.sum,
     "turnover_cents": F.sum,
+    "largest_amount": F.max,
     "trade_count": F.sum,
 }
 
@@ -51,6 +52,7 @@ def partial_bar() -> list[Column]:
         F.min("rate").alias("low"),
         F.sum("quantity").alias("volume"),
         F.sum(money.cents("amount")).alias("turnover_cents"),
+        money.largest("amount").alias("largest_amount"),
         F.count("*").alias("trade_count"),
     ]
 
@@ -63,15 +65,16 @@ def merged_partial_bars() -> dict[str, Column]:
 def bar_values(round_vwap: bool = True) -> list[Column]:
     """A partial bar as the columns from ``open`` to ``sector``."""
     vwap = money.rounded_price if round_vwap else money.unrounded_price
+    turnover_cents = money.if_whole("turnover_cents", "largest_amount")
     return [
         F.col("first.rate").alias("open"),
         F.col("high"),
         F.col("low"),
         F.col("last.rate").alias("close"),
         F.col("volume"),
-        money.from_cents("turnover_cents").alias("turnover"),
+        money.from_cents(turnover_cents).alias("turnover"),
         F.col("trade_count"),
-        vwap("turnover_cents", "volume").alias("vwap"),
+        vwap(turnover_cents, "volume").alias("vwap"),
         F.col("first.sector").alias("sector"),
     ]
 

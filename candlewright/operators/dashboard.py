@@ -8,7 +8,7 @@ reach the Parquet scan.
 from datetime import timedelta
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from candlewright.functions import clock, money
@@ -32,28 +32,31 @@ def recent_bars(bars: DataFrame, span: timedelta = PANEL_SPAN) -> DataFrame:
     return bars.where(F.col("window_start") >= clock.literal(newest) - F.lit(span))
 
 
-def _chart(recent: DataFrame, symbol: str, span: timedelta) -> DataFrame:
-    """A symbol has at most one bar a minute, so its chart is a short list."""
-    of_symbol = recent.where(F.col("symbol") == F.lit(symbol))
-    in_order = ordering.top(of_symbol, span // clock.MINUTE + 1, "window_start")
-    return in_order.withColumnRenamed("window_start", "bar_time")
+def _chart(recent: DataFrame, symbol: str) -> DataFrame:
+    """A symbol has at most one bar a minute, so the span alone bounds its chart."""
+    in_time = Window.partitionBy("symbol").orderBy("bar_time")
+    return (
+        recent.where(F.col("symbol") == F.lit(symbol))
+        .withColumnRenamed("window_start", "bar_time")
+        .withColumn("row_no", F.row_number().over(in_time))
+    )
 
 
-def candles(recent: DataFrame, symbol: str, span: timedelta = PANEL_SPAN) -> DataFrame:
+def candles(recent: DataFrame, symbol: str) -> DataFrame:
     """One symbol's recent prices, with the direction that colours each candle."""
     direction = (
         F.when(F.col("close") > F.col("open"), "up")
         .when(F.col("close") < F.col("open"), "down")
         .otherwise("flat")
     )
-    return _chart(recent, symbol, span).select(
+    return _chart(recent, symbol).select(
         "bar_time", "row_no", "open", "high", "low", "close", direction.alias("direction")
     )
 
 
-def volume_bars(recent: DataFrame, symbol: str, span: timedelta = PANEL_SPAN) -> DataFrame:
+def volume_bars(recent: DataFrame, symbol: str) -> DataFrame:
     """One symbol's recent volume per minute."""
-    return _chart(recent, symbol, span).select("bar_time", "row_no", "volume")
+    return _chart(recent, symbol).select("bar_time", "row_no", "volume")
 
 
 def symbol_activity(bars: DataFrame) -> DataFrame:
@@ -90,7 +93,7 @@ def sector_vwap(recent: DataFrame) -> DataFrame:
 def top_turnover(recent: DataFrame, count: int = TOP_SYMBOLS) -> DataFrame:
     """The most traded symbols. One that shows up under two sectors competes twice."""
     totals = recent.groupBy("symbol", "sector").agg(
-        F.sum(money.cents("turnover")).alias("turnover_cents"),
+        money.total_cents("turnover").alias("turnover_cents"),
         F.sum("volume").alias("total_volume"),
         money.mean_price("vwap").alias("avg_vwap"),
         F.sum("trade_count").alias("trades"),

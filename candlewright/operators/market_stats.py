@@ -27,7 +27,7 @@ def top_movers(bars: DataFrame, count: int = TOP_MOVERS) -> DataFrame:
     )
     gained = F.col("close") > F.col("open")
     # A decimal ratio of cents, so that equal moves tie and the symbol decides.
-    ratio = F.try_divide(money.cents("close"), money.cents("open"))
+    ratio = F.try_divide(*(money.cents(p).try_cast("decimal(19,0)") for p in ("close", "open")))
     sided = days.withColumns(
         {
             "side": F.when(gained, "gainer").otherwise("loser"),

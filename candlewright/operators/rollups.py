@@ -20,7 +20,7 @@ REFRESH_UNTIL = timedelta(minutes=5)
 
 
 def _merge_bars(bars: DataFrame, bucket: Column, *keys: str) -> DataFrame:
-    turnover_cents = F.sum(money.cents("turnover"))
+    turnover_cents = money.total_cents("turnover")
     return (
         bars.groupBy(bucket.alias("bucket"), "symbol", *keys)
         .agg(

@@ -33,7 +33,7 @@ def summary(trades: DataFrame) -> DataFrame:
         F.min("trade_time").alias("first_time"),
         F.max("trade_time").alias("last_time"),
         F.sum("quantity").alias("volume"),
-        F.sum(money.cents("amount")).alias("turnover_cents"),
+        money.total_cents("amount").alias("turnover_cents"),
     )
 
     def rows_where(condition: Column) -> Column:

@@ -167,6 +167,7 @@ def _sum_sector_steps(source: Topic, pace: runner.Pace) -> DataFrame:
             F.count("*").alias("trade_count"),
             F.sum("quantity").alias("volume"),
             F.sum(money.cents("amount")).alias("turnover_cents"),
+            money.largest("amount").alias("largest_amount"),
         )
         .withColumnRenamed("window_start", "step_start")
     )
@@ -174,10 +175,11 @@ def _sum_sector_steps(source: Topic, pace: runner.Pace) -> DataFrame:
 
 def _slide_sector_hours(steps: DataFrame) -> DataFrame:
     hour = F.window("step_start", clock.duration(SECTOR_SPAN), clock.duration(SECTOR_STEP))
-    sums = [F.sum(name).alias(name) for name in ("trade_count", "volume", "turnover_cents")]
+    sums = [F.sum(name).alias(name) for name in ("trade_count", "volume")]
+    turnover_cents = money.if_whole(F.sum("turnover_cents"), F.max("largest_amount"))
     return (
         steps.groupBy("sector", hour)
-        .agg(*sums)
+        .agg(*sums, turnover_cents.alias("turnover_cents"))
         .select(
             "sector",
             F.col("window.start").alias("window_start"),
@@ -199,7 +201,8 @@ SECTOR_HOURS = Monitor(
             "step_start": "timestamp_ntz",
             "trade_count": "bigint",
             "volume": "bigint",
-            "turnover_cents": "decimal(29,0)",
+            "turnover_cents": "decimal(34,0)",
+            "largest_amount": "double",
         },
         time="step_start",
         key=("sector", "step_start"),
