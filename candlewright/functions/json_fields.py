@@ -8,6 +8,7 @@ wrong type is null and a damaged message is no message.
 from collections.abc import Iterable
 from functools import reduce
 from operator import and_
+from secrets import randbits
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,6 +18,9 @@ from candlewright.schemas import Schema, ddl
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
+# Drawn at random, so that no message can supply it itself.
+_END_MARKER = randbits(63)
+
 
 def with_json_body(messages: DataFrame, fields: Schema, times: Iterable[str] = ()) -> DataFrame:
     """Add ``body``: the fields of ``msg_value``, null unless that is one whole UTF-8 JSON object.
@@ -28,9 +32,9 @@ def with_json_body(messages: DataFrame, fields: Schema, times: Iterable[str] = (
     members = {name: "variant" if kind == "string" else kind for name, kind in fields.items()}
     members |= dict.fromkeys(times, "string")
     # The parser reaches a marker behind the message only if that is exactly one JSON value.
-    listed = F.concat(F.lit("["), _text(), F.lit(',{"_end":true}]'))
-    parsed = F.from_json(listed, f"array<struct<{ddl(members)}, _end boolean>>", _STRICT)
-    whole = is_utf8() & (F.size("_parsed") == 2) & F.get("_parsed", 1)["_end"]
+    listed = F.concat(F.lit("["), _text(), F.lit(f',{{"_end":{_END_MARKER}}}]'))
+    parsed = F.from_json(listed, f"array<struct<{ddl(members)}, _end bigint>>", _STRICT)
+    whole = is_utf8() & (F.size("_parsed") == 2) & (F.get("_parsed", 1)["_end"] == _END_MARKER)
     # The parser may pass over broken syntax inside a value, leaving that null. Check those again.
     all_read = reduce(and_, (F.get("_parsed", 0)[name].isNotNull() for name in members))
     whole &= all_read | sent_names().isNotNull()

@@ -31,3 +31,10 @@ def test_merging_bars_does_not_hide_an_amount_that_could_not_be_added(spark):
     assert values_of(feed_audit.bar_versions(first.union(second)).select("turnover")) == [None] * 2
     bucket = rollups.roll_up(bars_frame(spark, [bar("11:00", turnover=1e30), bar("11:01")]))
     assert values_of(bucket.select("turnover")) == [None]
+
+
+def test_a_message_cannot_forge_the_marker_of_its_end(spark):
+    # The endings are corrupted on purpose.
+    endings = [b',{"_end":true}] junk', b',{"_end":1}] junk', b"] junk"]
+    messages = messages_frame(spark, [tick_json(trade()) + ending for ending in endings])
+    assert values_of(ticks.faulty_messages(messages).select("reason")) == ["not_json_object"] * 3
