@@ -145,16 +145,30 @@ def _chain(outcomes: pa.Table) -> pa.Table:
 
 
 def _number_trades(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
-    fill = closed = 0
+    carried = 0, 0
     for batch, starts in _with_series_starts(batches):
-        start_fill, start_closed = batch["fill"].to_numpy(), batch["closed"].to_numpy()
-        quantities, numbers = batch["quantity"].to_numpy().tolist(), []
-        for row, (quantity, is_start) in enumerate(zip(quantities, starts.tolist())):
-            if is_start:
-                fill, closed = int(start_fill[row]), int(start_closed[row])
-            numbers.append(closed + 1)
-            fill += quantity
-            if fill >= size:
-                fill, closed = 0, closed + 1
+        fill, closed = (np.where(starts, batch[name].to_numpy(), 0) for name in ("fill", "closed"))
+        if not starts[0]:
+            starts[0], (fill[0], closed[0]) = True, carried
+        volume = np.append(0, np.cumsum(batch["quantity"].to_numpy(), dtype=np.int64))
+        firsts, series = np.flatnonzero(starts), np.cumsum(starts) - 1
+        series_end = np.append(firsts[1:], len(batch))[series]
+        opens = _chained(np.minimum(np.searchsorted(volume, volume[:-1] + size - fill), series_end))
+        opened = np.cumsum(opens)
+        numbers = opened + (closed + 1 - opened)[firsts][series]
+
+        last_open = np.flatnonzero(opens)[-1]
+        last_fill = fill[last_open] + volume[-1] - volume[last_open]
+        carried = (0, numbers[-1]) if last_fill >= size else (last_fill, numbers[-1] - 1)
         trades = batch.select([*_SERIES, "trade_time", "rate", "quantity"])
         yield trades.append_column("bar_no", pa.array(numbers, pa.int32()))
+
+
+def _chained(following: np.ndarray) -> np.ndarray:
+    """A mask of the rows met by hopping on from the first. Each round doubles the hops."""
+    end = len(following)
+    hop, met = np.append(following, end), np.arange(end + 1) == 0
+    while hop[0] < end:
+        met[hop[met]] = True
+        hop = hop[hop]
+    return met[:end]
