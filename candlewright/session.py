@@ -60,6 +60,20 @@ def using_defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator
                 spark.conf.unset(key)
 
 
+@contextmanager
+def using_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply settings for the length of a block, whatever the session has chosen."""
+    with using_defaults(spark, settings):
+        before = {key: spark.conf.get(key) for key in settings}
+        try:
+            for key, value in settings.items():
+                spark.conf.set(key, value)
+            yield
+        finally:
+            for key, value in before.items():
+                spark.conf.set(key, value)
+
+
 def set_missing(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
     """Apply those settings that the session has not chosen itself, and return their names."""
     missing = [key for key in settings if spark.conf.get(key, None) is None]

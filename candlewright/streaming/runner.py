@@ -16,7 +16,12 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from candlewright import market
 from candlewright.functions import clock
 from candlewright.operators.ticks import read_ticks, thin_out_copies
-from candlewright.session import is_single_machine, recommended_settings, using_defaults
+from candlewright.session import (
+    is_single_machine,
+    recommended_settings,
+    using_defaults,
+    using_settings,
+)
 from candlewright.sources.topics import Topic
 
 POLL_SECONDS = 2
@@ -42,16 +47,18 @@ _ON_ONE_MACHINE = {
     # Hadoop already keeps a checksum beside every local file.
     "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
 }
-_FOR_ALL = {
-    "spark.sql.streaming.metricsEnabled": "true",
-    # One watermark for the whole stream, from all earlier batches. Otherwise lateness is judged a
-    # batch behind, and the second branch of a self-join gets no watermark and forgets nothing.
-    "spark.sql.streaming.statefulOperator.allowMultiple": "false",
-}
+_FOR_ALL = {"spark.sql.streaming.metricsEnabled": "true"}
 _FOR_UPDATES = {
     # A batch without input has no updates; closed windows leave the state with the next input.
     "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }
+# These decide which ticks are late, so they override the session.
+_LATENESS_RULE = {
+    # One watermark for the whole stream, from all earlier batches; otherwise it lags by a batch.
+    "spark.sql.streaming.statefulOperator.allowMultiple": "false",
+    # Where a stream forks, the newest trade of either branch counts.
+    "spark.sql.streaming.multipleWatermarkPolicy": "max",
+}
 
 
 @dataclass(frozen=True)
@@ -59,7 +66,7 @@ class Pace:
     """How a stream takes its input.
 
     With an ``interval`` it runs until it is stopped. Without one it works off what has arrived and
-    then ends. ``batch_size`` caps a batch, in messages for Kafka and in files for a folder.
+    then ends. ``batch_size`` caps a batch, in messages for Kafka and in deliveries for a folder.
     Lateness is judged against earlier batches, so a backlog taken in one batch loses nothing.
     """
 
@@ -168,7 +175,8 @@ def _start(
     # A session allows no two running streams of the same name.
     unique_name = f"{name}-{crc32(str(checkpoint).encode()):08x}"
     for_site = _ON_ONE_MACHINE if is_single_machine(spark) else _ON_A_CLUSTER
-    with using_defaults(spark, {**recommended_settings(spark), **for_site, **settings}):
+    defaults = {**recommended_settings(spark), **for_site, **settings}
+    with using_defaults(spark, defaults), using_settings(spark, _LATENESS_RULE):
         return writer.queryName(unique_name).option("checkpointLocation", str(checkpoint)).start()
 
 
