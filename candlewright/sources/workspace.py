@@ -35,3 +35,14 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     """Compute rows once and keep them, partition by partition, in the shared folder."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def stored(rows: DataFrame, purpose: str) -> DataFrame:
+    """Write rows as Parquet to the shared folder and read them back. Loops of joins need this.
+
+    A checkpoint inherits the size that Spark estimated for its plan, and each join multiplies such
+    estimates. After a dozen rounds they have so many digits that planning takes minutes.
+    """
+    path = new_workspace(rows.sparkSession, purpose)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
