@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from candlewright.llm.execution import settled
+from candlewright.sources.workspace import stored
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -19,9 +20,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     in the joins.
     """
     ends = [edges[name] for name in edges.columns]
-    edges = settled(_downhill(edges, *ends, moved=F.lit(True)))
+    edges = stored(_downhill(edges, *ends, moved=F.lit(True)), "edges")
     while not edges.where("moved").isEmpty():
-        edges = settled(_contracted(edges))
+        edges = stored(_contracted(edges), "edges")
     return edges.select(F.col("high").alias("node"), F.col("low").alias("component"))
 
 
