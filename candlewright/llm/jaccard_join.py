@@ -37,14 +37,15 @@ MIN_CHUNK_TEXTS, MAX_CHUNK_TEXTS = 200, 1_000
 
 
 def near_duplicate_groups(
-    documents: DataFrame, threshold: float = 0.8, shingle_words: int = 5
+    documents: DataFrame, threshold: float = 0.8, shingle_words: int = 5, count_links: bool = True
 ) -> DataFrame:
     """Per ``doc_id``: ``n_shingles``, ``component_id`` and ``n_links``.
 
     A text's set holds its distinct runs of words, with A-Z in lower case and compared by 64-bit
     hash; a text with too few words has one. Two documents link if the Jaccard similarity of
     their sets is at least the threshold. ``n_links`` counts the others that a document links
-    with, and ``component_id`` is the smallest id it reaches through links.
+    with, and ``component_id`` is the smallest id it reaches through links. Without
+    ``count_links`` there is no ``n_links``, and a huge group of near copies takes linear time.
 
     Null and blank texts have the empty set and link with nothing. Texts count in full, however
     long. Rows without an id are left out. Rows that share one are one document, whose text is
@@ -65,12 +66,12 @@ def near_duplicate_groups(
     sets = settled(nodes.join(profiles, "key").where("n_shingles > 0"))
     load = F.greatest(F.size("shared") / CHUNK_SHINGLES, F.lit(1 / MAX_CHUNK_TEXTS))
     compare = partial(_links_in_tile, threshold=ratio)
-    reports = linking.compare_in_tiles(_in_cells(sets), compare, load, MIN_CHUNK_TEXTS)
+    reports = linking.compare_in_tiles(_in_cells(sets), compare, load, MIN_CHUNK_TEXTS, count_links)
     return linking.grouped(members, sets.drop("shared", "n_prefix"), reports).select(
         F.col("id").alias("doc_id"),
         F.coalesce("n_shingles", F.lit(0)).alias("n_shingles"),
         "component_id",
-        "n_links",
+        *(["n_links"] if count_links else []),
     )
 
 
@@ -81,7 +82,7 @@ def drop_near_duplicates(
 
     It is a row of the group's smallest id. Rows without an id belong to no group and stay.
     """
-    groups = near_duplicate_groups(documents, threshold, shingle_words)
+    groups = near_duplicate_groups(documents, threshold, shingle_words, count_links=False)
     firsts = groups.where("doc_id = component_id").select("doc_id")
     rows = documents.select("doc_id", _key(), F.struct("*").alias("row")).join(firsts, "doc_id")
     # Inverting the bits makes the smallest key, whose text was the one compared, come last.

@@ -18,6 +18,9 @@ from candlewright.llm.execution import settled, shuffle_partitions
 from candlewright.llm.expressions import indices
 from candlewright.operators.joins import lookup
 
+# Up to so many chunks, comparing all of them costs no more than finding out which to skip.
+MAX_PLAIN_CHUNKS = 12
+
 Pairs = Iterator[tuple[np.ndarray, np.ndarray]]
 # Gets a tile and the row numbers of its two chunks, which are one object if a chunk meets itself.
 Comparison = Callable[[pa.Table, np.ndarray, np.ndarray], Pairs]
@@ -29,36 +32,44 @@ def nodes_of(members: DataFrame) -> DataFrame:
 
 
 def compare_in_tiles(
-    nodes: DataFrame, compare: Comparison, load: Column, min_chunk_rows: int
+    nodes: DataFrame,
+    compare: Comparison,
+    load: Column,
+    min_chunk_rows: int,
+    every_link: bool = True,
 ) -> DataFrame:
     """Compare the nodes that share one of their ``buckets``; gives (node, root, links).
 
-    ``nodes`` is read twice, so it should be settled. ``load`` is the share of a chunk's memory
-    that a node takes. A bucket is cut as memory demands, and beyond that into as many tiles as
-    there are tasks, as long as chunks keep ``min_chunk_rows``. A pair that shares several
+    ``nodes`` is read more than once, so it should be settled. ``load`` is the share of a chunk's
+    memory that a node takes. A bucket is cut as memory demands, and beyond that into as many
+    tiles as there are tasks, as long as chunks keep ``min_chunk_rows``. A pair that shares several
     buckets must be reported by ``compare`` in only one of them.
+
+    Counting every link of a crowd takes time in the square of its size. Without ``every_link``
+    the components are the same, but pairs that are already connected may go uncounted.
     """
-    placed = nodes.withColumn("bucket", F.explode("buckets"))
     for_all_tasks = F.lit(math.isqrt(2 * shuffle_partitions(nodes.sparkSession)))
     needed = F.greatest(
         F.ceil(F.sum(F.least(load, F.lit(1.0)))),
         F.least(F.floor(F.count("*") / min_chunk_rows), for_all_tasks),
-    )
-    crowded = placed.groupBy("bucket").agg(needed.cast("int").alias("chunks")).where("chunks > 1")
-    chunks = F.coalesce("chunks", F.lit(1))
-    tiles = (
-        lookup(placed, settled(crowded), ["bucket"], "left")
+    ).cast("int")
+    placed = nodes.withColumn("bucket", F.explode("buckets"))
+    crowded = settled(placed.groupBy("bucket").agg(needed.alias("chunks")).where("chunks > 1"))
+    chunks = F.col("chunks")
+    placed = (
+        lookup(placed, crowded, ["bucket"], "left")
+        .fillna(1, "chunks")
         .withColumn("chunk", F.pmod(F.hash("node"), chunks))
-        .withColumn("other", F.explode(indices(chunks)))
-        .withColumns({"across": F.least("chunk", "other"), "down": F.greatest("chunk", "other")})
-        .drop("chunks", "other")
     )
+    if every_link or crowded.where(chunks > MAX_PLAIN_CHUNKS).isEmpty():
+        return _reports(placed, indices(chunks), compare)
 
-    def report(tile: pa.Table) -> pa.Table:
-        return _report(tile.sort_by("node"), compare)
-
-    schema = "node long, root long, links long"
-    return settled(tiles.groupBy("bucket", "across", "down").applyInArrow(report, schema))
+    # In a crowd, a chunk first meets only itself and its neighbours in a binary tree of chunks.
+    chunk, is_crowd = F.col("chunk"), chunks > MAX_PLAIN_CHUNKS
+    relatives = F.array_distinct(F.array(chunk, F.shiftright(chunk, 1), 2 * chunk, 2 * chunk + 1))
+    nearby = F.filter(relatives, lambda other: other < chunks)
+    first = _reports(placed, F.when(is_crowd, nearby).otherwise(indices(chunks)), compare)
+    return first.union(_reports_of_outsiders(placed.where(is_crowd), first, needed, compare))
 
 
 def grouped(members: DataFrame, nodes: DataFrame, reports: DataFrame) -> DataFrame:
@@ -77,6 +88,48 @@ def grouped(members: DataFrame, nodes: DataFrame, reports: DataFrame) -> DataFra
     )
 
 
+def _reports_of_outsiders(
+    crowds: DataFrame, so_far: DataFrame, needed: Column, compare: Comparison
+) -> DataFrame:
+    """Compare all pairs of each bucket but those inside its largest component so far."""
+    components = connected_components(so_far.select("node", "root"))
+    labelled = crowds.drop("chunks", "chunk").join(components, "node", "left")
+    labelled = labelled.withColumn("component", F.coalesce("component", "node"))
+    sizes = labelled.groupBy("bucket", "component").count()
+    largest = sizes.groupBy("bucket").agg(F.max_by("component", "count").alias("largest"))
+    is_inside = F.col("component") == F.col("largest")
+    sided = settled(lookup(labelled, settled(largest), ["bucket"]).withColumn("inside", is_inside))
+    # The insiders fill a bucket's first chunks, and the outsiders the rest.
+    cuts = (
+        sided.groupBy("bucket", "inside")
+        .agg(needed.alias("chunks"))
+        .groupBy("bucket")
+        .agg(
+            F.max(F.when(F.col("inside"), F.col("chunks"))).alias("inner"),
+            F.max(F.when(~F.col("inside"), F.col("chunks"))).alias("outer"),
+        )
+        .where("outer > 0")
+    )
+    inside, inner, outer, draw = F.col("inside"), F.col("inner"), F.col("outer"), F.hash("node")
+    chunk = F.when(inside, F.pmod(draw, inner)).otherwise(inner + F.pmod(draw, outer))
+    others = F.sequence(F.when(inside, inner).otherwise(0), inner + outer - 1)
+    rechunked = lookup(sided, settled(cuts), ["bucket"]).withColumn("chunk", chunk)
+    return _reports(rechunked, others, compare)
+
+
+def _reports(placed: DataFrame, other_chunks: Column, compare: Comparison) -> DataFrame:
+    """Send each node to the tiles in which its chunk meets the others, and compare there."""
+    tiles = placed.withColumn("other", F.explode(other_chunks)).withColumns(
+        {"across": F.least("chunk", "other"), "down": F.greatest("chunk", "other")}
+    )
+
+    def report(tile: pa.Table) -> pa.Table:
+        return _report(tile.sort_by("node"), compare)
+
+    schema = "node long, root long, links long"
+    return settled(tiles.groupBy("bucket", "across", "down").applyInArrow(report, schema))
+
+
 def _report(tile: pa.Table, compare: Comparison) -> pa.Table:
     nodes, copies, chunk = (tile[name].to_numpy() for name in ("node", "copies", "chunk"))
     across, down = (tile[name][0].as_py() for name in ("across", "down"))

@@ -6,8 +6,9 @@ from itertools import combinations
 import numpy as np
 import pytest
 from corpus_rows import by_id, edited, prose, smallest_reachable, table, texts
+from pyspark.sql import functions as F
 
-from candlewright.llm import jaccard_join, signature_tree
+from candlewright.llm import jaccard_join, linking, signature_tree
 from candlewright.llm.components import connected_components
 from candlewright.llm.text_arrays import Ragged, offsets_of
 
@@ -66,6 +67,24 @@ def test_tiny_blocks_cells_and_tiles_change_nothing(spark, monkeypatch, percent,
     assert groups(texts(spark, values), percent / 100, width) == brute_force(values, percent, width)
 
 
+def test_groups_alone_skip_the_tiles_inside_a_connected_crowd(spark, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "MAX_CHUNK_TEXTS", 20)
+    rng, tiles, reports = random.Random(4), [], linking._reports
+
+    def counted(placed, other_chunks, compare):
+        tiles.append(placed.select(F.explode(other_chunks)).count())
+        return reports(placed, other_chunks, compare)
+
+    monkeypatch.setattr(linking, "_reports", counted)
+    crowd = prose(rng, 150)
+    values = [edited(rng, crowd, 1) for _ in range(600)]
+    # Each of these links with one member of the crowd at most.
+    values += [edited(rng, text, 3) for text in values[:15]]
+    found = jaccard_join.near_duplicate_groups(texts(spark, values), count_links=False)
+    assert by_id(found, "component_id") == {i: row[1] for i, row in brute_force(values).items()}
+    assert len(tiles) == 2 and sum(tiles) < 6 * len(values)
+
+
 def test_odd_rows(spark):
     rows = [(5, "a b", 1), (5, "a b", 1), (7, "A b", 2), (None, "a b", 3), (8, None, 4), (9, "", 5)]
     documents = table(spark, "doc_id long, text string, component_id int", rows)
@@ -87,7 +106,7 @@ def test_the_traversal_prunes_unrelated_subtrees(monkeypatch):
 
 
 def test_components_of_a_long_chain_a_hub_and_odd_edges(spark):
-    chain = random.Random(3).sample(range(100), 100)
+    chain = random.Random(3).sample(range(1_000, 6_000), 5_000)
     links = [*zip(chain, chain[1:]), *((500, spoke) for spoke in range(400, 600) if spoke != 500)]
     edges = table(spark, "a long, b long", [*links, *links[:5], (700, 700), (None, 3), (701, None)])
     expected = smallest_reachable({end for link in links for end in link}, links)
