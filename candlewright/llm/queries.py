@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from candlewright.llm import (
     bpe,
     embedding_dedup,
+    fingerprints,
     html_extraction,
     jaccard_join,
     line_dedup,
@@ -41,6 +42,12 @@ URL_RULES = (
 VOCABULARY_FILE = "byte_bpe_multi_50k.tiktoken"
 
 
+def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's sketch as text, to store and to compare with later."""
+    sketched = fingerprints.with_sketch(Corpus(spark, folder).documents)
+    return sketched.select("doc_id", fingerprints.as_text("sketch").alias("fingerprint"))
+
+
 def curriculum(documents: DataFrame, size: Column) -> DataFrame:
     """Documents with their positions under the production schedules and budget."""
     schedules = mixing.alternating_schedules(documents, SCHEDULES)
@@ -77,10 +84,10 @@ def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
-    """Whether each page may be used, by the URL rules and the aliases that pages declare."""
+    """Whether each page may be used, by the URL rules and the aliases of its address."""
     pages = Corpus(spark, folder).pages
     rules = url_filter.rule_table(spark, URL_RULES)
-    links = url_filter.declared_aliases(pages)
+    links = url_filter.declared_aliases(pages).union(url_filter.implied_aliases(pages))
     return url_filter.judge_urls(pages.select("page_id", "url"), rules, links).drop("url")
 
 
@@ -165,3 +172,17 @@ def token_digests(spark: SparkSession, folder: str, tokenizer_dir: str | None =
 
 def _is_held_out() -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+
+
+REPORTS = (
+    document_fingerprints,
+    source_mix,
+    toxicity_scores,
+    near_duplicate_documents,
+    deduplicated_lines,
+    url_verdicts,
+    token_digests,
+    page_texts,
+    secret_findings,
+    near_duplicate_embeddings,
+)

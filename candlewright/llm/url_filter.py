@@ -8,6 +8,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from candlewright.functions.columns import with_evaluated_once
 from candlewright.llm.components import connected_components
 from candlewright.llm.execution import settled
 from candlewright.llm.expressions import indices, let, or_empty
@@ -17,6 +18,8 @@ ALLOW, BLOCK = "allow", "block"
 
 _URL = r"://([^/?#]*)([^?#]*)(\?[^#]*)?"
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
+_HOST_TRIMMINGS = r"^(.*@)?((www|m)\.(?=.*\.))?|\.?(:(80|443))?$"
+_TRACKING_PARAMETER = r"^(utm_[a-z]+|gclid|fbclid|msclkid)="
 # Comments and scripts are matched only to skip the tags that they quote.
 _HEAD_TAG = r"(?is)<(?:!--.*?(?:-->|\z)|script\b.*?(?:</script|\z)|((?:link|meta)\s[^<>]*)>)"
 
@@ -33,8 +36,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, links: DataFrame) -> DataFram
 
     ``rules`` (verdict, host, path) may be of any length. A rule fits its host and all subdomains
     where the path starts with its own. The longest wins, and allow wins a tie. ``links`` has two
-    columns of URLs that lead to the same page: a crawler's redirects, :func:`declared_aliases`,
-    or both. Scheme and fragment do not tell addresses apart.
+    columns of URLs that lead to the same page: a crawler's redirects, :func:`declared_aliases`
+    or :func:`implied_aliases`. Scheme and fragment do not tell addresses apart.
 
     A URL that a rule fits gets that rule's verdict, so an explicit allow outranks any alias. Any
     other is blocked if a chain of links joins it to a blocked address, crawled or not; the
@@ -43,7 +46,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, links: DataFrame) -> DataFram
     A URL that is null or lacks ``://`` has empty host and path and no aliases. Every row comes
     back, repeats included; columns named like the added ones are replaced.
     """
-    edges = links.select(*(_address(links[name]).alias(name) for name in links.columns))
+    ends = {f"end_{number}": _address(links[number]) for number in range(2)}
+    edges = with_evaluated_once(links, ends).select(*ends)
     blocked = _blocked_aliases(connected_components(edges), rules)
     rows = pages.select(F.struct("*").alias("row"), _address(F.col("url")).alias("address"))
     ruled = settled(_best_rules(rows.select("address"), rules))
@@ -78,6 +82,22 @@ def declared_aliases(pages: DataFrame) -> DataFrame:
     )
 
 
+def implied_aliases(pages: DataFrame) -> DataFrame:
+    """The (url, target) of each URL that sites commonly redirect to a plainer form of itself.
+
+    That form has no user name, default port, ``www.`` or ``m.``, dot segments, index file or
+    tracking parameters. Such variants are also the usual ways around a rule.
+    """
+    url = F.col("url")
+    host = F.regexp_replace(_host(url), _HOST_TRIMMINGS, "")
+    path = F.regexp_replace(_without_dot_segments(_path(url)), r"/index\.(html?|php)$", "/")
+    parameters = F.regexp_extract_all(_part(url, 3), F.lit(r"[?&]([^&]+)"), 1)
+    kept = F.array_join(F.filter(parameters, lambda p: ~p.rlike(_TRACKING_PARAMETER)), "&")
+    target = F.concat_ws("?", F.concat(F.lit("https://"), host, path), F.nullif(kept, F.lit("")))
+    linked = with_evaluated_once(pages.select("url"), {"target": target})
+    return linked.where(_address(url) != _address(F.col("target")))
+
+
 def _part(url: Column, group: int) -> Column:
     return F.regexp_extract(or_empty(url), _URL, group)
 

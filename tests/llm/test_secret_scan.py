@@ -72,7 +72,7 @@ def test_the_allow_list_silences_entropy_but_no_known_shape(spark):
         "JumpsOverTheLazyQuickBrownFox",
         "docs/quick-brown-fox/jumps2021/lazy_vow",
         f"sha256-{RANDOM_KEY}",
-        "31415926535897932384626433832795028841",
+        "3141592653589793208467",
         f"token={RANDOM_KEY}EXAMPLE",
     ]
     assert all(any("entropy" in s[0] for s in spans) for spans in scan(spark, harmless, allow_list=()))

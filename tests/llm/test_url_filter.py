@@ -72,6 +72,16 @@ def test_pages_declare_aliases(spark):
     assert found == [urljoin(base, target) for target in [*targets, "/moved?a&b"]]
 
 
+def test_a_disguised_address_leads_to_its_plain_form(spark):
+    plain = {
+        "http://me@WWW.a.com.:80/en/../de/index.html?utm_source=x&p=1#top": "https://a.com/de/?p=1",
+        "http://m.a.com/de/?gclid=1": "https://a.com/de/",
+    }
+    urls = [*plain, "http://m.com/de/?p=1#top", "http://a.com:8080/de/", "no address", None]
+    pages = table(spark, "url string", [[url] for url in urls])
+    assert by_id(url_filter.implied_aliases(pages), "target") == plain
+
+
 def test_odd_rows(spark):
     rows = [(None, "http://a.com/de/" + "x" * 100_000, "old", 7)] * 2
     pages = table(spark, "page_id long, url string, verdict string, address int", rows)
