@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from candlewright.llm import jaccard_join, line_dedup, mixing, queries, toxicity
 from candlewright.llm.corpus import DOCUMENT, Corpus
 from candlewright.llm.expressions import word_count
-from candlewright.sources.workspace import new_workspace
+from candlewright.sources.workspace import stored
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -58,10 +58,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the documents of a corpus folder and return the stored tokens."""
-    workspace = new_workspace(spark, "corpus")
     docs = Corpus(spark, sf_dir).documents
     for name, stage in STAGES:
-        result, path = stage(spark, docs, sf_dir), f"{workspace}/{name}"
-        result.write.parquet(path)
-        docs = spark.read.schema(result.schema).parquet(path)
+        docs = stored(stage(spark, docs, sf_dir), name)
     return docs
