@@ -16,6 +16,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from candlewright.functions.columns import with_evaluated_once
 from candlewright.llm.execution import prepare_python_workers
 from candlewright.llm.perfect_hash import PerfectHash
 from candlewright.llm.text_arrays import pieces
@@ -127,7 +128,8 @@ def encode(documents: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     def token_ids(texts: pa.Array) -> pa.Array:
         return shared.value.encode(texts)
 
-    return documents.withColumn("token_ids", token_ids("text"))
+    # Spark would otherwise encode a text again for every later use of its ids.
+    return with_evaluated_once(documents.drop("token_ids"), {"token_ids": token_ids("text")})
 
 
 def decode(documents: DataFrame, tokenizer: Tokenizer) -> DataFrame:
