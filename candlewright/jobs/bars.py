@@ -26,7 +26,7 @@ class UnloadableBarsError(ValueError):
 
 
 def _not_from_a_message(rows: DataFrame) -> DataFrame:
-    return rows.withColumns({"consumer_no": F.lit(None), "msg_offset": F.lit(None)})
+    return rows.withColumns({"turn_no": F.lit(None), "msg_offset": F.lit(None)})
 
 
 def load_bars(history: DataFrame, table: Table) -> None:

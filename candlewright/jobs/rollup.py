@@ -1,13 +1,22 @@
 """Keeping the five-minute rollup in step with the one-minute bars."""
 
+from contextlib import suppress
 from datetime import date, datetime, timedelta
+from functools import reduce
+from heapq import nlargest
+from itertools import batched, chain, pairwise
+from operator import or_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from candlewright.functions import clock
 from candlewright.operators import rollups
-from candlewright.sources.table import Table, days_of
+from candlewright.sources.table import ConcurrentWriteError, Table
+
+REFRESH_ATTEMPTS = 5
+# Beyond so many time ranges, a scan reads through the shortest gaps between them.
+MAX_SCAN_RANGES = 32
 
 
 def rebuild_rollup(bars: DataFrame, rollup: Table) -> None:
@@ -33,16 +42,41 @@ def refresh_rollup(bars: DataFrame, rollup: Table, now: datetime | None = None)
 
 
 def refresh_rollup_from_table(bars: Table, rollup: Table, now: datetime | None = None) -> None:
-    """Like :func:`refresh_rollup`, opening only the days that the range can touch."""
-    snapshot = bars.snapshot()
-    days = _days_in_reach(now) if now else snapshot.days[-2:]
-    refresh_rollup(snapshot.read(days), rollup, now)
+    """Like :func:`refresh_rollup`, opening only the days that the range can touch.
+
+    If a sink writes to the rollup meanwhile, the refresh starts over from the newer bars.
+    """
+
+    def attempt() -> None:
+        snapshot = bars.snapshot()
+        days = _days_in_reach(now) if now else snapshot.days[-2:]
+        refresh_rollup(snapshot.read(days), rollup, now)
+
+    for _ in range(REFRESH_ATTEMPTS - 1):
+        with suppress(ConcurrentWriteError):
+            return attempt()
+    return attempt()
 
 
 def refresh_buckets(bars: Table, rollup: Table, changed: DataFrame) -> None:
     """Recalculate just the buckets that the ``changed`` bars fall into, however old they are."""
-    stored = bars.read(days_of(changed, "window_start"))
-    rollup.upsert(rollups.roll_up_buckets(stored, rollups.buckets_of(changed)))
+    buckets = rollups.buckets_of(changed)
+    rollup.upsert(rollups.roll_up_buckets(_bars_around(bars, buckets), buckets))
+
+
+def _bars_around(bars: Table, buckets: DataFrame) -> DataFrame:
+    """The stored bars at the times of some buckets, as ranges that reach the Parquet scan."""
+    # The calendar bounds the number of different starts.
+    starts = sorted(start for (start,) in buckets.select("window_start").distinct().collect())
+    gaps = [pair for pair in pairwise(starts) if pair[1] - pair[0] > rollups.FIVE_MINUTES]
+    skipped = nlargest(MAX_SCAN_RANGES - 1, gaps, key=lambda pair: pair[1] - pair[0])
+    edges = [*starts[:1], *chain.from_iterable(sorted(skipped)), *starts[-1:]]
+    time, width = F.col("window_start"), F.lit(rollups.FIVE_MINUTES)
+    in_ranges = (
+        (time >= clock.literal(first)) & (time < clock.literal(last) + width)
+        for first, last in batched(edges, 2)
+    )
+    return bars.read({start.date() for start in starts}).where(reduce(or_, in_ranges, F.lit(False)))
 
 
 def _days_in_reach(now: datetime) -> set[date]:

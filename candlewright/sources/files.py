@@ -1,10 +1,12 @@
-"""Bookkeeping on whichever Hadoop file system a path names. Nothing here deletes anything.
+"""Bookkeeping on whichever Hadoop file system a path names. Nothing here replaces anything.
 
 Output becomes visible by renaming a finished, hidden file or folder, so the file system must
 rename atomically, as HDFS, ABFS and local disks do.
 """
 
+import errno
 from collections.abc import Callable
+from pathlib import Path
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -19,6 +21,9 @@ class Folder:
         self._path_type = self._apache.hadoop.fs.Path
         configuration = spark._jsparkSession.sessionState().newHadoopConf()
         self._system = self._path_type(self.path).getFileSystem(configuration)
+        location = self._system.makeQualified(self._at()).toUri()
+        self.absolute_path: str = location.getPath()
+        self._local = Path(self.absolute_path) if location.getScheme() == "file" else None
 
     def __truediv__(self, name: str) -> str:
         return f"{self.path}/{name}"
@@ -71,6 +76,14 @@ class Folder:
             stream.close()
         self.reveal(draft, name)
 
+    def touch(self, name: str) -> None:
+        """Add an empty file."""
+        if self._local:
+            # Hadoop would start two shell processes for it.
+            (self._local / name).touch()
+        else:
+            self._system.createNewFile(self._at(name))
+
     @staticmethod
     def draft_name() -> str:
         """A fresh name that Spark's readers skip."""
@@ -78,10 +91,30 @@ class Folder:
 
     def reveal(self, draft: str, name: str) -> None:
         """Give a finished draft its public name; :class:`FileExistsError` if that is taken."""
-        if self.exists(name) or not self._system.rename(self._at(draft), self._at(name)):
+        if self._local:
+            _rename_unless_taken(self._local / draft, self._local / name)
+            return
+        is_folder = self._system.isDirectory(self._at(draft))
+        renamed = not self.exists(name) and self._system.rename(self._at(draft), self._at(name))
+        # A file that loses a race is refused, but a folder is moved into the winner.
+        if not renamed or (is_folder and self.exists(f"{name}/{draft}")):
             raise FileExistsError(self / name)
 
 
+def _rename_unless_taken(draft: Path, target: Path) -> None:
+    """A local rename would silently replace a file. Making a link fails instead."""
+    if draft.is_file():
+        target.hardlink_to(draft)
+        draft.unlink()
+        return
+    try:
+        draft.rename(target)
+    except OSError as error:
+        if error.errno == errno.ENOTEMPTY:
+            raise FileExistsError(target) from error
+        raise
+
+
 class Editions:
     """Output that is replaced as a whole: ``edition-00000001``, ``edition-00000002``, ….
 

@@ -6,18 +6,18 @@ from candlewright.sources.table import Layout
 # In this order Parquet's statistics let a read skip the other hours, sectors and symbols.
 _FOR_PANELS = ("hour(window_start)", "sector", "symbol", "window_start")
 
-# The table that dashboards read. A bar that came from a message remembers which consumer applied
-# it and from which offset, so that batches may be replayed or arrive in any order.
+# The table that dashboards read. A bar that came from a message remembers in which sink's turn
+# it was applied and from which offset, so that batches may be replayed or arrive in any order.
 MINUTE_BARS = Layout(
     {
         **schemas.BAR,
         "ingested_at": "timestamp_ntz",
-        "consumer_no": "bigint",
+        "turn_no": "bigint",
         "msg_offset": "bigint",
     },
     time="window_start",
     key=schemas.BAR_KEY,
-    version=("consumer_no", "msg_offset"),
+    version=("turn_no", "msg_offset"),
     sort_by=_FOR_PANELS,
 )
 
@@ -25,6 +25,44 @@ FIVE_MINUTE_BARS = Layout(
     schemas.ROLLUP_BAR, time="window_start", key=schemas.BAR_KEY, sort_by=_FOR_PANELS
 )
 
+# Per closed day of the bar table and symbol: its bars, and the ``folder`` they were counted in.
+SYMBOL_DAYS = Layout(
+    {"symbol": "string", "bars": "bigint", "last_bar": "timestamp_ntz", "folder": "string"},
+    time="last_bar",
+)
+
+DASHBOARD_POLLS = Layout(
+    {
+        "polled_at": "timestamp_ntz",
+        "last_offset": "bigint",
+        "total_records": "bigint",
+        "active_symbols": "bigint",
+        "last_update": "timestamp_ntz",
+        "candles": "bigint",
+        "last_close": "double",
+        "top_symbol": "string",
+        "top_turnover": "double",
+        "top_sector": "string",
+        "top_avg_vwap": "double",
+    },
+    time="polled_at",
+    key=("polled_at",),
+)
+
+PUBLISH_PROGRESS = Layout(
+    {
+        "file_name": "string",
+        "messages_sent": "bigint",
+        "finished": "boolean",
+        "total_rows": "bigint",
+        "percent_done": "double",
+        "failed_lines": "bigint",
+        "elapsed_seconds": "double",
+        "messages_per_second": "double",
+    },
+    key=("file_name", "messages_sent", "finished"),
+)
+
 # Bars as they were computed, nulls and all: a stream's output, or a backfill's rejects.
 UNCHECKED_BARS = Layout(
     schemas.BAR, time="window_start", key=schemas.BAR_KEY, sort_by=schemas.BAR_KEY

@@ -46,6 +46,21 @@ class Store:
         """The rollup of :attr:`minute_bars`."""
         return self.table("five_minute_bars", layouts.FIVE_MINUTE_BARS)
 
+    @property
+    def symbol_days(self) -> Table:
+        """What the health and symbol panels need of the closed days of :attr:`minute_bars`."""
+        return self.table("symbol_days", layouts.SYMBOL_DAYS)
+
+    @property
+    def dashboard_polls(self) -> Table:
+        """What each poll of the dashboard showed."""
+        return self.table("dashboard_polls", layouts.DASHBOARD_POLLS)
+
+    @property
+    def publish_progress(self) -> Table:
+        """How far and how fast each tape file has been published."""
+        return self.table("publish_progress", layouts.PUBLISH_PROGRESS)
+
     @property
     def tape(self) -> Table:
         """The stored tape that deliveries are merged into."""

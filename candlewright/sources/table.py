@@ -6,8 +6,8 @@ half way. So every write goes to fresh folders, and counts once a small commit f
     data/write=0000000003-new-1f0c…/chunk=2021-04-01/day=2021-04-06/part-….parquet
     commits/0000000003.json
 
-A day is usually one folder and is read as it is. An upsert adds a folder to the days it touches,
-which costs only the size of the batch, and reading such a day keeps the newest row of each key.
+An upsert adds a folder to the newest day, which costs only the size of the batch, and reading
+that day keeps the newest row of each key. Every earlier day is one folder and is read as it is.
 """
 
 import json
@@ -28,10 +28,8 @@ from candlewright.sources.files import Folder
 CHUNK_DAYS = 7
 MAX_FILES_PER_TASK = 8
 
-# So many upserts into a day are merged with one another. The whole day is rewritten only once it
-# has too many folders even so, which at the live pace takes hours.
-UPSERTS_PER_MERGE = 16
-MAX_FOLDERS_PER_DAY = 64
+# The open day is merged once it has more folders; at the live pace, about every five minutes.
+MAX_FOLDERS_PER_DAY = 32
 
 _FOLDER_COLUMNS = {"write": "string", "chunk": "date", "day": "date"}
 _NO_DAY = "__HIVE_DEFAULT_PARTITION__"
@@ -101,7 +99,7 @@ class Snapshot:
 
 
 class Table:
-    """A table at a path. Several jobs may write to it at once if they change different days."""
+    """A table at a path. Upserts may run side by side; a rewrite of days yields to them."""
 
     def __init__(self, spark: SparkSession, path: str, layout: Layout):
         self.spark = spark
@@ -151,25 +149,27 @@ class Table:
         ``gather`` shuffles each day's rows together; only :func:`is_scattered` rows need that.
         """
         base = base or self.snapshot()
-        self._commit(base, {day: [] for day in days} | self._write(rows, base, gather))
+        self._commit(self._write(rows, gather), replacing=base, emptied=days)
 
     def upsert(self, rows: DataFrame) -> None:
         """Insert or replace rows by key. Unless the layout has a version, keys must not repeat."""
         if self.layout.version:
             rows = last_per_key(rows, self.layout.key, self.layout.version)
-        base = self.snapshot()
-        written = self._write(rows, base)
-        changes = {day: base.folders.get(day, []) + new for day, new in written.items()}
-        self._commit(base, changes)
+        self._commit(self._write(rows))
         grown = self.snapshot()
-        due = {day: _due_for_merging(grown.folders.get(day, [])) for day in changes}
-        self._merge(grown, due, label="merged")
+        allowed = dict.fromkeys([None, *grown.days[-1:]], MAX_FOLDERS_PER_DAY)
+        due = [day for day, folders in grown.folders.items() if len(folders) > allowed.get(day, 1)]
+        if due:
+            # The writer that got in between merges these days itself.
+            with suppress(ConcurrentWriteError):
+                self._commit(self._write(grown.read(due)), replacing=grown)
 
     def compact(self, days: Iterable[Day]) -> list[Day]:
         """Rewrite days into few, strongly compressed files; return those that needed it."""
         base = self.snapshot()
         due = [day for day in days if not all("-compact-" in f for f in base.folders.get(day, []))]
-        self._merge(base, {day: base.folders[day] for day in due}, label="compact")
+        if due:
+            self._commit(self._write(base.read(due), label="compact"), replacing=base)
         return due
 
     def superseded_folders(self) -> list[str]:
@@ -186,17 +186,8 @@ class Table:
             if folder not in in_use and folder < max(current.folders.get(day, [""]))
         ]
 
-    def _merge(self, base: Snapshot, newest: Mapping[Day, list[str]], label: str) -> None:
-        """Replace the given newest folders of each day with a single one."""
-        if any(newest.values()):
-            merged = self._write(replace(base, folders=newest).read(), base, label=label)
-            older = {day: base.folders[day][: -len(newest[day])] for day in merged}
-            self._commit(base, {day: older[day] + merged[day] for day in merged})
-
-    def _write(
-        self, rows: DataFrame, base: Snapshot, gather: bool = True, label: str = "new"
-    ) -> dict[Day, list[str]]:
-        """Write rows to folders that no commit lists yet."""
+    def _write(self, rows: DataFrame, gather: bool = True, label: str = "new") -> str:
+        """Write rows to a draft folder, and return its name."""
         layout = self.layout
         day = clock.day(layout.time or F.lit(None))
         filed = rows.select(
@@ -208,22 +199,30 @@ class Table:
             # Rebalancing puts a small day into one file and splits a large one over many tasks.
             filed = filed.hint("rebalance", "day")
         codec = "zstd" if label == "compact" else "snappy"
-        write = f"data/write={base.number + 1:010d}-{label}-{uuid4().hex}"
+        name = f"{label}-{uuid4().hex}"
         filed.sortWithinPartitions("chunk", "day", *map(F.expr, layout.sort_by)).write.parquet(
-            self.folder / write, partitionBy=["chunk", "day"], compression=codec
+            self.folder / f"data/_{name}", partitionBy=["chunk", "day"], compression=codec
         )
-        return _by_day(self.folder.glob(f"{write}/chunk=*/day=*"))
+        return name
 
-    def _commit(self, base: Snapshot, changes: Mapping[Day, list[str]]) -> None:
-        while changes:
+    def _commit(
+        self, name: str, replacing: Snapshot | None = None, emptied: Iterable[Day] = ()
+    ) -> None:
+        """Add a draft to its days, or put it in place of what a snapshot has for them."""
+        write, cleared = f"data/_{name}", {day: [] for day in emptied}
+        while True:
             current = self.snapshot()
-            if current.days_changed_since(base) & set(changes):
-                raise ConcurrentWriteError(f"{self.folder.path} changed after commit {base.number}")
-            try:
-                self._write_commit(current.number + 1, {**current.folders, **changes})
+            # Folders carry the number of their commit, so their names sort by age.
+            draft, write = write, f"data/write={current.number + 1:010d}-{name}"
+            self.folder.reveal(draft, write)
+            days = cleared | _by_day(self.folder.glob(f"{write}/chunk=*/day=*"))
+            if replacing is None:
+                days = {day: current.folders.get(day, []) + new for day, new in days.items()}
+            elif current.days_changed_since(replacing) & set(days):
+                raise ConcurrentWriteError(f"{self.folder.path} changed meanwhile")
+            with suppress(FileExistsError):
+                self._write_commit(current.number + 1, {**current.folders, **days})
                 return
-            except FileExistsError:
-                continue
 
     def _newest_commit(self) -> int | None:
         """List the commits once; after that a long-running writer only looks for newer ones."""

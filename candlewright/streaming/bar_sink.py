@@ -3,6 +3,7 @@
 import json
 import logging
 import time
+from contextlib import suppress
 from dataclasses import dataclass
 from functools import partial
 
@@ -33,9 +34,10 @@ class ForeignCheckpointError(ValueError):
 class BarSink:
     """Upserts valid bar messages into the bar table and sets the others aside.
 
-    Per symbol and minute the greatest offset wins, in whatever order batches come. With a
-    ``rollup``, the five-minute buckets that a batch touched are recalculated as part of that
-    batch. The counters cover this run.
+    Per symbol and minute the last write wins. Offsets compare only within a topic, so sinks that
+    share a table take numbered *turns*: a later turn wins, and within a turn the greatest offset,
+    in whatever order batches come. With a ``rollup``, the five-minute buckets that a batch touched
+    are recalculated as part of that batch. The counters cover this run.
     """
 
     table: Table
@@ -52,7 +54,7 @@ class BarSink:
         decoded = bar_messages.decode_messages(source.stream(pace.batch_size))
         # Only the quarantine needs the original bytes, so the cached batch does without the rest.
         slim = decoded.withColumn("msg_value", F.when(~F.col("valid"), F.col("msg_value")))
-        apply = partial(self._apply, self._consumer_no(source, checkpoint), time.monotonic())
+        apply = partial(self._apply, _checkpoint_for(source, checkpoint), time.monotonic())
         return runner.start_batches(slim, apply, "bar-sink", checkpoint, pace)
 
     def summary(self) -> str:
@@ -60,28 +62,34 @@ class BarSink:
         rate = f"{self.rows_per_second:.0f} rows/s"
         return f"upserted {self.upserted} bar messages ({rate}), rejected {self.rejected}"
 
-    def _consumer_no(self, source: Topic, checkpoint: str) -> int:
-        """Offsets compare only within a topic, so a new checkpoint outranks all earlier writes."""
-        folder = Folder(self.table.spark, checkpoint)
-        if not folder.exists(_CONSUMER_FILE):
-            new = {"number": self.table.snapshot().number, "topic": source.address}
-            folder.write_text(_CONSUMER_FILE, json.dumps(new))
-        consumer = json.loads(folder.read_text(_CONSUMER_FILE))
-        if consumer["topic"] != source.address:
-            raise ForeignCheckpointError(f"{checkpoint} is for {consumer['topic']}; name a new one")
-        return consumer["number"]
-
-    def _apply(self, consumer_no: int, started: float, batch: runner.Batch) -> None:
-        valid = batch.rows.where("valid")
-        writes = [partial(self._store, valid, consumer_no), partial(self._set_aside, batch.rows)]
+    def _turn_no(self, checkpoint: Folder, batch: runner.Batch) -> int:
+        """The turn in which a batch was first applied. A replay must not outrank later writes."""
+        note = f"applied/{batch.token}"
+        if not checkpoint.exists(note):
+            checkpoint.write_text(note, str(self._take_turn(checkpoint.absolute_path)))
+        return int(checkpoint.read_text(note))
+
+    def _take_turn(self, consumer: str) -> int:
+        """Go on with the latest turn if it is this consumer's, and otherwise begin the next."""
+        folder = self.table.folder
+        while True:
+            latest = folder.last_name("turns/[0-9]*")
+            if latest and folder.read_text(f"turns/{latest}") == consumer:
+                return int(latest)
+            with suppress(FileExistsError):
+                folder.write_text(f"turns/{int(latest or 0) + 1:010d}", consumer)
+
+    def _apply(self, checkpoint: Folder, started: float, batch: runner.Batch) -> None:
+        valid, turn_no = batch.rows.where("valid"), self._turn_no(checkpoint, batch)
+        writes = [partial(self._store, valid, turn_no), partial(self._set_aside, batch.rows)]
         accepted, *_ = concurrently(valid.sparkSession, [valid.count, *writes])
         self.upserted += accepted
         self.rejected += batch.size - accepted
         self.rows_per_second = self.upserted / (time.monotonic() - started)
         log.info(self.summary())
 
-    def _store(self, valid: DataFrame, consumer_no: int) -> None:
-        stamps = {"ingested_at": clock.now(), "consumer_no": F.lit(consumer_no)}
+    def _store(self, valid: DataFrame, turn_no: int) -> None:
+        stamps = {"ingested_at": clock.now(), "turn_no": F.lit(turn_no)}
         self.table.upsert(valid.withColumns(stamps))
         if self.rollup:
             refresh_buckets(self.table, self.rollup, valid)
@@ -91,10 +99,20 @@ class BarSink:
             self.quarantine.upsert(bar_messages.refused_messages(decoded))
 
 
+def _checkpoint_for(source: Topic, checkpoint: str) -> Folder:
+    folder = Folder(source.spark, checkpoint)
+    if not folder.exists(_CONSUMER_FILE):
+        folder.write_text(_CONSUMER_FILE, json.dumps({"topic": source.address}))
+    topic = json.loads(folder.read_text(_CONSUMER_FILE))["topic"]
+    if topic != source.address:
+        raise ForeignCheckpointError(f"{checkpoint} is for {topic}; name a new one")
+    return folder
+
+
 def with_origin(before: Snapshot, after: Snapshot) -> DataFrame:
     """The bars of ``after``, each marked as kept, updated or inserted since ``before``."""
     touched = after.days_changed_since(before)
-    stamp = F.struct("consumer_no", "msg_offset")
+    stamp = F.struct("turn_no", "msg_offset")
     earlier = before.read(touched).select(*schemas.BAR_KEY, stamp.alias("earlier"))
     origin = (
         F.when(F.col("earlier").isNull(), "inserted")

@@ -1,5 +1,6 @@
 from dataclasses import replace
 from datetime import date
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -8,6 +9,7 @@ from comparing import plan_of, rows_of
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from candlewright.session import concurrently
 from candlewright.sources import table as tables
 from candlewright.sources.table import ConcurrentWriteError, Layout, Table
 
@@ -76,14 +78,40 @@ def test_writers_conflict_only_on_the_same_day(table, rows):
 
 
 def test_a_day_with_many_upserts_is_merged(table, rows, monkeypatch):
-    monkeypatch.setattr(tables, "UPSERTS_PER_MERGE", 2)
-    monkeypatch.setattr(tables, "MAX_FOLDERS_PER_DAY", 4)
-    for value, folders in enumerate([1, 2, 2, 3, 3, 4, 1, 2]):
+    monkeypatch.setattr(tables, "MAX_FOLDERS_PER_DAY", 3)
+    for value, folders in enumerate([1, 2, 3, 1, 2]):
         table.upsert(rows(("a", MONDAY, value), (str(value), MONDAY, 10)))
         assert len(table.snapshot().folders[MONDAY]) == folders
         assert _values(table) == [value] + [10] * (value + 1)
 
 
+def test_a_closed_day_is_read_without_a_shuffle(table, rows):
+    for day, value in [(MONDAY, 1), (MONDAY, 2), (TUESDAY, 3), (TUESDAY, 4), (MONDAY, 5)]:
+        table.upsert(rows(("a", day, value)))
+        assert ("Window" in plan_of(table.read([MONDAY]))) == (value == 2)
+    assert _values(table) == [4, 5]
+
+
+def test_simultaneous_upserts_into_one_day_all_land(spark, table, rows):
+    table.upsert(rows(("later", TUESDAY, 9)))
+    writers = [Table(spark, table.folder.path, LAYOUT) for _ in range(6)]
+    concurrently(spark, [partial(w.upsert, rows((str(n), MONDAY, n))) for n, w in enumerate(writers)])
+    assert _values(table) == [0, 1, 2, 3, 4, 5, 9]
+
+
+def test_an_upsert_that_is_overtaken_still_counts_as_the_last_write(spark, table, rows):
+    other, write_commit = Table(spark, table.folder.path, LAYOUT), table._write_commit
+
+    def overtaken(number, folders):
+        for value in (1, 2, 3) if number == 1 else ():
+            other.overwrite(rows(("a", MONDAY, value), ("b", MONDAY, value)))
+        write_commit(number, folders)
+
+    table._write_commit = overtaken
+    table.upsert(rows(("a", MONDAY, 9)))
+    assert _values(table) == [3, 9]
+
+
 def test_compaction_happens_once_and_deletes_nothing(table, rows):
     table.upsert(rows(("a", MONDAY, 1), ("a", TUESDAY, 2)))
     table.upsert(rows(("a", MONDAY, 3)))
@@ -93,7 +121,7 @@ def test_compaction_happens_once_and_deletes_nothing(table, rows):
     assert _values(table) == [2, 3]
     assert table.read([TUESDAY]).inputFiles() == hot_files
     assert [".zstd." in name for name in table.read([MONDAY]).inputFiles()] == [True]
-    assert [Path(folder).is_dir() for folder in table.superseded_folders()] == [True, True]
+    assert [Path(folder).is_dir() for folder in table.superseded_folders()] == [True] * 3
 
 
 def test_chunks_begin_on_thursdays_and_a_day_filter_prunes(table, rows):
