@@ -10,7 +10,6 @@ can stop, fail or be run alone, and picks up where it left off.
 
 from collections.abc import Callable, Sequence
 from contextlib import ExitStack
-from dataclasses import replace
 from functools import partial
 from threading import Event
 
@@ -43,28 +42,25 @@ def tape_stages(
     """The stages from tape files to the bar table. Both topics default to the store's."""
     ticks = ticks or store.topic("ticks")
     publisher = TapePublisher(ticks, store.rejected_lines)
-    build_bars, store_bars = feed_stages(ticks, store, bars)
-
-    def build_bars_from_whole_files(pace: runner.Pace) -> StreamingQuery:
-        # A file is published symbol by symbol. After a part of it, the rest would seem late.
-        return build_bars(replace(pace, batch_size=None))
-
     publish = partial(publisher.start, tape, store.checkpoint("publish-tape"))
-    return [publish, build_bars_from_whole_files, store_bars]
+    return [publish, *feed_stages(ticks, store, bars)]
 
 
 def run_stages(
-    stages: Sequence[Stage], pace: runner.Pace = runner.BACKLOG, stop: Event | None = None
+    stages: Sequence[Stage],
+    pace: runner.Pace = runner.BACKLOG,
+    stop: Event | None = None,
+    on_poll: Callable[[StreamingQuery], None] = lambda query: None,
 ) -> None:
     """Work off a backlog stage by stage or, at a live pace, run all stages until stopped."""
     if pace.interval is None:
         for start in stages:
             if not (stop and stop.is_set()):
-                runner.wait(start(pace), stop=stop)
+                runner.wait(start(pace), on_poll=on_poll, stop=stop)
         return
     with ExitStack() as on_exit:
         queries = []
         for start in stages:
             queries.append(start(pace))
             on_exit.callback(queries[-1].stop)
-        runner.wait(*queries, stop=stop)
+        runner.wait(*queries, on_poll=on_poll, stop=stop)

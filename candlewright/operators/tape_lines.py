@@ -14,10 +14,10 @@ from candlewright.functions.columns import (
     with_evaluated_once,
 )
 from candlewright.operators import ordering
-from candlewright.operators.joins import lookup
 from candlewright.sources.workspace import checkpointed
 
 HEADER_START = "contract_no,"
+NO_RECORD = "no_record"
 REPLAY_SPEED = 100
 
 _READERS = {
@@ -27,13 +27,17 @@ _READERS = {
 }
 
 
+def _is_record() -> Column:
+    """False for empty lines and headers."""
+    return (F.col("line_text") != "") & ~F.col("line_text").startswith(HEADER_START)
+
+
 def _with_text_fields(lines: DataFrame) -> DataFrame:
-    """Skip empty lines and headers, and add ``fields``: null unless there are exactly nine."""
+    """Add ``fields``: null unless there are exactly nine."""
     text = F.col("line_text")
     well_formed = csv_fields.has_field_count(text, len(schemas.WIRE_TRADE))
     fields = F.when(well_formed, csv_fields.text_fields(text, schemas.WIRE_TRADE))
-    records = lines.where((text != "") & ~text.startswith(HEADER_START))
-    return with_evaluated_once(records, {"fields": fields})
+    return with_evaluated_once(lines, {"fields": fields})
 
 
 def _text(name: str) -> Column:
@@ -46,6 +50,11 @@ def check_lines(lines: DataFrame) -> DataFrame:
     The time stays text here. A trade with an unreadable time is still published, and it is the
     bar stream that sets it aside.
     """
+    return check_all_lines(lines.where(_is_record()))
+
+
+def check_all_lines(lines: DataFrame) -> DataFrame:
+    """Like :func:`check_lines`, keeping empty lines and headers under the reason ``no_record``."""
     typed = with_evaluated_once(
         _with_text_fields(lines),
         {name: _READERS[kind](_text(name)) for name, kind in schemas.WIRE_TRADE.items()},
@@ -56,6 +65,7 @@ def check_lines(lines: DataFrame) -> DataFrame:
 
     reason = first_label(
         [
+            (NO_RECORD, ~_is_record()),
             ("field_count", F.col("fields").isNull()),
             ("no_symbol", F.col("symbol").isNull()),
             ("bad_integer", ~all_present("buyer", "seller", "quantity")),
@@ -72,7 +82,7 @@ def sound_lines(checked: DataFrame) -> DataFrame:
 
 def rejected_lines(checked: DataFrame) -> DataFrame:
     """The lines that failed :func:`check_lines`, with their reason and unchanged text."""
-    return checked.where(F.col("reason").isNotNull()).select(
+    return checked.where(F.col("reason") != NO_RECORD).select(
         "file_name", "line_no", "reason", "line_text"
     )
 
@@ -106,7 +116,7 @@ def replay_schedule(
     """
     time = clock.parse_trade_time(_text("trade_time"), fraction_digits=(1, 6))
     timed = checkpointed(
-        _with_text_fields(lines)
+        _with_text_fields(lines.where(_is_record()))
         .where(F.col("fields").isNotNull())
         .select(
             "file_name",
@@ -135,31 +145,49 @@ def replay_load(
     interval: timedelta = market.BATCH_INTERVAL,
     capacity: int = market.BATCH_MESSAGES,
 ) -> DataFrame:
-    """What a :func:`replay_schedule` asks of a consumer, for each batch in which lines fall due.
+    """What a :func:`replay_schedule` asks of a consumer, for every batch until all is taken.
 
     The consumer takes at most ``capacity`` messages every ``interval``, and ``backlog`` is what it
     leaves waiting. That is how far arrivals minus capacity, summed from the start, stand above
     their lowest earlier level, so running totals give it without stepping through the batches.
     """
     batch_no, lines = F.col("batch_no"), F.col("lines")
-    batches = checkpointed(
+    due = checkpointed(
         schedule.withColumn("batch_no", F.floor(F.col("due_seconds") / interval.total_seconds()))
         .groupBy("file_name", "batch_no")
         .agg(F.count("*").alias("lines"))
-        .withColumn(ordering.SLICE, F.floor(batch_no / ordering.MAX_ROWS_IN_TASK))
     )
-    totals = batches.groupBy("file_name").agg(F.sum(lines).alias("file_lines"))
+    files = due.groupBy("file_name").agg(
+        F.sum(lines).alias("file_lines"), F.max(batch_no).alias("last_batch")
+    )
+    batches = checkpointed(_all_batches(files).join(due, ["file_name", "batch_no"], "left").fillna(0))
     in_file = (["file_name"], ["batch_no"])
     summed = ordering.with_total_before(batches, *in_file, "lines", "earlier").withColumn(
         "spare", batch_no * capacity - F.col("earlier")
     )
     compared = ordering.with_greatest_before(summed, *in_file, "spare", "most_spare")
     waiting = F.greatest("most_spare", "spare") - F.col("spare")
-    return lookup(compared, totals, ["file_name"]).select(
+    backlog = F.greatest(waiting + lines - capacity, F.lit(0))
+    # After the last line is due, further batches work off what is left.
+    draining = F.when(batch_no == F.col("last_batch"), F.ceil(backlog / capacity)).otherwise(0)
+    later = F.col("later")
+    arriving = F.when(later == 0, lines).otherwise(0)
+    return compared.withColumn("later", F.explode(F.sequence(F.lit(0), draining))).select(
         "file_name",
-        "batch_no",
-        "lines",
-        (lines / interval.total_seconds()).alias("messages_per_second"),
+        (batch_no + later).alias("batch_no"),
+        arriving.alias("lines"),
+        (arriving / interval.total_seconds()).alias("messages_per_second"),
         (100 * (F.col("earlier") + lines) / F.col("file_lines")).alias("percent_done"),
-        F.greatest(waiting + lines - capacity, F.lit(0)).alias("backlog"),
+        F.greatest(backlog - later * capacity, F.lit(0)).alias("backlog"),
+    )
+
+
+def _all_batches(files: DataFrame) -> DataFrame:
+    """Each ``batch_no`` up to a file's ``last_batch``, a slice at a time."""
+    size, last = ordering.MAX_ROWS_IN_TASK, F.col("last_batch")
+    first = F.col(ordering.SLICE) * size
+    return (
+        files.withColumn(ordering.SLICE, F.explode(F.sequence(F.lit(0), F.floor(last / size))))
+        .repartition("file_name", ordering.SLICE)
+        .withColumn("batch_no", F.explode(F.sequence(first, F.least(first + size - 1, last))))
     )

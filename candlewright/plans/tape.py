@@ -42,6 +42,19 @@ def tape_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def publish_progress_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the tape files, and return how far and how fast each one got.
+
+    There is a row for every 50,000 messages of a file and a closing one with its failed lines.
+    Seconds run from the start of publishing until the delivery that reached the count.
+    """
+    store = Store.scratch(spark, "publish-progress")
+    files = MarketData(spark, data_dir).tape_files
+    publisher = TapePublisher(store.topic("ticks"), store.rejected_lines, store.publish_progress)
+    runner.wait(publisher.start(files, store.checkpoint("publish")))
+    return store.publish_progress.read()
+
+
 def tape_line_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tape lines that fail the type check, and why.
 
@@ -65,21 +78,25 @@ def tape_files_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     return tape.read()
 
 
-def replay_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
-    """When each tape line is due in a replay at a hundred times real speed.
+def replay_schedule(
+    spark: SparkSession, data_dir: str, speed: float = tape_lines.REPLAY_SPEED
+) -> DataFrame:
+    """When each tape line is due in a replay, by default at a hundred times real speed.
 
     A load test can pace itself by this. Each file is a replay of its own, and a line whose time is
     unreadable or goes backwards does not wait.
     """
-    return tape_lines.replay_schedule(MarketData(spark, data_dir).tape_files.read())
+    return tape_lines.replay_schedule(MarketData(spark, data_dir).tape_files.read(), speed)
 
 
-def replay_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def replay_load(
+    spark: SparkSession, data_dir: str, speed: float = tape_lines.REPLAY_SPEED
+) -> DataFrame:
     """A replay's message rate and progress, and the backlog of a consumer at the live pace.
 
     It shows ahead of a replay whether the bar stream will keep up.
     """
-    return tape_lines.replay_load(replay_schedule(spark, data_dir))
+    return tape_lines.replay_load(replay_schedule(spark, data_dir, speed))
 
 
 def tape_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,15 +19,17 @@ class TapeSource:
     """Delivered tape files, seen as numbered lines so that a bad line can be pointed at.
 
     The path is a CSV file, a folder of them, or a ``.parquet`` dataset that already holds
-    ``file_name``, ``line_no`` and ``line_text``.
+    ``file_name``, ``line_no`` and ``line_text``. In a folder, a file's name is its path from there.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = str(path).rstrip("/")
         self._is_numbered = self.path.endswith(".parquet")
-        if not Folder(spark, self.path).exists():
+        source = Folder(spark, self.path)
+        if not source.exists():
             raise FileNotFoundError(f"tape source not found: {path}")
+        self._depth = source.absolute_path.count("/") - source.is_file()
 
     def read(self) -> DataFrame:
         """All lines."""
@@ -51,8 +53,12 @@ class TapeSource:
     def _load(self, reader, path: str) -> DataFrame:
         if self._is_numbered:
             return reader.schema(schemas.ddl(schemas.TAPE_LINE)).parquet(path)
-        return reader.text(path).select(
-            "_metadata.file_name", "_metadata.file_block_start", F.col("value").alias("line_text")
+        up_to_source = rf"^[^/]*(//[^/]*)?(/[^/]+){{{self._depth}}}/"
+        escaped = F.regexp_replace("_metadata.file_path", up_to_source, "")
+        return reader.text(path, recursiveFileLookup=True).select(
+            F.url_decode(F.replace(escaped, F.lit("+"), F.lit("%2B"))).alias("file_name"),
+            "_metadata.file_block_start",
+            F.col("value").alias("line_text"),
         )
 
 

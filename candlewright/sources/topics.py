@@ -4,6 +4,7 @@ Both kinds deliver the columns of :data:`candlewright.schemas.MESSAGE`, so no jo
 which one it was given.
 """
 
+import json
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 from candlewright import schemas
 from candlewright.functions import clock
 from candlewright.sources.files import Folder, stream_path
+from candlewright.sources.workspace import checkpointed
 
 KAFKA_SCHEME = "kafka://"
 
@@ -33,10 +35,21 @@ KAFKA_PRODUCER_OPTIONS = {
     "kafka.batch.size": "65536",
 }
 
+# How many tasks can write a delivery to a new folder topic. It defaults to the session's cores.
+DELIVERY_FILES_SETTING = "spark.candlewright.topic.filesPerDelivery"
+MAX_DEFAULT_DELIVERY_FILES = 64
+
+_DELIVERY_FILES = "_files_per_delivery"
+_DELIVERY_NUMBER = "[0-9]" * 10
+_NEXT_OFFSETS = "_next_offsets.json"
+
 
 class KafkaTopic:
     """A Kafka topic. Needs Spark's Kafka connector on the class path."""
 
+    # Consumers see each message as it is sent, and may stop anywhere.
+    delivers_whole = False
+
     def __init__(self, spark: SparkSession, servers: str, name: str):
         self.spark = spark
         self.servers = servers
@@ -72,7 +85,7 @@ class KafkaTopic:
         """Place rows so that each key's messages will be published in order.
 
         Kafka keeps an order only among the sends of one producer, so each key is sent by one task.
-        Bars do not depend on that order; it is for other consumers of the topic.
+        Pass the rows of one wave at a time, which bounds that task.
         """
         return rows.repartition(key).sortWithinPartitions(*order)
 
@@ -97,10 +110,15 @@ def from_kafka_records(records: DataFrame) -> DataFrame:
 class FolderTopic:
     """A recorded topic, or a folder that one producer at a time adds deliveries to.
 
-    A delivery is a sub-folder ``<next offset>-<token>`` that appears all at once. Offsets rise
-    from one delivery to the next, with gaps.
+    A delivery is a sub-folder ``<number>-<token>`` that appears all at once. Each partition's
+    offsets run on from one delivery to the next without gaps.
+
+    Spark's file stream can count only files. So that its batches still end on whole deliveries,
+    all deliveries of a topic have the same number of files, empty ones making up the difference.
     """
 
+    delivers_whole = True
+
     def __init__(self, spark: SparkSession, path: str, partitions: int = 3):
         self.spark = spark
         self.partitions = partitions
@@ -110,18 +128,28 @@ class FolderTopic:
 
     def create(self) -> None:
         """Make the folder, so that consumers can start before the first delivery."""
-        self._folder.create()
+        if not self._folder.exists(_DELIVERY_FILES):
+            cores = min(self.spark.sparkContext.defaultParallelism, MAX_DEFAULT_DELIVERY_FILES)
+            files = self.spark.conf.get(DELIVERY_FILES_SETTING, str(cores))
+            self._folder.write_text(_DELIVERY_FILES, files)
 
     def read(self, further_columns: schemas.Schema | None = None) -> DataFrame:
         """All messages that the topic holds now; on request with columns stored beside them."""
         return self._load(self.spark.read, self._folder.path, further_columns)
 
     def stream(self, batch_size: int | None = None) -> DataFrame:
-        """All messages from the oldest on, at most ``batch_size`` files in a batch."""
-        reader = self.spark.readStream
+        """All messages from the oldest on, at most ``batch_size`` whole deliveries in a batch.
+
+        In a recording, each file counts as a delivery.
+        """
+        reader, path = self.spark.readStream, stream_path(self.spark, self._folder.path)
         if batch_size:
-            reader = reader.option("maxFilesPerTrigger", batch_size)
-        return self._load(reader, stream_path(self.spark, self._folder.path))
+            if not self._folder.is_file() and not self._folder.last_name("*"):
+                self.create()
+            files = min(batch_size * self._files_per_delivery(), 2**31 - 1)
+            # What is left of a cached listing could end inside a delivery.
+            reader = reader.options(maxFilesPerTrigger=files, maxCachedFiles=0)
+        return self._load(reader, path)
 
     @staticmethod
     def arrange(rows: DataFrame, key: str, *order: str) -> DataFrame:
@@ -136,30 +164,71 @@ class FolderTopic:
 
         A token is delivered only once.
         """
-        if token and self._folder.glob(f"[0-9]*-{token}"):
+        self.create()
+        if self._has_delivered(token):
             return
-        stamped = messages.select(
+        placed = self._placed(messages)
+        # One row per file and partition; the settings of the topic bound both.
+        runs = placed.groupBy("_run", "partition_no").agg(F.min("_place"), F.count("*"))
+        offsets, shifts = self._next_offsets(), [0] * (self._files_per_delivery() * self.partitions)
+        for run, partition_no, first_place, count in sorted(runs.collect()):
+            shifts[run] = offsets.get(partition_no, 0) - first_place
+            offsets[partition_no] = offsets.get(partition_no, 0) + count
+        shift = F.from_json(F.lit(json.dumps(shifts)), "array<bigint>")[F.col("_run")]
+        stamped = placed.select(
             F.lit(self.name).alias("topic"),
-            F.pmod(F.xxhash64("msg_key"), F.lit(self.partitions)).alias("partition_no"),
-            (F.monotonically_increasing_id() + self._next_offset()).alias("msg_offset"),
+            "partition_no",
+            (F.col("_place") + shift).alias("msg_offset"),
             clock.now().alias("sent_at"),
             F.col("msg_key").cast("binary"),
             F.col("msg_value").cast("binary"),
             *(name for name in messages.columns if name not in schemas.MESSAGE),
         )
-        self.deliver(stamped, token)
+        self._add_delivery(stamped, offsets, token)
 
     def deliver(self, messages: DataFrame, token: str = "") -> None:
         """Add messages that already have their offsets and arrival times, as one delivery."""
+        self.create()
+        if self._has_delivered(token):
+            return
+        ends = messages.groupBy("partition_no").agg(F.max("msg_offset") + 1).collect()
+        offsets = dict(sorted([*self._next_offsets().items(), *map(tuple, ends)]))
+        self._add_delivery(messages.coalesce(self._files_per_delivery()), offsets, token)
+
+    def _placed(self, messages: DataFrame) -> DataFrame:
+        """Deal messages, in order, into files; a ``_run`` is a file's share of a partition."""
+        partition_no = F.pmod(F.xxhash64("msg_key"), F.lit(self.partitions))
+        position, files = F.monotonically_increasing_id(), self._files_per_delivery()
+        rows = checkpointed(messages.withColumns({"partition_no": partition_no, "_at": position}))
+        if rows.rdd.getNumPartitions() > files:
+            rows = checkpointed(rows.repartitionByRange(files, "_at"))
+        run = F.spark_partition_id() * self.partitions + F.col("partition_no")
+        in_runs = rows.sortWithinPartitions("partition_no", "_at")
+        return in_runs.withColumns({"_run": run.cast("int"), "_place": position})
+
+    def _add_delivery(self, messages: DataFrame, offsets: dict[int, int], token: str) -> None:
         draft = self._folder.draft_name()
-        messages.write.parquet(self._folder / f"{draft}/messages")
-        written = self._load(self.spark.read, self._folder / f"{draft}/messages")
-        end = written.agg(F.max("msg_offset") + 1).first()[0] or 0
-        self._folder.reveal(draft, f"{end:019d}-{token or uuid4().hex}")
-
-    def _next_offset(self) -> int:
-        last_delivery = self._folder.last_name("[0-9]*-*") or "0"
-        return int(last_delivery.partition("-")[0])
+        messages.write.option("maxRecordsPerFile", 0).parquet(self._folder / draft)
+        written = len(self._folder.glob(f"{draft}/part-*"))
+        for number in range(written, self._files_per_delivery()):
+            self._folder.touch(f"{draft}/empty-{number:05d}")
+        self._folder.write_text(f"{draft}/{_NEXT_OFFSETS}", json.dumps(list(offsets.items())))
+        number = int((self._last_delivery() or "0").partition("-")[0]) + 1
+        self._folder.reveal(draft, f"{number:010d}-{token or uuid4().hex}")
+
+    def _has_delivered(self, token: str) -> bool:
+        return bool(token and self._folder.last_name(f"{_DELIVERY_NUMBER}-{token}"))
+
+    def _last_delivery(self) -> str | None:
+        return self._folder.last_name(f"{_DELIVERY_NUMBER}-*")
+
+    def _next_offsets(self) -> dict[int, int]:
+        last = self._last_delivery()
+        return dict(json.loads(self._folder.read_text(f"{last}/{_NEXT_OFFSETS}"))) if last else {}
+
+    def _files_per_delivery(self) -> int:
+        is_recording = self._folder.is_file() or not self._folder.exists(_DELIVERY_FILES)
+        return 1 if is_recording else int(self._folder.read_text(_DELIVERY_FILES))
 
     @staticmethod
     def _load(reader, path: str, extra: schemas.Schema | None = None) -> DataFrame:

@@ -1,37 +1,55 @@
 """From tape files to the trade topic."""
 
+import json
 import logging
+import time
+from collections.abc import Iterable
 from dataclasses import dataclass
+from datetime import timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from candlewright.operators import tape_lines
+from candlewright.functions import clock
+from candlewright.operators import ordering, tape_lines
 from candlewright.operators.ticks import encode_trades
 from candlewright.session import concurrently
 from candlewright.sources.table import Table
 from candlewright.sources.tape_files import TapeSource
 from candlewright.sources.topics import Topic
-from candlewright.streaming import runner
+from candlewright.streaming import runner, waves
 
 log = logging.getLogger(__name__)
 
 LINE_ORDER = {"file_name": "string", "line_no": "bigint"}
 
+# Progress is recorded for every so many messages of a file.
+MILESTONE = 50_000
+# A batch is not cut into more waves than this merely to report on it.
+MAX_REPORTS = 100
+
+# The messages of a batch that had been sent at the end of each wave, and the seconds it took.
+Marks = list[dict[str, float]]
+
 
 @dataclass
 class TapePublisher:
     """Publishes each sound line of each new tape file as a message keyed by its symbol.
 
-    Lines that fail the type check go to the quarantine. The counters cover this run.
+    Lines that fail the type check go to the quarantine. A batch goes to a folder as one delivery,
+    and to Kafka in waves that follow the tape. Percent done and message rate are logged after
+    each. With a ``progress`` table, a folder gets waves too, and every file's milestones and
+    closing summary are recorded there. The counters cover this run.
     """
 
     target: Topic
     quarantine: Table
+    progress: Table | None = None
     sent: int = 0
     failed: int = 0
+    delivery_errors: int = 0
 
     def start(
         self, source: TapeSource, checkpoint: str, pace: runner.Pace = runner.BACKLOG
@@ -41,24 +59,86 @@ class TapePublisher:
         def check(files: DataFrame) -> DataFrame:
             # Only the quarantine needs the text, so the cached batch does without the rest.
             if_rejected = F.when(F.col("reason").isNotNull(), F.col("line_text"))
-            return tape_lines.check_lines(source.lines(files)).withColumn("line_text", if_rejected)
+            checked = tape_lines.check_all_lines(source.lines(files))
+            return checked.withColumn("line_text", if_rejected)
 
         self.target.create()
         files = source.stream(pace.batch_size)
-        return runner.start_batches(files, self._publish, "publish-tape", checkpoint, pace, check)
+        publish = partial(self._publish, pace.lateness, time.monotonic())
+        return runner.start_batches(files, publish, "publish-tape", checkpoint, pace, check)
 
     def summary(self) -> str:
         """The counters in one line. Headers and empty lines are no records."""
-        return f"read {self.sent + self.failed} records, sent {self.sent}, failed {self.failed}"
-
-    def _publish(self, checked: runner.Batch) -> None:
-        in_order = self.target.arrange(tape_lines.sound_lines(checked.rows), "symbol", *LINE_ORDER)
-        messages = encode_trades(in_order).select("msg_key", "msg_value", *LINE_ORDER)
-        rejected = tape_lines.rejected_lines(checked.rows)
-        writes = [partial(self.target.publish, messages, checked.token)]
-        if failed := rejected.count():
-            writes.append(partial(self.quarantine.upsert, rejected))
-        concurrently(messages.sparkSession, writes)
-        self.sent += checked.size - failed
+        counts = f"read {self.sent + self.failed} records, sent {self.sent}, failed {self.failed}"
+        return f"{counts}, delivery errors {self.delivery_errors}"
+
+    def _publish(self, lateness: timedelta, started: float, checked: runner.Batch) -> None:
+        counts = [
+            F.count_if(F.col("reason").isNull()).alias("sound"),
+            F.count_if(F.col("reason") != tape_lines.NO_RECORD).alias("failed"),
+        ]
+        size, failed = checked.rows.agg(*counts).first()
+        parts = self._waves(tape_lines.sound_lines(checked.rows), size, lateness)
+        writes = [partial(self._send, parts, size, checked.token, started)]
+        if failed:
+            writes.append(partial(self.quarantine.upsert, tape_lines.rejected_lines(checked.rows)))
+        marks, *_ = concurrently(checked.rows.sparkSession, writes)
+        if self.progress:
+            files = checked.rows.groupBy("file_name").agg(F.count("*").alias("lines"), *counts)
+            self.progress.upsert(_milestones(files, marks))
+        self.sent += size
         self.failed += failed
         log.info(self.summary())
+
+    def _waves(
+        self, lines: DataFrame, size: int, lateness: timedelta
+    ) -> Iterable[tuple[DataFrame, int]]:
+        max_rows = max(MILESTONE, size // MAX_REPORTS) if self.progress else size
+        trade_time = clock.parse_trade_time(F.col("trade_time"))
+        if not self.target.delivers_whole:
+            # Half the limit is left for the disorder of the tape itself.
+            max_rows, span = min(max_rows, waves.MAX_WAVE_ROWS), max(lateness / 2, clock.SECOND)
+            return waves.in_waves(lines, list(LINE_ORDER), max_rows, trade_time, span)
+        if size > max_rows:
+            return waves.in_waves(lines, list(LINE_ORDER), max_rows, trade_time)
+        return [(lines, size)]
+
+    def _send(
+        self, parts: Iterable[tuple[DataFrame, int]], size: int, token: str, started: float
+    ) -> Marks:
+        marks = [{"sent": 0, "seconds": time.monotonic() - started}]
+        for number, (lines, count) in enumerate(parts if size else []):
+            in_order = self.target.arrange(lines, "symbol", *LINE_ORDER)
+            messages = encode_trades(in_order).select("msg_key", "msg_value", *LINE_ORDER)
+            try:
+                self.target.publish(messages, f"{token}-{number}")
+            except Exception:
+                self.delivery_errors += 1
+                log.error("a delivery of %d messages failed; %s", count, self.summary())
+                raise
+            sent, seconds = marks[-1]["sent"] + count, time.monotonic() - started
+            marks.append({"sent": sent, "seconds": seconds})
+            rate = (self.sent + sent) / seconds
+            log.info("sent %d of %d (%.1f%%), %.0f messages/s", sent, size, 100 * sent / size, rate)
+        return marks
+
+
+def _milestones(files: DataFrame, marks: Marks) -> DataFrame:
+    """Each file's milestones and total, timed by the first wave that got so far."""
+    in_order = ordering.sliced(files, "file_name")
+    placed = ordering.with_total_before(in_order, [], ["file_name"], "sound", "earlier")
+    finished, total_rows = F.col("step") == 0, F.col("lines") - 1
+    sent = F.when(finished, F.col("sound")).otherwise(F.col("step") * MILESTONE)
+    timeline = F.from_json(F.lit(json.dumps(marks)), "array<struct<sent:bigint,seconds:double>>")
+    seconds = F.filter(timeline, lambda mark: mark["sent"] >= F.col("earlier") + sent)[0]["seconds"]
+    steps = F.sequence(F.lit(0), F.floor(F.col("sound") / MILESTONE))
+    return placed.withColumn("step", F.explode(steps)).select(
+        "file_name",
+        sent.alias("messages_sent"),
+        finished.alias("finished"),
+        total_rows.alias("total_rows"),
+        F.try_divide(100 * sent, total_rows).alias("percent_done"),
+        F.when(finished, F.col("failed")).alias("failed_lines"),
+        seconds.alias("elapsed_seconds"),
+        (sent / seconds).alias("messages_per_second"),
+    )

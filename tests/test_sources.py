@@ -1,4 +1,7 @@
+from contextlib import suppress
 from datetime import UTC, datetime
+from functools import partial
+from threading import Barrier
 from types import SimpleNamespace
 
 import pytest
@@ -10,6 +13,7 @@ from candlewright import schemas
 from candlewright.session import concurrently, using_defaults
 from candlewright.sources import topics, workspace
 from candlewright.sources.datasets import MarketData
+from candlewright.sources.files import Folder
 from candlewright.sources.tape_files import TapeSource
 
 
@@ -24,11 +28,44 @@ def test_a_folder_topic_keeps_each_key_together_and_in_order(spark, store):
     topic.publish(topic.arrange(mixed, "msg_key", "place"))
     topic.publish(_keyed(spark))
     topic.publish(_keyed(spark, ("A", 5)))
-    sent = topic.read().orderBy("msg_offset")
-    assert values_of(sent.select("msg_value")) == [b"1", b"2", b"3", b"4", b"5"]
+    sent = topic.read().orderBy("msg_key", "msg_offset")
+    assert values_of(sent.select("msg_value")) == [b"1", b"2", b"5", b"3", b"4"]
     assert sent.select("msg_key", "partition_no").distinct().count() == 2
 
 
+@pytest.mark.parametrize("files", ["2", "16"])
+def test_offsets_have_no_gaps_across_files_and_deliveries(spark, store, files):
+    topic = store.topic("ticks")
+    spread = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with using_defaults(spark, spread | {topics.DELIVERY_FILES_SETTING: files}):
+        for places in (range(200), range(200, 201), range(201, 300)):
+            keyed = _keyed(spark, *(("AAAABCDEFG"[place % 10], place) for place in places))
+            topic.publish(topic.arrange(keyed, "msg_key", "place"))
+    sent = topic.read({"place": "int"}).orderBy("msg_offset").collect()
+    assert sorted(row.place for row in sent) == list(range(300))
+    for number in range(topic.partitions):
+        offsets = [row.msg_offset for row in sent if row.partition_no == number]
+        assert offsets == list(range(len(offsets)))
+    busiest = [row.place for row in sent if row.msg_key == b"A"]
+    assert busiest == sorted(busiest)
+
+
+def test_only_one_of_several_racing_writers_gets_a_name(spark, tmp_path):
+    folder, together = Folder(spark, tmp_path), Barrier(4)
+    reveal = folder.reveal
+    folder.reveal = lambda draft, name: (together.wait(), reveal(draft, name))
+
+    def wins(name: str, text: str) -> bool:
+        with suppress(FileExistsError):
+            folder.write_text(name, text)
+            return True
+        return False
+
+    for name in map(str, range(20)):
+        won = concurrently(spark, [partial(wins, name, str(writer)) for writer in range(4)])
+        assert sum(won) == 1 and folder.read_text(name) == str(won.index(True))
+
+
 def test_a_token_is_delivered_once(spark, store):
     topic = store.topic("ticks")
     for token in ("run-1", "run-1", "run-11"):
@@ -67,6 +104,16 @@ def test_lines_keep_their_numbers_when_a_file_is_split(spark, tmp_path):
     ]
 
 
+def test_files_of_one_name_in_different_folders_each_count_from_one(spark, tmp_path):
+    root, names = tmp_path / "a tape", ["day=1/tape.csv", "day=2/tape.csv", "é+ 100%/tape.csv"]
+    for name in names:
+        (root / name).parent.mkdir(parents=True)
+        (root / name).write_text("a\nb")
+    expected = [(name, *line) for name in names for line in enumerate("ab", 1)]
+    assert sorted(rows_of(TapeSource(spark, root).read())) == expected
+    assert TapeSource(spark, root / names[0]).read().first().file_name == "tape.csv"
+
+
 def test_a_missing_source_is_named(spark, tmp_path):
     data = MarketData(spark, tmp_path)
     for read in (lambda: data.trades, lambda: data.tape_files, data.tick_topic.stream):

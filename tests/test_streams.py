@@ -16,6 +16,7 @@ from building import (
     tape_line,
     tick_json,
     trade,
+    trades_frame,
 )
 from comparing import assert_same_rows, rows_of, values_of
 from pyspark.errors import StreamingQueryException
@@ -98,6 +99,17 @@ def test_open_bars_and_the_lateness_limit_outlive_a_stop(store, feed, monkeypatc
     assert updates == LATE_UPDATES
 
 
+def test_lateness_does_not_depend_on_the_settings_of_the_session(spark, store, feed):
+    setting, updates = "spark.sql.streaming.statefulOperator.allowMultiple", []
+    for delivery in LATE_DELIVERIES:
+        feed.send_trades(*delivery)
+    with using_defaults(spark, {setting: "true"}):
+        outputs, pace = [_collect_into(updates)], runner.Pace(batch_size=1)
+        runner.wait(bar_stream.start_minute_bars(feed.topic, outputs, store.checkpoint("b"), pace))
+        assert spark.conf.get(setting) == "true"
+    assert updates == LATE_UPDATES
+
+
 def test_a_live_run_drops_what_the_audit_says_and_the_repair_restores_it(spark, store, feed):
     updates, target = [], store.topic("bars")
     outputs = [_collect_into(updates), bar_stream.to_topic(target)]
@@ -196,11 +208,21 @@ def test_a_round_trip_is_found_once_across_restarts(spark, store, feed):
     assert rows_of(shown) == [("out", "11:08", 300_000)]
 
 
+def test_one_busy_pair_of_brokers_is_spread_over_tasks(spark):
+    ups = trades_frame(spark, [trade("11:09", contract_no=str(n), buyer=3) for n in range(200)])
+    downs = trades_frame(spark, [trade("11:11", buyer=2, seller=3)] * 5)
+    up, down = surveillance.meeting_places(ups, downs)
+    sizes = values_of(up.groupBy(*surveillance.MEETING_PLACE).count().select("count"))
+    assert len(sizes) == surveillance.PAIR_SALTS and max(sizes) < 70
+    assert up.join(down, surveillance.MEETING_PLACE).count() == 200 * 5
+
+
 def test_round_trips_forget_the_ticks_that_are_out_of_reach(store, feed):
     feed.send_trades(*(trade(f"11:{minute:02d}") for minute in range(30)), trade("14:00"))
     query = surveillance.start_round_trips(feed.topic, store.path("a"), store.checkpoint("a"))
     runner.wait(query)
-    assert max(state.numRowsTotal for state in query.lastProgress.stateOperators) <= 3
+    copies_of_one_tick = 2 * surveillance.PAIR_SALTS
+    assert max(s.numRowsTotal for s in query.lastProgress.stateOperators) == copies_of_one_tick
 
 
 @pytest.mark.parametrize("name", [*monitors.BY_NAME, "price-band-alerts"])
@@ -252,6 +274,31 @@ def test_a_later_topic_overwrites_an_earlier_one_despite_smaller_offsets(store):
         sink.start(feed.topic, store.checkpoint("old"))
 
 
+def test_the_last_write_wins_among_topics_and_a_replay_changes_nothing(store):
+    table, feeds = store.minute_bars, {name: Feed(store, name) for name in "AB"}
+
+    def apply(name: str, *closes: float) -> list[float]:
+        for close in closes:
+            feeds[name].send(bar_json(bar(close=close)))
+        sink = BarSink(table, store.refused_bar_messages)
+        runner.wait(sink.start(feeds[name].topic, store.checkpoint(name)))
+        return values_of(table.read().select("close"))
+
+    assert [apply("A", 1.0), apply("B", 2.0), apply("A", 3.0)] == [[1.0], [2.0], [3.0]]
+    table.upsert = _fail_once_after(table.upsert)
+    with pytest.raises(StreamingQueryException, match="lost after writing"):
+        apply("A", 4.0)
+    assert apply("B", 5.0) == apply("A") == [5.0]
+
+
+def test_within_a_topic_the_greatest_offset_wins_in_any_order_of_batches(spark, store, feed):
+    for offset in (9, 3):
+        feed.topic.deliver(messages_frame(spark, [bar_json(bar(volume=offset))], first_offset=offset))
+    sink = BarSink(store.minute_bars, store.refused_bar_messages)
+    runner.wait(sink.start(feed.topic, store.checkpoint("sink"), runner.Pace(batch_size=1)))
+    assert values_of(store.minute_bars.read().select("volume")) == [9]
+
+
 def test_a_file_is_published_once_despite_a_failure(spark, store, tmp_path):
     file, topic = tmp_path / "tape.csv", store.topic("ticks")
     file.write_text("\n".join([",".join(schemas.TRADE), tape_line(trade()), "Page 1"]))
@@ -260,7 +307,7 @@ def test_a_file_is_published_once_despite_a_failure(spark, store, tmp_path):
     with pytest.raises(StreamingQueryException, match="lost after writing"):
         runner.wait(publisher.start(TapeSource(spark, file), store.checkpoint("publish")))
     runner.wait(publisher.start(TapeSource(spark, file), store.checkpoint("publish")))
-    assert publisher.summary() == "read 2 records, sent 1, failed 1"
+    assert publisher.summary() == "read 2 records, sent 1, failed 1, delivery errors 1"
     assert topic.read().count() == store.rejected_lines.read().count() == 1
 
 
@@ -299,7 +346,7 @@ def test_a_small_batch_size_makes_no_tick_of_a_tape_late(spark, store, tmp_path,
     stages = chain.tape_stages(TapeSource(spark, tmp_path / "tape.csv"), store)
     with using_defaults(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         chain.run_stages(stages, runner.Pace(batch_size=1))
-    assert len(store.topic("ticks").read().inputFiles()) > 1
+    assert sum("part-" in name for name in store.topic("ticks").read().inputFiles()) > 1
     assert store.minute_bars.read().count() == len(trades)
 
 
