@@ -63,12 +63,18 @@ def is_weekend(time: ColumnOrName) -> Column:
 
 def since_open(time: ColumnOrName) -> Column:
     """The interval since the day's opening bell; negative before it."""
-    return time_of_day(time) - F.lit(market.SESSION_OPEN)
+    return time_of_day(time) - F.lit(market.session_open())
+
+
+def bells(date: ColumnOrName) -> tuple[Column, Column]:
+    """The times at which the market opens and closes on a date."""
+    midnight = column(date).cast("timestamp_ntz")
+    return midnight + F.lit(market.session_open()), midnight + F.lit(market.session_close())
 
 
 def in_market_hours(time: ColumnOrName) -> Column:
     """True from the opening bell to the closing bell, both included, on any date."""
-    return time_of_day(time).between(F.lit(market.SESSION_OPEN), F.lit(market.SESSION_CLOSE))
+    return time_of_day(time).between(F.lit(market.session_open()), F.lit(market.session_close()))
 
 
 def to_event_time(time: ColumnOrName) -> Column:
@@ -86,7 +92,12 @@ def from_event_time(event_time: ColumnOrName) -> Column:
 
 def exchange_time(instant: ColumnOrName) -> Column:
     """What the exchange clock shows at a true instant."""
-    return from_event_time(instant) + F.lit(market.UTC_OFFSET)
+    return F.convert_timezone(F.lit("Z"), F.lit(market.zone()), from_event_time(instant))
+
+
+def in_utc(time: ColumnOrName) -> Column:
+    """What a UTC clock shows at a time on the exchange clock."""
+    return F.convert_timezone(F.lit(market.zone()), F.lit("Z"), time)
 
 
 def now() -> Column:
@@ -127,4 +138,7 @@ def format_trade_time(time: ColumnOrName, separator: str = " ") -> Column:
 
 def format_iso_time(time: ColumnOrName) -> Column:
     """Write ISO 8601 with the exchange's offset, so that readers anywhere see one instant."""
-    return F.concat(format_trade_time(time, "T"), F.lit(market.UTC_OFFSET_TEXT))
+    # The text of such an interval is INTERVAL '05:45' HOUR TO MINUTE, with a sign if negative.
+    ahead = (column(time) - in_utc(time)).cast("interval hour to minute").cast("string")
+    offset = F.lpad(F.split_part(ahead, F.lit("'"), F.lit(2)), len("+00:00"), "+")
+    return F.concat(format_trade_time(time, "T"), offset)

@@ -1,15 +1,19 @@
-"""The rules of the exchange, shared by every job."""
+"""The rules of the exchange, shared by every job.
 
-from datetime import date, timedelta
+Its hours and zone are settings of the Spark session, like the session's own time zone. They are
+read when a plan is built.
+"""
 
-# The exchange clock's distance from UTC. It has no daylight saving time.
-UTC_OFFSET = timedelta(hours=5, minutes=45)
-UTC_OFFSET_TEXT = "+05:45"
+from datetime import date, datetime, time, timedelta
 
-# Market hours on Monday to Friday, as time since midnight. Both ends belong to the session.
-SESSION_OPEN = timedelta(hours=11)
-SESSION_CLOSE = timedelta(hours=15)
-SESSION_LENGTH = SESSION_CLOSE - SESSION_OPEN
+from pyspark.sql import SparkSession
+
+ZONE_SETTING = "spark.candlewright.market.zone"
+OPEN_SETTING = "spark.candlewright.market.open"
+CLOSE_SETTING = "spark.candlewright.market.close"
+
+# The exchange clock, and the market's hours on it from Monday to Friday. Both ends belong to them.
+DEFAULTS = {ZONE_SETTING: "+05:45", OPEN_SETTING: "11:00", CLOSE_SETTING: "15:00"}
 
 # The trading year: this many weekdays, counted from this date.
 CALENDAR_START = date(2021, 1, 3)
@@ -31,3 +35,33 @@ BATCH_MESSAGES = 10_000
 
 # How long a bar waits for delayed trades.
 ALLOWED_LATENESS = timedelta(minutes=10)
+
+
+def zone() -> str:
+    """The exchange clock's zone: an offset such as ``+05:45``, or a name such as ``Asia/Tokyo``."""
+    return _setting(ZONE_SETTING)
+
+
+def session_open() -> timedelta:
+    """The opening bell, as time since midnight."""
+    return _since_midnight(OPEN_SETTING)
+
+
+def session_close() -> timedelta:
+    """The closing bell, as time since midnight."""
+    if (close := _since_midnight(CLOSE_SETTING)) <= session_open():
+        raise ValueError("the market must close after it opens, on the same day")
+    return close
+
+
+def session_length() -> timedelta:
+    """The time from one bell to the other."""
+    return session_close() - session_open()
+
+
+def _setting(name: str) -> str:
+    return SparkSession.active().conf.get(name, DEFAULTS[name])
+
+
+def _since_midnight(name: str) -> timedelta:
+    return datetime.combine(date.min, time.fromisoformat(_setting(name))) - datetime.min

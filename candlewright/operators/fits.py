@@ -54,7 +54,7 @@ def intraday_shape(trades: DataFrame) -> DataFrame:
     The likelihood depends on the trades only through two means of logarithms. Spark takes those,
     and the maximum is then found from one row per symbol.
     """
-    length = market.SESSION_LENGTH // clock.MILLISECOND
+    length = market.session_length() // clock.MILLISECOND
     elapsed = clock.count_of(clock.MILLISECOND, clock.since_open("trade_time"))
     times = trades.select("symbol", (elapsed / length).alias("x")).where(
         "symbol is not null and x > 0 and x < 1"
@@ -119,7 +119,7 @@ def profile_clusters(trades: DataFrame, clusters: int = CLUSTERS) -> DataFrame:
 
     K-means can settle on a poor grouping, so it is started several times and the tightest is kept.
     """
-    bins = range(market.SESSION_LENGTH // PROFILE_BIN)
+    bins = range(market.session_length() // PROFILE_BIN)
     counts = (
         trades.where(F.col("symbol").isNotNull() & clock.in_market_hours("trade_time"))
         .select("symbol", clock.count_of(PROFILE_BIN, clock.since_open("trade_time")).alias("bin"))

@@ -35,7 +35,7 @@ def _examples(bars: DataFrame) -> DataFrame:
     labelled = bars.withColumn("label", _log_volume("volume"))
     pause = clock.count_of(clock.MINUTE, F.col("window_start") - F.col("previous_start"))
     minutes = clock.count_of(clock.MINUTE, clock.since_open("window_start"))
-    elapsed = minutes / (market.SESSION_LENGTH // clock.MINUTE)
+    elapsed = minutes / (market.session_length() // clock.MINUTE)
     from_midday = F.least(F.abs(2 * elapsed - 1), F.lit(1.0))
     features = F.array(
         _log_volume("baseline_volume"),

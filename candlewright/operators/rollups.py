@@ -7,7 +7,7 @@ from math import gcd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from candlewright import market, schemas
+from candlewright import schemas
 from candlewright.functions import clock, money
 from candlewright.operators.bars import differences
 
@@ -82,5 +82,5 @@ def multi_resolution(bars: DataFrame, minutes: Sequence[int] = CHART_WIDTHS) ->
     per_width = base.withColumn("width_minutes", F.explode(F.lit(list(minutes))))
     bucket = clock.floor_to("window_start", F.lit(clock.MINUTE) * F.col("width_minutes"))
     merged = _merge_bars(per_width, bucket, "width_minutes")
-    start_utc = F.col("window_start") - F.lit(market.UTC_OFFSET)
+    start_utc = clock.in_utc("window_start")
     return merged.select(*merged.columns[:3], start_utc.alias("start_utc"), *merged.columns[3:])

@@ -1,6 +1,7 @@
 """The tape against the trading calendar and the hours of the session."""
 
 from datetime import date, timedelta
+from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -74,7 +75,7 @@ def daily_counts(trades: DataFrame) -> DataFrame:
 
 def intraday_profile(trades: DataFrame, width: timedelta = PROFILE_BIN) -> DataFrame:
     """Trades and volume per stretch of the session, over all days. Empty bins are listed too."""
-    bins = market.SESSION_LENGTH // width
+    bins = ceil(market.session_length() / width)
     # The closing bell itself belongs to the last bin.
     bin_no = F.least(clock.count_of(width, clock.since_open("trade_time")), F.lit(bins - 1))
     observed = (
@@ -100,7 +101,7 @@ def intraday_profile(trades: DataFrame, width: timedelta = PROFILE_BIN) -> DataF
 def off_session_trades(trades: DataFrame) -> DataFrame:
     """The trades stamped outside market hours, and by how many milliseconds."""
     since_open = clock.count_of(clock.MILLISECOND, clock.since_open("trade_time"))
-    since_close = since_open - market.SESSION_LENGTH // clock.MILLISECOND
+    since_close = since_open - market.session_length() // clock.MILLISECOND
     weekend = clock.is_weekend("trade_time")
     reason = first_label(
         [("weekend", weekend), ("before_open", since_open < 0), ("after_close", since_close > 0)]
