@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from candlewright.functions import clock
 from candlewright.operators.joins import by_key_size
-from candlewright.sources.workspace import checkpointed
+from candlewright.sources.workspace import checkpointed, stored
 
 # A network solved inside a task has at most this number squared of links.
 MAX_BROKERS_IN_TASK = 500
@@ -131,12 +131,13 @@ def _rank_by_joins(links: DataFrame) -> DataFrame:
         )
         unsold = scores.where("sold is null").groupBy("symbol").agg(F.sum("score").alias("unsold"))
         received = F.col("along_links") + F.col("unsold") / F.col("size")
-        scores = checkpointed(
+        scores = stored(
             scores.join(unsold, "symbol", "left")
             .join(along_links, node, "left")
             .fillna(0.0, ["along_links", "unsold"])
             .withColumn("score", DAMPING * received + (1 - DAMPING) / F.col("size"))
-            .drop("along_links", "unsold")
+            .drop("along_links", "unsold"),
+            "scores",
         )
     return scores.select(*node, "score")
 
@@ -213,10 +214,11 @@ def _groups_by_joins(links: DataFrame) -> DataFrame:
             labels.select(*_PARCEL, F.col("broker").alias(side), both.alias(f"at_{side}"))
             for side in ("seller", "buyer")
         )
-        judged = checkpointed(
+        judged = stored(
             links.join(at_seller, [*_PARCEL, "seller"])
             .join(at_buyer, [*_PARCEL, "buyer"])
-            .select(*links.columns, (F.col("at_seller") == F.col("at_buyer")).alias("kept"))
+            .select(*links.columns, (F.col("at_seller") == F.col("at_buyer")).alias("kept")),
+            "links",
         )
         if judged.where("not kept").isEmpty():
             break
