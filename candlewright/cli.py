@@ -9,12 +9,14 @@ from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import replace
 from datetime import datetime, timedelta
+from functools import cache, partial
 from threading import Event
+from typing import get_args
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from candlewright import schemas
+from candlewright import market, schemas
 from candlewright.jobs import bars, chain, dashboard, rollup, tape
 from candlewright.operators import rollups, ticks
 from candlewright.plans.catalog import reports
@@ -24,7 +26,7 @@ from candlewright.sources.store import Store
 from candlewright.sources.tape_files import TapeSource
 from candlewright.sources.topics import open_topic
 from candlewright.sources.workspace import checkpointed
-from candlewright.streaming import archive, bar_stream, monitors, runner, surveillance
+from candlewright.streaming import archive, bar_stream, monitors, polling, runner, surveillance
 from candlewright.streaming.bar_sink import BarSink, ForeignCheckpointError
 from candlewright.streaming.progress import ProgressLog
 from candlewright.streaming.publisher import TapePublisher
@@ -52,10 +54,15 @@ _OPTIONS = {
     "checkpoint": dict(required=True, help="folder for the stream's progress and state"),
     "symbol": dict(required=True, help="symbol of the candle and volume panels"),
     "live": dict(action="store_true", help="keep running instead of ending with the backlog"),
-    "batch-size": dict(type=int, help="most messages (Kafka) or files (folder) in a batch"),
+    "batch-size": dict(type=int, help="most Kafka messages, folder deliveries or files in a batch"),
     "lateness-minutes": dict(type=float, help="how long a window waits for ticks; default: 10"),
     "consumer": dict(default="bar-sink", help="name of the checkpoint; each topic needs its own"),
     "progress": dict(help="folder that receives a progress report for each batch"),
+    "log-progress": dict(action="store_true", help="record each file's milestones in the store"),
+    "panel": dict(required=True, choices=list(dashboard.PANELS), help="which panel"),
+    "market-open": dict(metavar="HH:MM", help="opening bell; default: 11:00"),
+    "market-close": dict(metavar="HH:MM", help="closing bell; default: 15:00"),
+    "zone": dict(help="zone of the exchange clock, as an offset or a name; default: +05:45"),
     "console": dict(action="store_true", help="also print the changed bars"),
     "drop-repeats": dict(action="store_true", help="count a trade that was sent twice once"),
     "with-rollup": dict(action="store_true", help="keep the five-minute rollup in step"),
@@ -65,17 +72,31 @@ _OPTIONS = {
     "save-to": dict(help="write the result to this new Parquet folder instead of printing it"),
     "statement": dict(required=True, help="Spark SQL over ohlcv_1min and ohlcv_5min"),
     "param": dict(
-        nargs=2, action="append", default=[], metavar=("NAME", "VALUE"), help="the value of :NAME"
+        nargs=2, action="append", default=[], metavar=("NAME", "VALUE"), help="set a parameter"
     ),
     "monitor": dict(required=True, choices=list(monitors.BY_NAME), help="which figures"),
     "name": dict(required=True, choices=list(reports()), metavar="NAME", help="see list-reports"),
 }
+_MARKET_OPTIONS = ("market-open", "market-close", "zone")
 _STREAM_OPTIONS = ("live", "batch-size", "progress")
 _WINDOW_OPTIONS = (*_STREAM_OPTIONS, "lateness-minutes")
 
 _commands: list[tuple[Command, Sequence[str]]] = []
 
 
+class UsageError(ValueError):
+    """The arguments of a command do not fit together."""
+
+
+_USER_ERRORS = (
+    FileNotFoundError,
+    ForeignCheckpointError,
+    UsageError,
+    bars.UnloadableBarsError,
+    dashboard.BareDecimalError,
+)
+
+
 def _command(*options: str) -> Callable[[Command], Command]:
     def register(command: Command) -> Command:
         _commands.append((command, options))
@@ -112,11 +133,11 @@ def _follow(spark: SparkSession, args: Arguments, query: StreamingQuery) -> None
         runner.wait(query, on_poll=record, stop=stop)
 
 
-def _deliver(result: DataFrame, args: Arguments) -> None:
+def _deliver(result: DataFrame, args: Arguments, in_full: bool = False) -> None:
     if args.save_to:
         result.write.parquet(args.save_to)
     else:
-        result.show(SHOWN_ROWS, truncate=False)
+        result.show(result.count() if in_full else SHOWN_ROWS, truncate=False)
 
 
 @_command("days", "output")
@@ -153,11 +174,12 @@ def merge_tape(spark: SparkSession, args: Arguments) -> None:
     tape.merge_tape_files(TapeSource(spark, args.tape).read(), store.tape, store.rejected_lines)
 
 
-@_command("tape", "target", "store", *_STREAM_OPTIONS)
+@_command("tape", "target", "store", "log-progress", *_STREAM_OPTIONS)
 def publish_tape(spark: SparkSession, args: Arguments) -> None:
     """Publish the trades of new tape files as messages keyed by symbol."""
     source, store = TapeSource(spark, args.tape), Store(spark, args.store)
-    publisher = TapePublisher(open_topic(spark, args.target), store.rejected_lines)
+    progress = store.publish_progress if args.log_progress else None
+    publisher = TapePublisher(open_topic(spark, args.target), store.rejected_lines, progress)
     _follow(spark, args, publisher.start(source, store.checkpoint("publish-tape"), _pace(args)))
     print(publisher.summary())
 
@@ -185,13 +207,19 @@ def sink_bars(spark: SparkSession, args: Arguments) -> None:
     print(sink.summary())
 
 
-@_command("tape", "store", "tick-topic", "bar-topic", "live", "batch-size", "lateness-minutes")
+@_command("tape", "store", "tick-topic", "bar-topic", *_WINDOW_OPTIONS)
 def run_chain(spark: SparkSession, args: Arguments) -> None:
     """Run every stage from tape files to the bar table."""
     topics = [name and open_topic(spark, name) for name in (args.tick_topic, args.bar_topic)]
     stages = chain.tape_stages(TapeSource(spark, args.tape), Store(spark, args.store), *topics)
+    log_in = cache(partial(ProgressLog, spark))
+
+    def record(query: StreamingQuery) -> None:
+        if args.progress:
+            log_in(f"{args.progress}/{query.name}").record(query)
+
     with _stop_on_signal() as stop:
-        chain.run_stages(stages, _pace(args), stop)
+        chain.run_stages(stages, _pace(args), stop, record)
 
 
 @_command("source", "output", "checkpoint", *_WINDOW_OPTIONS)
@@ -304,9 +332,26 @@ def audit_rollup(spark: SparkSession, args: Arguments) -> None:
 @_command("store", "symbol", "output")
 def refresh_dashboard(spark: SparkSession, args: Arguments) -> None:
     """Write all dashboard panels from one state of the bar table."""
-    snapshot = Store(spark, args.store).minute_bars.snapshot()
-    newest = dashboard.newest_days(snapshot)
-    dashboard.refresh_dashboard(snapshot.read(), args.symbol, args.output, newest)
+    state = dashboard.StoredBarState(Store(spark, args.store))
+    dashboard.refresh_dashboard(spark, state, args.symbol, args.output)
+
+
+@_command("store", "panel", "symbol", "save-to")
+def panel(spark: SparkSession, args: Arguments) -> None:
+    """Answer one dashboard panel in full from the bar table."""
+    state = dashboard.StoredBarState(Store(spark, args.store))
+    _deliver(dashboard.PANELS[args.panel](state, args.symbol), args, in_full=True)
+
+
+@_command("store", "symbol", "live")
+def poll_dashboard(spark: SparkSession, args: Arguments) -> None:
+    """Log the panels' headlines in the store, once or every ten seconds."""
+    store = Store(spark, args.store)
+    if args.live:
+        with _stop_on_signal() as stop:
+            polling.poll_until(stop, store, args.symbol)
+    else:
+        polling.poll(store, args.symbol)
 
 
 @_command("store", "statement", "param", "save-to")
@@ -315,10 +360,27 @@ def sql(spark: SparkSession, args: Arguments) -> None:
     _deliver(dashboard.run_sql(Store(spark, args.store), args.statement, dict(args.param)), args)
 
 
-@_command("name", "data", "save-to")
+@_command("name", "data", "param", "save-to")
 def report(spark: SparkSession, args: Arguments) -> None:
     """Run a ready-made report on a market data folder."""
-    _deliver(reports()[args.name](spark, args.data), args)
+    function = reports()[args.name]
+    _deliver(function(spark, args.data, **_report_parameters(function, dict(args.param))), args)
+
+
+def _report_parameters(function: Callable, given: dict[str, str]) -> dict[str, object]:
+    """Read parameters by the types that a report declares for them."""
+    declared = dict(list(inspect.signature(function).parameters.items())[2:])
+    values = {}
+    for name, text in given.items():
+        if name not in declared:
+            raise UsageError(f"no parameter {name}; this report has: {', '.join(declared) or 'none'}")
+        kind, *_ = get_args(declared[name].annotation) or [declared[name].annotation]
+        readers = {datetime: datetime.fromisoformat, bool: {"true": True, "false": False}.__getitem__}
+        try:
+            values[name] = readers.get(kind, kind)(text)
+        except (KeyError, ValueError) as error:
+            raise UsageError(f"{name} must be a {kind.__name__}, not {text!r}") from error
+    return values
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -328,7 +390,7 @@ def _parser() -> argparse.ArgumentParser:
         name = command.__name__.replace("_", "-")
         arguments = commands.add_parser(name, help=command.__doc__, description=command.__doc__)
         arguments.set_defaults(command=command)
-        for option in options:
+        for option in (*options, *_MARKET_OPTIONS):
             arguments.add_argument(f"--{option}", **_OPTIONS[option])
     listing = commands.add_parser("list-reports", help="List the ready-made reports.")
     listing.set_defaults(command=None)
@@ -344,9 +406,18 @@ def main(argv: Sequence[str] | None = None) -> int:
         return 0
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("candlewright").setLevel(logging.INFO)
+    rules = {
+        market.OPEN_SETTING: args.market_open,
+        market.CLOSE_SETTING: args.market_close,
+        market.ZONE_SETTING: args.zone,
+    }
+    spark = build_session()
+    for setting, value in rules.items():
+        if value:
+            spark.conf.set(setting, value)
     try:
-        args.command(build_session(), args)
-    except (FileNotFoundError, ForeignCheckpointError, bars.UnloadableBarsError) as error:
+        args.command(spark, args)
+    except _USER_ERRORS as error:
         print(f"error: {error}", file=sys.stderr)
         return 1
     except KeyboardInterrupt:

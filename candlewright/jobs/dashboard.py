@@ -1,67 +1,139 @@
-"""Answering the whole dashboard, and ad hoc SQL, from one state of the bar table."""
+"""Answering dashboard panels, and ad hoc SQL, from one state of the bar table."""
 
-from collections.abc import Mapping
-from functools import partial
+import re
+from collections.abc import Callable, Mapping
+from contextlib import suppress
+from dataclasses import dataclass
+from functools import cached_property, partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from candlewright.operators import dashboard
 from candlewright.session import concurrently, using_defaults
 from candlewright.sources.files import Editions
 from candlewright.sources.store import Store
-from candlewright.sources.table import Snapshot
+from candlewright.sources.table import ConcurrentWriteError, Snapshot, Table
 from candlewright.sources.workspace import checkpointed
 
+_QUOTED_OR_COMMENT = re.compile(r"""'(?:[^'\\]|\\.)*'|"[^"]*"|`[^`]*`|--[^\n]*|/\*.*?\*/""", re.S)
+_BARE_DECIMAL = re.compile(
+    r"::\s*(?:NUMERIC|DECIMAL|DEC)\b(?!\s*\()|\bAS\s+(?:NUMERIC|DECIMAL|DEC)\s*\)", re.I
+)
 
-def newest_days(snapshot: Snapshot) -> DataFrame:
-    """The only days of a stored table that its last hour can fall on."""
-    return snapshot.read(snapshot.days[-2:])
 
+class BareDecimalError(ValueError):
+    """A statement casts to a decimal type without saying how many decimals it wants."""
 
-def refresh_dashboard(
-    bars: DataFrame, symbol: str, output: str, newest: DataFrame | None = None
-) -> dict[str, DataFrame]:
-    """Write all panels, one folder each, as the new edition in ``output``, and return them.
+
+@dataclass
+class BarState:
+    """One state of the bars, and what panels share of it. Each part is worked out when needed.
 
     A DataFrame keeps the files that it was created with, so every panel sees the same bars even
-    while the sink goes on writing. The symbol is a value in the plan and never part of any SQL
-    text. ``newest`` may name a part of ``bars`` that is known to hold the last hour.
+    while the sink goes on writing.
+    """
+
+    bars: DataFrame
+
+    @cached_property
+    def recent(self) -> DataFrame:
+        """The bars of the last hour."""
+        return dashboard.recent_bars(self.bars)
+
+    @cached_property
+    def activity(self) -> DataFrame:
+        """Each symbol's number of bars and newest bar."""
+        return checkpointed(dashboard.symbol_activity(self.bars))
+
+
+class StoredBarState:
+    """The :class:`BarState` of a store's bar table as it is now, which reads little of its past."""
+
+    def __init__(self, store: Store):
+        self._store = store
+        self._snapshot = store.minute_bars.snapshot()
+
+    @cached_property
+    def bars(self) -> DataFrame:
+        """All bars."""
+        return self._snapshot.read()
+
+    @cached_property
+    def recent(self) -> DataFrame:
+        """The bars of the last hour, from the only two days that it can fall on."""
+        return dashboard.recent_bars(self._snapshot.read(self._snapshot.days[-2:]))
+
+    @cached_property
+    def activity(self) -> DataFrame:
+        """Each symbol's number of bars and newest bar."""
+        return checkpointed(stored_activity(self._snapshot, self._store.symbol_days))
+
+
+State = BarState | StoredBarState
+
+
+def stored_activity(snapshot: Snapshot, summaries: Table) -> DataFrame:
+    """The symbols' activity from the bars of the open day and the summaries of all closed days.
+
+    A summary names the folder that it counted, so a day that was corrected is counted again.
     """
-    spark = bars.sparkSession
-    shared_inputs = [
-        partial(checkpointed, dashboard.symbol_activity(bars)),
-        partial(dashboard.recent_bars, bars if newest is None else newest),
-    ]
-    activity, recent = concurrently(spark, shared_inputs)
-    builders = {
-        "candles": partial(dashboard.candles, recent, symbol),
-        "volume": partial(dashboard.volume_bars, recent, symbol),
-        "health": partial(dashboard.health, activity),
-        "sector_vwap": partial(dashboard.sector_vwap, recent),
-        "top_turnover": partial(dashboard.top_turnover, recent),
-        "latest": partial(_latest_bars, bars, recent),
-        "symbols": partial(dashboard.symbols, activity),
+    closed = {
+        day: snapshot.folders[day][0] for day in snapshot.days[:-1] if len(snapshot.folders[day]) == 1
     }
+
+    def counted_days(summarised: Snapshot) -> set:
+        counted = summarised.read(closed).select("day", "folder").distinct().collect()
+        return {day for day, folder in counted if closed[day] == folder}
+
+    summarised = summaries.snapshot()
+    counted = counted_days(summarised)
+    if missing := sorted(set(closed) - counted):
+        folders = F.create_map(*(F.lit(text) for day in missing for text in (str(day), closed[day])))
+        per_day = dashboard.symbol_activity(snapshot.read(missing), "day")
+        # Another reader may be counting the same days.
+        with suppress(ConcurrentWriteError):
+            summaries.replace_days(per_day.withColumn("folder", folders[per_day.day.cast("string")]))
+        counted = counted_days(summarised := summaries.snapshot())
+    rest = dashboard.symbol_activity(snapshot.read(set(snapshot.folders) - counted))
+    return dashboard.merged_activity(rest.union(summarised.read(counted).select(*rest.columns)))
+
+
+def _latest_bars(state: State) -> DataFrame:
+    """The live feed panel. Only after a very quiet hour does it have to look further back."""
+    enough = state.recent.limit(dashboard.LATEST_BARS).count() == dashboard.LATEST_BARS
+    return dashboard.latest_bars(state.recent if enough else state.bars)
+
+
+# Each panel, from a state and a symbol. The symbol is a value in the plan and never SQL text.
+PANELS: dict[str, Callable[[State, str], DataFrame]] = {
+    "candles": lambda state, symbol: dashboard.candles(state.recent, symbol),
+    "volume": lambda state, symbol: dashboard.volume_bars(state.recent, symbol),
+    "health": lambda state, symbol: dashboard.health(state.activity),
+    "sector_vwap": lambda state, symbol: dashboard.sector_vwap(state.recent),
+    "top_turnover": lambda state, symbol: dashboard.top_turnover(state.recent),
+    "latest": lambda state, symbol: _latest_bars(state),
+    "symbols": lambda state, symbol: dashboard.symbols(state.activity),
+}
+
+
+def refresh_dashboard(
+    spark: SparkSession, state: State, symbol: str, output: str
+) -> dict[str, DataFrame]:
+    """Write all panels, one folder each, as the new edition in ``output``, and return them."""
+    concurrently(spark, [lambda: state.activity, lambda: state.recent])
     schemas = {}
 
     def write_panel(draft: str, name: str) -> None:
-        panel = builders[name]()
+        panel = PANELS[name](state, symbol)
         panel.write.parquet(f"{draft}/{name}")
         schemas[name] = panel.schema
 
     def write_all(draft: str) -> None:
-        concurrently(spark, [partial(write_panel, draft, name) for name in builders])
+        concurrently(spark, [partial(write_panel, draft, name) for name in PANELS])
 
     edition = Editions(spark, output).publish(write_all)
-    return {
-        name: spark.read.schema(schemas[name]).parquet(f"{edition}/{name}") for name in builders
-    }
-
-
-def _latest_bars(bars: DataFrame, recent: DataFrame) -> DataFrame:
-    """The live feed panel. Only after a very quiet hour does it have to look further back."""
-    enough = recent.limit(dashboard.LATEST_BARS).count() == dashboard.LATEST_BARS
-    return dashboard.latest_bars(recent if enough else bars)
+    return {name: spark.read.schema(schemas[name]).parquet(f"{edition}/{name}") for name in PANELS}
 
 
 def register_views(store: Store) -> None:
@@ -69,13 +141,18 @@ def register_views(store: Store) -> None:
 
     The views also have the partition column ``day``; a filter on it skips all other days.
     """
-    one_minute = store.minute_bars.snapshot().read().drop("chunk", "consumer_no", "msg_offset")
+    one_minute = store.minute_bars.snapshot().read().drop("chunk", "turn_no", "msg_offset")
     one_minute.createOrReplaceTempView("ohlcv_1min")
     store.five_minute_bars.snapshot().read().drop("chunk").createOrReplaceTempView("ohlcv_5min")
 
 
 def run_sql(store: Store, statement: str, parameters: Mapping[str, object]) -> DataFrame:
-    """Answer SQL over the views. ``:name`` takes a parameter's value, and "name" is a column."""
+    """Answer SQL over the views. ``:name`` takes a parameter's value, and "name" is a column.
+
+    A cast to a bare ``NUMERIC`` is refused: PostgreSQL keeps its decimals, but Spark drops them.
+    """
+    if _BARE_DECIMAL.search(_QUOTED_OR_COMMENT.sub(" ", statement)):
+        raise BareDecimalError("a bare NUMERIC has no decimals here; write NUMERIC(38, 6)")
     with using_defaults(store.spark, {"spark.sql.ansi.doubleQuotedIdentifiers": "true"}):
         register_views(store)
         return store.spark.sql(statement, args=dict(parameters))

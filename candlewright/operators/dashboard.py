@@ -59,13 +59,20 @@ def volume_bars(recent: DataFrame, symbol: str) -> DataFrame:
     return _chart(recent, symbol).select("bar_time", "row_no", "volume")
 
 
-def symbol_activity(bars: DataFrame) -> DataFrame:
+def symbol_activity(bars: DataFrame, *keys: str) -> DataFrame:
     """Each symbol's number of bars and newest bar: all that panels need of the whole history."""
-    return bars.groupBy("symbol").agg(
+    return bars.groupBy("symbol", *keys).agg(
         F.count("*").alias("bars"), F.max("window_start").alias("last_bar")
     )
 
 
+def merged_activity(parts: DataFrame) -> DataFrame:
+    """One :func:`symbol_activity` from those of several parts of the history."""
+    return parts.groupBy("symbol").agg(
+        F.sum("bars").alias("bars"), F.max("last_bar").alias("last_bar")
+    )
+
+
 def health(activity: DataFrame) -> DataFrame:
     """How many bars and symbols are stored, how new they are, and the traffic lights for that."""
     records = F.col("total_records")
@@ -82,10 +89,13 @@ def health(activity: DataFrame) -> DataFrame:
     ).withColumns({"records_level": records_level, "symbols_level": symbols_level})
 
 
+def _sector_means(recent: DataFrame) -> DataFrame:
+    return recent.groupBy("sector").agg(money.mean_price("vwap").alias("avg_vwap"))
+
+
 def sector_vwap(recent: DataFrame) -> DataFrame:
     """The plain mean of bar VWAPs per sector, and its share of the chart."""
-    means = recent.groupBy("sector").agg(money.mean_price("vwap").alias("avg_vwap"))
-    in_order = ordering.ranked(means, F.desc("avg_vwap"), "sector")
+    in_order = ordering.ranked(_sector_means(recent), F.desc("avg_vwap"), "sector")
     share = share_of_total(in_order, money.cents("avg_vwap"))
     return in_order.select("sector", "row_no", "avg_vwap", share.alias("share"))
 
@@ -150,6 +160,21 @@ def sector_bars(recent: DataFrame, sector: str) -> DataFrame:
     return in_order.select("symbol", "window_start", "row_no", *values)
 
 
+def headlines(activity: DataFrame, recent: DataFrame, symbol: str) -> DataFrame:
+    """One row with the leading figures of the health, candle, ranking and sector panels."""
+    chart = F.struct(F.count("*").alias("candles"), F.max_by("close", "bar_time").alias("last_close"))
+    leader = F.struct(F.col("symbol").alias("top_symbol"), F.col("total_turnover").alias("top_turnover"))
+    dearest = F.struct(F.col("sector").alias("top_sector"), F.col("avg_vwap").alias("top_avg_vwap"))
+    sectors = ordering.top(_sector_means(recent), 1, F.desc("avg_vwap"), "sector")
+    parts = {
+        "chart": candles(recent, symbol).agg(chart).scalar(),
+        "leader": top_turnover(recent, 1).select(leader).scalar(),
+        "dearest": sectors.select(dearest).scalar(),
+    }
+    shown = ["total_records", "active_symbols", "last_update", *(f"{name}.*" for name in parts)]
+    return health(activity).withColumns(parts).select(*shown)
+
+
 def overview(panels: dict[str, DataFrame], symbol: str) -> DataFrame:
     """All panels as one list, each entry reduced to a label, a time and a figure."""
     chosen, nothing = F.lit(symbol), F.lit(None)

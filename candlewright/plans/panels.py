@@ -2,11 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from candlewright.jobs.dashboard import refresh_dashboard, run_sql
+from candlewright.jobs.bars import load_bars
+from candlewright.jobs.dashboard import BarState, refresh_dashboard, run_sql
 from candlewright.jobs.rollup import rebuild_rollup
 from candlewright.operators import dashboard
 from candlewright.sources.datasets import MarketData
 from candlewright.sources.store import Store
+from candlewright.streaming.polling import replay_with_polls
 
 # What the dashboard shows until the user picks something else.
 DEFAULT_SYMBOL = "ZQRT"
@@ -98,8 +100,21 @@ def dashboard_refresh(
     cannot.
     """
     output = Store.scratch(spark, "dashboard").path("panels")
-    panels = refresh_dashboard(MarketData(spark, data_dir).minute_bars, symbol, output)
-    return dashboard.overview(panels, symbol)
+    state = BarState(MarketData(spark, data_dir).minute_bars)
+    return dashboard.overview(refresh_dashboard(spark, state, symbol, output), symbol)
+
+
+def dashboard_live_polls(
+    spark: SparkSession, data_dir: str, symbol: str = DEFAULT_SYMBOL
+) -> DataFrame:
+    """What the panels showed, hour by hour, while the sink applied the bar topic to the table.
+
+    Each poll reads the stored table just after the greatest offset that arrived in its hour.
+    """
+    data, store = MarketData(spark, data_dir), Store.scratch(spark, "polls")
+    load_bars(data.minute_bars, store.minute_bars)
+    replay_with_polls(data.bar_topic.read(), store, symbol)
+    return store.dashboard_polls.read().withColumnRenamed("polled_at", "poll_hour")
 
 
 def dashboard_week_chart(

@@ -24,7 +24,7 @@ def run(spark, store, markets, tmp_path, capsys):
     return run_line
 
 
-def test_from_a_csv_file_to_the_dashboard_stage_by_stage(spark, run, tmp_path):
+def test_from_a_csv_file_to_the_dashboard_stage_by_stage(spark, run, store, tmp_path):
     (tmp_path / "tape.csv").write_text("\n".join(tape_line(trade(t)) for t in ("11:00", "11:20")))
     assert "sent 2" in run("publish-tape --tape WORK/tape.csv --target WORK/ticks --store STORE")
     assert "AAA" in run(
@@ -39,14 +39,19 @@ def test_from_a_csv_file_to_the_dashboard_stage_by_stage(spark, run, tmp_path):
 
     run("refresh-dashboard --store STORE --symbol AAA --output WORK/panels")
     assert spark.read.parquet(f"{tmp_path}/panels/edition-00000001/candles").count() == 2
+    assert "11:20" in run("panel --store STORE --panel candles --symbol AAA")
+    assert "11:20" not in run("panel --store STORE --panel candles --symbol BBB")
+    run("poll-dashboard --store STORE --symbol AAA")
+    assert store.dashboard_polls.read().first().candles == 2
     statement = "SELECT sum(volume) AS shares FROM ohlcv_5min WHERE symbol = :symbol"
     run(f"sql --store STORE --statement '{statement}' --param symbol AAA --save-to WORK/answer")
     assert rows_of(spark.read.parquet(f"{tmp_path}/answer")) == [(200,)]
 
 
-def test_an_export_can_be_fed_to_the_chain(run, store):
+def test_an_export_can_be_fed_to_the_chain(run, store, tmp_path):
     run("export-tape --days DATA/trades.parquet --output WORK/export")
-    run("run-chain --tape WORK/export/edition-00000001 --store STORE")
+    run("run-chain --tape WORK/export/edition-00000001 --store STORE --progress WORK/log")
+    assert len(list((tmp_path / "log").glob("*/*.json"))) == 3
     assert not store.minute_bars.read().isEmpty()
     assert store.rejected_lines.read().where("reason in ('field_count', 'bad_decimal')").isEmpty()
 
@@ -96,6 +101,16 @@ def test_reports_can_be_listed_and_run(run):
     assert "ZQRT" in run("report --name dashboard_symbols --data DATA")
 
 
+def test_a_report_takes_its_parameters(run, markets, capsys):
+    assert "AAA" in run("report --name dashboard_refresh --data DATA --param symbol AAA")[:400]
+    schedule = "report --name replay_schedule --data DATA"
+    assert run(f"{schedule} --param speed 0.5") != run(schedule)
+    for name, complaint in {"colour": "this report has: speed", "speed": "must be a float"}.items():
+        line = schedule.replace("DATA", markets["empty"])
+        assert main([*line.split(), "--param", name, "red"]) == 1
+        assert complaint in capsys.readouterr().err
+
+
 @pytest.mark.parametrize("number", [signal.SIGINT, signal.SIGTERM])
 def test_a_signal_ends_a_live_run_after_its_batch(spark, store, tmp_path, monkeypatch, number):
     publish = FolderTopic.publish

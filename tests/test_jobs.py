@@ -133,10 +133,9 @@ def test_a_refresh_replaces_its_range_and_nothing_else(spark, store):
 
 def test_all_panels_show_the_state_that_the_refresh_began_with(spark, store):
     bars.load_bars(bars_frame(spark, [bar("23:30"), bar("2021-01-05 00:10")]), store.minute_bars)
-    state = store.minute_bars.snapshot()
+    state = dashboard.StoredBarState(store)
     bars.load_bars(bars_frame(spark, [bar("2021-01-05 00:11", symbol="NEW")]), store.minute_bars)
-    newest = dashboard.newest_days(state)
-    shown = dashboard.refresh_dashboard(state.read(), "AAA", store.path("panels"), newest)
+    shown = dashboard.refresh_dashboard(spark, state, "AAA", store.path("panels"))
     assert len(shown) == 7
     assert shown["health"].first().total_records == shown["candles"].count() == 2
     assert values_of(shown["symbols"].select("symbol")) == ["AAA"]
