@@ -9,7 +9,8 @@ from candlewright import schemas
 from candlewright.functions import clock, money
 from candlewright.functions.columns import all_labels, first_label, whole_division
 from candlewright.operators import bar_messages, ordering
-from candlewright.operators.bars import is_storable
+from candlewright.operators.bars import is_storable, mismatches, time_bars
+from candlewright.operators.contracts import as_contract_day, contract_day
 from candlewright.operators.joins import lookup
 from candlewright.sources.workspace import checkpointed
 
@@ -184,3 +185,29 @@ def describe_days(stored: DataFrame, cold_before: date | None) -> DataFrame:
         money.total("turnover").alias("turnover"),
         F.sum("trade_count").alias("trade_count"),
     )
+
+
+def against_tape(stored: DataFrame, trades: DataFrame) -> DataFrame:
+    """The stored bars that are missing, extra or different by the tape, and in which fields.
+
+    A bar counts as extra only on a date whose tape is out, as its contract numbers show.
+    """
+    values = [name for name in schemas.BAR if name not in schemas.BAR_KEY]
+    found, expected, status = F.col("found"), F.col("expected"), F.col("problem")
+    differing = all_labels((name, ~found[name].eqNullSafe(expected[name])) for name in values)
+    published = trades.select(contract_day().alias("day"), F.lit(True).alias("has_tape")).distinct()
+    compared = mismatches(stored, time_bars(trades))
+    dated = compared.withColumn("day", as_contract_day("window_start"))
+    return (
+        lookup(dated, checkpointed(published), ["day"], "left")
+        .where((status != "extra") | F.col("has_tape"))
+        .select(
+            *schemas.BAR_KEY,
+            status.alias("status"),
+            F.when(status == "different", F.array_join(differing, ",")).alias("differing_fields"),
+            found["volume"].alias("stored_volume"),
+            found["turnover"].alias("stored_turnover"),
+            expected["volume"].alias("tape_volume"),
+            expected["turnover"].alias("tape_turnover"),
+        )
+    )

@@ -115,8 +115,18 @@ def is_storable() -> Column:
 
 def differences(found: DataFrame, expected: DataFrame) -> DataFrame:
     """The bars that are ``missing`` from ``found``, ``extra`` in it, or ``different``."""
-    key = list(schemas.BAR_KEY)
-    values = F.struct(*(name for name in expected.columns if name not in key))
+    return mismatches(found, expected).select(
+        *schemas.BAR_KEY,
+        "problem",
+        F.col("found.volume").alias("found_volume"),
+        F.col("expected.volume").alias("expected_volume"),
+    )
+
+
+def mismatches(found: DataFrame, expected: DataFrame) -> DataFrame:
+    """Like :func:`differences`, with all values of both sides. Null symbols match each other."""
+    key = F.struct(*schemas.BAR_KEY).alias("key")
+    values = F.struct(*(name for name in expected.columns if name not in schemas.BAR_KEY))
     problem = first_label(
         [
             ("missing", F.col("found").isNull()),
@@ -125,14 +135,9 @@ def differences(found: DataFrame, expected: DataFrame) -> DataFrame:
         ]
     )
     return (
-        found.select(*key, values.alias("found"))
-        .join(expected.select(*key, values.alias("expected")), key, "full")
-        .select(
-            *key,
-            problem.alias("problem"),
-            F.col("found.volume").alias("found_volume"),
-            F.col("expected.volume").alias("expected_volume"),
-        )
+        found.select(key, values.alias("found"))
+        .join(expected.select(key, values.alias("expected")), "key", "full")
+        .select("key.*", problem.alias("problem"), "found", "expected")
         .where(F.col("problem").isNotNull())
     )
 

@@ -18,6 +18,11 @@ def contract_day(contract_no: str = "contract_no") -> Column:
     return F.substring(contract_no, 1, DATE_DIGITS)
 
 
+def as_contract_day(time: str) -> Column:
+    """A time's date, written as in a contract number."""
+    return F.replace(clock.day(time).cast("string"), F.lit("-"))
+
+
 def renumber(trades: DataFrame) -> DataFrame:
     """Give the trades of each date consecutive numbers in time order."""
     timed = trades.where(F.col("trade_time").isNotNull()).select(
@@ -27,9 +32,8 @@ def renumber(trades: DataFrame) -> DataFrame:
     in_order = ordering.numbered(in_slices, "sequence_no", "trade_date")
     digits = F.col("sequence_no").cast("string")
     padded = F.lpad(digits, F.greatest(F.length(digits), F.lit(SEQUENCE_DIGITS)), "0")
-    date_digits = F.replace(F.col("trade_date").cast("string"), F.lit("-"))
     return in_order.select(
-        F.concat_ws("-", date_digits, padded).alias("new_contract_no"),
+        F.concat_ws("-", as_contract_day("trade_date"), padded).alias("new_contract_no"),
         "sequence_no",
         "contract_no",
         "trade_time",

@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 
 from candlewright import market
 from candlewright.functions import clock
-from candlewright.functions.columns import all_present, first_label
+from candlewright.functions.columns import first_label
 from candlewright.operators import bars, ordering
-from candlewright.operators.contracts import contract_day
+from candlewright.operators.contracts import as_contract_day, contract_day
 from candlewright.operators.gaps import missing_runs
 from candlewright.operators.joins import lookup, overall, share_of_total
 from candlewright.operators.ticks import read_ticks
@@ -141,15 +141,23 @@ def offset_gaps(messages: DataFrame) -> DataFrame:
 
 
 def silences(messages: DataFrame, longer_than: timedelta = LONGEST_NORMAL_SILENCE) -> DataFrame:
-    """The long pauses between two messages of a partition while the market was open.
+    """The long spells in which a partition delivered nothing while the market was open.
 
-    No such pause fits into a window as short as the limit, so only the first and last arrival of
+    Every partition is watched from bell to bell on each weekday with any message, as far as the
+    recording reaches. So one that starts late, dies or never speaks that day is reported too; its
+    spell then begins or ends at a bell or at an end of the recording.
+
+    No such spell fits into a window as short as the limit, so only the first and last arrival of
     each window have to be put in order.
     """
-    in_session = messages.where(clock.in_market_hours("sent_at") & ~clock.is_weekend("sent_at"))
-    windows = in_session.groupBy("partition_no", clock.floor_to("sent_at", longer_than)).agg(
-        F.min("sent_at").alias("resumed_at"), F.max("sent_at").alias("last_arrival")
+    in_session = (clock.in_market_hours("sent_at") & ~clock.is_weekend("sent_at")).alias("is_open")
+    arrivals = checkpointed(
+        messages.groupBy("partition_no", clock.floor_to("sent_at", longer_than), in_session).agg(
+            F.min("sent_at").alias("resumed_at"), F.max("sent_at").alias("last_arrival")
+        )
     )
+    windows = arrivals.where("is_open").select("partition_no", "resumed_at", "last_arrival")
+    windows = windows.union(_ends_of_watches(arrivals).select("partition_no", "end", "end"))
     in_day = Window.partitionBy("partition_no", clock.day("resumed_at")).orderBy("resumed_at")
     pause = F.col("resumed_at") - F.col("silent_since")
     return (
@@ -160,6 +168,23 @@ def silences(messages: DataFrame, longer_than: timedelta = LONGEST_NORMAL_SILENC
     )
 
 
+def _ends_of_watches(arrivals: DataFrame) -> DataFrame:
+    """For each partition and recorded session, both times between which it is watched."""
+    weekday = F.when(~clock.is_weekend("resumed_at"), clock.day("resumed_at").cast("string"))
+    # The calendar bounds the number of dates.
+    extent = arrivals.agg(F.min("resumed_at"), F.max("last_arrival"), F.collect_set(weekday))
+    first, last, dates = extent.first()
+    opening, closing = clock.bells("date")
+    start, stop = F.greatest(opening, clock.literal(first)), F.least(closing, clock.literal(last))
+    return (
+        arrivals.select("partition_no")
+        .distinct()
+        .withColumn("date", F.explode(F.lit(dates).cast("array<date>")))
+        .where(start < stop)
+        .withColumn("end", F.explode(F.array(start, stop)))
+    )
+
+
 def key_placement(messages: DataFrame) -> DataFrame:
     """Per symbol: its share of the topic, and its ticks with a wrong key or a stray partition."""
     wrong_key = ~F.col("msg_key").eqNullSafe(F.col("symbol").cast("binary"))
@@ -220,12 +245,21 @@ def reconcile(trades: DataFrame, messages: DataFrame) -> DataFrame:
 
 
 def reconcile_bars(trades: DataFrame, messages: DataFrame) -> DataFrame:
-    """The one-minute bars that the topic gets wrong by the tape, on the dates that both cover."""
-    usable = all_present("symbol", "trade_time")
-    tape = trades.where(usable).withColumn("day", clock.day("trade_time"))
-    live = checkpointed(bars.time_bars(read_ticks(messages, bars.BAR_INPUTS).where(usable)))
-    tape, live = _on_shared_days(tape, live.withColumn("day", clock.day("window_start")))
-    return bars.differences(live, bars.time_bars(tape))
+    """The one-minute bars that the topic gets wrong by the tape, on the dates that both cover.
+
+    The topic covers the dates on which it received messages, and the tape those of its contract
+    numbers. A trade that is merely stamped on another date does not bring that date in. Bars
+    without a symbol are compared too.
+    """
+    recorded = messages.select(as_contract_day("sent_at").alias("day")).distinct()
+    shared = checkpointed(recorded.intersect(trades.select(contract_day()).distinct()))
+
+    def covered_bars(rows: DataFrame) -> DataFrame:
+        dated = rows.withColumn("day", as_contract_day("trade_time"))
+        return bars.time_bars(lookup(dated, shared, ["day"], "left_semi"))
+
+    ticks = read_ticks(messages, bars.BAR_INPUTS)
+    return bars.differences(covered_bars(ticks), covered_bars(trades))
 
 
 def _on_shared_days(*sides: DataFrame) -> list[DataFrame]:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from candlewright import schemas
 from candlewright.jobs import bars as bar_jobs
 from candlewright.jobs import chain, rollup
-from candlewright.jobs.dashboard import newest_days
+from candlewright.jobs.dashboard import StoredBarState
 from candlewright.operators import bar_audit, bar_messages, dashboard, rollups
 from candlewright.session import concurrently
 from candlewright.sources.datasets import MarketData
@@ -102,10 +102,8 @@ def feed_to_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     data = MarketData(spark, data_dir)
     store = _store_with_history(data, "feed")
     chain.run_stages(chain.feed_stages(data.tick_topic, store))
-    table = store.minute_bars
-    rollup.refresh_rollup_from_table(table, store.five_minute_bars)
-    recent = dashboard.recent_bars(newest_days(table.snapshot()))
-    return dashboard.top_turnover(recent).drop("turnover_band")
+    rollup.refresh_rollup_from_table(store.minute_bars, store.five_minute_bars)
+    return dashboard.top_turnover(StoredBarState(store).recent).drop("turnover_band")
 
 
 def five_minute_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -194,3 +192,13 @@ def bar_ingest_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     minutes raises ``alert``.
     """
     return bar_audit.ingest_lag(MarketData(spark, data_dir).minute_bars)
+
+
+def bar_tape_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The bars of a live run that the official tape would give otherwise.
+
+    Run it once a session's tape is out. It names the fields that differ, down to a cent, and
+    leaves alone the bars of dates that have no tape yet.
+    """
+    data = MarketData(spark, data_dir)
+    return bar_audit.against_tape(data.audit_bars, data.audit_trades)

@@ -50,7 +50,8 @@ def topic_offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 def topic_silences(spark: SparkSession, data_dir: str) -> DataFrame:
     """The spells of over two minutes in which a partition delivered nothing in market hours.
 
-    On a busy partition that is an outage of the producer or a broker.
+    On a busy partition that is an outage of the producer or a broker. A partition that starts
+    late, dies or is silent for a whole recorded session is listed too.
     """
     return feed_audit.silences(MarketData(spark, data_dir).tick_topic.read())
 

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from candlewright.operators import bars, market_stats, rollups, series, volume_clock
+from candlewright.operators import bars, market_stats, price_index, rollups, series, volume_clock
 from candlewright.sources.datasets import MarketData
 
 
@@ -131,3 +131,13 @@ def symbol_return_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     A return runs from a day's first trade to its last. A pair needs ten days on which both traded.
     """
     return market_stats.return_correlation(MarketData(spark, data_dir).trades)
+
+
+def sector_price_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A price index for each sector, and for the market, at every minute of every session.
+
+    All listed symbols weigh the same and start from their base price at 100. One that does not
+    trade keeps its last price, so the level does not jump with who happens to trade.
+    """
+    data = MarketData(spark, data_dir)
+    return price_index.sector_indices(data.minute_bars, data.listings)

@@ -1,19 +1,21 @@
 WITH $ticks,
+covered AS (
+    SELECT strftime(sent_at, '%Y%m%d') FROM tick_messages
+    INTERSECT SELECT contract_no[:8] FROM trades
+),
 official AS (
     SELECT symbol, date_trunc('minute', trade_time) AS window_start, $bar_values
-    FROM trades WHERE symbol IS NOT NULL AND trade_time IS NOT NULL GROUP BY 1, 2
+    FROM trades WHERE strftime(trade_time, '%Y%m%d') IN (FROM covered) GROUP BY 1, 2
 ),
 live AS (
     SELECT symbol, date_trunc('minute', trade_time) AS window_start, $bar_values
-    FROM ticks WHERE symbol IS NOT NULL GROUP BY 1, 2
+    FROM ticks WHERE strftime(trade_time, '%Y%m%d') IN (FROM covered) GROUP BY 1, 2
 )
-SELECT symbol, window_start,
-    CASE WHEN live.symbol IS NULL THEN 'missing' WHEN official.symbol IS NULL THEN 'extra'
+SELECT coalesce(l.symbol, o.symbol) AS symbol,
+    coalesce(l.window_start, o.window_start) AS window_start,
+    CASE WHEN l.window_start IS NULL THEN 'missing' WHEN o.window_start IS NULL THEN 'extra'
          ELSE 'different' END AS problem,
-    live.volume AS found_volume, official.volume AS expected_volume
-FROM (FROM live EXCEPT FROM official) live
-FULL JOIN (FROM official EXCEPT FROM live) official USING (symbol, window_start)
-WHERE CAST(window_start AS DATE) IN (
-    SELECT CAST(window_start AS DATE) FROM live
-    INTERSECT SELECT CAST(window_start AS DATE) FROM official
-)
+    l.volume AS found_volume, o.volume AS expected_volume
+FROM (FROM live EXCEPT FROM official) l
+FULL JOIN (FROM official EXCEPT FROM live) o
+    ON l.symbol IS NOT DISTINCT FROM o.symbol AND l.window_start = o.window_start

@@ -38,6 +38,16 @@ class MarketData:
         """The history of one-minute bars."""
         return self._read("minute_bars", schemas.BAR_HISTORY)
 
+    @property
+    def audit_trades(self) -> DataFrame:
+        """The official tape of the sessions that :attr:`audit_bars` covers."""
+        return self._read("audit_trades", schemas.TRADE)
+
+    @property
+    def audit_bars(self) -> DataFrame:
+        """The one-minute bars that a live run stored and that are yet to be checked."""
+        return self._read("audit_bars", schemas.BAR_HISTORY)
+
     @property
     def listings(self) -> DataFrame:
         """The listed symbols with base price, usual volume and sector."""

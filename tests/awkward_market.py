@@ -20,6 +20,8 @@ DATASETS = {
     "tick_messages": schemas.MESSAGE,
     "minute_bars": schemas.BAR_HISTORY,
     "bar_messages": schemas.MESSAGE,
+    "audit_trades": schemas.TRADE,
+    "audit_bars": schemas.BAR_HISTORY,
     "listings": schemas.LISTING,
     "brokers": schemas.BROKER,
     "sector_weights": schemas.SECTOR_WEIGHT,
@@ -66,6 +68,8 @@ def write_awkward_market(folder: Path, seed: int = 1) -> str:
         tick_messages=list(_tick_messages(chance, [*recent[9:], *_trades(chance, 300, DAYS[-2:])])),
         minute_bars=_distinct_bars(_bars(chance, 1500, ["2020-12-31", "2021-02-13", *DAYS[-4:]])),
         bar_messages=list(_bar_messages(chance, _bars(chance, 500, [*DAYS[-2:], "2021-03-16"]))),
+        audit_trades=recent,
+        audit_bars=_distinct_bars(_bars(chance, 400, [*DAYS[-3:], "2021-03-16"])),
         listings=[
             {"symbol": symbol, "base_price": 10.0, "avg_volume": volume, "sector": sector}
             for symbol, volume, sector in listings

@@ -34,19 +34,31 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+def _data_root() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR does not name the sample data")
+    return Path(os.environ["TEST_DATA_DIR"])
+
+
 @pytest.fixture(scope="session")
 def data_root() -> Path:
-    return Path(os.environ["TEST_DATA_DIR"])
+    return _data_root()
+
+
+class _Markets(dict):
+    """Looks for the sample only when a test asks for it, so that the others run without it."""
+
+    def __missing__(self, name: str) -> str:
+        return str(_data_root() / {"sample": "sf0.01"}[name])
 
 
 @pytest.fixture(scope="session")
-def markets(data_root, tmp_path_factory) -> dict[str, str]:
+def markets(tmp_path_factory) -> dict[str, str]:
     """Market data folders by name: a realistic one, a hostile one and one without any rows."""
-    return {
-        "sample": str(data_root / "sf0.01"),
-        "awkward": write_awkward_market(tmp_path_factory.mktemp("awkward")),
-        "empty": write_market(tmp_path_factory.mktemp("empty")),
-    }
+    return _Markets(
+        awkward=write_awkward_market(tmp_path_factory.mktemp("awkward")),
+        empty=write_market(tmp_path_factory.mktemp("empty")),
+    )
 
 
 @pytest.fixture
