@@ -67,11 +67,15 @@ class Folder:
 
     def write_text(self, name: str, text: str) -> None:
         """Add a small text file in one step; :class:`FileExistsError` if the name is taken."""
+        self.write_bytes(name, text.encode())
+
+    def write_bytes(self, name: str, content: bytes) -> None:
+        """Like :meth:`write_text`, for any content."""
         parent, slash, _ = name.rpartition("/")
         draft = f"{parent}{slash}{self.draft_name()}"
         stream = self._system.create(self._at(draft), False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         self.reveal(draft, name)
