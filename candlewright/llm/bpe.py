@@ -46,7 +46,7 @@ _PIECE_BYTES = 4 * 2**20
 
 
 class Tokenizer:
-    """A vocabulary of byte strings whose ids are also their merge ranks. It has no special tokens."""
+    """Byte strings whose ids are also their merge ranks. There are no special tokens."""
 
     def __init__(self, ranks: Mapping[bytes, int], pattern: str = SPLIT_PATTERN):
         if any(bytes([byte]) not in ranks for byte in range(256)):
@@ -86,8 +86,10 @@ class Tokenizer:
         entries = self._whole_tokens.find(pre_tokens.dictionary)
         misses = np.flatnonzero(entries < 0)
         entries[misses] = len(self._whole_ids) + np.arange(len(misses))
-        table = pa.concat_arrays([self._whole_ids, self._merged(pre_tokens.dictionary.take(misses))])
-        ids = table.take(entries[pre_tokens.indices.to_numpy()])
+        merged = self._merged(pre_tokens.dictionary.take(misses))
+        ids = pa.concat_arrays([self._whole_ids, merged]).take(
+            entries[pre_tokens.indices.to_numpy()]
+        )
         return pa.ListArray.from_arrays(ids.offsets.take(bounds), ids.values)
 
     def _split(self, text: str, has_newer_characters: bool) -> list[str]:

@@ -139,7 +139,8 @@ def _in_leaves(
     crowded = sizes.where(F.col("count") > CROWDED * usual).select("leaf")
     if crowded.isEmpty():
         return routed
-    stuck = lookup(placed, crowded, ["leaf"]).groupBy("node").agg(F.collect_list("leaf").alias("at"))
+    in_crowds = lookup(placed, crowded, ["leaf"])
+    stuck = in_crowds.groupBy("node").agg(F.collect_list("leaf").alias("at"))
     at = F.coalesce("at", F.array())
     deeper = F.concat(F.array_except("buckets", at), descend(FURTHER_LEVELS)("embedding", at))
     return settled(routed.join(stuck, "node", "left").withColumn("buckets", deeper).drop("at"))

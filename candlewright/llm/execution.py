@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from candlewright.session import set_missing, ship_library, using_defaults
+from candlewright.session import set_missing, using_defaults
+from candlewright.sources.shipping import ship_library
 from candlewright.sources.workspace import checkpointed
 
 _FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}

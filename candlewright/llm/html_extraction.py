@@ -80,9 +80,10 @@ def extract_main_text(pages: DataFrame, host_wrappers: DataFrame) -> DataFrame:
         rows = zip(htmls.to_pylist(), learnt.to_pylist())
         return pa.array([main_text(html, w and load(w)) for html, w in rows], pa.string())
 
-    rows = lookup(pages.select(_host(), F.struct("*").alias("row")), host_wrappers, ["host"], "left")
+    rows = pages.select(_host(), F.struct("*").alias("row"))
     return (
-        rows.withColumn("text", extracted(or_empty("row.html"), "wrapper"))
+        lookup(rows, host_wrappers, ["host"], "left")
+        .withColumn("text", extracted(or_empty("row.html"), "wrapper"))
         .select(F.col("row").withField("text", F.col("text")).alias("row"))
         .select("row.*")
     )
@@ -138,11 +139,16 @@ def _matched(own: Part, learnt: Part, page_chars: int, is_prose: bool = False) -
 
 
 def _is_surrounding(part: Part, page_chars: int) -> bool:
-    if not part.label.endswith(SUSPECT):
-        return part.label.endswith(FURNITURE)
-    # Some sites wrap the whole page in a form, or in a box that is named after its sidebar.
+    """Whether a part is marked as no content, and does not turn out to hold the whole page.
+
+    That happens with a form around everything, a box that is named after its sidebar, or a menu
+    that lacks its end tag.
+    """
+    if not part.label.endswith((FURNITURE, SUSPECT)):
+        return False
     tags = {inner.tag for inner in _descendants(part)}
-    return "main" not in tags and not ("h1" in tags and 2 * part.chars > page_chars)
+    signs = {"h1"} if part.label.endswith(SUSPECT) else {"h1", "article"}
+    return "main" not in tags and not (signs <= tags and 2 * part.chars > page_chars)
 
 
 def _descendants(part: Part) -> Iterator[Part]:

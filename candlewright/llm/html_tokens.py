@@ -48,7 +48,8 @@ _ENDS = {
 
 # ARIA roles, and words in classes and ids, that mark what surrounds an article.
 _FURNITURE_ROLES = frozenset(
-    "alert alertdialog banner complementary contentinfo dialog menu menubar navigation search".split()
+    """alert alertdialog banner complementary contentinfo dialog menu menubar navigation
+    search""".split()
 )
 _ADVERT_WORDS = frozenset("ad ads advert adverts advertisement sponsor sponsored promo".split())
 _SUSPECT_WORDS = _ADVERT_WORDS | frozenset(

@@ -101,7 +101,9 @@ def _size_before(keys: list[str], order: list[ColumnOrName]) -> Column:
     return F.sum("size").over(earlier) - F.col("size")
 
 
-def _targets(slices: DataFrame, schedules: DataFrame, budget: float, max_epochs: float) -> DataFrame:
+def _targets(
+    slices: DataFrame, schedules: DataFrame, budget: float, max_epochs: float
+) -> DataFrame:
     """Each source's size, integrated schedule and target."""
     sizes = slices.groupBy("origin").agg(F.sum("size").alias("source_size"))
     sources = settled(sizes.join(_integrated(schedules), "origin", "left"))
@@ -134,7 +136,7 @@ def _integrated(schedules: DataFrame) -> DataFrame:
 
 
 def _moment(share: Column) -> Column:
-    """The moment by which a source has supplied a share, strictly between 0 and 1, of its target."""
+    """When a source has supplied a share of its target that is strictly between 0 and 1."""
     schedule, areas = F.col("schedule"), F.col("areas")
     segments = F.size(areas)
     area = share * F.array_max(areas)

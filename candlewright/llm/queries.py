@@ -140,7 +140,8 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of every page."""
     pages = Corpus(spark, folder).pages
     extracted = html_extraction.extract_main_text(pages, html_extraction.infer_wrappers(pages))
-    return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+    n_chars = F.length("text").cast("long").alias("n_chars")
+    return extracted.select("page_id", "url", "text", n_chars)
 
 
 def tokenized(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:

@@ -107,8 +107,8 @@ def fit(
     @F.arrow_udf("terms array<int>, counts array<int>")
     def counted(texts: pa.Array) -> pa.Array:
         terms, counts = _count(texts, cues)
-        offsets = terms.offsets.astype(np.int32)
-        lists = [pa.ListArray.from_arrays(offsets, v.astype(np.int32)) for v in (terms.values, counts)]
+        offsets, *columns = (v.astype(np.int32) for v in (terms.offsets, terms.values, counts))
+        lists = [pa.ListArray.from_arrays(offsets, values) for values in columns]
         return pa.StructArray.from_arrays(lists, ["terms", "counts"])
 
     rows = examples.select("doc_id", "toxic", counted("text").alias("vector"))
@@ -264,7 +264,8 @@ def _inverse_frequencies(documents: DataFrame, cues: pa.Array) -> np.ndarray:
 
 def _indexed(table: pa.Table, cues: pa.Array, idf: np.ndarray, neighbours: int) -> ToxicityModel:
     """The calibrated model of examples (doc_id, toxic, terms, counts)."""
-    vectors = list(_Counts(Ragged.of(table["terms"]), Ragged.of(table["counts"]).values).vectors(idf))
+    counted = _Counts(Ragged.of(table["terms"]), Ragged.of(table["counts"]).values)
+    vectors = list(counted.vectors(idf))
     equal = defaultdict(list)
     for row, (terms, weights) in enumerate(vectors):
         equal[terms[weights.argmax()], terms.tobytes(), weights.tobytes()].append(row)
@@ -306,8 +307,9 @@ def _held_out_votes(model: ToxicityModel, vectors: list) -> Iterator[tuple[float
         is_own, toxic = found == entry, model.toxic_examples[entry]
         for label, count in enumerate([model.examples[entry] - toxic, toxic]):
             if count:
-                others = model.examples[found] - is_own, model.toxic_examples[found] - label * is_own
-                yield _vote(cosines, *others, model.neighbours), label, count
+                others = model.examples[found] - is_own
+                toxic_others = model.toxic_examples[found] - label * is_own
+                yield _vote(cosines, others, toxic_others, model.neighbours), label, count
 
 
 def _calibration(votes: np.ndarray, labels: np.ndarray, counts: np.ndarray) -> tuple[float, float]:

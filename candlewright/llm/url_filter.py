@@ -112,15 +112,16 @@ def _path(url: Column) -> Column:
 
 def _address(url: Column) -> Column:
     """A URL without scheme and fragment, which still parses as one; null if it has no host."""
-    return F.when(_part(url, 1) != "", F.concat(F.lit("://"), _host(url), _path(url), _part(url, 3)))
+    address = F.concat(F.lit("://"), _host(url), _path(url), _part(url, 3))
+    return F.when(_part(url, 1) != "", address)
 
 
 def _best_rules(addresses: DataFrame, rules: DataFrame) -> DataFrame:
     """Add ``rule`` and ``verdict`` to the distinct rows whose ``address`` some rule fits."""
 
     def suffixes(labels: Column) -> Column:
-        count = F.size(labels)
-        return F.transform(indices(count), lambda i: F.array_join(F.slice(labels, i + 1, count), "."))
+        n = F.size(labels)
+        return F.transform(indices(n), lambda i: F.array_join(F.slice(labels, i + 1, n), "."))
 
     domain = F.translate("host", _UPPER, _LOWER)
     verdict = F.when(F.col("verdict").isin(ALLOW, BLOCK), F.col("verdict")).otherwise(

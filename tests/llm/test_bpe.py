@@ -24,7 +24,9 @@ def tokenizers():
     path = Path(os.environ["TOKENIZER_DIR"], VOCABULARY_FILE)
     lines = map(bytes.split, path.read_bytes().splitlines())
     ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
-    public = tiktoken.Encoding("own", pat_str=bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    public = tiktoken.Encoding(
+        "own", pat_str=bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
+    )
     return bpe.Tokenizer.from_file(path), public
 
 

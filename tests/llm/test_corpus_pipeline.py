@@ -23,7 +23,9 @@ def corpus(spark, tmp_path_factory):
     clean = {doc_id: prose(rng, 150) for doc_id in range(100)}
     clean[0] += f"\n{PASSAGE}"
     clean[3] = prose(rng, 20_000)
-    texts = clean | {doc_id: edited(rng, prose(rng, 100), 3, [INSULT]) for doc_id in range(100, 140)}
+    texts = clean | {
+        doc_id: edited(rng, prose(rng, 100), 3, [INSULT]) for doc_id in range(100, 140)
+    }
     texts |= {1: f"{PASSAGE}\n{clean[1]}", 200: clean[0], 201: clean[2], 202: None, 203: ""}
     texts[204] = edited(rng, clean[2], 1)
     rows = [(i, text, "en", f"s{i % 3}", len(text or "")) for i, text in texts.items()]
@@ -38,7 +40,8 @@ def test_only_clean_and_distinct_text_is_mixed_and_encoded(spark, corpus):
     encoded = corpus_pipeline.run(spark, folder).collect()
     for row in encoded:
         assert row.decoded_sha256 == sha256(clean[row.doc_id].encode()).hexdigest()
-        assert row.ids_sha256 == sha256(struct.pack(f"<{row.n_tokens}I", *row.token_ids)).hexdigest()
+        packed = struct.pack(f"<{row.n_tokens}I", *row.token_ids)
+        assert row.ids_sha256 == sha256(packed).hexdigest()
     readings = Counter(row.doc_id for row in encoded)
     assert set(readings) == set(clean) and set(readings.values()) == {1, 2}
 
@@ -54,4 +57,6 @@ def test_every_stage_takes_odd_rows_and_an_empty_table(spark, corpus):
         assert result.dtypes == docs.dtypes[:5] or name == "byte_bpe"
         sizes[name] = len(result.collect())
         assert stage(spark, docs.limit(0), corpus[0]).collect() == []
-    assert sizes == {"toxicity": 5, "line_dedup": 5, "jaccard_join": 4, "source_mix": 4, "byte_bpe": 5}
+    assert sizes == {
+        "toxicity": 5, "line_dedup": 5, "jaccard_join": 4, "source_mix": 4, "byte_bpe": 5
+    }

@@ -31,13 +31,16 @@ def test_groups_agree_with_sql(spark, sample, name):
             connection.read_parquet(f"{sample}/{view}.parquet").create_view(view)
         expected = connection.sql(plain_sql.statement(name)).to_arrow_table()
     found = getattr(queries, name)(spark, sample).toArrow()
-    assert (found.schema.names, found.schema.types) == (expected.schema.names, expected.schema.types)
+    assert found.schema.names == expected.schema.names
+    assert found.schema.types == expected.schema.types
     assert_same_rows(found, expected)
 
 
 def test_toxicity_on_the_held_out_fifth(spark, data_root):
     folder = data_root / "sf0.1"
-    scored = by_id(queries.toxicity_scores(spark, folder), "held_out", "predicted", "nearest_example")
+    scored = by_id(
+        queries.toxicity_scores(spark, folder), "held_out", "predicted", "nearest_example"
+    )
     for doc_id, (held_out, _, example) in scored.items():
         assert held_out == (crc32(str(doc_id).encode()) % 5 == 0)
         assert example is None or not scored[example][0]
@@ -51,7 +54,9 @@ def test_toxicity_on_the_held_out_fifth(spark, data_root):
 
 
 def test_the_mix_meets_its_budget_and_every_target(spark, sample):
-    sizes = {row["doc_id"]: len(row["text"].encode().split()) for row in dataset(sample, "documents")}
+    sizes = {
+        row["doc_id"]: len(row["text"].encode().split()) for row in dataset(sample, "documents")
+    }
     by_source = defaultdict(list)
     for row in queries.source_mix(spark, sample).collect():
         assert row.size == sizes[row.doc_id] and row.taken in (0, row.size, 2 * row.size)

@@ -34,7 +34,9 @@ def brute_force(matrix):
 def test_pairs_just_over_the_threshold_are_found_and_none_under_it(spark):
     rng = np.random.default_rng(1)
     base = unit(rng.standard_normal((800, 48)))
-    matrix = np.vstack([base, at_cosine(rng, base[:400], 0.9501), at_cosine(rng, base[400:], 0.9499)])
+    matrix = np.vstack(
+        [base, at_cosine(rng, base[:400], 0.9501), at_cosine(rng, base[400:], 0.9499)]
+    )
     matrix *= rng.uniform(0.01, 100, (len(matrix), 1))
     found, expected = groups(spark, enumerate(matrix.tolist()), leaf_size=50), brute_force(matrix)
     assert all(found[vec_id][0] <= links for vec_id, (links, _, _) in expected.items())

@@ -53,7 +53,9 @@ def test_containment_in_a_whole_collection(spark):
 
 
 def test_odd_rows(spark):
-    rows = [(None, None, 1), (1, "", 1), (2, " \n", 1), (3, "A  b", 1), (3, "a\tB", 1), (4, "b a", 1)]
+    rows = [
+        (None, None, 1), (1, "", 1), (2, " \n", 1), (3, "A  b", 1), (3, "a\tB", 1), (4, "b a", 1)
+    ]
     documents = table(spark, "doc_id long, text string, sketch int", rows)
     sketched = with_sketch(documents)
     sketches = [row.sketch for row in sketched.collect()]

@@ -25,7 +25,8 @@ LAYOUTS = {
         <div class="sidebar"><p>{long}</p></div></div></form><form><p>{short}</p></form>""",
     "nameless": """<div><ul>{menu}</ul></div><div>{long}</div><div>{body}<p>Tell a friend!</p></div>
         <div><h3>Readers say</h3>{comments}</div><div><p>{legal}</p></div>""",
-    "scrambled": """<div class=c1>{menu}</div><div class=c2><div class=c3>{body}<ul>{menu}</ul></div>
+    "scrambled": """<div class=c1>{menu}</div>
+        <div class=c2><div class=c3>{body}<ul>{menu}</ul></div>
         <div class=c4>{comments}</div></div><div class=c5><p>{short}<p>{legal}</div>""",
     "table": "<table><tr><td>{menu}<td>{body}<td>{long}<tr><td>{legal}</table>",
 }
@@ -33,7 +34,9 @@ LAYOUTS = {
 
 def page(rng, layout, paragraphs):
     blocks = [prose(rng, 4), *(prose(rng, rng.randint(5, 90)) for _ in range(paragraphs))]
-    said = (f"<div><h5>{prose(rng, 1)}</h5><p>{prose(rng, 40)}</div>" for _ in range(rng.randint(0, 9)))
+    said = (
+        f"<div><h5>{prose(rng, 1)}</h5><p>{prose(rng, 40)}</div>" for _ in range(rng.randint(0, 9))
+    )
     html = LAYOUTS[layout].format(
         body=f"<h1>{blocks[0]}</h1>" + "".join(f"<p>{block}" for block in blocks[1:]),
         menu="".join(f"<li><a href=/>{prose(rng, 2)}</a>" for _ in range(rng.randint(2, 7))),
@@ -90,22 +93,26 @@ def test_the_wrapper_finds_even_an_article_that_is_shorter_than_its_surroundings
 @pytest.mark.parametrize(
     ("html", "text"),
     [
-        ("<p>a &amp;lt; <b>b</b>c&#x1F600;&nbsp;\n d<br>e<P title='>'>1 < 2", "a &lt; bc😀 d\ne\n1 < 2"),
+        ("<p>&amp;lt; <b>b</b>c&#x1F600;&nbsp;\n d<br>e<P title='>'>1 < 2", "&lt; bc😀 d\ne\n1 < 2"),
         ("<p>a<button>no</button> b<span hidden><span>no</span>no</span>c<!-- <p>no", "a bc"),
         ("<article><p>a<ul><li>b<li>c</ul><p>d<table><td>e<td>f</table>", "a\nb\nc\nd\ne\nf"),
         ("<nav>no</nav><article></article><footer>no", ""),
+        ("<nav><a href=/>no</a><article><h1>a</h1><p>long text", "a\nlong text"),
         ("plain text", "plain text"),
         ("<div>" * 5_000 + "deep", "deep"),
         ("<article>" + "<p>a</p><h2>b</h2>" * 20_000, "\n".join("ab" * 20_000)),
     ],
-    ids=["inline", "hidden", "order", "empty", "plain", "deep", "long"],
+    ids=["inline", "hidden", "order", "empty", "unclosed", "plain", "deep", "long"],
 )
 def test_a_lone_page(html, text):
     assert main_text(html) == main_text(html, wrapper_of([html])) == text
 
 
+SOUP = r"(</?(p|div|a href|svg|td|page|span hidden|span)>|x|<|&){0,20}"
+
+
 @settings(deadline=None, derandomize=True, max_examples=300)
-@given(st.lists(st.from_regex(r"(</?(p|div|a href|svg|td|page|span hidden|span)>|x|<|&){0,20}", fullmatch=True), min_size=1))
+@given(st.lists(st.from_regex(SOUP, fullmatch=True), min_size=1))
 def test_tag_soup_never_fails(htmls):
     wrapper = wrapper_of(htmls[::2])
     assert all(isinstance(main_text(html, wrapper), str) for html in htmls)
@@ -131,5 +138,7 @@ def test_odd_rows(spark):
     rows = [(1, None, "<p>a"), (2, "http://a.test", None), *[(None, "http://a.test", "<p>b")] * 2]
     pages = table(spark, f"{PAGES}, text int, host int", [(*row, 7, 8) for row in rows])
     found = extract_main_text(pages, infer_wrappers(pages)).select("page_id", "text", "host")
-    assert Counter(map(tuple, found.collect())) == {(1, "a", 8): 1, (2, "", 8): 1, (None, "b", 8): 2}
+    assert Counter(map(tuple, found.collect())) == {
+        (1, "a", 8): 1, (2, "", 8): 1, (None, "b", 8): 2
+    }
     assert extract_main_text(pages.limit(0), infer_wrappers(pages.limit(0))).collect() == []

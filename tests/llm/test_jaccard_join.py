@@ -97,8 +97,11 @@ def test_odd_rows(spark):
 def test_the_traversal_prunes_unrelated_subtrees(monkeypatch):
     sets = [np.arange(20) + 100 * (leaf // 2) for leaf in range(512)]
     bitmaps = signature_tree.token_bitmaps(Ragged(np.concatenate(sets), offsets_of([20] * 512)))
-    tree, tested, may_reach = signature_tree.build(bitmaps, np.full(512, 20)), [], signature_tree._may_reach
-    monkeypatch.setattr(signature_tree, "_may_reach", lambda *a: tested.extend(a[2]) or may_reach(*a))
+    tree = signature_tree.build(bitmaps, np.full(512, 20))
+    tested, may_reach = [], signature_tree._may_reach
+    monkeypatch.setattr(
+        signature_tree, "_may_reach", lambda *a: tested.extend(a[2]) or may_reach(*a)
+    )
     batches = signature_tree.similar_leaves(tree, tree, Fraction(4, 5))
     pairs = sorted(pair for batch in batches for pair in zip(*batch))
     assert pairs == [(leaf, leaf + 1) for leaf in range(0, 512, 2)]

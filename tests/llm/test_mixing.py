@@ -13,7 +13,9 @@ SCHEDULES = "source string, schedule array<double>"
 
 def place(spark, rows, schedules, **options):
     documents = table(spark, SIZED, rows)
-    return mixing.assign_positions(documents, "words", table(spark, SCHEDULES, schedules), **options)
+    return mixing.assign_positions(
+        documents, "words", table(spark, SCHEDULES, schedules), **options
+    )
 
 
 def test_schedules_are_dealt_by_code_point_with_null_last(spark):
@@ -64,14 +66,16 @@ def test_positions_invert_the_cumulative_demand_and_order_the_stream(spark):
 
 
 def test_odd_rows(spark):
-    rows = [(1, "a", 4), (1, "a", 4), (None, "a", 4), (2, "a", None), (3, "zero", 0), (4, "new", 12)]
+    rows = [
+        (1, "a", 4), (1, "a", 4), (None, "a", 4), (2, "a", None), (3, "zero", 0), (4, "new", 12)
+    ]
     schema = f"{SIZED}, target string, `row` int, `a.b` int"
     documents = table(spark, schema, [(*row, "x", 7, 8) for row in rows])
     schedules = table(spark, SCHEDULES, [("a", [1.0]), ("a", [1.0]), ("zero", [5.0])])
     placed = mixing.assign_positions(documents, "words", schedules)
     found = Counter((row.doc_id, row.target, len(row.positions)) for row in placed.collect())
     assert found == {(1, 24, 2): 2, (None, 24, 2): 1, (2, 24, 0): 1, (3, 0, 0): 1, (4, 0, 0): 1}
-    assert [(r["row"], r["a.b"]) for r in mixing.in_training_order(placed).collect()] == [(7, 8)] * 6
+    assert mixing.in_training_order(placed).select("row", "`a.b`").collect() == [(7, 8)] * 6
     assert mixing.assign_positions(documents.limit(0), "words", schedules).count() == 0
 
 

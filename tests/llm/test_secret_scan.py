@@ -59,7 +59,8 @@ def test_incremental_entropy_equals_recounting_each_window(spark, chars):
 
 
 def test_random_keys_are_found_even_inside_padding(spark):
-    assert scan(spark, [f"é {RANDOM_KEY}.", f"{'x' * 200}{RANDOM_KEY}", "9F3A07C1D85BE2461A7C"]) == [
+    values = [f"é {RANDOM_KEY}.", "x" * 200 + RANDOM_KEY, "9F3A07C1D85BE2461A7C"]
+    assert scan(spark, values) == [
         [("entropy_base64", 2, 34)],
         [("entropy_base64", 0, 232)],
         [("entropy_hex", 0, 20), ("entropy_upper", 0, 20)],
@@ -75,7 +76,9 @@ def test_the_allow_list_silences_entropy_but_no_known_shape(spark):
         "3141592653589793208467",
         f"token={RANDOM_KEY}EXAMPLE",
     ]
-    assert all(any("entropy" in s[0] for s in spans) for spans in scan(spark, harmless, allow_list=()))
+    assert all(
+        any("entropy" in s[0] for s in spans) for spans in scan(spark, harmless, allow_list=())
+    )
     assert scan(spark, [*harmless, "ab-" * 50_000]) == [[]] * 5 + [[("assign", 0, 45)], []]
 
 

@@ -42,8 +42,11 @@ def test_the_index_skips_blocks_that_cannot_win(monkeypatch):
 def made_up(rng, count):
     labels = [int(rng.random() < 0.2) for _ in range(count)]
     sizes = [rng.randint(20, 600) for _ in labels]
-    pairs = zip(sizes, labels)
-    return [edited(rng, prose(rng, n), toxic * (n // 40 + 1), INSULTS) for n, toxic in pairs], labels
+    values = [
+        edited(rng, prose(rng, size), toxic * (size // 40 + 1), INSULTS)
+        for size, toxic in zip(sizes, labels)
+    ]
+    return values, labels
 
 
 @pytest.fixture(scope="module")

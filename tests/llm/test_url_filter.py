@@ -29,7 +29,9 @@ def test_the_longest_fitting_rule_wins(spark):
         "example.org/es/": ("", "", None, "allow"),
         None: ("", "", None, "allow"),
     }
-    judged = judge(spark, expected, [*URL_RULES, ("block", "tie.net", "/"), ("allow", "tie.net", "/")])
+    judged = judge(
+        spark, expected, [*URL_RULES, ("block", "tie.net", "/"), ("allow", "tie.net", "/")]
+    )
     assert by_id(judged, "host", "path", "rule", "verdict") == expected
     assert not runs_python(judged)
 
@@ -59,7 +61,9 @@ def test_a_block_reaches_all_aliases_but_not_an_allowed_one(spark):
 
 def test_pages_declare_aliases(spark):
     base = "https://a.test/x/y/z.html?q=1"
-    targets = ["http://b.test/", "//c.test/1", "/root", "near", "../up/./f?k", "?p=2", "../../..", "."]
+    targets = [
+        "http://b.test/", "//c.test/1", "/root", "near", "../up/./f?k", "?p=2", "../../..", "."
+    ]
     htmls = [f'<LINK href="{target}" rel=canonical>' for target in targets] + [
         "<meta content=\"0; URL='/moved?a&amp;b'\" http-equiv='Refresh'>",
         "<!-- <link rel=canonical href=/no> --><script>'<link rel=canonical href=/no>'</script>",
