@@ -370,12 +370,12 @@ def report(spark: SparkSession, args: Arguments) -> None:
 def _report_parameters(function: Callable, given: dict[str, str]) -> dict[str, object]:
     """Read parameters by the types that a report declares for them."""
     declared = dict(list(inspect.signature(function).parameters.items())[2:])
-    values = {}
+    readers = {datetime: datetime.fromisoformat, bool: {"true": True, "false": False}.__getitem__}
+    values, offered = {}, ", ".join(declared) or "none"
     for name, text in given.items():
         if name not in declared:
-            raise UsageError(f"no parameter {name}; this report has: {', '.join(declared) or 'none'}")
+            raise UsageError(f"no parameter {name}; this report has: {offered}")
         kind, *_ = get_args(declared[name].annotation) or [declared[name].annotation]
-        readers = {datetime: datetime.fromisoformat, bool: {"true": True, "false": False}.__getitem__}
         try:
             values[name] = readers.get(kind, kind)(text)
         except (KeyError, ValueError) as error:

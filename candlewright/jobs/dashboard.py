@@ -78,9 +78,8 @@ def stored_activity(snapshot: Snapshot, summaries: Table) -> DataFrame:
 
     A summary names the folder that it counted, so a day that was corrected is counted again.
     """
-    closed = {
-        day: snapshot.folders[day][0] for day in snapshot.days[:-1] if len(snapshot.folders[day]) == 1
-    }
+    earlier = {day: snapshot.folders[day] for day in snapshot.days[:-1]}
+    closed = {day: folders[0] for day, folders in earlier.items() if len(folders) == 1}
 
     def counted_days(summarised: Snapshot) -> set:
         counted = summarised.read(closed).select("day", "folder").distinct().collect()
@@ -89,11 +88,12 @@ def stored_activity(snapshot: Snapshot, summaries: Table) -> DataFrame:
     summarised = summaries.snapshot()
     counted = counted_days(summarised)
     if missing := sorted(set(closed) - counted):
-        folders = F.create_map(*(F.lit(text) for day in missing for text in (str(day), closed[day])))
+        entries = (F.lit(text) for day in missing for text in (str(day), closed[day]))
+        folder = F.create_map(*entries)[F.col("day").cast("string")]
         per_day = dashboard.symbol_activity(snapshot.read(missing), "day")
         # Another reader may be counting the same days.
         with suppress(ConcurrentWriteError):
-            summaries.replace_days(per_day.withColumn("folder", folders[per_day.day.cast("string")]))
+            summaries.replace_days(per_day.withColumn("folder", folder))
         counted = counted_days(summarised := summaries.snapshot())
     rest = dashboard.symbol_activity(snapshot.read(set(snapshot.folders) - counted))
     return dashboard.merged_activity(rest.union(summarised.read(counted).select(*rest.columns)))

@@ -162,17 +162,19 @@ def sector_bars(recent: DataFrame, sector: str) -> DataFrame:
 
 def headlines(activity: DataFrame, recent: DataFrame, symbol: str) -> DataFrame:
     """One row with the leading figures of the health, candle, ranking and sector panels."""
-    chart = F.struct(F.count("*").alias("candles"), F.max_by("close", "bar_time").alias("last_close"))
-    leader = F.struct(F.col("symbol").alias("top_symbol"), F.col("total_turnover").alias("top_turnover"))
-    dearest = F.struct(F.col("sector").alias("top_sector"), F.col("avg_vwap").alias("top_avg_vwap"))
-    sectors = ordering.top(_sector_means(recent), 1, F.desc("avg_vwap"), "sector")
+    chart = candles(recent, symbol).agg(F.count("*"), F.max_by("close", "bar_time"))
+    leader = top_turnover(recent, 1).select("symbol", "total_turnover")
+    dearest = ordering.top(_sector_means(recent), 1, F.desc("avg_vwap"), "sector").drop("row_no")
     parts = {
-        "chart": candles(recent, symbol).agg(chart).scalar(),
-        "leader": top_turnover(recent, 1).select(leader).scalar(),
-        "dearest": sectors.select(dearest).scalar(),
+        "chart": chart.toDF("candles", "last_close"),
+        "leader": leader.toDF("top_symbol", "top_turnover"),
+        "dearest": dearest.toDF("top_sector", "top_avg_vwap"),
     }
-    shown = ["total_records", "active_symbols", "last_update", *(f"{name}.*" for name in parts)]
-    return health(activity).withColumns(parts).select(*shown)
+    return (
+        health(activity)
+        .withColumns({name: part.select(F.struct("*")).scalar() for name, part in parts.items()})
+        .select("total_records", "active_symbols", "last_update", *(f"{name}.*" for name in parts))
+    )
 
 
 def overview(panels: dict[str, DataFrame], symbol: str) -> DataFrame:

@@ -63,7 +63,8 @@ def _changes(used: DataFrame) -> DataFrame:
         (F.col("close") / F.col("base_price")).alias("ratio"),
     )
     days = priced.groupBy("symbol", "sector", "date").agg(
-        F.min("window_start").alias("window_start"), F.max_by("ratio", "window_start").alias("ratio")
+        F.min("window_start").alias("window_start"),
+        F.max_by("ratio", "window_start").alias("ratio"),
     )
     in_day = Window.partitionBy("symbol", "date").orderBy("window_start")
     by_day = Window.partitionBy("symbol").orderBy("date")

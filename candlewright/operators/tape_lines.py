@@ -160,7 +160,8 @@ def replay_load(
     files = due.groupBy("file_name").agg(
         F.sum(lines).alias("file_lines"), F.max(batch_no).alias("last_batch")
     )
-    batches = checkpointed(_all_batches(files).join(due, ["file_name", "batch_no"], "left").fillna(0))
+    filled = _all_batches(files).join(due, ["file_name", "batch_no"], "left")
+    batches = checkpointed(filled.fillna(0, "lines"))
     in_file = (["file_name"], ["batch_no"])
     summed = ordering.with_total_before(batches, *in_file, "lines", "earlier").withColumn(
         "spare", batch_no * capacity - F.col("earlier")

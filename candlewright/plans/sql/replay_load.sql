@@ -15,7 +15,8 @@ batches AS (
     SELECT file_name, batch_no + later AS batch_no, if(later = 0, lines, 0) AS lines,
         greatest(backlog - 10000 * later, 0) AS backlog
     FROM (
-        SELECT *, unnest(range(coalesce(next_batch - batch_no, 1 + (backlog + 9999) // 10000))) AS later
+        SELECT *,
+            unnest(range(coalesce(next_batch - batch_no, 1 + (backlog + 9999) // 10000))) AS later
         FROM queue
     )
 )

@@ -1,5 +1,6 @@
 WITH minutes AS (
-    SELECT unnest(generate_series(day + TIME '11:00', day + TIME '15:00', INTERVAL 1 MINUTE)) AS moment
+    SELECT unnest(generate_series(day + TIME '11:00', day + TIME '15:00', INTERVAL 1 MINUTE))
+        AS moment
     FROM (SELECT DISTINCT CAST(window_start AS DATE) AS day FROM minute_bars) WHERE isodow(day) <= 5
 ),
 prices AS (

@@ -5,6 +5,7 @@ which one it was given.
 """
 
 import json
+from contextlib import suppress
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -131,7 +132,9 @@ class FolderTopic:
         if not self._folder.exists(_DELIVERY_FILES):
             cores = min(self.spark.sparkContext.defaultParallelism, MAX_DEFAULT_DELIVERY_FILES)
             files = self.spark.conf.get(DELIVERY_FILES_SETTING, str(cores))
-            self._folder.write_text(_DELIVERY_FILES, files)
+            # Producer and consumer may be starting at the same moment.
+            with suppress(FileExistsError):
+                self._folder.write_text(_DELIVERY_FILES, files)
 
     def read(self, further_columns: schemas.Schema | None = None) -> DataFrame:
         """All messages that the topic holds now; on request with columns stored beside them."""

@@ -40,7 +40,9 @@ def test_dead_late_and_mute_partitions_are_silent(report):
         return [(time, None, {"partition_no": partition_no}) for time in times]
 
     next_day = [(f"2021-01-05 11:0{n}", None, {"partition_no": n}) for n in (1, 2, 3)]
-    feed = sent(*every_two_minutes(1, range(11, 12)), *every_two_minutes(2, range(14, 16)), *next_day)
+    feed = sent(
+        *every_two_minutes(1, range(11, 12)), *every_two_minutes(2, range(14, 16)), *next_day
+    )
     assert_same_rows(
         report("topic_silences", tick_messages=feed[1:]),
         [
@@ -65,7 +67,9 @@ def test_a_stray_tick_does_not_bring_its_whole_day_into_the_comparison(report):
         tick_messages=messages(map(tick_json, feed), sent_at="2021-01-05 11:00"),
     )
     start = at("2021-01-05 11:00")
-    assert_same_rows(found, [("BBB", start, "missing", None, 100), (None, start, "different", 200, 100)])
+    assert_same_rows(
+        found, [("BBB", start, "missing", None, 100), (None, start, "different", 200, 100)]
+    )
 
 
 def test_every_batch_of_a_replay_has_a_row_until_the_backlog_is_gone(spark):
@@ -83,7 +87,9 @@ def test_every_batch_of_a_replay_has_a_row_until_the_backlog_is_gone(spark):
 
 
 def test_stored_bars_against_the_tape(report):
-    tape = [trade("11:00"), trade("11:01"), trade("11:02", None), trade("2021-01-05 11:00", symbol=None)]
+    tape = [
+        trade("11:00"), trade("11:01"), trade("11:02", None), trade("2021-01-05 11:00", symbol=None)
+    ]
     stored = [bar("11:00"), bar("11:01", turnover=1000.01), bar("11:02", sector="banks")]
     stored += [bar("11:03"), bar("2021-01-05 11:00")]
     all_prices = "open,high,low,close,turnover,vwap,sector"
@@ -99,7 +105,9 @@ def test_stored_bars_against_the_tape(report):
 
 
 def test_the_price_index_carries_prices_through_the_hours_that_are_set(spark, report):
-    listings = [listed("AAA", 10, "x"), listed("BBB", 20, "x"), listed("C", 5, "y"), listed("D", 0, "z")]
+    listings = [
+        listed("AAA", 10, "x"), listed("BBB", 20, "x"), listed("C", 5, "y"), listed("D", 0, "z")
+    ]
     bars = [bar("2021-01-02 23:00", 30.0), bar("09:31", 0.0), bar("09:31", 10.0, symbol="BBB")]
     bars += [bar("09:31", 1e300, symbol="C"), bar("09:32", 7.5, symbol="C"), bar("09:33", 99.0)]
     with using_settings(spark, {market.OPEN_SETTING: "09:30", market.CLOSE_SETTING: "09:32"}):
@@ -125,7 +133,9 @@ def test_equal_moves_tie_by_symbol(report):
     moves = {"b": (0.1, 0.11), "B": (3.0, 3.3), "up": (1.0, 2.0), "down": (2.0, 1.0)}
     moves |= {"flat": (1.0, 1.0), "free": (0.0, 1.0)}
     times = ("11:00", "11:01")
-    bars = [bar(t, price, symbol=s) for s, prices in moves.items() for t, price in zip(times, prices)]
+    bars = [
+        bar(t, price, symbol=s) for s, prices in moves.items() for t, price in zip(times, prices)
+    ]
     assert_same_rows(
         report("daily_top_movers", minute_bars=bars).drop("trade_date", "open", "close"),
         [
@@ -145,7 +155,9 @@ def test_the_smaller_of_two_equal_buyers_leads(report):
 
 
 def test_positions_with_self_trades_and_missing_sides(report):
-    trades = [trade(), trade(seller=1, quantity=-5), trade(rate=None, buyer=None), trade(symbol=None)]
+    trades = [
+        trade(), trade(seller=1, quantity=-5), trade(rate=None, buyer=None), trade(symbol=None)
+    ]
     assert_same_rows(
         report("broker_net_positions", trades=trades, brokers=[{"broker": 1}]),
         [
@@ -262,7 +274,8 @@ def test_a_walk_needs_five_returns_and_ties_close_on_the_greater_rate(report):
 def test_the_week_ends_with_the_newest_bar_of_any_symbol(report):
     closes = {"2021-01-03 23:59": 9.0, "00:00": 1.0, "00:04": 2.0, "00:05": 4.0}
     bars = [bar(time, close, symbol="ZQRT") for time, close in closes.items()]
-    assert rows_of(report("dashboard_week_chart", minute_bars=[*bars, bar("2021-01-10 11:00")])) == [
+    bars.append(bar("2021-01-10 11:00"))
+    assert rows_of(report("dashboard_week_chart", minute_bars=bars)) == [
         (at("00:00"), 1.0, 2.0, 1.0, 2.0, 200, 1.5),
         (at("00:05"), 4.0, 4.0, 4.0, 4.0, 100, 4.0),
     ]

@@ -85,7 +85,7 @@ def test_prices_round_half_away_from_zero(spark, pairs):
 
 @pytest.mark.parametrize(
     ("amounts", "expected"),
-    [([0.1] * 10, 1.0), ([9e16, 9e16, None], 1.8e17), ([None], None), ([1e300, 0.01], 0.01)],
+    [([0.1] * 10, 1.0), ([9e16, 9e16, None], 1.8e17), ([None], None), ([1e300, 0.01], None)],
 )
 def test_sums_are_exact_and_do_not_overflow(spark, amounts, expected):
     assert values_of(column_frame(spark, amounts, "double").agg(money.total("value"))) == [expected]

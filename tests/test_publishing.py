@@ -36,7 +36,9 @@ def publish(spark, store, tmp_path):
     return publish_file
 
 
-def test_a_capped_stream_takes_whole_deliveries_and_loses_nothing(spark, store, publish, monkeypatch):
+def test_a_capped_stream_takes_whole_deliveries_and_loses_nothing(
+    spark, store, publish, monkeypatch
+):
     monkeypatch.setattr(runner, "MIN_ROWS_PER_TASK", 1)
     topic = store.topic("ticks")
     with using_defaults(spark, MANY_FILES):
@@ -80,7 +82,9 @@ def test_kafka_gets_bounded_waves_that_keep_each_symbol_in_order(spark, publish,
     assert [sum(map(len, send)) for send in topic.sends] == [40, 40, 14, 5, 5, 5, 1]
     sent = [tick for send in topic.sends for task in send for tick in task]
     for symbol in "ABC":
-        numbers = ([t["contract_no"] for t in rows if t["symbol"] == symbol] for rows in (sent, trades))
+        numbers = (
+            [t["contract_no"] for t in rows if t["symbol"] == symbol] for rows in (sent, trades)
+        )
         assert next(numbers) == next(numbers)
     for send in topic.sends:
         symbols = [symbol for task in send for symbol in {tick["symbol"] for tick in task}]
@@ -89,17 +93,23 @@ def test_kafka_gets_bounded_waves_that_keep_each_symbol_in_order(spark, publish,
         assert max(stamps) - min(stamps) < timedelta(minutes=5)
 
 
-def test_progress_is_shown_while_publishing_and_logged_per_file(spark, tmp_path, monkeypatch, caplog):
+def test_progress_is_shown_while_publishing_and_logged_per_file(
+    spark, tmp_path, monkeypatch, caplog
+):
     monkeypatch.setattr(publisher, "MILESTONE", 2)
     header, good = ",".join(schemas.TRADE), tape_line(trade())
-    files = {"a": [header, good, "", good, "Page 1", good], "b": [header, good, good], "c": [header]}
+    files = {
+        "a": [header, good, "", good, "Page 1", good], "b": [header, good, good], "c": [header]
+    }
     lines = [
         {"file_name": name, "line_no": number, "line_text": text}
         for name, texts in files.items()
         for number, text in enumerate(texts)
     ]
     with caplog.at_level(logging.INFO, publisher.log.name):
-        logged = sorted(rows_of(publish_progress_log(spark, write_market(tmp_path, tape_lines=lines))))
+        logged = sorted(
+            rows_of(publish_progress_log(spark, write_market(tmp_path, tape_lines=lines)))
+        )
     assert [row[:6] for row in logged] == [
         ("a", 2, False, 5, 40.0, None),
         ("a", 3, True, 5, 60.0, 1),

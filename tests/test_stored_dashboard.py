@@ -31,7 +31,9 @@ def test_health_and_symbols_scan_no_old_bars_yet_follow_corrections(spark, store
     assert activity() == [("AAA", 9, at("2021-01-06 14:00"))]
     changes = [bar("11:00"), bar("11:01", symbol="OLD"), bar("2021-01-06 14:01")]
     table.upsert(frame(spark, changes, table.layout.schema))
-    assert activity() == activity() == [("AAA", 10, at("2021-01-06 14:01")), ("OLD", 1, at("11:01"))]
+    assert activity() == activity() == [
+        ("AAA", 10, at("2021-01-06 14:01")), ("OLD", 1, at("11:01"))
+    ]
     assert store.symbol_days.snapshot().number == 2
 
 
@@ -93,7 +95,9 @@ def test_a_replay_resumes_without_losing_an_update_or_repeating_a_poll(spark, st
         polling.replay_with_polls(recording, store, "AAA")
     polling.replay_with_polls(recording, store, "AAA")
     log = store.dashboard_polls.read().select("polled_at", "last_offset", "last_close")
-    assert sorted(rows_of(log)) == [(at("11:00"), 0, 1.0), (at("12:00"), 1, 2.0), (at("13:00"), 2, 2.0)]
+    assert sorted(rows_of(log)) == [
+        (at("11:00"), 0, 1.0), (at("12:00"), 1, 2.0), (at("13:00"), 2, 2.0)
+    ]
     assert polled == [0, 1, 1, 2]
 
 

@@ -293,7 +293,9 @@ def test_the_last_write_wins_among_topics_and_a_replay_changes_nothing(store):
 
 def test_within_a_topic_the_greatest_offset_wins_in_any_order_of_batches(spark, store, feed):
     for offset in (9, 3):
-        feed.topic.deliver(messages_frame(spark, [bar_json(bar(volume=offset))], first_offset=offset))
+        feed.topic.deliver(
+            messages_frame(spark, [bar_json(bar(volume=offset))], first_offset=offset)
+        )
     sink = BarSink(store.minute_bars, store.refused_bar_messages)
     runner.wait(sink.start(feed.topic, store.checkpoint("sink"), runner.Pace(batch_size=1)))
     assert values_of(store.minute_bars.read().select("volume")) == [9]

@@ -95,7 +95,9 @@ def test_a_closed_day_is_read_without_a_shuffle(table, rows):
 def test_simultaneous_upserts_into_one_day_all_land(spark, table, rows):
     table.upsert(rows(("later", TUESDAY, 9)))
     writers = [Table(spark, table.folder.path, LAYOUT) for _ in range(6)]
-    concurrently(spark, [partial(w.upsert, rows((str(n), MONDAY, n))) for n, w in enumerate(writers)])
+    concurrently(
+        spark, [partial(w.upsert, rows((str(n), MONDAY, n))) for n, w in enumerate(writers)]
+    )
     assert _values(table) == [0, 1, 2, 3, 4, 5, 9]
 
 
