@@ -54,7 +54,7 @@ _OPTIONS = {
     "checkpoint": dict(required=True, help="folder for the stream's progress and state"),
     "symbol": dict(required=True, help="symbol of the candle and volume panels"),
     "live": dict(action="store_true", help="keep running instead of ending with the backlog"),
-    "batch-size": dict(type=int, help="most Kafka messages, folder deliveries or files in a batch"),
+    "batch-size": dict(type=int, help="most messages (Kafka) or deliveries (folder) in a batch"),
     "lateness-minutes": dict(type=float, help="how long a window waits for ticks; default: 10"),
     "consumer": dict(default="bar-sink", help="name of the checkpoint; each topic needs its own"),
     "progress": dict(help="folder that receives a progress report for each batch"),
@@ -174,7 +174,7 @@ def merge_tape(spark: SparkSession, args: Arguments) -> None:
     tape.merge_tape_files(TapeSource(spark, args.tape).read(), store.tape, store.rejected_lines)
 
 
-@_command("tape", "target", "store", "log-progress", *_STREAM_OPTIONS)
+@_command("tape", "target", "store", "log-progress", "live", "progress")
 def publish_tape(spark: SparkSession, args: Arguments) -> None:
     """Publish the trades of new tape files as messages keyed by symbol."""
     source, store = TapeSource(spark, args.tape), Store(spark, args.store)

@@ -36,12 +36,12 @@ class TapeSource:
         loaded = self._load(self.spark.read, self.path)
         return loaded if self._is_numbered else self.lines(checkpointed(loaded))
 
-    def stream(self, batch_size: int | None = None) -> DataFrame:
-        """New files as they arrive, ``batch_size`` at a time. Pass each batch to :meth:`lines`."""
-        reader = self.spark.readStream
-        if batch_size:
-            reader = reader.option("maxFilesPerTrigger", batch_size)
-        return self._load(reader, stream_path(self.spark, self.path))
+    def stream(self) -> DataFrame:
+        """All new files, as they arrive. Pass each batch to :meth:`lines`.
+
+        There is no cap: Spark would pick files by age, which need not be the order of the tape.
+        """
+        return self._load(self.spark.readStream, stream_path(self.spark, self.path))
 
     def lines(self, batch: DataFrame) -> DataFrame:
         """A batch of :meth:`stream` as numbered lines."""

@@ -54,7 +54,7 @@ class TapePublisher:
     def start(
         self, source: TapeSource, checkpoint: str, pace: runner.Pace = runner.BACKLOG
     ) -> StreamingQuery:
-        """Publish the files that the checkpoint has not seen."""
+        """Publish the files that the checkpoint has not seen, in the order of their names."""
 
         def check(files: DataFrame) -> DataFrame:
             # Only the quarantine needs the text, so the cached batch does without the rest.
@@ -63,7 +63,7 @@ class TapePublisher:
             return checked.withColumn("line_text", if_rejected)
 
         self.target.create()
-        files = source.stream(pace.batch_size)
+        files = source.stream()
         publish = partial(self._publish, pace.lateness, time.monotonic())
         return runner.start_batches(files, publish, "publish-tape", checkpoint, pace, check)
 

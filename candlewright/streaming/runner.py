@@ -66,8 +66,8 @@ class Pace:
     """How a stream takes its input.
 
     With an ``interval`` it runs until it is stopped. Without one it works off what has arrived and
-    then ends. ``batch_size`` caps a batch, in messages for Kafka and in deliveries for a folder.
-    Lateness is judged against earlier batches, so a backlog taken in one batch loses nothing.
+    then ends. ``batch_size`` caps what a batch takes from a topic: messages of Kafka, deliveries
+    of a folder. Lateness is judged against earlier batches, so one batch alone loses nothing.
     """
 
     interval: timedelta | None = None

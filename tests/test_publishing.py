@@ -2,6 +2,7 @@
 
 import json
 import logging
+import os
 from datetime import timedelta
 from itertools import groupby
 
@@ -12,6 +13,7 @@ from comparing import assert_same_rows, rows_of
 from pyspark.sql import functions as F
 
 from candlewright import schemas
+from candlewright.jobs import chain
 from candlewright.plans.tape import publish_progress_log
 from candlewright.session import using_defaults
 from candlewright.sources import layouts
@@ -58,6 +60,18 @@ def test_a_capped_stream_takes_whole_deliveries_and_loses_nothing(
     assert_same_rows(capped, stream("uncapped", runner.BACKLOG)[0])
 
 
+def test_a_capped_chain_loses_nothing_when_later_tape_files_are_older(spark, store, tmp_path):
+    folder = tmp_path / "tape"
+    folder.mkdir()
+    for age, time in enumerate(["11:00", "12:00", "13:00"]):
+        file = folder / f"part-{age}.csv"
+        file.write_text(tape_line(trade(time)))
+        os.utime(file, (0, file.stat().st_mtime - 60 * age))
+    stages = chain.tape_stages(TapeSource(spark, folder), store)
+    chain.run_stages(stages, runner.Pace(batch_size=1))
+    assert store.minute_bars.read().count() == 3
+
+
 class RecordingKafka(KafkaTopic):
     """Notes what each task of each send would hand to its producer."""
 
