@@ -9,6 +9,7 @@ source's cumulative demand reaches the middle of that document.
 import math
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -16,6 +17,7 @@ from candlewright.functions.columns import ColumnOrName, column
 from candlewright.llm.execution import settled, shuffle_partitions
 from candlewright.llm.expressions import indices, let, running_totals
 from candlewright.operators import ordering
+from candlewright.operators.joins import lookup
 
 _HASH_BITS = 63
 
@@ -91,6 +93,27 @@ def in_training_order(placed: DataFrame) -> DataFrame:
     return readings.select(row.alias("row")).select("row.*").orderBy("position", "source", "doc_id")
 
 
+def with_reading_no(readings: DataFrame) -> DataFrame:
+    """Add ``reading_no``, from 0, to :func:`in_training_order` rows read back from Parquet.
+
+    Their order lives on only in the names and rows of the files, which Spark reads in any order.
+    The number is null for rows that do not come from files.
+    """
+    try:
+        place = readings.metadataColumn("_metadata")
+        rows = readings.select(F.struct("*"), place["file_path"], place["row_index"])
+    except AnalysisException:
+        return readings.withColumn("reading_no", F.lit(None).cast("long"))
+    rows = rows.toDF("row", "file", "index")
+    # Part numbers outgrow their padding, so a longer name comes later.
+    order = ["name_length", "file"]
+    files = rows.groupBy(F.length("file").alias("name_length"), "file")
+    sizes = ordering.sliced(files.agg((F.max("index") + 1).alias("rows")), *order)
+    starts = ordering.with_total_before(sizes, [], order, "rows", "start").select("file", "start")
+    row = F.col("row").withField("reading_no", F.col("start") + F.col("index"))
+    return lookup(rows, settled(starts), ["file"]).select(row.alias("row")).select("row.*")
+
+
 def _origin() -> Column:
     """The source in a form that joins even where it is null."""
     return F.struct("source").alias("origin")

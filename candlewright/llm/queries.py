@@ -145,7 +145,7 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def tokenized(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Per row: ``token_ids``, their number, and digests of them and of what they decode to.
+    """Replace ``text`` with ``token_ids``, their number, and digests of them and their decoding.
 
     The vocabulary's folder defaults to the environment variable ``TOKENIZER_DIR``.
     """
@@ -158,7 +158,7 @@ def tokenized(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFra
         return pa.array([sha256(row.astype("<u4")).hexdigest() for row in rows], pa.string())
 
     return bpe.decode(bpe.encode(documents, tokenizer), tokenizer).select(
-        "doc_id",
+        *documents.drop("text").columns,
         F.size("token_ids").cast("long").alias("n_tokens"),
         ids_digest("token_ids").alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
@@ -168,7 +168,8 @@ def tokenized(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFra
 
 def token_digests(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document's number of tokens, with digests that prove the ids and their round trip."""
-    return tokenized(Corpus(spark, folder).documents, tokenizer_dir).drop("token_ids")
+    documents = Corpus(spark, folder).documents.select("doc_id", "text")
+    return tokenized(documents, tokenizer_dir).drop("token_ids")
 
 
 def _is_held_out() -> Column:

@@ -42,6 +42,7 @@ def test_only_clean_and_distinct_text_is_mixed_and_encoded(spark, corpus):
         assert row.decoded_sha256 == sha256(clean[row.doc_id].encode()).hexdigest()
         packed = struct.pack(f"<{row.n_tokens}I", *row.token_ids)
         assert row.ids_sha256 == sha256(packed).hexdigest()
+    assert sorted(row.reading_no for row in encoded) == list(range(len(encoded)))
     readings = Counter(row.doc_id for row in encoded)
     assert set(readings) == set(clean) and set(readings.values()) == {1, 2}
 

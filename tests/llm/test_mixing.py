@@ -4,6 +4,7 @@ from collections import Counter
 
 import pytest
 from corpus_rows import by_id, table
+from pyspark.sql import functions as F
 
 from candlewright.llm import mixing
 
@@ -65,6 +66,14 @@ def test_positions_invert_the_cumulative_demand_and_order_the_stream(spark):
         assert [row.doc_id for row in own[:50]] == [row.doc_id for row in own[50:]]
 
 
+def test_the_training_order_survives_a_trip_through_files(spark, tmp_path):
+    in_order = spark.range(500, numPartitions=7).withColumn("text", F.repeat(F.lit("x"), "id"))
+    in_order.write.parquet(path := f"{tmp_path}/mix")
+    numbered = mixing.with_reading_no(spark.read.parquet(path).select("id", "text"))
+    assert by_id(numbered, "reading_no") == {number: number for number in range(500)}
+    assert mixing.with_reading_no(spark.range(1)).collect() == [(0, None)]
+
+
 def test_odd_rows(spark):
     rows = [
         (1, "a", 4), (1, "a", 4), (None, "a", 4), (2, "a", None), (3, "zero", 0), (4, "new", 12)
