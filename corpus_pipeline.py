@@ -43,8 +43,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each row's token ids, with digests of them and of the bytes that they decode to."""
-    return queries.tokenized(docs)
+    """Each row's place in training and its token ids, with digests that prove their round trip."""
+    return queries.tokenized(mixing.with_reading_no(docs.select("doc_id", "text")))
 
 
 STAGES = [
