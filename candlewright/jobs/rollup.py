@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from candlewright.functions import clock
 from candlewright.operators import rollups
-from candlewright.sources.table import ConcurrentWriteError, Table
+from candlewright.sources.table import ConcurrentWriteError, Snapshot, Table
 
 REFRESH_ATTEMPTS = 5
 # Beyond so many time ranges, a scan reads through the shortest gaps between them.
@@ -24,10 +24,13 @@ def rebuild_rollup(bars: DataFrame, rollup: Table) -> None:
     rollup.overwrite(rollups.roll_up(bars))
 
 
-def refresh_rollup(bars: DataFrame, rollup: Table, now: datetime | None = None) -> None:
+def refresh_rollup(
+    bars: DataFrame, rollup: Table, now: datetime | None = None, before: Snapshot | None = None
+) -> None:
     """Replace the whole buckets from an hour to five minutes before ``now``, and no others.
 
     ``now`` defaults to the newest bar, so that a replayed tape is refreshed like a live one.
+    ``before`` is the rollup as it was before the bars were read; a later write is not overwritten.
     """
     now = now or bars.agg(F.max("window_start")).first()[0]
     if now is None:
@@ -35,7 +38,7 @@ def refresh_rollup(bars: DataFrame, rollup: Table, now: datetime | None = None)
     start, end = rollups.refresh_range(now)
     time = F.col("window_start")
     in_range = (time >= clock.literal(start)) & (time < clock.literal(end))
-    before = rollup.snapshot()
+    before = before or rollup.snapshot()
     days = _days_in_reach(now)
     staying = before.read(days).where(~in_range).select(*rollup.layout.schema)
     rollup.replace_days(staying.unionByName(rollups.roll_up(bars.where(in_range))), days, before)
@@ -48,9 +51,9 @@ def refresh_rollup_from_table(bars: Table, rollup: Table, now: datetime | None =
     """
 
     def attempt() -> None:
-        snapshot = bars.snapshot()
+        before, snapshot = rollup.snapshot(), bars.snapshot()
         days = _days_in_reach(now) if now else snapshot.days[-2:]
-        refresh_rollup(snapshot.read(days), rollup, now)
+        refresh_rollup(snapshot.read(days), rollup, now, before)
 
     for _ in range(REFRESH_ATTEMPTS - 1):
         with suppress(ConcurrentWriteError):

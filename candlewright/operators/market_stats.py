@@ -59,14 +59,16 @@ def sector_totals(bars: DataFrame) -> DataFrame:
     per_symbol = (
         bars.withColumn("turnover_cents", money.cents("turnover"))
         .groupBy(clock.day("window_start").alias("trade_date"), "sector", "symbol")
-        .agg(*(F.sum(name).alias(name) for name in sums))
+        .agg(*(F.sum(name).alias(name) for name in sums), money.largest("turnover").alias("most"))
     )
     levels = F.lit(["day_sector", "day", "sector", "all"])
     groups = checkpointed(
         per_symbol.cube("trade_date", "sector").agg(
             levels[F.grouping_id()].alias("group_level"),
             F.count_distinct("symbol").alias("symbols"),
-            *(F.sum(name).alias(name) for name in sums),
+            F.sum("volume").alias("volume"),
+            money.if_whole(F.sum("turnover_cents"), F.max("most")).alias("turnover_cents"),
+            F.sum("trade_count").alias("trade_count"),
         )
     )
     level, turnover = F.col("group_level"), money.from_cents("turnover_cents")

@@ -60,7 +60,9 @@ def running_session(bars: DataFrame) -> DataFrame:
     running = _with_date(bars).withColumns(
         {
             "session_volume": F.sum("volume").over(so_far),
-            "turnover_cents": F.sum(money.cents("turnover")).over(so_far),
+            "turnover_cents": money.if_whole(
+                F.sum(money.cents("turnover")).over(so_far), money.largest("turnover").over(so_far)
+            ),
             "session_high": F.max("high").over(so_far),
             "session_low": F.min("low").over(so_far),
         }

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from candlewright import schemas
 from candlewright.functions import clock
+from candlewright.session import recommended_settings, using_defaults
 from candlewright.sources.files import Folder, stream_path
 from candlewright.sources.workspace import checkpointed
 
@@ -36,9 +37,9 @@ KAFKA_PRODUCER_OPTIONS = {
     "kafka.batch.size": "65536",
 }
 
-# How many tasks can write a delivery to a new folder topic. It defaults to the session's cores.
+# How many tasks can write a delivery to a new folder topic. The default is as many as a shuffle
+# has; a topic that takes small live deliveries on a large cluster should have fewer.
 DELIVERY_FILES_SETTING = "spark.candlewright.topic.filesPerDelivery"
-MAX_DEFAULT_DELIVERY_FILES = 64
 
 _DELIVERY_FILES = "_files_per_delivery"
 _DELIVERY_NUMBER = "[0-9]" * 10
@@ -130,8 +131,9 @@ class FolderTopic:
     def create(self) -> None:
         """Make the folder, so that consumers can start before the first delivery."""
         if not self._folder.exists(_DELIVERY_FILES):
-            cores = min(self.spark.sparkContext.defaultParallelism, MAX_DEFAULT_DELIVERY_FILES)
-            files = self.spark.conf.get(DELIVERY_FILES_SETTING, str(cores))
+            with using_defaults(self.spark, recommended_settings(self.spark)):
+                tasks = self.spark.conf.get("spark.sql.shuffle.partitions")
+            files = self.spark.conf.get(DELIVERY_FILES_SETTING, tasks)
             # Producer and consumer may be starting at the same moment.
             with suppress(FileExistsError):
                 self._folder.write_text(_DELIVERY_FILES, files)
