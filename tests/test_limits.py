@@ -5,7 +5,7 @@ from building import at, bar, bars_frame, messages_frame, tick_json, trade, trad
 from comparing import rows_of, values_of
 
 from candlewright.jobs.bars import backfill_bars
-from candlewright.operators import dashboard, feed_audit, rollups, ticks
+from candlewright.operators import dashboard, feed_audit, market_stats, rollups, series, ticks
 
 
 @pytest.mark.parametrize("chart", [dashboard.candles, dashboard.volume_bars])
@@ -29,8 +29,10 @@ def test_merging_bars_does_not_hide_an_amount_that_could_not_be_added(spark):
     first = messages_frame(spark, [tick_json(trade(amount=1e30))])
     second = messages_frame(spark, [tick_json(trade())], sent_at="11:01")
     assert values_of(feed_audit.bar_versions(first.union(second)).select("turnover")) == [None] * 2
-    bucket = rollups.roll_up(bars_frame(spark, [bar("11:00", turnover=1e30), bar("11:01")]))
-    assert values_of(bucket.select("turnover")) == [None]
+    bars = bars_frame(spark, [bar("11:00"), bar("11:01", turnover=1e30)])
+    assert values_of(rollups.roll_up(bars).select("turnover")) == [None]
+    assert values_of(series.running_session(bars).select("session_turnover")) == [1000.0, None]
+    assert values_of(market_stats.sector_totals(bars).select("turnover")) == [None] * 4
 
 
 def test_a_message_cannot_forge_the_marker_of_its_end(spark):
