@@ -52,7 +52,8 @@ def near_duplicate_vectors(
 
     An ``embedding`` that is null, empty or zero, or has a null or non-finite component, links
     with nothing; nor do vectors of different lengths link. Equal vectors always do. Rows without
-    an id are left out, rows that share one count once, and other columns are ignored.
+    an id are left out, and rows that share one count once, with the vector of the smallest hash.
+    Other columns are ignored, and an empty table gives an empty result.
     """
     if not (0 < threshold <= 1 and 0 < recall < 1 and leaf_size > 0):
         raise ValueError("threshold must be in (0, 1], recall in (0, 1) and leaf_size positive")

@@ -69,8 +69,9 @@ def extract_main_text(pages: DataFrame, host_wrappers: DataFrame) -> DataFrame:
 
     Menus, headers, footers, sidebars, notices, adverts, forms, scripts and reader comments are
     left out. A page whose host has no wrapper, or whose ``url`` is null, is judged by its own
-    structure. Null or empty HTML, or a page without an article, gives the empty text. Every row
-    comes back, repeats too, and other columns pass through, except one named ``text``.
+    structure. Null or empty HTML, or a page without an article, gives the empty text. Of two
+    places with equally much prose, the earlier is the article. Every row comes back, repeats too,
+    and an empty table stays empty. Other columns pass through, except one named ``text``.
     """
     prepare_python_workers(pages.sparkSession)
 

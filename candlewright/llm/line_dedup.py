@@ -20,7 +20,7 @@ def remove_repeated_lines(documents: DataFrame, window_lines: int = 3) -> DataFr
 
     Every row comes back. Null and empty texts, and those shorter than a window, are unchanged.
     Rows equal in id and text are one document and get one result; different texts under one id
-    are ordered by their hash.
+    are ordered by their hash. A text of any length counts in full; an empty table stays empty.
 
     Only hashes are shuffled to find the repeats. A window that a third of the corpus shares is
     reduced before the shuffle, and Spark splits it in the join. Texts move once.

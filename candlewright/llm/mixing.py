@@ -48,8 +48,8 @@ def assign_positions(
 
     Every row comes back and counts as a document, repeats and null ids too. Null is a source
     like any other. Rows whose size is null or not positive, and sources without a schedule or
-    weight, get no positions. Columns named like the added ones are replaced. The result does
-    not depend on partitioning.
+    weight, get no positions. Columns named like the added ones are replaced. An empty table
+    stays empty. Ties in the order go by a row's content, so partitioning changes nothing.
 
     No task sees a whole source: its order is cut into slices, whose totals are chained.
     """

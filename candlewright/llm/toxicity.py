@@ -121,8 +121,8 @@ def score(documents: DataFrame, model: ToxicityModel) -> DataFrame:
 
     The evidence lists the nearest examples as (doc_id, cosine, toxic); equal cosines are taken
     in a fixed order. A text that is null or has no words has no neighbours and the lowest score.
-    Nothing but the text enters a score. Rows stay where they are, repeats too, and other columns
-    pass through unless they are named like the added ones.
+    Nothing but the text enters a score. Rows stay where they are, repeats too, and an empty table
+    stays empty. Other columns pass through unless they are named like the added ones.
     """
     verdict = _verdicts(documents, model)
     return documents.withColumns({name: verdict[name] for name in ("score", "evidence")})

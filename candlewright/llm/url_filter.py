@@ -44,7 +44,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, links: DataFrame) -> DataFram
     smallest such address is its ``blocked_alias``. The rest are allowed.
 
     A URL that is null or lacks ``://`` has empty host and path and no aliases. Every row comes
-    back, repeats included; columns named like the added ones are replaced.
+    back, repeats included, and an empty table stays empty. Columns named like the added ones are
+    replaced. A rule without a host and a link with a null end are ignored.
     """
     ends = {f"end_{number}": _address(links[number]) for number in range(2)}
     edges = with_evaluated_once(links, ends).select(*ends)
@@ -71,14 +72,14 @@ def declared_aliases(pages: DataFrame) -> DataFrame:
     is_canonical = tag.ilike("link%") & _attribute(tag, "rel").rlike(r"(?i)(^|\s)canonical(\s|$)")
     is_refresh = tag.ilike("meta%") & (F.lower(_attribute(tag, "http-equiv")) == "refresh")
     destination = r"""(?i)^[\d.\s]*[;,]\s*(?:url\s*=\s*)?["']?([^"']*)"""
-    reference = F.when(is_canonical, _attribute(tag, "href")).when(
+    href = F.when(is_canonical, _attribute(tag, "href")).when(
         is_refresh, F.trim(F.regexp_extract(_attribute(tag, "content"), destination, 1))
     )
     return (
         pages.select("url", F.explode(tags).alias("tag"))
-        .select("url", F.replace(reference, F.lit("&amp;"), F.lit("&")).alias("reference"))
-        .where(F.col("reference") != "")
-        .select("url", _resolved(F.col("url"), F.col("reference")).alias("target"))
+        .select("url", F.replace(href, F.lit("&amp;"), F.lit("&")).alias("href"))
+        .where(F.col("href") != "")
+        .select("url", _resolved(F.col("url"), F.col("href")).alias("target"))
     )
 
 
@@ -161,21 +162,21 @@ def _attribute(tag: Column, name: str) -> Column:
     return F.trim(F.regexp_replace(value, """^["']""", ""))
 
 
-def _resolved(base: Column, reference: Column) -> Column:
+def _resolved(base: Column, href: Column) -> Column:
     """The URL that a link on the page at ``base`` leads to; null unless it is a web address."""
     scheme = F.substring_index(base, "://", 1)
-    own_path = F.regexp_extract(reference, r"^[^?#]*", 0)
+    own_path = F.regexp_extract(href, r"^[^?#]*", 0)
     folder = F.regexp_extract(_path(base), r"(?s)^(.*)/", 1)
     path = (
         F.when(own_path == "", _path(base))
         .when(own_path.startswith("/"), _without_dot_segments(own_path))
         .otherwise(_without_dot_segments(F.concat(folder, F.lit("/"), own_path)))
     )
-    rest = F.regexp_extract(reference, r"(?s)[?#].*", 0)
+    rest = F.regexp_extract(href, r"(?s)[?#].*", 0)
     return (
-        F.when(reference.rlike(r"^[A-Za-z][A-Za-z0-9+.-]*://"), reference)
-        .when(reference.rlike(r"^([A-Za-z][A-Za-z0-9+.-]*:|#)"), F.lit(None))
-        .when(reference.startswith("//"), F.concat(scheme, F.lit(":"), reference))
+        F.when(href.rlike(r"^[A-Za-z][A-Za-z0-9+.-]*://"), href)
+        .when(href.rlike(r"^([A-Za-z][A-Za-z0-9+.-]*:|#)"), F.lit(None))
+        .when(href.startswith("//"), F.concat(scheme, F.lit(":"), href))
         .otherwise(F.concat(scheme, F.lit("://"), _host(base), path, rest))
     )
 
