@@ -3,7 +3,9 @@
 A stage takes the session, the documents that the stage before it kept, and the corpus folder.
 All but the last return the columns of ``documents``; any other column is dropped. Each result is
 written as Parquet to the shared folder and read back, so a lost executor costs part of one stage
-at most. An empty table passes through every stage as an empty table.
+at most. An empty table passes through every stage as an empty table, and texts are never cut
+short. A row without an id is treated like any other, except that it is nobody's near duplicate.
+Repeated rows pass the first two stages together and become one in the third.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -37,7 +39,10 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per reading, in training order: a document comes twice, once or not at all."""
+    """One row per reading, in training order: a document comes twice, once or not at all.
+
+    A text without words is never read. Null is a source like any other.
+    """
     placed = queries.curriculum(docs.select(*DOCUMENT), word_count("text"))
     return mixing.in_training_order(placed).select(*DOCUMENT)
 
