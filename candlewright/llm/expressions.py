@@ -23,6 +23,11 @@ def or_empty(text: ColumnOrName) -> Column:
     return F.coalesce(column(text), F.lit(""))
 
 
+def readable(text: ColumnOrName) -> Column:
+    """A text that Python can take: null is empty, and bytes that are not UTF-8 become U+FFFD."""
+    return F.make_valid_utf8(or_empty(text))
+
+
 def words(text: ColumnOrName) -> Column:
     """The runs of characters between ASCII white space; none for null."""
     return F.regexp_extract_all(or_empty(text), F.lit(WORD), 0)

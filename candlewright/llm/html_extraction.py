@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from candlewright.llm import wrappers
 from candlewright.llm.execution import prepare_python_workers, settled
-from candlewright.llm.expressions import or_empty
+from candlewright.llm.expressions import or_empty, readable
 from candlewright.llm.html_tokens import CONTENT, FURNITURE, SUSPECT, parse
 from candlewright.llm.wrappers import TEXT, Part, checksum, length_of
 from candlewright.operators.joins import lookup
@@ -51,7 +51,7 @@ def infer_wrappers(pages: DataFrame) -> DataFrame:
         merged = (reduce(wrappers.generalise, map(wrappers.loads, g)) for g in groups.to_pylist())
         return pa.array(map(wrappers.dumps, merged), pa.string())
 
-    hosted = pages.select(_host(), or_empty("html").alias("html")).where(F.col("host") != "")
+    hosted = pages.select(_host(), readable("html").alias("html")).where(F.col("host") != "")
     groups = hosted.groupBy("host").count().agg(F.max("count")).first()[0] or 0
     learnt = hosted.select("host", structure("html").alias("wrapper"))
     while groups > 1:
@@ -84,7 +84,7 @@ def extract_main_text(pages: DataFrame, host_wrappers: DataFrame) -> DataFrame:
     rows = pages.select(_host(), F.struct("*").alias("row"))
     return (
         lookup(rows, host_wrappers, ["host"], "left")
-        .withColumn("text", extracted(or_empty("row.html"), "wrapper"))
+        .withColumn("text", extracted(readable("row.html"), "wrapper"))
         .select(F.col("row").withField("text", F.col("text")).alias("row"))
         .select("row.*")
     )

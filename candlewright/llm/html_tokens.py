@@ -4,13 +4,15 @@ import re
 from functools import lru_cache
 from html import unescape
 
-from candlewright.llm.wrappers import TEXT, Part, checksum, fold
+from candlewright.llm.wrappers import LAYOUT_TAGS, TEXT, Part, checksum, fold
 
 # What the markup says an element is: never content, probably not content, or the content.
 FURNITURE, SUSPECT, CONTENT = "!", "?", "*"
 
 # Deeper elements still end a block of text, but are not told apart.
 MAX_DEPTH = 100
+# Further kinds of element on a page are told apart by their role alone, to keep alignment cheap.
+MAX_LABELS = 250
 
 _TOKEN = re.compile(
     r"""<(?: !--.*?(?:-->|\Z)
@@ -20,6 +22,8 @@ _TOKEN = re.compile(
     re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
+# Python refuses to read a number of thousands of digits. Eight are already beyond Unicode.
+_LONG_NUMBER = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 _SERIAL_NUMBER = re.compile(r"(?<=[-_])\d+$|\d{4,}")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z0-9]+|[A-Z]+")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
@@ -36,6 +40,7 @@ _EMPTY = frozenset("area base col embed img input link meta param source track w
 _FURNITURE_TAGS = frozenset(
     "aside audio button canvas dialog footer header menu nav object select svg video".split()
 )
+_COMMON_TAGS = _HEADINGS | LAYOUT_TAGS | frozenset("main p ul ol li blockquote pre".split())
 # The open elements that a start tag ends; every block also ends a paragraph.
 _ENDS = {
     "li": {"p", "li"},
@@ -67,7 +72,7 @@ def parse(html: str) -> Part:
     do comments, scripts and styles. A line break ends a block like any block element.
     """
     reader = _Reader()
-    tokens = _TOKEN.split(html)
+    tokens = _TOKEN.split(_LONG_NUMBER.sub(r"&#\1", html))
     reader.text(tokens[0])
     for slash, tag, attributes, text in zip(tokens[2::5], tokens[3::5], tokens[4::5], tokens[5::5]):
         if slash:
@@ -84,6 +89,7 @@ class _Reader:
 
     def __init__(self):
         self._open, self._tags = [Part("page")], ["page"]
+        self._labels: set[str] = set()
         self._pending: list[str] = []
         self._interrupted: list[tuple[list[str], int]] = []
         self._link_chars = self._blocks = 0
@@ -132,6 +138,11 @@ class _Reader:
         return page
 
     def _push(self, tag: str, label: str) -> None:
+        if len(self._labels) < MAX_LABELS:
+            self._labels.add(label)
+        elif label not in self._labels:
+            kind, *_, mark = label.split(" ")
+            label = f"{kind if kind in _COMMON_TAGS else 'div'}  {mark}"
         self._open.append(Part(label))
         self._tags.append(tag)
 

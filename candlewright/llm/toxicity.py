@@ -20,6 +20,7 @@ from candlewright.functions.columns import last_per_key
 from candlewright.llm import text_arrays
 from candlewright.llm.block_max import BlockMaxIndex
 from candlewright.llm.execution import prepare_python_workers, settled
+from candlewright.llm.expressions import readable
 from candlewright.llm.text_arrays import Ragged
 
 # A word's stems are its first so many bytes, which needs no knowledge of the language.
@@ -141,7 +142,11 @@ def _verdicts(documents: DataFrame, model: ToxicityModel) -> Column:
     def verdict(texts: pa.Array) -> pa.Array:
         return shared.value.judge(texts)
 
-    return verdict("text")
+    return verdict(_text())
+
+
+def _text() -> Column:
+    return readable("text").alias("text")
 
 
 def _words(texts: pa.Array) -> text_arrays.Words:
@@ -199,7 +204,7 @@ def _examples(documents: DataFrame, labels: DataFrame, max_examples: int) -> Dat
         .orderBy(F.xxhash64("doc_id"), "doc_id")
         .limit(max_examples)
     )
-    texts = documents.select("doc_id", "text").join(F.broadcast(settled(drawn)), "doc_id")
+    texts = documents.select("doc_id", _text()).join(F.broadcast(settled(drawn)), "doc_id")
     signed = last_per_key(texts, ["doc_id"], ["text"]).withColumn("twin", smallest_shingle("text"))
     return settled(last_per_key(signed, ["twin", "toxic"], ["doc_id"])).dropna(subset="twin")
 
@@ -253,7 +258,7 @@ def _inverse_frequencies(documents: DataFrame, cues: pa.Array) -> np.ndarray:
                 counts += np.bincount(_count(piece, cues).terms.values, minlength=len(counts))
         yield pa.record_batch({"term": np.arange(len(counts)), "holders": counts})
 
-    sums = documents.select("text").mapInArrow(holders, "term long, holders long")
+    sums = documents.select(_text()).mapInArrow(holders, "term long, holders long")
     frequencies = np.zeros(everything + 1)
     for term, count in sums.groupBy("term").sum("holders").collect():
         frequencies[term] = count

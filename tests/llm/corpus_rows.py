@@ -24,6 +24,11 @@ def texts(spark: SparkSession, values) -> DataFrame:
     return table(spark, TEXTS, enumerate(values))
 
 
+def not_utf8(spark: SparkSession, name: str = "text") -> DataFrame:
+    """One row whose string is "a" and a byte that is no UTF-8."""
+    return spark.range(1).selectExpr(f"cast(x'61ff' as string) as {name}", "'x://a.test' as url")
+
+
 def prose(rng: random.Random, n_words: int) -> str:
     return " ".join(rng.choices(VOCABULARY, k=n_words))
 

@@ -4,7 +4,7 @@ from collections import Counter
 from functools import reduce
 
 import pytest
-from corpus_rows import by_id, prose, table
+from corpus_rows import by_id, not_utf8, prose, table
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -118,6 +118,12 @@ def test_tag_soup_never_fails(htmls):
     assert all(isinstance(main_text(html, wrapper), str) for html in htmls)
 
 
+def test_endless_numbers_and_names_are_read_in_full():
+    assert main_text(f"<p>&#{'9' * 5_000}; &#{'0' * 5_000}65;") == "\N{REPLACEMENT CHARACTER} A"
+    html = "<ul>" + "".join(f"<li><p class=k{number:x}x>a" for number in range(2_000))
+    assert main_text(html) == "\n".join("a" * 2_000)
+
+
 def test_copies_of_an_article_are_not_mistaken_for_the_template():
     htmls = [f"<div class=ad>{n}</div><article><h1>Title</h1><p>The story.<p>{n}" for n in range(9)]
     assert main_text(htmls[0], wrapper_of(htmls)) == "Title\nThe story.\n0"
@@ -142,3 +148,5 @@ def test_odd_rows(spark):
         (1, "a", 8): 1, (2, "", 8): 1, (None, "b", 8): 2
     }
     assert extract_main_text(pages.limit(0), infer_wrappers(pages.limit(0))).collect() == []
+    broken = not_utf8(spark, "html")
+    assert extract_main_text(broken, infer_wrappers(broken)).first().text == "a\ufffd"

@@ -2,7 +2,7 @@ import random
 
 import numpy as np
 import pytest
-from corpus_rows import by_id, edited, prose, table, texts
+from corpus_rows import by_id, edited, not_utf8, prose, table, texts
 
 from candlewright.llm import toxicity
 from candlewright.llm.block_max import BlockMaxIndex
@@ -87,6 +87,7 @@ def test_odd_rows(spark, model):
     assert 0 <= scores[0] == scores[1] == scores[2] < 0.1 and 0.9 < scores[3] == scores[4] <= 1
     assert toxicity.drop_toxic(documents, model).collect() == rows[:3]
     assert toxicity.score(texts(spark, []), model).count() == 0
+    assert toxicity.score(not_utf8(spark), model).first().score < 0.1
 
 
 @pytest.mark.parametrize("values", [[], ["one text", None]])
