@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from candlewright.functions.columns import with_evaluated_once
 from candlewright.llm.execution import prepare_python_workers
 from candlewright.llm.perfect_hash import PerfectHash
-from candlewright.llm.text_arrays import pieces
+from candlewright.llm.text_arrays import Ragged, pieces
 
 # The split pattern that the public byte-level vocabularies were trained with.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -148,6 +148,23 @@ def decode(documents: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     return documents.withColumn("decoded", decoded("token_ids"))
 
 
+def round_trip(documents: DataFrame, tokenizer: Tokenizer) -> DataFrame:
+    """:func:`encode` and :func:`decode` in one step, which takes one Python worker per task.
+
+    It also adds ``packed_ids``: the ids as little-endian unsigned 32-bit integers, the form that
+    training files have.
+    """
+    shared, added = _broadcast(documents, tokenizer), ["token_ids", "packed_ids", "decoded"]
+
+    @F.arrow_udf("token_ids array<int>, packed_ids binary, decoded binary")
+    def there_and_back(texts: pa.Array) -> pa.Array:
+        ids = shared.value.encode(texts)
+        packed = pa.array((row.astype("<u4").tobytes() for row in Ragged.of(ids).rows()), "binary")
+        return pa.StructArray.from_arrays([ids, packed, shared.value.decode(ids)], added)
+
+    return documents.drop(*added).select("*", F.inline(F.array(there_and_back("text"))))
+
+
 def _broadcast(documents: DataFrame, tokenizer: Tokenizer):
     prepare_python_workers(documents.sparkSession)
     return documents.sparkSession.sparkContext.broadcast(tokenizer)

@@ -1,10 +1,8 @@
 """The corpus reports. Each applies one operator, with production settings, to a whole dataset."""
 
 import os
-from hashlib import sha256
 from pathlib import Path
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,7 +21,6 @@ from candlewright.llm import (
 from candlewright.llm.corpus import Corpus
 from candlewright.llm.execution import settled
 from candlewright.llm.expressions import word_count
-from candlewright.llm.text_arrays import Ragged
 
 # Weights at the start and the end of training; on average 3, 1 and 2. The heaviest sources lead
 # early and give way to the others.
@@ -150,17 +147,10 @@ def tokenized(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFra
     The vocabulary's folder defaults to the environment variable ``TOKENIZER_DIR``.
     """
     vocabulary = Path(tokenizer_dir or os.environ["TOKENIZER_DIR"], VOCABULARY_FILE)
-    tokenizer = bpe.Tokenizer.from_file(vocabulary)
-
-    @F.arrow_udf("string")
-    def ids_digest(ids: pa.Array) -> pa.Array:
-        rows = Ragged.of(ids).rows()
-        return pa.array([sha256(row.astype("<u4")).hexdigest() for row in rows], pa.string())
-
-    return bpe.decode(bpe.encode(documents, tokenizer), tokenizer).select(
+    return bpe.round_trip(documents, bpe.Tokenizer.from_file(vocabulary)).select(
         *documents.drop("text").columns,
         F.size("token_ids").cast("long").alias("n_tokens"),
-        ids_digest("token_ids").alias("ids_sha256"),
+        F.sha2("packed_ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
         "token_ids",
     )

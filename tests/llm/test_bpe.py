@@ -79,4 +79,7 @@ def test_odd_rows(spark):
     documents = table(spark, "doc_id long, text string, token_ids string", rows)
     found = bpe.decode(bpe.encode(documents, tokenizer), tokenizer).drop("text").collect()
     assert found == [(None, [], b""), (1, [], b""), *[(2, [97, 256], "aé".encode())] * 2]
+    both = bpe.round_trip(documents, tokenizer)
+    assert both.drop("text", "packed_ids").collect() == found
+    assert both.collect()[-1].packed_ids == b"a\0\0\0\0\1\0\0"
     assert bpe.encode(texts(spark, []), tokenizer).collect() == []
