@@ -28,6 +28,7 @@ from candlewright.llm.execution import prepare_python_workers, settled
 from candlewright.llm.expressions import content_key, or_empty
 from candlewright.llm.text_arrays import Ragged
 from candlewright.operators.joins import HOT_KEYS
+from candlewright.sources.workspace import stored
 
 # These sizes shape the work and never the result.
 BLOCK_BYTES = 4 * 2**20
@@ -97,7 +98,9 @@ def _key() -> Column:
 
 def _in_blocks(texts: DataFrame, nodes: DataFrame, blocks: int) -> DataFrame:
     """The distinct texts, partitioned by ``block``. The most copied are shuffled only once."""
-    most_copied = settled(nodes.where("copies > 1").orderBy(F.desc("copies")).limit(HOT_KEYS))
+    # Behind a checkpoint, Spark would not see that both readers of the blocks can share a shuffle.
+    copied = nodes.where("copies > 1").orderBy(F.desc("copies"))
+    most_copied = stored(copied.limit(HOT_KEYS), "most-copied")
     # A node's own row carries its text, so every key keeps at least one row.
     return (
         texts.join(F.broadcast(most_copied), "key", "left")

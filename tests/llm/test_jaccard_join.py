@@ -1,10 +1,12 @@
 import random
+import re
 from collections import Counter
 from fractions import Fraction
 from itertools import combinations
 
 import numpy as np
 import pytest
+from comparing import plan_of
 from corpus_rows import by_id, edited, prose, smallest_reachable, table, texts
 from pyspark.sql import functions as F
 
@@ -85,6 +87,20 @@ def test_groups_alone_skip_the_tiles_inside_a_connected_crowd(spark, monkeypatch
     assert len(tiles) == 2 and sum(tiles) < 6 * len(values)
 
 
+def test_texts_are_shuffled_only_once(spark, tmp_path, monkeypatch):
+    profiles, plans = jaccard_join._profiles, []
+
+    def watched(*arguments):
+        (result := profiles(*arguments)).collect()
+        plans.append(plan_of(result))
+        return result
+
+    monkeypatch.setattr(jaccard_join, "_profiles", watched)
+    texts(spark, ["a b", "a b", "c"]).write.parquet(path := f"{tmp_path}/documents")
+    jaccard_join.near_duplicate_groups(spark.read.parquet(path))
+    assert re.search(r"ReusedExchange.*\nOutput.*text", plans[0])
+
+
 def test_odd_rows(spark):
     rows = [(5, "a b", 1), (5, "a b", 1), (7, "A b", 2), (None, "a b", 3), (8, None, 4), (9, "", 5)]
     documents = table(spark, "doc_id long, text string, component_id int", rows)
