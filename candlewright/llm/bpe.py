@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from candlewright.functions.columns import with_evaluated_once
 from candlewright.llm.execution import prepare_python_workers
+from candlewright.llm.expressions import readable
 from candlewright.llm.perfect_hash import PerfectHash
 from candlewright.llm.text_arrays import Ragged, pieces
 
@@ -131,7 +132,8 @@ def encode(documents: DataFrame, tokenizer: Tokenizer) -> DataFrame:
         return shared.value.encode(texts)
 
     # Spark would otherwise encode a text again for every later use of its ids.
-    return with_evaluated_once(documents.drop("token_ids"), {"token_ids": token_ids("text")})
+    added = {"token_ids": token_ids(readable("text"))}
+    return with_evaluated_once(documents.drop(*added), added)
 
 
 def decode(documents: DataFrame, tokenizer: Tokenizer) -> DataFrame:
@@ -162,7 +164,7 @@ def round_trip(documents: DataFrame, tokenizer: Tokenizer) -> DataFrame:
         packed = pa.array((row.astype("<u4").tobytes() for row in Ragged.of(ids).rows()), "binary")
         return pa.StructArray.from_arrays([ids, packed, shared.value.decode(ids)], added)
 
-    return documents.drop(*added).select("*", F.inline(F.array(there_and_back("text"))))
+    return documents.drop(*added).select("*", F.inline(F.array(there_and_back(readable("text")))))
 
 
 def _broadcast(documents: DataFrame, tokenizer: Tokenizer):

@@ -46,11 +46,11 @@ def near_duplicate_groups(
     hash; a text with too few words has one. Two documents link if the Jaccard similarity of
     their sets is at least the threshold. ``n_links`` counts the others that a document links
     with, and ``component_id`` is the smallest id it reaches through links. Without
-    ``count_links`` there is no ``n_links``, and a huge group of near copies takes linear time.
+    ``count_links`` there is no ``n_links``, and the pairs inside a huge group are mostly skipped.
 
     Null and blank texts have the empty set and link with nothing. Texts count in full, however
     long. Rows without an id are left out. Rows that share one are one document, whose text is
-    the one with the smallest hash. Other columns are ignored.
+    the one with the smallest hash. Other columns are ignored; an empty table gives no rows.
     """
     if not 0 < threshold <= 1 or shingle_words < 1:
         raise ValueError("threshold must be in (0, 1] and a shingle needs at least one word")

@@ -6,7 +6,7 @@ from pathlib import Path
 import pyarrow as pa
 import pytest
 import tiktoken
-from corpus_rows import prose, table, texts
+from corpus_rows import not_utf8, prose, table, texts
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -83,3 +83,4 @@ def test_odd_rows(spark):
     assert both.drop("text", "packed_ids").collect() == found
     assert both.collect()[-1].packed_ids == b"a\0\0\0\0\1\0\0"
     assert bpe.encode(texts(spark, []), tokenizer).collect() == []
+    assert bpe.round_trip(not_utf8(spark), tokenizer).first().decoded == "a\ufffd".encode()
