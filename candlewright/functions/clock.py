@@ -92,6 +92,8 @@ def from_event_time(event_time: ColumnOrName) -> Column:
 
 def exchange_time(instant: ColumnOrName) -> Column:
     """What the exchange clock shows at a true instant."""
+    if (offset := market.fixed_offset()) is not None:
+        return from_event_time(instant) + F.lit(offset)
     return F.convert_timezone(F.lit("Z"), F.lit(market.zone()), from_event_time(instant))
 
 
@@ -138,6 +140,8 @@ def format_trade_time(time: ColumnOrName, separator: str = " ") -> Column:
 
 def format_iso_time(time: ColumnOrName) -> Column:
     """Write ISO 8601 with the exchange's offset, so that readers anywhere see one instant."""
+    if market.fixed_offset() is not None:
+        return F.concat(format_trade_time(time, "T"), F.lit(market.zone()))
     # The text of such an interval is INTERVAL '05:45' HOUR TO MINUTE, with a sign if negative.
     ahead = (column(time) - in_utc(time)).cast("interval hour to minute").cast("string")
     offset = F.lpad(F.split_part(ahead, F.lit("'"), F.lit(2)), len("+00:00"), "+")

@@ -4,6 +4,7 @@ Its hours and zone are settings of the Spark session, like the session's own tim
 read when a plan is built.
 """
 
+import re
 from datetime import date, datetime, time, timedelta
 
 from pyspark.sql import SparkSession
@@ -42,6 +43,12 @@ def zone() -> str:
     return _setting(ZONE_SETTING)
 
 
+def fixed_offset() -> timedelta | None:
+    """The zone's distance from UTC if it is given as ``±hh:mm``, which spares a lookup per row."""
+    is_offset = re.fullmatch(r"[+-]\d\d:\d\d", zone())
+    return datetime.strptime(zone(), "%z").utcoffset() if is_offset else None
+
+
 def session_open() -> timedelta:
     """The opening bell, as time since midnight."""
     return _since_midnight(OPEN_SETTING)
