@@ -109,7 +109,7 @@ def _pace(args: Arguments) -> runner.Pace:
     pace = runner.LIVE if args.live else runner.BACKLOG
     if (minutes := getattr(args, "lateness_minutes", None)) is not None:
         pace = replace(pace, lateness=timedelta(minutes=minutes))
-    return replace(pace, batch_size=args.batch_size or pace.batch_size)
+    return replace(pace, batch_size=getattr(args, "batch_size", None) or pace.batch_size)
 
 
 @contextmanager

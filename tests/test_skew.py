@@ -225,7 +225,7 @@ def test_replay_backlog_equals_a_queue(spark):
     waiting, expected = 0, []
     for batch_no in range(12):
         waiting = max(waiting + arrivals.get(batch_no, 0) - 3, 0)
-        expected += [(batch_no, waiting)] if batch_no in arrivals else []
+        expected.append((batch_no, waiting))
     schedule = frame(spark, due, {"file_name": "string", "due_seconds": "double"})
     load = tape_lines.replay_load(schedule, capacity=3).orderBy("batch_no")
     assert rows_of(load.select("batch_no", "backlog")) == expected
