@@ -43,20 +43,22 @@ def assign_positions(
     ``schedules`` has one row (source, schedule) per source; a single weight is a constant one.
     The sources share ``budget`` times the corpus's size by the areas of their schedules. None
     gets more than ``max_epochs`` times its own size; the excess goes to the others. Each source
-    is read in an order drawn from ``doc_id`` and ``seed``, again and again until its target is
-    met. Documents stay whole, so a source misses its target by at most half a document.
+    is read in an order drawn from ``doc_id`` and ``seed``, again and again until the next
+    document would pass its target. Documents stay whole, so the gap is closed by whichever of
+    those still waiting comes nearest to it. The miss is half a document at the very most.
 
     Every row comes back and counts as a document, repeats and null ids too. Null is a source
     like any other. Rows whose size is null or not positive, and sources without a schedule or
     weight, get no positions. Columns named like the added ones are replaced. An empty table
-    stays empty. Ties in the order go by a row's content, so partitioning changes nothing.
+    stays empty. Ties and rows without an id go by their content, so partitioning changes nothing.
 
     No task sees a whole source: its order is cut into slices, whose totals are chained.
     """
     if budget < 0 or max_epochs <= 0:
         raise ValueError("budget must not be negative and max_epochs must be positive")
     slice_bits = (4 * shuffle_partitions(documents.sparkSession)).bit_length()
-    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id"), 1)
+    nameless = F.when(F.col("doc_id").isNull(), F.to_json(F.struct("*")))
+    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", nameless), 1)
     rows = documents.select(
         F.struct("*").alias("row"),
         _origin(),
@@ -64,22 +66,18 @@ def assign_positions(
         draw.alias("draw"),
         F.shiftright(draw, _HASH_BITS - slice_bits).alias("slice"),
     )
-    slices = settled(rows.groupBy("origin", "slice").agg(F.sum("size").alias("size")))
+    sizes = settled(rows.drop("row"))
+    slices = settled(sizes.groupBy("origin", "slice").agg(F.sum("size").alias("size")))
     starts = slices.select("origin", "slice", _size_before(["origin"], ["slice"]).alias("start"))
     plan = starts.join(_targets(slices, schedules, budget, max_epochs), "origin")
+    plan = plan.join(settled(_closers(_with_offset(sizes, plan))), "origin", "left")
 
-    inside = _size_before(["origin", "slice"], ["draw", "size", F.xxhash64(F.to_json("row"))])
-    middle = F.col("start") + F.col("inside") + F.col("size") / 2
-    passes = indices(F.lit(math.ceil(max_epochs)))
-    demands = F.transform(passes, lambda epoch: middle + epoch * F.col("source_size"))
-    taken = F.filter(demands, lambda demand: (demand < F.col("target")) & (F.col("size") > 0))
-    positions = F.transform(taken, lambda demand: _moment(demand / F.col("target")))
+    positions = F.transform(_demands(), lambda demand: _moment(demand / F.col("target")))
     row = F.col("row")
     for name in ("size", "source_size", "target"):
         row = row.withField(name, F.col(name))
     return (
-        rows.withColumn("inside", inside)
-        .join(plan, ["origin", "slice"])
+        _with_offset(rows, plan, F.xxhash64(F.to_json("row")))
         .select(row.withField("positions", positions).alias("row"))
         .select("row.*")
     )
@@ -124,6 +122,56 @@ def _size_before(keys: list[str], order: list[ColumnOrName]) -> Column:
     return F.sum("size").over(earlier) - F.col("size")
 
 
+def _with_offset(rows: DataFrame, plan: DataFrame, *tie_breaks: Column) -> DataFrame:
+    """Add the plan of each row's slice, and ``offset``: the size of all before it in its source."""
+    inside = _size_before(["origin", "slice"], ["draw", "size", *tie_breaks])
+    planned = rows.withColumn("inside", inside).join(plan, ["origin", "slice"])
+    return planned.withColumn("offset", F.col("start") + F.col("inside"))
+
+
+def _whole_epochs() -> Column:
+    return F.floor(F.try_divide("target", "source_size"))
+
+
+def _last_epoch_size() -> Column:
+    return F.col("target") - _whole_epochs() * F.col("source_size")
+
+
+def _fits_last_epoch() -> Column:
+    return F.col("offset") + F.col("size") <= _last_epoch_size()
+
+
+def _closers(rows: DataFrame) -> DataFrame:
+    """Per source, where its last epoch leaves a gap and the offset of the row that fills it best.
+
+    Among equally good rows the earliest wins. A source that no row brings nearer is left out.
+    """
+    waiting = rows.where(~_fits_last_epoch() & (F.col("size") > 0))
+    by_size = waiting.groupBy("origin", "size", _last_epoch_size().alias("end")).agg(
+        F.min("offset").alias("closer")
+    )
+    gap = F.col("end") - F.col("gap_start")
+    miss = F.abs(gap - F.col("size"))
+    return (
+        by_size.withColumn("gap_start", F.min("closer").over(Window.partitionBy("origin")))
+        .where(miss < gap)
+        .groupBy("origin", "gap_start")
+        .agg(F.min(F.struct(miss, "closer"))["closer"].alias("closer"))
+    )
+
+
+def _demands() -> Column:
+    """How much its source has supplied at the middle of each reading of a row."""
+    offset, size, epochs = F.col("offset"), F.col("size"), _whole_epochs()
+
+    def middle(epoch: Column, start: Column) -> Column:
+        return F.when(size > 0, epoch * F.col("source_size") + start + size / 2)
+
+    last = F.when(_fits_last_epoch(), offset).when(offset == F.col("closer"), F.col("gap_start"))
+    whole = F.transform(indices(epochs), lambda epoch: middle(epoch, offset))
+    return F.array_compact(F.array_append(whole, middle(epochs, last)))
+
+
 def _targets(
     slices: DataFrame, schedules: DataFrame, budget: float, max_epochs: float
 ) -> DataFrame:

@@ -46,6 +46,22 @@ def test_excess_is_reshared_until_no_source_is_over_its_ceiling(spark):
     assert by_id(again, "positions") == by_id(placed, "positions")
 
 
+@pytest.mark.parametrize("budget", [0.1, 1.1])
+def test_a_short_document_closes_the_gap_that_a_long_one_would_overshoot(spark, budget):
+    # Whichever of a source's two documents is drawn first, the short one meets the target exactly.
+    rows = [(2 * n + i, f"s{n}", size) for n in range(12) for i, size in enumerate([10, 90])]
+    placed = place(spark, rows, [(f"s{n}", [1.0]) for n in range(12)], budget=budget)
+    for row in placed.collect():
+        assert len(row.positions) == int(budget) + (row.size == 10)
+        assert row.size == 90 or row.positions[-1] == pytest.approx(1 - 5 / row.target)
+
+
+def test_rows_without_an_id_are_shuffled_like_any_others(spark):
+    placed = place(spark, [(None, "a", size) for size in range(1, 40)], [("a", [1.0])])
+    sizes = [row.size for row in mixing.in_training_order(placed).collect()]
+    assert sizes != sorted(sizes) == list(range(1, 40))
+
+
 def test_positions_invert_the_cumulative_demand_and_order_the_stream(spark):
     inverses = {
         "rising": math.sqrt,
