@@ -5,16 +5,19 @@ Every node of a tree splits its vectors by a random hyperplane, and those close
 route any vector and no tree is ever held in one place. Vectors that share a leaf are compared
 exactly. The planes ignore the data, so a pair's chance to be found depends only on its angle and
 the depth: about 96 % per level and tree at the threshold, and more above it.
+
+A vector lies in about 25 leaves among a million vectors, and in 180 among ten billion. So leaves
+are compared in *waves*, each of which frees its shuffle before the next begins.
 """
 
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from candlewright.llm import linking
@@ -30,7 +33,9 @@ KEPT_PER_SPLIT = 0.96
 # A leaf that holds so many times its share, in a dense region, grows by further levels.
 CROWDED, FURTHER_LEVELS = 16, 5
 
+# These sizes shape the work and never the result.
 MIN_CHUNK_VECTORS, MAX_CHUNK_VECTORS = 512, 2_048
+COPIES_PER_WAVE, MIN_WAVE_VECTORS = 2, 200_000
 
 _DIRECTIONS = 1_024
 _ROUTED_AT_ONCE = 1_024
@@ -76,7 +81,11 @@ def near_duplicate_vectors(
     in_leaves = _in_leaves(nodes.drop("key"), _Splitter(threshold, seed), trees, depth, leaf_size)
     compare = partial(_links_in_tile, threshold=threshold)
     load = F.lit(1 / MAX_CHUNK_VECTORS)
-    reports = linking.compare_in_tiles(in_leaves, compare, load, MIN_CHUNK_VECTORS)
+    found = [
+        linking.compare_in_tiles(wave, compare, load, MIN_CHUNK_VECTORS)
+        for wave in _waves(in_leaves)
+    ]
+    reports = reduce(DataFrame.union, found)
     return linking.grouped(members, nodes.drop("embedding"), reports).select(
         F.col("id").alias("vec_id"),
         "n_links",
@@ -124,7 +133,7 @@ class _Splitter:
 def _in_leaves(
     nodes: DataFrame, splitter: _Splitter, trees: int, depth: int, leaf_size: int
 ) -> DataFrame:
-    """Add ``buckets``: the leaves, of all trees, in which each vector lies."""
+    """Add the ``leaves``, of all trees, in which each vector lies."""
 
     def descend(levels: int):
         def run(embeddings: pa.Array, starts: pa.Array) -> pa.Array:
@@ -133,8 +142,8 @@ def _in_leaves(
         return F.arrow_udf(run, "array<long>")
 
     roots = F.array(*(F.xxhash64(F.lit(tree), F.size("embedding")) for tree in range(trees)))
-    routed = settled(nodes.withColumn("buckets", descend(depth)("embedding", roots)))
-    placed = routed.select("node", F.explode("buckets").alias("leaf"))
+    routed = settled(nodes.withColumn("leaves", descend(depth)("embedding", roots)))
+    placed = routed.select("node", F.explode("leaves").alias("leaf"))
     sizes = settled(placed.groupBy("leaf").count())
     usual = max(leaf_size, (sizes.agg(F.sum("count")).first()[0] or 0) / trees / 2**depth)
     crowded = sizes.where(F.col("count") > CROWDED * usual).select("leaf")
@@ -143,8 +152,19 @@ def _in_leaves(
     in_crowds = lookup(placed, crowded, ["leaf"])
     stuck = in_crowds.groupBy("node").agg(F.collect_list("leaf").alias("at"))
     at = F.coalesce("at", F.array())
-    deeper = F.concat(F.array_except("buckets", at), descend(FURTHER_LEVELS)("embedding", at))
-    return settled(routed.join(stuck, "node", "left").withColumn("buckets", deeper).drop("at"))
+    deeper = F.concat(F.array_except("leaves", at), descend(FURTHER_LEVELS)("embedding", at))
+    return settled(routed.join(stuck, "node", "left").withColumn("leaves", deeper).drop("at"))
+
+
+def _waves(in_leaves: DataFrame) -> list[DataFrame]:
+    """The vectors once for each wave, with that wave's share of their leaves as ``buckets``."""
+    vectors, copies = in_leaves.agg(F.count("*"), F.sum(F.size("leaves"))).first()
+    waves = math.ceil((copies or 1) / max(COPIES_PER_WAVE * vectors, MIN_WAVE_VECTORS))
+
+    def share(wave: int) -> Column:
+        return F.filter("leaves", lambda leaf: F.pmod(leaf, F.lit(waves)) == wave)
+
+    return [in_leaves.withColumn("buckets", share(wave)) for wave in range(waves)]
 
 
 def _unit_rows(vectors: Ragged, rows: np.ndarray) -> np.ndarray:
@@ -166,7 +186,7 @@ def _links_in_tile(
     left, right, linked = left[across], right[down], linked[np.ix_(across, down)]
 
     # A pair may share many leaves. It counts in the one with the smallest number.
-    leaves = Ragged.of(tile["buckets"])
+    leaves = Ragged.of(tile["leaves"])
     is_linked = np.isin(leaves.owners, np.concatenate([left, right]))
     earlier = leaves.keeping(is_linked & (leaves.values < tile["bucket"][0].as_py()))
     _, numbers, holders = np.unique(earlier.values, return_inverse=True, return_counts=True)

@@ -53,7 +53,7 @@ def compare_in_tiles(
         F.ceil(F.sum(F.least(load, F.lit(1.0)))),
         F.least(F.floor(F.count("*") / min_chunk_rows), for_all_tasks),
     ).cast("int")
-    placed = nodes.withColumn("bucket", F.explode("buckets"))
+    placed = nodes.withColumn("bucket", F.explode("buckets")).drop("buckets")
     crowded = settled(placed.groupBy("bucket").agg(needed.alias("chunks")).where("chunks > 1"))
     chunks = F.col("chunks")
     placed = (

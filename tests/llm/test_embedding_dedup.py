@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from corpus_rows import by_id, smallest_reachable, table
 
-from candlewright.llm import embedding_dedup
+from candlewright.llm import embedding_dedup, linking
 
 VECTORS = "vec_id long, embedding array<float>"
 
@@ -57,6 +57,21 @@ def test_a_crowd_is_tiled_and_each_link_counts_once(spark, monkeypatch, crowded)
     assert groups(spark, enumerate(matrix.tolist()), leaf_size=64) == brute_force(matrix)
 
 
+def test_waves_bound_each_shuffle_and_count_no_link_twice(spark, monkeypatch):
+    monkeypatch.setattr(embedding_dedup, "MIN_WAVE_VECTORS", 1)
+    rng, sent, compare = np.random.default_rng(3), [], linking.compare_in_tiles
+
+    def counted(wave, *arguments):
+        sent.append(wave.selectExpr("explode(buckets)").count())
+        return compare(wave, *arguments)
+
+    monkeypatch.setattr(linking, "compare_in_tiles", counted)
+    base = unit(rng.standard_normal((300, 32)))
+    matrix = np.vstack([base, at_cosine(rng, base, 0.99)])
+    assert groups(spark, enumerate(matrix.tolist()), leaf_size=64) == brute_force(matrix)
+    assert len(sent) > 2 and max(sent) < 3 * len(matrix) < sum(sent)
+
+
 def test_odd_rows(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [1.0, -math.inf]] * 2
     rows = [*enumerate(unusable), (20, [1e200, 0.0]), (20, [1e200, 0.0]), (21, [1e-200, 0.0])]
