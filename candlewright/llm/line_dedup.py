@@ -23,15 +23,16 @@ def remove_repeated_lines(documents: DataFrame, window_lines: int = 3) -> DataFr
     are ordered by their hash. A text of any length counts in full; an empty table stays empty.
 
     Only hashes are shuffled to find the repeats. A window that a third of the corpus shares is
-    reduced before the shuffle, and Spark splits it in the join. Texts move once.
+    reduced before the shuffle, and Spark splits it in the join. Texts move once, in a join that
+    Spark splits likewise if one row is repeated that often.
     """
     if window_lines < 1:
         raise ValueError("a window needs at least one line")
     document = F.struct("doc_id", F.xxhash64("text").alias("version")).alias("document")
     cuts = _later_windows(documents.select(document, F.inline(_windows(window_lines))))
-    passages = cuts.groupBy("document").agg(F.collect_set("lines").alias("covered"))
+    covered = cuts.groupBy("document").agg(F.sort_array(F.collect_set("lines")).alias("lines"))
+    passages = settled(covered.select("document", let(F.col("lines"), _merged).alias("removed")))
     rows = documents.select(document, F.struct("*").alias("row"))
-    removed = F.coalesce(let(F.sort_array("covered"), _merged), F.array())
     row = (
         F.col("row")
         .withField("text", _without(F.col("row.text"), F.col("removed")))
@@ -43,7 +44,7 @@ def remove_repeated_lines(documents: DataFrame, window_lines: int = 3) -> DataFr
     )
     return (
         rows.join(passages, "document", "left")
-        .select("row", removed.alias("removed"))
+        .select("row", F.coalesce("removed", F.array()).alias("removed"))
         .select(F.inline(F.array(row)))
     )
 

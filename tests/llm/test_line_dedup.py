@@ -2,9 +2,11 @@ import random
 from collections import Counter
 
 import pytest
+from comparing import plan_of
 from corpus_rows import by_id, table, texts
 
 from candlewright.llm.line_dedup import remove_repeated_lines
+from candlewright.session import using_settings
 
 
 def brute_force(values, width):
@@ -41,6 +43,22 @@ def test_agrees_with_brute_force(spark, width):
     assert by_id(found, "text", "n_removed") == brute_force(values, width)
 
 
+def test_a_flood_of_one_row_is_split_over_tasks(spark):
+    documents = spark.range(3_000, numPartitions=8).selectExpr(
+        "if(id % 2 = 0, 0, id) as doc_id", r"'a\nb\nc' as text", "sha(string(id)) as payload"
+    )
+    as_on_large_data = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "8k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    }
+    with using_settings(spark, as_on_large_data):
+        cleaned = remove_repeated_lines(documents)
+        assert Counter(row.text for row in cleaned.collect()) == {"a\nb\nc": 1_500, "": 1_500}
+    assert "skew=true" in plan_of(cleaned)
+
+
 def test_odd_rows(spark):
     rows = [(1, None), (2, ""), (3, "a\nb\nc"), (3, "a\nb\nc"), (None, "x\ny\nz"), (4, "x\ny\nz")]
     schema = "doc_id long, text string, removed string, document int"
