@@ -2,11 +2,13 @@
 
 A host's wrapper knows, for each place in its template, how much text stands there, how much of
 it is links, and which texts never change. The article is the place with the most varying prose,
-even on a page where it happens to be shorter than the advert beside it.
+even on a page where it happens to be shorter than the advert beside it. From there it reaches
+out to its headline and its other sections.
 """
 
 from collections.abc import Iterator
 from functools import lru_cache, reduce
+from itertools import pairwise
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -96,7 +98,7 @@ def main_text(html: str, wrapper: Part | None = None) -> str:
     root = _matched(page, wrapper or page, page_chars=(wrapper or page).chars)
     _, region = max(_regions(root, None, 1), key=lambda candidate: candidate[0])
     # Loose paragraphs in the body do not make the boxes beside them part of the article.
-    slots = list(_slots(region, only_prose=region is root))
+    slots = list(_slots(_whole_article(_lineage(root, region)), only_prose=region is root))
     blocks = sorted(
         (number, text, checksum(text) in _template_texts(slot.learnt))
         for slot in slots
@@ -136,6 +138,8 @@ def _matched(own: Part, learnt: Part, page_chars: int, is_prose: bool = False) -
         known = parent.parts[index]
         if not _is_surrounding(known, page_chars):
             inner.append(_matched(part, known, page_chars, _is_prose(parent, index)))
+        elif own.label.endswith(CONTENT) and "header" in part.label.lower():
+            inner.extend(_headlines(_matched(part, known, page_chars)))
     return _Place(own, learnt, is_prose, inner)
 
 
@@ -201,6 +205,56 @@ def _boxes(place: _Place) -> Iterator[_Place]:
         yield from _boxes(inner) if inner.is_prose else [inner]
 
 
+def _lineage(place: _Place, sought: _Place) -> list[_Place]:
+    """The sought place and those around it, outwards up to ``place``; none if it lies elsewhere."""
+    if place is sought:
+        return [place]
+    for inner in place.inner:
+        if found := _lineage(inner, sought):
+            return [*found, place]
+    return []
+
+
+def _whole_article(lineage: list[_Place]) -> _Place:
+    """Widen a place, by the prose and the sections beside it, until it has a headline.
+
+    Where the page has none, only the sections right beside it are added.
+    """
+    core = article = lineage[0]
+    if len(lineage) == 1 or any(_headlines(core)):
+        return core
+    for branch, around in pairwise(lineage):
+        inner, is_above = [], True
+        for place in around.inner:
+            if place is branch:
+                inner.append(article)
+                is_above = False
+            elif place.is_prose or _are_sections(place.own, branch.own):
+                inner.append(place)
+            elif is_above and not place.own.label.endswith(CONTENT):
+                inner.extend(_headlines(place))
+        article = around._replace(inner=inner)
+        if not all(map(_is_site_name, _headlines(article))):
+            return article
+    sections = [place for place in lineage[1].inner if _are_sections(place.own, core.own)]
+    return lineage[1]._replace(inner=sections) if sections else core
+
+
+def _are_sections(one: Part, other: Part) -> bool:
+    """Whether two siblings are marked alike. Boxes without a name could hold anything."""
+    is_marked = one.tag == "section" or (one.tag == "div" and one.name != "")
+    return is_marked and one.label == other.label
+
+
+def _headlines(place: _Place) -> Iterator[_Place]:
+    for inner in place.inner:
+        yield from [inner] if inner.own.tag == "h1" else _headlines(inner)
+
+
+def _is_site_name(headline: _Place) -> bool:
+    return any(_template_texts(slot.learnt) for slot in _slots(headline, only_prose=False))
+
+
 def _slots(place: _Place, only_prose: bool) -> Iterator[_Place]:
     """The text slots in a place, without those that mostly hold links."""
     for inner in place.inner:

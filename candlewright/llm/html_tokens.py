@@ -14,9 +14,11 @@ MAX_DEPTH = 100
 # Further kinds of element on a page are told apart by their role alone, to keep alignment cheap.
 MAX_LABELS = 250
 
+# A comment; an element of raw text, which may close itself; a tag; or a declaration.
 _TOKEN = re.compile(
     r"""<(?: !--.*?(?:-->|\Z)
-           | (script|style|title|textarea|noscript|template|iframe)(?=[\s/>]).*?(?:</\1\s*>|\Z)
+           | (script|style|title|textarea|noscript|template|iframe)(?=[\s/>])
+             (?: [^<>]*+(?<=/)>(?![^<]*+</\1) | .*?(?:</\1\s*>|\Z) )
            | (/?)([a-z][^\s/>]*+)((?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+)>?
            | [!?/][^>]*+>? )""",
     re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
@@ -26,6 +28,7 @@ _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?"
 _LONG_NUMBER = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 _SERIAL_NUMBER = re.compile(r"(?<=[-_])\d+$|\d{4,}")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z0-9]+|[A-Z]+")
+_SAME_PAGE_LINK = re.compile(r"""href\s*=\s*["']?#""", re.IGNORECASE)
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 
 # Kinds of HTML element.
@@ -103,7 +106,10 @@ class _Reader:
 
     def start(self, tag: str, attributes: str) -> None:
         if tag == "a":
-            self._link_depth = len(self._open) if "href" in attributes.lower() else None
+            # A heading that links to itself is no menu entry.
+            is_anchor = self._tags[-1] == "h" and _SAME_PAGE_LINK.search(attributes)
+            is_link = "href" in attributes.lower() and not is_anchor
+            self._link_depth = len(self._open) if is_link else None
         elif tag in _INLINE:
             if tag in _EMPTY or attributes.endswith("/") or len(self._open) >= MAX_DEPTH:
                 return

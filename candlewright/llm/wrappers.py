@@ -55,6 +55,11 @@ class Part:
         """The label without the element's name and role."""
         return self.label.partition(" ")[0]
 
+    @property
+    def name(self) -> str:
+        """The class or id in the label; empty if there is none."""
+        return self.label.partition(" ")[2].partition(" ")[0]
+
     def is_repeated(self, index: int) -> bool:
         """Whether one of the parts lies in a repeated group."""
         return any(first <= index <= last for first, last in self.loops)

@@ -108,6 +108,39 @@ def test_a_lone_page(html, text):
     assert main_text(html) == main_text(html, wrapper_of([html])) == text
 
 
+# Made-up layouts that spread an article over several boxes.
+SPLIT_LAYOUTS = {
+    "own header": """<header><h1>Site</h1></header><article><header><h1>{0}</h1><p>{noise}</header>
+        <p>{1}<p>{2}<div class=comments><h1>{noise}</h1></div></article>""",
+    "headline outside": "<main><h1>{0}</h1><article><p>{1}<p>{2}</article></main>",
+    "headline in a box": """<div><h1>Site</h1></div><div id=story><div class=top><h1>{0}</h1></div>
+        <div><p>{1}<p>{2}</div><div><p>{noise}</div></div><div><p>{noise}</div>""",
+    "sections": """<div class=post><h1>{0}</h1><section><p>{1}</section><section><p>{2}</section>
+        <div><p>{noise}</div></div><section><p>{noise}</section>""",
+    "around an advert": """<div><h1>{0}</h1><div class=part><p>{1}</div><div class=x1>{noise}</div>
+        <div class=part><p>{2}</div></div>""",
+    "long table": "<div><h1>{0}</h1><p>{1}</p><table><tr><td>{2}</table></div><div>{noise}</div>",
+    "no headline": """<h1>Site</h1><p>{noise}</p>
+        <div><section><h2><a href="#one">{0}</a></h2><p>{1}</section><section><p>{2}</section>""",
+}
+
+
+@pytest.mark.parametrize("layout", SPLIT_LAYOUTS)
+def test_an_article_in_several_boxes_comes_out_whole(layout):
+    rng = random.Random(3)
+    articles = [[prose(rng, size) for size in (4, 30, 80)] for _ in range(8)]
+    htmls = [SPLIT_LAYOUTS[layout].format(*blocks, noise=prose(rng, 9)) for blocks in articles]
+    wrapper = wrapper_of(htmls)
+    assert [main_text(html, wrapper).split("\n") for html in htmls] == articles
+
+
+@pytest.mark.parametrize(
+    "element", ["<svg><title/></svg>", '<iframe src="x" />', "<script src=x/>no()</script>"]
+)
+def test_an_element_that_closes_itself_does_not_swallow_the_page(element):
+    assert main_text(f"<article><p>a</p>{element}<p>b</p></article>") == "a\nb"
+
+
 SOUP = r"(</?(p|div|a href|svg|td|page|span hidden|span)>|x|<|&){0,20}"
 
 
