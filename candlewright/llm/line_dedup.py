@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from candlewright.functions.columns import with_evaluated_once
 from candlewright.llm.execution import settled
 from candlewright.llm.expressions import content_key, indices, let
 
@@ -33,20 +34,21 @@ def remove_repeated_lines(documents: DataFrame, window_lines: int = 3) -> DataFr
     covered = cuts.groupBy("document").agg(F.sort_array(F.collect_set("lines")).alias("lines"))
     passages = settled(covered.select("document", let(F.col("lines"), _merged).alias("removed")))
     rows = documents.select(document, F.struct("*").alias("row"))
+    # Spark can misplace the output of a generator that reads part of a struct, so it gets columns.
+    marked = rows.join(passages, "document", "left").select(
+        "row", "row.text", F.coalesce("removed", F.array()).alias("removed")
+    )
+    cleaned = with_evaluated_once(marked, {"rest": _without(F.col("text"), F.col("removed"))})
     row = (
         F.col("row")
-        .withField("text", _without(F.col("row.text"), F.col("removed")))
+        .withField("text", F.col("rest"))
         .withField("removed", F.col("removed"))
         .withField(
             "n_removed",
             F.aggregate("removed", F.lit(0), lambda n, cut: n + cut["last"] - cut["first"] + 1),
         )
     )
-    return (
-        rows.join(passages, "document", "left")
-        .select("row", F.coalesce("removed", F.array()).alias("removed"))
-        .select(F.inline(F.array(row)))
-    )
+    return cleaned.select(row.alias("row")).select("row.*")
 
 
 def _windows(window_lines: int) -> Column:

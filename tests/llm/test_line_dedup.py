@@ -68,3 +68,13 @@ def test_odd_rows(spark):
         [*rows[:5], (4, "")]
     )
     assert remove_repeated_lines(texts(spark, [])).count() == 0
+
+
+@pytest.mark.parametrize("name", ["removed", "n_removed", "row", "rest"])
+def test_whole_rows_are_right_beside_a_clashing_column(spark, name):
+    rows = [(1, "a\nb\nc", 7), (2, "a\nb\nc\nd", 7)]
+    cleaned = remove_repeated_lines(table(spark, f"doc_id long, text string, {name} int", rows))
+    assert [row.asDict() for row in sorted(cleaned.collect())] == [
+        {name: 7} | {"doc_id": 1, "text": "a\nb\nc", "removed": [], "n_removed": 0},
+        {name: 7} | {"doc_id": 2, "text": "d", "removed": [(0, 2)], "n_removed": 3},
+    ]
