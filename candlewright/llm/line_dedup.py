@@ -30,7 +30,9 @@ def remove_repeated_lines(documents: DataFrame, window_lines: int = 3) -> DataFr
     if window_lines < 1:
         raise ValueError("a window needs at least one line")
     document = F.struct("doc_id", F.xxhash64("text").alias("version")).alias("document")
-    cuts = _later_windows(documents.select(document, F.inline(_windows(window_lines))))
+    # Selected beside the windows, the whole text would be hashed again for each of them.
+    named = documents.select(document, "text")
+    cuts = _later_windows(named.select("document", F.inline(_windows(window_lines))))
     covered = cuts.groupBy("document").agg(F.sort_array(F.collect_set("lines")).alias("lines"))
     passages = settled(covered.select("document", let(F.col("lines"), _merged).alias("removed")))
     rows = documents.select(document, F.struct("*").alias("row"))

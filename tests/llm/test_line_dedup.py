@@ -43,6 +43,13 @@ def test_agrees_with_brute_force(spark, width):
     assert by_id(found, "text", "n_removed") == brute_force(values, width)
 
 
+def test_a_text_of_very_many_lines_and_cuts(spark):
+    numbers = [f"line {number}" for number in range(50_000)]
+    text = "\n".join(f"a\nb\nc\n{line}" for line in numbers)
+    cleaned = remove_repeated_lines(texts(spark, [text])).first()
+    assert cleaned.text.split("\n") == [*"abc", *numbers]
+
+
 def test_a_flood_of_one_row_is_split_over_tasks(spark):
     documents = spark.range(3_000, numPartitions=8).selectExpr(
         "if(id % 2 = 0, 0, id) as doc_id", r"'a\nb\nc' as text", "sha(string(id)) as payload"
