@@ -119,10 +119,12 @@ def _address(url: Column) -> Column:
 
 def _best_rules(addresses: DataFrame, rules: DataFrame) -> DataFrame:
     """Add ``rule`` and ``verdict`` to the distinct rows whose ``address`` some rule fits."""
+    # A longer suffix fits no rule, and all suffixes of a host take the square of its length.
+    most_labels = rules.agg(F.max(F.size(F.split(or_empty("host"), r"\.")))).first()[0] or 0
 
     def suffixes(labels: Column) -> Column:
-        n = F.size(labels)
-        return F.transform(indices(n), lambda i: F.array_join(F.slice(labels, i + 1, n), "."))
+        counts = indices(F.least(F.size(labels), F.lit(most_labels)))
+        return F.transform(counts, lambda i: F.array_join(F.slice(labels, -i - 1, i + 1), "."))
 
     domain = F.translate("host", _UPPER, _LOWER)
     verdict = F.when(F.col("verdict").isin(ALLOW, BLOCK), F.col("verdict")).otherwise(

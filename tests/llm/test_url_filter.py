@@ -36,6 +36,12 @@ def test_the_longest_fitting_rule_wins(spark):
     assert not runs_python(judged)
 
 
+def test_a_host_of_very_many_labels_meets_the_deepest_rule(spark):
+    urls = [f"http://{'a.' * 30_000}{domain}/" for domain in ("good.bad.test", "bad.test")]
+    judged = judge(spark, urls, [("block", "bad.test", "/"), ("allow", "good.bad.test", "/")])
+    assert by_id(judged, "verdict") == dict(zip(urls, ["allow", "block"]))
+
+
 def test_a_block_reaches_all_aliases_but_not_an_allowed_one(spark):
     hops = [f"http://hop.test/{number}" for number in range(6)]
     links = [
