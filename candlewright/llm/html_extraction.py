@@ -41,28 +41,38 @@ def infer_wrappers(pages: DataFrame) -> DataFrame:
     structures are generalised in small groups, then those results, and so on, so no task sees
     more than a group of even the largest host. Groups go by hash and are sorted, so the result
     does not depend on partitioning. Pages without a host have no wrapper.
+
+    A class or id that just one of a host's structures has is no part of the template. It gives way
+    to a stand-in, so that a wrapper does not grow by the hash or slug of every page.
     """
     prepare_python_workers(pages.sparkSession)
 
-    @F.arrow_udf("string")
+    @F.arrow_udf("wrapper string, labels array<string>")
     def structure(htmls: pa.Array) -> pa.Array:
-        return pa.array([wrappers.dumps(parse(html)) for html in htmls.to_pylist()], pa.string())
+        parsed = map(parse, htmls.to_pylist())
+        rows = [(wrappers.dumps(page), sorted(wrappers.labels_in(page))) for page in parsed]
+        return pa.array(rows, pa.struct({"wrapper": pa.string(), "labels": pa.list_(pa.string())}))
 
     @F.arrow_udf("string")
-    def generalised(groups: pa.Array) -> pa.Array:
-        merged = (reduce(wrappers.generalise, map(wrappers.loads, g)) for g in groups.to_pylist())
-        return pa.array(map(wrappers.dumps, merged), pa.string())
+    def generalised(groups: pa.Array, lone_labels: pa.Array) -> pa.Array:
+        rows = zip(groups.to_pylist(), lone_labels.to_pylist())
+        return pa.array([_merged(group, set(lone or ())) for group, lone in rows], pa.string())
 
     hosted = pages.select(_host(), readable("html").alias("html")).where(F.col("host") != "")
     groups = hosted.groupBy("host").count().agg(F.max("count")).first()[0] or 0
-    learnt = hosted.select("host", structure("html").alias("wrapper"))
+    parsed = hosted.select("host", structure("html").alias("page"))
+    parsed = settled(parsed).select("host", "page.*")
+    learnt = structures = parsed.drop("labels")
     while groups > 1:
         groups = -(-groups // FAN_IN)
-        learnt = (
-            learnt.groupBy("host", F.pmod(F.xxhash64("wrapper"), F.lit(groups)))
-            .agg(F.sort_array(F.collect_set("wrapper")).alias("group"))
-            .select("host", generalised("group").alias("wrapper"))
-        )
+        group = F.pmod(F.xxhash64("wrapper"), F.lit(groups)).alias("group")
+        members = F.sort_array(F.collect_set("wrapper")).alias("members")
+        grouped = learnt.groupBy("host", group).agg(members)
+        if learnt is structures:
+            grouped = grouped.join(_lone_labels(parsed, groups), ["host", "group"], "left")
+        else:
+            grouped = grouped.withColumn("lone", F.lit(None).cast("array<string>"))
+        learnt = grouped.select("host", generalised("members", "lone").alias("wrapper"))
     return settled(learnt)
 
 
@@ -95,6 +105,8 @@ def extract_main_text(pages: DataFrame, host_wrappers: DataFrame) -> DataFrame:
 def main_text(html: str, wrapper: Part | None = None) -> str:
     """One page's article, found with its host's wrapper if there is one."""
     page = parse(html)
+    if wrapper:
+        wrappers.generalise_names(page, wrappers.labels_in(page) - wrappers.labels_in(wrapper))
     root = _matched(page, wrapper or page, page_chars=(wrapper or page).chars)
     _, region = max(_regions(root, None, 1), key=lambda candidate: candidate[0])
     # Loose paragraphs in the body do not make the boxes beside them part of the article.
@@ -124,6 +136,24 @@ def _host() -> Column:
     return F.lower(F.regexp_extract(or_empty("url"), r"://([^/?#]*)", 1)).alias("host")
 
 
+def _lone_labels(parsed: DataFrame, groups: int) -> DataFrame:
+    """For each group of a host's structures, the labels that only one in the whole host has."""
+    return (
+        parsed.select("host", F.xxhash64("wrapper").alias("page"), "labels")
+        .select("host", "page", F.explode("labels").alias("label"))
+        .groupBy("host", "label")
+        .agg(F.min("page").alias("page"), F.max("page").alias("last_page"))
+        .where(F.col("page") == F.col("last_page"))
+        .groupBy("host", F.pmod("page", F.lit(groups)).alias("group"))
+        .agg(F.collect_list("label").alias("lone"))
+    )
+
+
+def _merged(members: list[str], lone_labels: set[str]) -> str:
+    loaded = (wrappers.generalise_names(wrappers.loads(text), lone_labels) for text in members)
+    return wrappers.dumps(reduce(wrappers.generalise, loaded))
+
+
 def _matched(own: Part, learnt: Part, page_chars: int, is_prose: bool = False) -> _Place:
     """Match a page's part with the wrapper's, leaving out what surrounds an article."""
     inner = []
@@ -138,7 +168,7 @@ def _matched(own: Part, learnt: Part, page_chars: int, is_prose: bool = False) -
         known = parent.parts[index]
         if not _is_surrounding(known, page_chars):
             inner.append(_matched(part, known, page_chars, _is_prose(parent, index)))
-        elif own.label.endswith(CONTENT) and "header" in part.label.lower():
+        elif own.label.endswith(CONTENT) and "header" in (part.written or part.label).lower():
             inner.extend(_headlines(_matched(part, known, page_chars)))
     return _Place(own, learnt, is_prose, inner)
 

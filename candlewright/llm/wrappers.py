@@ -6,12 +6,10 @@ Merialdo, 2001): texts that differ become a slot, a part that only one side has
 and one that recurs becomes a repeated group. There is no "or", which keeps alignment cheap.
 """
 
-import heapq
 import json
-from collections import defaultdict
-from collections.abc import Iterator
+from collections import Counter, defaultdict
 from dataclasses import dataclass, field
-from itertools import count, groupby
+from itertools import groupby
 from zlib import crc32
 
 TEXT = "#text"
@@ -21,11 +19,12 @@ TEXT = "#text"
 LAYOUT_TAGS = frozenset("div section article table tbody tr td center".split())
 MAX_LAYOUT_SIBLINGS = 16
 
-# A stored wrapper keeps its commonest parts. A page's other parts are judged on their own.
-MAX_PARTS = 2_000
 MAX_FIXED_TEXTS = 64
 
-_MAX_ALIGNMENT_CELLS = 10_000
+# How a name begins that stands in for one which only a single page has.
+_STAND_IN = "#"
+# Stand-ins say little, so pairing them should not pull the template's own parts apart.
+_STAND_IN_WEIGHT = 2**-10
 
 Pair = tuple[int | None, int | None]
 
@@ -36,7 +35,7 @@ class Part:
 
     ``loops`` are the ranges (first, last) of ``parts`` that repeat as a group. ``fixed`` has the
     checksums of the texts that a slot held on every page. ``blocks`` are the numbered texts
-    themselves, which only a parsed page has.
+    themselves, which only a parsed page has; so is ``written``, a label that a stand-in replaced.
     """
 
     label: str
@@ -49,6 +48,7 @@ class Part:
     link_chars: int = 0
     fixed: set[int] | None = None
     blocks: list[tuple[int, str]] | None = None
+    written: str | None = None
 
     @property
     def tag(self) -> str:
@@ -85,6 +85,32 @@ def length_of(text_checksum: int) -> int:
     return text_checksum >> 32
 
 
+def labels_in(wrapper: Part) -> set[str]:
+    """The labels of a wrapper's parts at any depth."""
+    return set(_labels(wrapper)).union(*(labels_in(part) for part in wrapper.parts if part.parts))
+
+
+def generalise_names(element: Part, labels: set[str]) -> Part:
+    """Replace the names in the given labels, such as a page's hash or slug, with stand-ins.
+
+    Such an element is known by its tag, its role, the tag that it starts with and its turn among
+    such siblings. It can then pair with those of other pages, and is still told from its siblings.
+    """
+    if not labels:
+        return element
+    stand_ins, turns = {}, Counter()
+    for part in element.parts:
+        if part.label in labels and part.name:
+            if part.label not in stand_ins:
+                tag, _, role = part.label.split(" ")
+                start = part.parts[0].tag if part.parts else ""
+                turns[tag, role, start] += 1
+                stand_ins[part.label] = f"{tag} {_STAND_IN}{start}/{turns[tag, role, start]} {role}"
+            part.written, part.label = part.label, stand_ins[part.label]
+        generalise_names(part, labels)
+    return element
+
+
 def generalise(wrapper: Part, other: Part, same_pages: bool = False) -> Part:
     """Widen a wrapper to accept what another of the same label does. The other is used up."""
     wrapper.pages = max(wrapper.pages, other.pages) if same_pages else wrapper.pages + other.pages
@@ -119,19 +145,16 @@ def align(one: Part, other: Part) -> list[Pair]:
         return [(i, i) for i in range(len(ours))]
     i = j = 0
     pairs: list[Pair] = []
-    if len(ours) * len(theirs) <= _MAX_ALIGNMENT_CELLS:
-        best = [[0.0] * (len(theirs) + 1) for _ in range(len(ours) + 1)]
-        for a in reversed(range(len(ours))):
-            for b in reversed(range(len(theirs))):
-                paired = best[a + 1][b + 1] + likeness(ours[a], theirs[b])
-                best[a][b] = max(paired, best[a + 1][b], best[a][b + 1])
-        while best[i][j]:
-            gain = likeness(ours[i], theirs[j])
-            if gain and best[i][j] == best[i + 1][j + 1] + gain:
-                pairs.append((i, j))
-            else:
-                pairs.append((i, None) if best[i][j] == best[i + 1][j] else (None, j))
-            i, j = i + (pairs[-1][0] is not None), j + (pairs[-1][1] is not None)
+    openings = _openings(ours, theirs)
+    score = max(openings, default=0.0)
+    while score:
+        ahead = [(a, b, rest) for a, b, rest in openings[score] if a >= i and b >= j]
+        # Of equally good pairs, take one that skips none of theirs, or else the last of ours.
+        a, b, score = min(ahead, key=lambda at: (0, at[0]) if at[1] == j else (1, -at[0], at[1]))
+        pairs += [(lone, None) for lone in range(i, a)]
+        pairs += [(None, lone) for lone in range(j, b)]
+        pairs.append((a, b))
+        i, j = a + 1, b + 1
     pairs += [(a, None) for a in range(i, len(ours))]
     return pairs + [(None, b) for b in range(j, len(theirs))]
 
@@ -174,15 +197,13 @@ def fold(element: Part, loops: list[tuple[int, int]]) -> None:
 
 
 def dumps(wrapper: Part) -> str:
-    """A wrapper as JSON of bounded size, without the texts of any page."""
-    kept = set(_commonest(wrapper))
+    """A wrapper as JSON, without the texts of any page."""
 
     def plain(part: Part) -> list:
         counts = [part.optional, part.pages, part.occurrences, part.chars, part.link_chars]
         if part.label == TEXT:
             return [TEXT, counts, sorted(part.fixed)[:MAX_FIXED_TEXTS]]
-        parts = [plain(child) for child in part.parts if child in kept]
-        return [part.label, counts, parts, part.loops if len(parts) == len(part.parts) else []]
+        return [part.label, counts, [plain(child) for child in part.parts], part.loops]
 
     return json.dumps(plain(wrapper), separators=(",", ":"))
 
@@ -207,6 +228,32 @@ def _overlap(one: Part, other: Part) -> float:
     return len(ours & theirs) / max(1, min(len(ours), len(theirs)))
 
 
+def _openings(ours: list[Part], theirs: list[Part]) -> dict[float, list[tuple[int, int, float]]]:
+    """Possible pairs by the score of the best alignment that they open, each with its rest's score.
+
+    Only parts of one label are compared, and :func:`fold` leaves few of those, so the work grows
+    with the sum of the lengths and not with their product.
+    """
+    places, openings = defaultdict(list), defaultdict(list)
+    for b, part in enumerate(theirs):
+        places[part.label].append(b)
+    # A Fenwick tree of the best scores so far, over their parts counted from the end.
+    best = [0.0] * (len(theirs) + 1)
+    for a in reversed(range(len(ours))):
+        for b in places.get(ours[a].label, ()):
+            rest, node = 0.0, len(theirs) - b - 1
+            while node:
+                rest = max(rest, best[node])
+                node -= node & -node
+            weight = _STAND_IN_WEIGHT if ours[a].name.startswith(_STAND_IN) else 1
+            score, node = rest + weight * likeness(ours[a], theirs[b]), len(theirs) - b
+            while node < len(best):
+                best[node] = max(best[node], score)
+                node += node & -node
+            openings[score].append((a, b, rest))
+    return openings
+
+
 def _resolve_mismatches(wrapper: Part, other: Part, same_pages: bool) -> None:
     pairs = align(wrapper, other)
     parts, lone = [], set()
@@ -238,14 +285,3 @@ def _joined(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
         else:
             joined.append((first, last))
     return joined
-
-
-def _commonest(wrapper: Part) -> Iterator[Part]:
-    order = count()
-    waiting = [(0, next(order), wrapper)]
-    for _ in range(MAX_PARTS):
-        if not waiting:
-            return
-        yield (part := heapq.heappop(waiting)[2])
-        for child in part.parts:
-            heapq.heappush(waiting, (-child.pages, next(order), child))

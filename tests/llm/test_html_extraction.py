@@ -173,6 +173,50 @@ def test_a_large_host_is_generalised_in_rounds(spark, monkeypatch):
     assert by_id(extract_main_text(pages, learnt), "text") == {n: m[1] for n, m in enumerate(made)}
 
 
+def slug(rng):
+    return "".join(rng.choices("bcdfghjklmnpqrstvwxz", k=12))
+
+
+def host_texts(spark, htmls):
+    pages = table(spark, PAGES, [(n, f"http://a.test/{n}", html) for n, html in enumerate(htmls)])
+    learnt = infer_wrappers(pages)
+    found = by_id(extract_main_text(pages, learnt), "text")
+    return [found[n] for n in range(len(htmls))], wrappers.loads(learnt.first().wrapper)
+
+
+def test_ids_of_pages_give_the_same_texts_on_a_small_and_a_large_host(spark):
+    rng = random.Random(4)
+    htmls, expected = zip(*(page(rng, "nameless", number % 9) for number in range(5_000)))
+    htmls = [f"<div id={slug(rng)}>{prose(rng, 3)}</div>{html}" for html in htmls]
+    for size in (40, 5_000):
+        found, _ = host_texts(spark, htmls[:size])
+        assert sum(text != article for text, article in zip(found, expected)) == 0
+
+
+def test_boxes_that_are_named_after_their_page_share_one_place_in_the_wrapper(spark):
+    rng = random.Random(5)
+    articles = [(prose(rng, 4), prose(rng, 60)) for _ in range(200)]
+    htmls = [
+        f"""<div id={slug(rng)}>{prose(rng, 9)}</div><article id={slug(rng)}>
+        <div id=header-{slug(rng)}><h1>{headline}</h1></div><p>{body}<p>Tell a friend!</article>"""
+        for headline, body in articles
+    ]
+    found, wrapper = host_texts(spark, htmls)
+    assert len(wrapper.parts) == 2
+    assert found == ["\n".join(blocks) for blocks in articles]
+
+
+def test_wide_elements_are_aligned_and_stored_whole():
+    def element(numbers):
+        return wrappers.Part("page", [wrappers.Part(f"div k{n}x ") for n in numbers], [(1, 2)])
+
+    one, other = element(range(3_000)), element(range(1, 3_001))
+    shared = [(n + 1, n) for n in range(2_999)]
+    assert wrappers.align(one, other) == [(0, None), *shared, (None, 2_999)]
+    stored = wrappers.loads(wrappers.dumps(one))
+    assert (len(stored.parts), stored.loops) == (3_000, [(1, 2)])
+
+
 def test_odd_rows(spark):
     rows = [(1, None, "<p>a"), (2, "http://a.test", None), *[(None, "http://a.test", "<p>b")] * 2]
     pages = table(spark, f"{PAGES}, text int, host int", [(*row, 7, 8) for row in rows])
