@@ -19,8 +19,6 @@ TEXT = "#text"
 LAYOUT_TAGS = frozenset("div section article table tbody tr td center".split())
 MAX_LAYOUT_SIBLINGS = 16
 
-MAX_FIXED_TEXTS = 64
-
 # How a name begins that stands in for one which only a single page has.
 _STAND_IN = "#"
 # Stand-ins say little, so pairing them should not pull the template's own parts apart.
@@ -202,7 +200,7 @@ def dumps(wrapper: Part) -> str:
     def plain(part: Part) -> list:
         counts = [part.optional, part.pages, part.occurrences, part.chars, part.link_chars]
         if part.label == TEXT:
-            return [TEXT, counts, sorted(part.fixed)[:MAX_FIXED_TEXTS]]
+            return [TEXT, counts, sorted(part.fixed)]
         return [part.label, counts, [plain(child) for child in part.parts], part.loops]
 
     return json.dumps(plain(wrapper), separators=(",", ":"))

@@ -162,6 +162,16 @@ def test_copies_of_an_article_are_not_mistaken_for_the_template():
     assert main_text(htmls[0], wrapper_of(htmls)) == "Title\nThe story.\n0"
 
 
+@pytest.mark.parametrize("n_notices", [1, 70])
+def test_notices_are_removed_although_one_page_has_hundreds_of_shorter_paragraphs(n_notices):
+    rng = random.Random(6)
+    articles = [[prose(rng, 2_000)] for _ in range(7)] + [[prose(rng, 2) for _ in range(400)]]
+    notices = "".join(f"<p>Subscribe to our made-up letter number {n}." for n in range(n_notices))
+    htmls = [f"<article><p>{'<p>'.join(blocks)}{notices}</article>" for blocks in articles]
+    wrapper = wrapper_of(htmls)
+    assert [main_text(html, wrapper).split("\n") for html in htmls] == articles
+
+
 def test_a_large_host_is_generalised_in_rounds(spark, monkeypatch):
     monkeypatch.setattr(html_extraction, "FAN_IN", 6)
     rng, layouts = random.Random(2), [*LAYOUTS] * 10 + ["nameless"] * 50
