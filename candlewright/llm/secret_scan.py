@@ -28,12 +28,17 @@ class Shape:
 
 @dataclass(frozen=True)
 class CharacterClass:
-    """An alphabet whose runs are secrets if some window of them has enough bits per character."""
+    """An alphabet whose runs are secrets if some window of them has enough bits per character.
+
+    With a ``min_length``, runs from that length up to the window are scored whole. They must reach
+    the same share of the most that they could have, which is log2 of their length.
+    """
 
     kind: str
     alphabet: str
     window: int
     min_bits: float
+    min_length: int | None = None
 
 
 SHAPES = (
@@ -51,7 +56,7 @@ SHAPES = (
 CHARACTER_CLASSES = (
     CharacterClass("entropy_hex", string.hexdigits, window=20, min_bits=3.0),
     CharacterClass("entropy_upper", string.ascii_uppercase + string.digits, 20, 3.5),
-    CharacterClass("entropy_base64", string.ascii_letters + string.digits + "+/_-", 24, 4.0),
+    CharacterClass("entropy_base64", string.ascii_letters + string.digits + "+/_-", 24, 4.0, 16),
 )
 
 # Varied strings that are no secrets. A pattern may match anywhere in a candidate.
@@ -79,6 +84,7 @@ def find_secrets(
     Positions count code points from 0 and exclude the end. Spans are ordered by start and then
     by kind, shapes before classes. Spans of different kinds may overlap. ``bits`` is the entropy
     of a run's best window, and null for a shape. The allow list silences entropy spans only.
+    A run shorter than its class's window is left to another class that has a full window of it.
 
     A null or empty text has no spans. Each row is scanned on its own, so repeated rows stay and
     an empty table stays empty. Other columns pass through, except one named ``secrets``.
@@ -86,7 +92,7 @@ def find_secrets(
 
     def scan(text: Column) -> Column:
         by_kind = [_shape_spans(text, shape) for shape in shapes]
-        by_kind += [_entropy_spans(text, chars, allow_list) for chars in classes]
+        by_kind += [_entropy_spans(text, chars, classes, allow_list) for chars in classes]
         # The sort is stable, so spans with one start stay in the order of their kinds.
         return F.array_sort(F.concat(*by_kind), lambda one, other: one["start"] - other["start"])
 
@@ -152,13 +158,41 @@ def _shape_spans(text: Column, shape: Shape) -> Column:
     return F.transform(matches, lambda match: _span(shape.kind, match, F.lit(None)))
 
 
-def _entropy_spans(text: Column, chars: CharacterClass, allow_list: Sequence[str]) -> Column:
-    runs = _matches(text, f"[{re.escape(chars.alphabet)}]{{{chars.window},}}")
-    if allow_list:
-        allowed = "|".join(f"(?:{pattern})" for pattern in allow_list)
-        runs = F.filter(runs, lambda run: ~run["value"].rlike(allowed))
-    spans = F.transform(runs, lambda run: _span(chars.kind, run, peak_entropy(run["value"], chars)))
-    return F.filter(spans, lambda span: span["bits"] >= chars.min_bits)
+def _entropy_spans(
+    text: Column,
+    chars: CharacterClass,
+    classes: Sequence[CharacterClass],
+    allow_list: Sequence[str],
+) -> Column:
+    def scored(run: Column) -> Column:
+        value = run["value"]
+        bits = F.when(F.length(value) < chars.window, _whole_entropy(value))
+        return _span(chars.kind, run, bits.otherwise(peak_entropy(value, chars)))
+
+    def is_random(span: Column) -> Column:
+        length = F.least(span["end"] - span["start"], F.lit(chars.window))
+        return span["bits"] >= chars.min_bits * (F.log2(length) / F.log2(F.lit(chars.window)))
+
+    runs = _matches(text, f"[{re.escape(chars.alphabet)}]{{{chars.min_length or chars.window},}}")
+    left_to_others = [
+        f"^[{re.escape(other.alphabet)}]{{{other.window},{chars.window - 1}}}$"
+        for other in classes
+        if other.window < chars.window
+    ]
+    if skipped := "|".join(f"(?:{pattern})" for pattern in [*allow_list, *left_to_others]):
+        runs = F.filter(runs, lambda run: ~run["value"].rlike(skipped))
+    return F.filter(F.transform(runs, scored), is_random)
+
+
+def _whole_entropy(run: Column) -> Column:
+    """The Shannon entropy of a short run: the mean of log2(length / count) over its characters."""
+
+    def add(total: Column, character: Column) -> Column:
+        count = F.length(run) - F.length(F.replace(run, character))
+        return total + F.log2(F.length(run) / count)
+
+    characters = F.regexp_extract_all(run, F.lit("."), 0)
+    return F.round(F.aggregate(characters, F.lit(0.0), add) / F.length(run), 6)
 
 
 def _span(kind: str, match: Column, bits: Column) -> Column:

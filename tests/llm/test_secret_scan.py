@@ -67,6 +67,19 @@ def test_random_keys_are_found_even_inside_padding(spark):
     ]
 
 
+def test_random_keys_shorter_than_a_window_are_scored_whole(spark):
+    sizes = range(16, 25)
+    keys = [f"é {RANDOM_KEY[:size]}==" for size in sizes]
+    # Four repeats in 16 characters leave 3.5 bits, which is just enough; five leave 3.375.
+    borderline = RANDOM_KEY[:12] + RANDOM_KEY[:4]
+    harmless = [RANDOM_KEY[:11] + RANDOM_KEY[:5], RANDOM_KEY[:15], "createDocumentFragment"]
+    assert scan(spark, [*keys, borderline, *harmless]) == [
+        *([("entropy_base64", 2, 2 + size)] for size in sizes),
+        [("entropy_base64", 0, 16)],
+        *([] for _ in harmless),
+    ]
+
+
 def test_the_allow_list_silences_entropy_but_no_known_shape(spark):
     harmless = [
         "thequickbrownfoxjumpsoverlazydogs",
