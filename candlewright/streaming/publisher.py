@@ -7,6 +7,7 @@ from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import timedelta
 from functools import partial
+from math import ceil
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -29,6 +30,8 @@ LINE_ORDER = {"file_name": "string", "line_no": "bigint"}
 MILESTONE = 50_000
 # A batch is not cut into more waves than this merely to report on it.
 MAX_REPORTS = 100
+# A delivery is sorted in ranges this many times a small task, so one key in a hundred is sampled.
+RANGE_SIZE_FACTOR = 3
 
 # The messages of a batch that had been sent at the end of each wave, and the seconds it took.
 Marks = list[dict[str, float]]
@@ -108,7 +111,8 @@ class TapePublisher:
     ) -> Marks:
         marks = [{"sent": 0, "seconds": time.monotonic() - started}]
         for number, (lines, count) in enumerate(parts if size else []):
-            in_order = self.target.arrange(lines, "symbol", *LINE_ORDER)
+            ranges = ceil(count / (RANGE_SIZE_FACTOR * runner.MIN_ROWS_PER_TASK))
+            in_order = self.target.arrange(lines, "symbol", *LINE_ORDER, max_ranges=ranges)
             messages = encode_trades(in_order).select("msg_key", "msg_value", *LINE_ORDER)
             try:
                 self.target.publish(messages, f"{token}-{number}")

@@ -18,7 +18,7 @@ from candlewright.plans.tape import publish_progress_log
 from candlewright.session import using_defaults
 from candlewright.sources import layouts
 from candlewright.sources.tape_files import TapeSource
-from candlewright.sources.topics import DELIVERY_FILES_SETTING, KafkaTopic
+from candlewright.sources.topics import DELIVERY_FILES_SETTING, FolderTopic, KafkaTopic
 from candlewright.streaming import bar_stream, publisher, runner, waves
 from candlewright.streaming.publisher import TapePublisher
 
@@ -134,3 +134,38 @@ def test_progress_is_shown_while_publishing_and_logged_per_file(
     assert 0 < logged[0][6] < logged[1][6] < logged[2][6] == logged[3][6]
     assert [row[7] for row in logged] == [row[1] / row[6] for row in logged]
     assert all(f"sent {count} of 5" in caplog.text for count in (2, 4, 5))
+
+
+class RecordingFolder(FolderTopic):
+    """Notes into how many ranges each delivery was sorted."""
+
+    def __init__(self, spark, path):
+        super().__init__(spark, path)
+        self.ranges = []
+
+    def publish(self, messages, token=""):
+        self.ranges.append(messages.rdd.getNumPartitions())
+        super().publish(messages, token)
+
+
+@pytest.mark.parametrize(("rows_per_task", "ranges"), [(4, [3, 3, 1]), (1, [8, 8, 4])])
+def test_a_wave_is_sorted_into_no_more_ranges_than_its_size_needs(
+    spark, store, tmp_path, monkeypatch, rows_per_task, ranges
+):
+    monkeypatch.setattr(publisher, "MILESTONE", 30)
+    monkeypatch.setattr(runner, "MIN_ROWS_PER_TASK", rows_per_task)
+    symbols, tape = "DAAACAAABA" * 7, tmp_path / "tape.csv"
+    tape.write_text("\n".join(tape_line(trade(symbol=symbol)) for symbol in symbols))
+    topic = RecordingFolder(spark, tmp_path / "ticks")
+    sender = TapePublisher(topic, store.rejected_lines, store.publish_progress)
+    with using_defaults(spark, MANY_FILES):
+        runner.wait(sender.start(TapeSource(spark, tape), store.checkpoint("publish")))
+
+    sent = topic.read(publisher.LINE_ORDER).orderBy("partition_no", "msg_offset").collect()
+    assert sorted((m.line_no, m.msg_key.decode()) for m in sent) == list(enumerate(symbols, 1))
+    for number in range(topic.partitions):
+        messages = [m for m in sent if m.partition_no == number]
+        places = [((m.line_no - 1) // 30, m.msg_key, m.line_no) for m in messages]
+        assert places == sorted(places)
+        assert [m.msg_offset for m in messages] == list(range(len(messages)))
+    assert topic.ranges == ranges
