@@ -4,7 +4,8 @@ The open is the earliest trade's price, not the first to arrive, and every tie i
 A bar is therefore the same for any row order, partitioning, batch size or retry.
 
 Bars are built from *partial bars*, which can be merged. Spark does that on the map side, so a
-busy symbol sends one row per task and bar into the shuffle, however many trades it has.
+busy symbol sends one row per task and bar into the shuffle, however many trades it has. A partial
+bar is wider than a trade, so where bars are known to be small, the trades can be shuffled instead.
 """
 
 from collections.abc import Callable
@@ -79,17 +80,24 @@ def bar_values(round_vwap: bool = True) -> list[Column]:
     ]
 
 
-def by_window(trades: DataFrame, width: timedelta, *keys: str) -> GroupedData:
+def by_window(trades: DataFrame, width: timedelta, *keys: str, gather: bool = False) -> GroupedData:
     """Group trades by the ``window_start`` of their clock window, and by ``keys``.
 
     The time comes first, because trades arrive nearly in that order and are then cheap to sort. A
     stream is also grouped by the window of its ``event_time``, so that the watermark can close it.
+
+    ``gather`` shuffles each group's trades to one task before any are merged. A stream's state is
+    laid out alike either way, so it may differ from one start to the next.
     """
     if clock.DAY % width:
         raise ValueError(f"a day is not a whole number of windows of {width}")
     start = clock.floor_to("trade_time", width).alias("window_start")
     closing = [F.window("event_time", clock.duration(width))] if trades.isStreaming else []
-    return trades.where(F.col("trade_time").isNotNull()).groupBy(start, *keys, *closing)
+    timed = trades.where(F.col("trade_time").isNotNull())
+    if not gather:
+        return timed.groupBy(start, *keys, *closing)
+    group = [start, *keys, "window"] if closing else [start, *keys]
+    return timed.select("*", *closing).repartition(*group).groupBy(*group)
 
 
 def window_bounds(width: timedelta) -> list[Column]:
@@ -98,11 +106,17 @@ def window_bounds(width: timedelta) -> list[Column]:
 
 
 def time_bars(
-    trades: DataFrame, width: timedelta = clock.MINUTE, round_vwap: bool = True
+    trades: DataFrame,
+    width: timedelta = clock.MINUTE,
+    round_vwap: bool = True,
+    gather: bool = False,
 ) -> DataFrame:
-    """One bar per symbol and clock window. Trades without a time belong to none."""
+    """One bar per symbol and clock window. Trades without a time belong to none.
+
+    ``gather`` is as in :func:`by_window`.
+    """
     return (
-        by_window(trades, width, "symbol")
+        by_window(trades, width, "symbol", gather=gather)
         .agg(*partial_bar())
         .select("symbol", *window_bounds(width), *bar_values(round_vwap))
     )

@@ -14,9 +14,14 @@ from candlewright.functions.columns import (
     first_label,
     with_evaluated_once,
 )
+from candlewright.operators import ordering
 
 TICK_FIELDS = tuple(schemas.WIRE_TRADE)
 
+# A partial bar holds a first and a last trade, so it is about as wide as two ticks.
+_TICKS_PER_PARTIAL_BAR = 2
+_SAMPLED_SHARE = 0.05
+
 
 def encode_trades(trades: DataFrame) -> DataFrame:
     """Add ``msg_key`` and ``msg_value`` to trades whose time is text. Null fields are left out."""
@@ -62,6 +67,18 @@ def thin_out_copies(ticks: DataFrame) -> DataFrame:
     return ticks.mapInArrow(distinct_per_batch, ticks.schema)
 
 
+def has_small_bars(messages: DataFrame) -> bool:
+    """Whether these ticks are better shuffled as they are than merged into partial minute bars.
+
+    They are if merging would not halve a task's share of them, and no bar is too long for one
+    task. A sample stands in for that share; it affects the plan and never the result.
+    """
+    sample = read_ticks(messages.sample(_SAMPLED_SHARE, seed=0), ["symbol"])
+    sizes = sample.groupBy("symbol", clock.floor_to("trade_time", clock.MINUTE)).count()
+    mean, most = sizes.agg(F.avg("count"), F.max("count")).fillna(0).first()
+    return mean <= _TICKS_PER_PARTIAL_BAR and most / _SAMPLED_SHARE <= ordering.MAX_ROWS_IN_TASK
+
+
 def faulty_messages(messages: DataFrame) -> DataFrame:
     """The messages that are no tick, or a tick with unreadable fields, and why."""
     unreadable = all_labels(

@@ -10,7 +10,8 @@ from candlewright.functions import clock
 from candlewright.operators import bars
 from candlewright.operators.bar_messages import encode_bars
 from candlewright.operators.rollups import FIVE_MINUTES
-from candlewright.operators.ticks import TICK_FIELDS, read_ticks
+from candlewright.operators.ticks import TICK_FIELDS, has_small_bars, read_ticks
+from candlewright.sources.files import Folder
 from candlewright.sources.topics import Topic
 from candlewright.streaming import runner
 
@@ -42,19 +43,28 @@ def start_minute_bars(
     One stream serves all outputs, so the topic is read and the state is kept only once. A bar is
     always sent whole; a consumer that keeps the last version per key is safe from redelivery.
 
-    With ``drop_repeats``, ticks that agree in all nine fields count once.
+    With ``drop_repeats``, ticks that agree in all nine fields count once. That scatters a bar's
+    ticks over all tasks, where few are left to merge; so a backlog of small bars is gathered first.
     """
     if drop_repeats:
         received = read_ticks(source.stream(pace.batch_size)).select(*TICK_FIELDS)
         ticks = runner.without_repeats(received, pace)
     else:
         ticks = runner.tick_stream(source, pace, bars.BAR_INPUTS)
+    gather = drop_repeats and _is_backlog_of_small_bars(source, checkpoint, pace)
+    minute_bars = bars.time_bars(ticks, gather=gather)
 
     def send(changed: runner.Batch) -> None:
         for output in outputs:
             output(changed.rows)
 
-    return runner.start_batches(bars.time_bars(ticks), send, "minute-bars", checkpoint, pace)
+    return runner.start_batches(minute_bars, send, "minute-bars", checkpoint, pace)
+
+
+def _is_backlog_of_small_bars(source: Topic, checkpoint: str, pace: runner.Pace) -> bool:
+    """Only a new stream that ends can be judged ahead: its input is the topic as it is now."""
+    is_new = not Folder(source.spark, checkpoint).exists("offsets")
+    return is_new and pace.interval is None and has_small_bars(source.read())
 
 
 def start_closed_bars(
