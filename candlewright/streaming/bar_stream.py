@@ -12,6 +12,7 @@ from candlewright.operators.bar_messages import encode_bars
 from candlewright.operators.rollups import FIVE_MINUTES
 from candlewright.operators.ticks import TICK_FIELDS, has_small_bars, read_ticks
 from candlewright.sources.files import Folder
+from candlewright.sources.table import Table, is_scattered
 from candlewright.sources.topics import Topic
 from candlewright.streaming import runner
 
@@ -26,6 +27,11 @@ def to_topic(topic: Topic) -> BarOutput:
     return lambda changed: topic.publish(encode_bars(changed))
 
 
+def to_table(table: Table) -> BarOutput:
+    """An output that upserts bars from the tasks that made them, unless they span many days."""
+    return lambda changed: table.upsert(changed, gather=is_scattered(changed, "window_start"))
+
+
 def to_console(changed: DataFrame) -> None:
     """An output that shows some of the changed bars, for debugging."""
     changed.show(CONSOLE_ROWS, truncate=False)

@@ -3,9 +3,10 @@
 from datetime import timedelta
 
 import pytest
-from building import at, messages_frame, tick_json, trade
+from building import at, bar, frame, messages_frame, tick_json, trade
 from comparing import assert_same_rows
 
+from candlewright import schemas
 from candlewright.operators import ordering, ticks
 from candlewright.sources import layouts
 from candlewright.streaming import bar_stream, runner
@@ -90,3 +91,18 @@ def test_gathered_bars_keep_odd_ticks_and_drop_repeated_and_late_ones(spark, sto
         ("AAA", at("11:20"), 10.0, 10.0, 100, 1, "Banks"),
     ]
     assert_same_rows(table.read().select(*shown), expected)
+
+
+@pytest.mark.parametrize(("days", "files_per_day"), [(2, 3), (20, 1)])
+def test_bars_are_stored_without_a_shuffle_unless_they_span_many_days(
+    spark, store, days, files_per_day
+):
+    times = [at("11:00") + timedelta(days=day) for day in range(days)]
+    rows = [bar(time, symbol=symbol) for time in times for symbol in [None, *map(str, range(30))]]
+    changed = frame(spark, rows, schemas.BAR).repartition(3, "symbol")
+    table = store.table("bars", layouts.UNCHECKED_BARS)
+    output = bar_stream.to_table(table)
+    output(changed)
+    assert len(table.read().inputFiles()) == days * files_per_day
+    output(changed)
+    assert_same_rows(table.read(), changed)
