@@ -18,7 +18,7 @@ from candlewright.operators import bars, ordering
 from candlewright.operators.contracts import as_contract_day, contract_day
 from candlewright.operators.gaps import missing_runs
 from candlewright.operators.joins import lookup, overall, share_of_total
-from candlewright.operators.ticks import read_ticks
+from candlewright.operators.ticks import has_small_bars, read_ticks
 from candlewright.sources.workspace import checkpointed
 
 LATENESS_CHOICES = tuple(timedelta(minutes=n) for n in (0, 1, 2, 5, 10, 20, 30, 60, 240, 1440))
@@ -51,10 +51,14 @@ def _is_late(lateness: timedelta) -> Column:
     return F.col("window_start") + F.lit(clock.MINUTE) <= _watermark(lateness)
 
 
-def _bars_per_slot(messages: DataFrame) -> DataFrame:
+def _slotted_ticks(messages: DataFrame) -> DataFrame:
+    """What a bar needs of each tick, with the tick's minute and slot."""
+    return read_ticks(messages, bars.BAR_INPUTS).select(*bars.BAR_INPUTS, _minute(), _slot())
+
+
+def _bars_per_slot(ticks: DataFrame) -> DataFrame:
     """What each slot adds to each one-minute bar, as partial bars."""
-    ticks = read_ticks(messages, bars.BAR_INPUTS)
-    return ticks.groupBy(_slot(), _minute(), "symbol").agg(*bars.partial_bar())
+    return ticks.groupBy("window_start", "symbol", "slot_start").agg(*bars.partial_bar())
 
 
 def late_ticks(messages: DataFrame, lateness: timedelta = market.ALLOWED_LATENESS) -> DataFrame:
@@ -108,7 +112,8 @@ def losses_by_lateness(
 
 def repaired_bars(messages: DataFrame, lateness: timedelta = market.ALLOWED_LATENESS) -> DataFrame:
     """The bars that lost late ticks, recomputed from all their ticks."""
-    additions = _with_newest_seen(checkpointed(_bars_per_slot(messages)), "last.trade_time")
+    ticks = _slotted_ticks(messages)
+    additions = _with_newest_seen(checkpointed(_bars_per_slot(ticks)), "last.trade_time")
     return (
         additions.groupBy("symbol", "window_start")
         .agg(
@@ -121,15 +126,24 @@ def repaired_bars(messages: DataFrame, lateness: timedelta = market.ALLOWED_LATE
 
 
 def bar_versions(messages: DataFrame) -> DataFrame:
-    """Every version that each bar went through: one for each slot that changed it."""
+    """Every version that each bar went through: one for each slot that changed it.
+
+    The ticks of small bars are shuffled and sorted once, by bar, for both the slots and their
+    running totals. Those of busy bars are merged first, which takes a second shuffle.
+    """
+    ticks = _slotted_ticks(messages)
+    if has_small_bars(messages):
+        # Ticks compress so well that Spark, sizing tasks by bytes, would give each too many.
+        partitions = int(messages.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        ticks = ticks.repartition(partitions, "window_start", "symbol")
     so_far = (
-        Window.partitionBy("symbol", "window_start")
+        Window.partitionBy("window_start", "symbol")
         .orderBy("slot_start")
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     grown = {name: merged.over(so_far) for name, merged in bars.merged_partial_bars().items()}
     return (
-        _bars_per_slot(messages)
+        _bars_per_slot(ticks)
         .withColumns({**grown, "version": F.row_number().over(so_far)})
         .select("symbol", "window_start", "slot_start", "version", *bars.bar_values())
     )

@@ -7,7 +7,7 @@ from building import at, bar, frame, messages_frame, tick_json, trade
 from comparing import assert_same_rows
 
 from candlewright import schemas
-from candlewright.operators import ordering, ticks
+from candlewright.operators import feed_audit, ordering, ticks
 from candlewright.sources import layouts
 from candlewright.streaming import bar_stream, runner
 
@@ -106,3 +106,30 @@ def test_bars_are_stored_without_a_shuffle_unless_they_span_many_days(
     assert len(table.read().inputFiles()) == days * files_per_day
     output(changed)
     assert_same_rows(table.read(), changed)
+
+
+@pytest.mark.parametrize(("symbols", "shuffles"), [(300, 1), (1, 2)])
+def test_versions_take_one_shuffle_unless_bars_are_busy(spark, capsys, symbols, shuffles):
+    values = [tick_json(trade(symbol=str(n % symbols))) for n in range(300)]
+    feed_audit.bar_versions(messages_frame(spark, values)).explain()
+    plan = capsys.readouterr().out
+    assert plan.count("Exchange") == shuffles
+    assert _merges_before_the_shuffle(plan) == (shuffles == 2)
+
+
+@pytest.mark.parametrize("small", [False, True])
+def test_versions_count_odd_and_repeated_ticks_however_they_are_shuffled(spark, monkeypatch, small):
+    monkeypatch.setattr(feed_audit, "has_small_bars", lambda messages: small)
+    delayed = [tick_json(trade("11:00:01", 7.0, symbol=symbol)) for symbol in ("AAA", None)]
+    messages = messages_frame(spark, ODD_VALUES, sent_at="11:01:09").union(
+        messages_frame(spark, delayed, first_offset=100, sent_at="12:00")
+    )
+    shown = ["symbol", "slot_start", "version", "open", "close", "volume", "trade_count", "sector"]
+    expected = [
+        ("AAA", at("11:01"), 1, 12.0, None, 400, 4, None),
+        ("AAA", at("12:00"), 2, 7.0, None, 500, 5, "Banks"),
+        (None, at("11:01"), 1, 10.0, 10.0, 200, 2, "Banks"),
+        (None, at("12:00"), 2, 7.0, 10.0, 300, 3, "Banks"),
+        ("", at("11:01"), 1, 10.0, 10.0, None, 1, "Banks"),
+    ]
+    assert_same_rows(feed_audit.bar_versions(messages).select(*shown), expected)
