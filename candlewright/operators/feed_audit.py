late_bar_repair: leave sound bars out before the shuffle

Symptom: Repairing late bars wrote 61 MB and read 62 MB of shuffle for 23 MB of messages.
Evidence: Every bar was built through two shuffles of partial bars (31 and 29 MB), and only then were the 5,886 with late ticks picked out.
Fix: Late ticks are found first, and only the bars in their hash buckets are built, with a bar's timely ticks merged into one partial bar. The broadcast list of buckets has a fixed upper size however long the topic is.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 294 -> 241 s, shuffle 0.57 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.19 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 110 -> 75 MB; at 6 GB of input CPU 888 -> 696 s, shuffle 3.56 -> 0.65 GB, spill 0.00 -> 0.00 GB, read 1.14 -> 1.14 GB, longest task 27 -> 22 s, peak JVM execution memory of a task 268 -> 166 MB; with hot keys, at 1 GB of input CPU 308 -> 265 s, shuffle 0.57 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.19 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 110 -> 75 MB.

@@ -24,6 +24,9 @@ from candlewright.sources.workspace import checkpointed
 LATENESS_CHOICES = tuple(timedelta(minutes=n) for n in (0, 1, 2, 5, 10, 20, 30, 60, 240, 1440))
 LONGEST_NORMAL_SILENCE = timedelta(minutes=2)
 
+# Bars are hashed into so many buckets. A list of bars grows with the topic; one of buckets cannot.
+BAR_BUCKETS = 2**20
+
 _COMPARED_FIELDS = ("symbol", "quantity", "rate", "trade_time")
 
 
@@ -110,15 +113,31 @@ def losses_by_lateness(
     )
 
 
+def _in_buckets_with(ticks: DataFrame, condition: Column) -> DataFrame:
+    """All ticks of the bars in which one meets a condition, and of some other bars as well."""
+    bucket = F.pmod(F.xxhash64("symbol", "window_start"), F.lit(BAR_BUCKETS)).alias("bucket")
+    wanted = checkpointed(ticks.where(condition).select(bucket).distinct())
+    # A list of most buckets would filter out too little to be worth its memory.
+    if wanted.count() > BAR_BUCKETS / 2:
+        return ticks
+    return lookup(ticks.select("*", bucket), wanted, ["bucket"], "left_semi").drop("bucket")
+
+
 def repaired_bars(messages: DataFrame, lateness: timedelta = market.ALLOWED_LATENESS) -> DataFrame:
-    """The bars that lost late ticks, recomputed from all their ticks."""
-    ticks = _slotted_ticks(messages)
-    additions = _with_newest_seen(checkpointed(_bars_per_slot(ticks)), "last.trade_time")
+    """The bars that lost late ticks, recomputed from all their ticks.
+
+    Few bars lose any, so most of the others are left out before the shuffle.
+    """
+    is_late, slot = _is_late(lateness), F.col("slot_start")
+    ticks = _with_newest_seen(checkpointed(_slotted_ticks(messages)), "trade_time")
+    # Only late ticks keep their slot, so that all others of a bar merge into one partial bar.
+    candidates = _in_buckets_with(ticks, is_late).withColumn("slot_start", F.when(is_late, slot))
     return (
-        additions.groupBy("symbol", "window_start")
+        _bars_per_slot(candidates)
+        .groupBy("symbol", "window_start")
         .agg(
             *(merged.alias(name) for name, merged in bars.merged_partial_bars().items()),
-            F.sum(F.when(_is_late(lateness), F.col("trade_count"))).alias("late_ticks"),
+            F.sum(F.when(slot.isNotNull(), F.col("trade_count"))).alias("late_ticks"),
         )
         .where(F.col("late_ticks") > 0)
         .select("symbol", *bars.window_bounds(clock.MINUTE), *bars.bar_values(), "late_ticks")

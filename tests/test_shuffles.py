@@ -4,7 +4,7 @@ from datetime import timedelta
 
 import pytest
 from building import at, bar, frame, messages_frame, tick_json, trade
-from comparing import assert_same_rows
+from comparing import assert_same_rows, values_of
 
 from candlewright import schemas
 from candlewright.operators import feed_audit, ordering, ticks
@@ -133,3 +133,46 @@ def test_versions_count_odd_and_repeated_ticks_however_they_are_shuffled(spark,
         ("", at("11:01"), 1, 10.0, 10.0, None, 1, "Banks"),
     ]
     assert_same_rows(feed_audit.bar_versions(messages).select(*shown), expected)
+
+
+def _topic_with_late_ticks(spark):
+    """Two bars lose ticks, and 102 others do not."""
+    others = [trade("11:20", symbol=str(number)) for number in range(100)]
+    late = [trade("11:00:01", 7.0), *[trade("11:00:30", symbol=None)] * 2]
+    topic = messages_frame(spark, ODD_VALUES, sent_at="11:01")
+    later_slots = [[trade("11:00:50", 8.0), *others], [*late, trade("11:21")]]
+    for number, trades in enumerate(later_slots, 1):
+        placement = {"first_offset": 1000 * number, "sent_at": f"11:2{number}"}
+        topic = topic.union(messages_frame(spark, map(tick_json, trades), **placement))
+    return topic
+
+
+def test_a_repair_does_not_build_the_bars_that_lost_nothing(spark, monkeypatch):
+    built, bars_per_slot = set(), feed_audit._bars_per_slot
+
+    def recording(rows):
+        built.update(values_of(rows.select("symbol")))
+        return bars_per_slot(rows)
+
+    monkeypatch.setattr(feed_audit, "_bars_per_slot", recording)
+    feed_audit.repaired_bars(_topic_with_late_ticks(spark))
+    assert built == {"AAA", None}
+
+
+@pytest.mark.parametrize("buckets", [1, 4, 2**20])
+def test_a_repair_counts_odd_and_repeated_ticks_whatever_shares_their_bucket(
+    spark, monkeypatch, buckets
+):
+    monkeypatch.setattr(feed_audit, "BAR_BUCKETS", buckets)
+    repaired = feed_audit.repaired_bars(_topic_with_late_ticks(spark))
+    shown = ["symbol", "window_start", "open", "close", "volume", "trade_count", "late_ticks"]
+    expected = [
+        ("AAA", at("11:00"), 7.0, 8.0, 600, 6, 1),
+        (None, at("11:00"), 10.0, 10.0, 400, 4, 2),
+    ]
+    assert_same_rows(repaired.select(*shown), expected)
+
+
+@pytest.mark.parametrize("values", [[], ODD_VALUES], ids=["no messages", "one slot"])
+def test_a_topic_without_late_ticks_needs_no_repair(spark, values):
+    assert feed_audit.repaired_bars(messages_frame(spark, values)).isEmpty()
